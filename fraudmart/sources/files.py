@@ -1,0 +1,52 @@
+"""File operations that DataFrames lack. They use Hadoop's API, so they work wherever Spark can read."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class StoragePath:
+    """A file or folder on local disk, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._storage = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._storage.exists(self._path)
+
+    def signature(self) -> str:
+        """Text that changes when the content does: the number of files, their size and the time of change."""
+        if not self.exists():
+            return "absent"
+        content = self._storage.getContentSummary(self._path)
+        changed = self._storage.getFileStatus(self._path).getModificationTime()
+        return f"{content.getFileCount()} files, {content.getLength()} bytes, changed at {changed}"
+
+    def uri(self) -> str:
+        """The absolute form of the path, with its scheme."""
+        return self._storage.makeQualified(self._path).toString()
+
+    def make_folder(self) -> None:
+        self._storage.mkdirs(self._path)
+
+    def make_temporary_folder(self) -> None:
+        """Create a folder that does not exist yet, and have it removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(self.uri())
+        self.make_folder()
+        self._storage.deleteOnExit(self._path)
+
+    def read_text(self) -> str:
+        stream = self._storage.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        stream = self._storage.create(self._path, True)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()

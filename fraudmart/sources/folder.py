@@ -1,0 +1,92 @@
+"""A folder of named Parquet tables, used for staging, the warehouse and the results of jobs."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from fraudmart.sources.files import StoragePath
+from fraudmart.sources.scratch import scratch_path
+
+# Spark names each file after the task that wrote it: part-00017-<job id>.parquet.
+_FILE_NUMBER = "CAST(substring_index(substring_index(_metadata.file_name, '-', 2), '-', -1) AS INT)"
+
+
+class TableFolder:
+    """Tables stored as ``<root>/<name>``. Nothing else under ``root`` is touched."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        """Without a ``root``, the tables go to a new folder in the cluster's shared working storage."""
+        self.spark = spark
+        self.root = str(root).rstrip("/") if root else scratch_path(spark, "tables")
+        self._written_schemas: dict[str, StructType] = {}
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def subfolder(self, name: str) -> TableFolder:
+        return TableFolder(self.spark, self.path(name))
+
+    def file(self, name: str) -> StoragePath:
+        return StoragePath(self.spark, self.path(name))
+
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """Read a table; raises if it is missing. Files are opened for their schema only if it is unknown."""
+        schema = schema or self._written_schemas.get(name)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self.path(name))
+
+    def read_or_create(self, name: str, schema: StructType | str) -> DataFrame:
+        """Read a table that grows over time, starting it empty on first use."""
+        self.file(name).make_folder()
+        return self.read(name, schema)
+
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Replace a table whole, and return what was written."""
+        self._overwrite(name, rows, partition_by, "static")
+        return self.read(name)
+
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
+        """Replace only those partitions of a table in which ``rows`` has rows."""
+        self._overwrite(name, rows, partition_by, "dynamic")
+
+    def replace_sorted(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table with the sorted ``rows``, one file per range, so that the files keep the order."""
+        rows.write.option("maxRecordsPerFile", 0).parquet(self.path(name), mode="overwrite")
+        self._written_schemas[name] = rows.schema
+        return self.read(name)
+
+    def read_numbered(self, name: str, position: str) -> DataFrame:
+        """Read a table written by ``replace_sorted``, with each row's place, 1 to N, as the first column.
+
+        A row's place is its index in its file plus the rows of all earlier files. That needs one count per
+        file, where ``row_number`` would send the whole table through one task, and it cannot change when a
+        task is retried.
+        """
+        rows = self.read(name)
+        place = _rows_in_earlier_files(rows) + F.col("_metadata.row_index") + 1
+        return rows.select(place.alias(position), *rows.columns)
+
+    def _overwrite(self, name: str, rows: DataFrame, partition_by: str | None, scope: str) -> None:
+        if partition_by:
+            # Rebalancing gathers each partition into few files, yet splits one that is too large for a task.
+            rows = rows.hint("rebalance", partition_by)
+        writer = rows.write.option("partitionOverwriteMode", scope)
+        writer.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
+        self._written_schemas[name] = rows.schema
+
+
+def _rows_in_earlier_files(rows: DataFrame) -> Column:
+    if len(rows.inputFiles()) <= 1:
+        return F.lit(0)
+    sizes = dict(rows.groupBy(F.expr(_FILE_NUMBER)).count().collect())
+    offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    return F.expr(f"{_long_array(list(offsets))}[{_FILE_NUMBER}]")
+
+
+def _long_array(values: Sequence[int]) -> str:
+    return f"array({', '.join(f'{value}L' for value in values)})"

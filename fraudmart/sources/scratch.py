@@ -1,0 +1,45 @@
+"""Working storage in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fraudmart.sources.files import StoragePath
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path that every executor can reach."""
+    return f"{_shared_folder(spark).rstrip('/')}/fraudmart/{label}-{uuid.uuid4().hex}"
+
+
+def temporary_folder(spark: SparkSession) -> str:
+    """A new folder for intermediate results, which lasts until the application ends."""
+    path = scratch_path(spark, "intermediate")
+    StoragePath(spark, path).make_temporary_folder()
+    return path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into shared storage, and continue from there.
+
+    This cuts the lineage and survives the loss of any executor. Unlike a checkpoint, the Parquet copy can be
+    read by column and tells the optimizer its true size, so Spark broadcasts it only if it really is small.
+    """
+    spark = rows.sparkSession
+    path = temporary_folder(spark)
+    rows.write.parquet(path, mode="append")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="fraudmart-"))
+    return context.getCheckpointDir()

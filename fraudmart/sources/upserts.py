@@ -1,0 +1,93 @@
+"""Tables that change a little at a time, kept in plain Parquet so that any reader can use them."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fraudmart.operators.joins import lookup
+from fraudmart.sources.folder import TableFolder
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` while several actions use them. A lost copy is recomputed from its lineage."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def distinct_values(rows: DataFrame, partition: Column | str) -> list:
+    """The partitions or days that ``rows`` fall in, as literals with which a scan can skip all the others."""
+    return [value for (value,) in rows.select(partition).distinct().collect()]
+
+
+class KeyedTable:
+    """A partitioned table with one row per ``key``, of which an upsert rewrites only the partitions it touches.
+
+    ``partition`` is a SQL expression with an integer value that never changes for a key. There may be one
+    writer at a time.
+    """
+
+    def __init__(self, folder: TableFolder, name: str, schema: str, key: Sequence[str], partition: str):
+        self._folder = folder
+        self._name = name
+        self._schema = f"{schema}, part int"
+        self._key = key
+        self._partition = F.expr(partition).cast("int")
+        self._prepared = f"_prepared/{name}"
+
+    def read(self) -> DataFrame:
+        return self._stored().drop("part")
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Update the rows whose key is in ``changes`` and insert the others. Repeating it changes nothing.
+
+        The new partitions are written in full before any old one is replaced, so that ``recover`` can finish
+        a replacement that was cut short.
+        """
+        self.recover()
+        with cached(changes.withColumn("part", self._partition)) as changed:
+            touched = distinct_values(changed, "part")
+            if not touched:
+                return
+            stored = self._stored().where(F.col("part").isin(touched))
+            kept = lookup(stored, changed.select(*self._key), self._key, "left_anti")
+            self._folder.replace(self._prepared, kept.unionByName(changed))
+        self._state().write_text("replacing")
+        self.recover()
+
+    def recover(self) -> None:
+        """Put prepared partitions in place, if there are any. A writer calls this before it reads."""
+        state = self._state()
+        if state.exists() and state.read_text() == "replacing":
+            self._folder.replace_partitions(self._name, self._folder.read(self._prepared, self._schema), "part")
+            state.write_text("settled")
+
+    def _stored(self) -> DataFrame:
+        return self._folder.read_or_create(self._name, self._schema)
+
+    def _state(self):
+        return self._folder.file(f"{self._prepared}.state")
+
+
+class BatchLog:
+    """An append-only table with one folder per micro-batch, in which a replayed batch replaces its own rows."""
+
+    def __init__(self, folder: TableFolder, name: str, schema: str):
+        self._folder = folder
+        self._name = name
+        self._schema = f"{schema}, batch bigint"
+
+    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store the rows of a batch and return them as stored."""
+        return self._folder.replace(f"{self._name}/batch={batch_id}", rows)
+
+    def read(self) -> DataFrame:
+        """All rows, each with the number of its ``batch``."""
+        return self._folder.read_or_create(self._name, self._schema)
