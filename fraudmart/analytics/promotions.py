@@ -91,6 +91,16 @@ def promo_multi_account_devices(spark: SparkSession, source: Source, min_custome
     return devices.where(F.col("customer_count") >= min_customers)
 
 
+def promo_stacking(spark: SparkSession, source: Source) -> DataFrame:
+    """Orders on which several promotions were redeemed although at least one of them forbids that."""
+    usage, promos = read_tables(spark, source, "promo_usage", "promo_codes")
+    redeemed = _with_rules(usage.select("order_id", "promo_id").dropna().distinct(), promos, "can_stack")
+    stacks = redeemed.groupBy("order_id").agg(
+        F.count("*").alias("promo_count"), F.count_if(~F.col("can_stack")).alias("exclusive_promos")
+    )
+    return stacks.where("promo_count > 1 AND exclusive_promos > 0")
+
+
 def _with_rules(rows: DataFrame, promos: DataFrame, *rules: str) -> DataFrame:
     """The ``rows`` that name a known promotion, with the columns ``rules`` of that promotion."""
     return lookup(rows.where("promo_id IS NOT NULL"), promos.select("promo_id", *rules), "promo_id", "inner")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudmart.functions.signals import is_true
+from fraudmart.functions.signals import is_true, plain_wording
 from fraudmart.operators.grouping import with_fraud_rate
 from fraudmart.operators.joins import lookup
 from fraudmart.operators.pairs import repeated_meetings
@@ -71,6 +71,21 @@ def reviews_without_purchase(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def copied_review_texts(spark: SparkSession, source: Source, min_customers: int = 2, min_words: int = 5) -> DataFrame:
+    """Texts of ``min_words`` or more that several accounts posted, ignoring case and spacing.
+
+    Whole texts are compared by their SHA-256 digest, so they are not shuffled; ``first_review_id`` has the text.
+    """
+    reviews = read_table(spark, source, "product_reviews").withColumn("wording", plain_wording("review_text"))
+    substantial = reviews.where(F.regexp_count("wording", F.lit("[^ ]+")) >= min_words)
+    texts = substantial.groupBy(F.sha2("wording", 256).alias("text_digest")).agg(
+        F.min("review_id").alias("first_review_id"),
+        F.count_distinct("customer_id").alias("customer_count"),
+        *_rating_totals(),
+    )
+    return texts.where(F.col("customer_count") >= min_customers)
+
+
 def coordinated_reviewer_pairs(spark: SparkSession, source: Source, min_products: int = 2) -> DataFrame:
     """Pairs of accounts that agree on ``min_products`` or more products, with their first and last such day.
 

@@ -47,6 +47,11 @@ def known_to_differ(one: str, other: str) -> Column:
     return is_true(F.col(one) != F.col(other))
 
 
+def plain_wording(text: str) -> Column:
+    """The text in lower case with single spaces, under which lazily disguised copies are equal; null if blank."""
+    return F.nullif(F.trim(F.regexp_replace(F.lower(text), r"[ \t\r\n]+", " ")), F.lit(""))
+
+
 def is_true(condition: Column | str) -> Column:
     """The condition, with an undecided (null) outcome read as false."""
     return F.coalesce(condition, F.lit(False))

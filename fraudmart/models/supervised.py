@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudmart.functions.signals import plain_wording
 from fraudmart.models.classifier import TRAIN_BEFORE, as_examples, train_and_score
 from fraudmart.operators.joins import lookup
 from fraudmart.sources.shop import Source, read_tables
@@ -76,9 +77,8 @@ def review_examples(spark: SparkSession, source: Source) -> DataFrame:
     """Reviews, described by their rating, origin and text, the wave they are part of, customer and device."""
     reviews, customers, registry = read_tables(spark, source, "product_reviews", "customers", "customer_devices")
     # Texts are reduced to a digest and a length before any join, so they are never shuffled.
-    digested = reviews.selectExpr(
+    digested = reviews.withColumn("wording", F.unhex(F.md5(plain_wording("review_text")))).selectExpr(
         "* EXCEPT (review_text, review_title)",
-        r"IF(trim(review_text) != '', xxhash64(regexp_replace(lower(review_text), '\\s+', '')), NULL) AS wording",
         "length(review_text) AS text_length",
         "review_text != lower(review_text) AND review_text = upper(review_text) AS shouts",
         "to_date(reviewed_at) AS day",

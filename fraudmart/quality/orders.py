@@ -1,4 +1,4 @@
-"""Orders that the warehouse cannot take as they are, listed so that the shop can repair them."""
+"""Orders that the warehouse cannot take, or would count twice, listed so that the shop can repair them."""
 
 from __future__ import annotations
 
@@ -27,6 +27,9 @@ NARROWED_ORDER_FIELDS = (
     DIM_DEVICE.field("ip_address"),
 )
 
+# Orders that agree in all of these are one purchase that was submitted more than once.
+_PURCHASE = ("customer_id", "order_date", "net_amount", "shipping_city", "device_fingerprint")
+
 
 def conform_order_types(spark: SparkSession, source: Source, findings: str | None = None) -> DataFrame:
     """Narrow every order to the warehouse's types; a value that does not fit is nulled and named in ``misfits``.
@@ -68,3 +71,14 @@ def quarantined_orders(
     rule_name = F.explode(F.split(F.nullif(broken_rules(rules), F.lit("")), ",")).alias("rule_name")
     listed = judged.select("order_id", rule_name, "order_date", "net_amount", "is_flagged")
     return TableFolder(spark, findings).replace("quarantined_orders", listed)
+
+
+def repeated_orders(spark: SparkSession, source: Source) -> DataFrame:
+    """Orders that repeat another one under a new id, and so overstate revenue, with the id of the original."""
+    orders = read_table(spark, source, "shop_orders")
+    purchases = orders.groupBy(*_PURCHASE).agg(F.min("order_id").alias("original_order_id"), F.count("*").alias("copies"))
+    return (
+        lookup(orders, purchases.where("copies > 1"), _PURCHASE, "inner")
+        .where("order_id != original_order_id")
+        .select("order_id", "original_order_id", "customer_id", "order_date", "net_amount", "is_flagged")
+    )

@@ -1,4 +1,4 @@
-"""Reconciling orders with their items, payments, shipments and refunds.
+"""Reconciling orders with their items, payments, shipments, refunds and redemptions.
 
 The detail tables are stacked and totalled per order before they meet the orders, so rows of one never
 multiply those of another and all of them share one shuffle.
@@ -74,3 +74,30 @@ def revenue_grain_reconciliation(spark: SparkSession, source: Source) -> DataFra
         "line_fraud_rate": rate("flagged_lines", "line_count"),
     }
     return days.withColumns(rates).drop("flagged_orders", "flagged_lines")
+
+
+def promo_log_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
+    """Per promotion, how far the redemption log, on which its limits are enforced, disagrees with the orders.
+
+    A use is a distinct order and promotion. It is *unlogged* if only the order names the promotion, and
+    *unbacked* if only the log does; ``repeated_entries`` counts the log's rows beyond one per use.
+    """
+    orders, usage = read_tables(spark, source, "shop_orders", "promo_usage")
+    keys = ["promo_id", "order_id"]
+    mentions = union_all([orders.select(*keys, "discount_amount"), usage.select(*keys, "usage_id")])
+    uses = (
+        mentions.dropna(subset=keys)
+        .groupBy(*keys)
+        .agg(
+            F.bool_or(F.isnull("usage_id")).alias("is_ordered"),
+            F.count("usage_id").alias("entries"),
+            F.max("discount_amount").alias("discount"),
+        )
+    )
+    return uses.groupBy("promo_id").agg(
+        F.count("*").alias("uses"),
+        F.count_if(F.col("entries") == 0).alias("unlogged_uses"),
+        money_total(F.when(F.col("entries") == 0, F.col("discount"))).alias("unlogged_discount"),
+        F.count_if(~F.col("is_ordered")).alias("unbacked_uses"),
+        F.sum(F.greatest(F.col("entries") - 1, F.lit(0))).alias("repeated_entries"),
+    )

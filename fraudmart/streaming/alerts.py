@@ -9,11 +9,22 @@ from pyspark.sql.streaming import StreamingQuery
 from fraudmart.analytics.refunds import with_diversion
 from fraudmart.operators.joins import lookup
 from fraudmart.operators.ordering import Running, with_running
+from fraudmart.schemas import Field, Table
+from fraudmart.schemas.shop import REFUND_RECORDS
 from fraudmart.sources.folder import TableFolder
 from fraudmart.sources.upserts import BatchLog, KeyedTable, cached
 from fraudmart.streaming.writer import checkpointed
 
-_REFUND_ALERTS = "refund_diversion_alerts"
+REFUND_ALERTS = Table(
+    "refund_diversion_alerts",
+    "One row per refund claim that is to be paid to an account other than the customer's",
+    (
+        *map(REFUND_RECORDS.field, ("refund_id", "customer_id", "refund_amount", "refund_to_account")),
+        Field("customer_bank_account", "string"),
+        *map(REFUND_RECORDS.field, ("refund_status", "created_at")),
+    ),
+)
+
 _PROMO_ALERTS = "promo_limit_alerts"
 _REDEEMER = ["promo_id", "customer_id"]
 
@@ -28,24 +39,14 @@ def start_refund_diversion_alerts(
 
     ``customers`` is static. The job has no state, and Spark's file sink commits each batch exactly once.
     """
-    alerts = (
-        with_diversion(refunds, customers)
-        .where("is_diverted")
-        .select(
-            "refund_id",
-            "customer_id",
-            "refund_amount",
-            "refund_to_account",
-            "customer_bank_account",
-            "refund_status",
-            "created_at",
-        )
-    )
-    return checkpointed(alerts, target, _REFUND_ALERTS, interval).start(f"{target}/{_REFUND_ALERTS}", "parquet")
+    alerts = with_diversion(refunds, customers).where("is_diverted").select(*REFUND_ALERTS.columns)
+    writer = checkpointed(alerts, target, REFUND_ALERTS.name, interval)
+    return writer.start(f"{target}/{REFUND_ALERTS.name}", format="parquet")
 
 
 def read_refund_diversion_alerts(spark: SparkSession, target: str) -> DataFrame:
-    return TableFolder(spark, target).read(_REFUND_ALERTS)
+    """The alerts of all committed batches."""
+    return TableFolder(spark, target).read(REFUND_ALERTS.name, REFUND_ALERTS.ddl)
 
 
 def start_promo_limit_alerts(
