@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fraudmart.operators.graph import connected_components, hops_from, smooth_over_links
 from fraudmart.operators.joins import lookup, union_all
 from fraudmart.plans.dimensions import flagged_fingerprints
+from fraudmart.sources.scratch import materialize
 from fraudmart.sources.shop import Source, read_table, read_tables
 
 
@@ -55,10 +56,14 @@ def device_risk_propagation(
     spark: SparkSession, source: Source, iterations: int = 10, own_weight: float = 0.5
 ) -> DataFrame:
     """Each buyer's share of flagged orders, and a ``risk`` that blends in that of accounts on the same devices."""
-    orders = read_table(spark, source, "shop_orders").dropna(subset="customer_id")
-    own_rate = (F.count_if("is_flagged") / F.count("*")).alias("own")
-    buyers = orders.groupBy(F.col("customer_id").alias("member")).agg(own_rate)
-    risks = smooth_over_links(_memberships("device_fingerprint", orders), buyers, iterations, own_weight)
+    orders = read_table(spark, source, "shop_orders").where("customer_id IS NOT NULL")
+    uses = materialize(
+        orders.groupBy("customer_id", "device_fingerprint").agg(
+            F.count("*").alias("n"), F.count_if("is_flagged").alias("flagged")
+        )
+    )
+    buyers = uses.groupBy(F.col("customer_id").alias("member")).agg((F.sum("flagged") / F.sum("n")).alias("own"))
+    risks = smooth_over_links(_memberships("device_fingerprint", uses), buyers, iterations, own_weight)
     return risks.selectExpr("member AS customer_id", "own AS own_rate", "smoothed AS risk")
 
 

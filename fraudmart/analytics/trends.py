@@ -1,7 +1,7 @@
 """The dashboard's views of the daily fraud summary.
 
-``trailing_rates`` and ``worst_cities`` take the stored summary table. The two jobs apply them to the summary
-that a load of the source would give, for use where no warehouse has been loaded.
+``trailing_rates`` and ``worst_cities`` take the summary table of any loaded warehouse. The two jobs load that
+table from the source first.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fraudmart.functions.dates import day_of_key
 from fraudmart.functions.measures import money_total, rate
 from fraudmart.operators.grouping import with_fraud_rate
-from fraudmart.plans.loads import preview_summary
+from fraudmart.plans.loads import daily_fraud_summary
 from fraudmart.sources.shop import Source
 
 
@@ -40,12 +40,12 @@ def worst_cities(summary: DataFrame, top: int = 5) -> DataFrame:
 
 def fraud_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Daily and trailing seven-day fraud rates per type of fraud."""
-    return trailing_rates(preview_summary(spark, source))
+    return trailing_rates(daily_fraud_summary(spark, source))
 
 
 def top_fraud_cities(spark: SparkSession, source: Source) -> DataFrame:
     """The five cities with the highest fraud rate per type of fraud."""
-    return worst_cities(preview_summary(spark, source))
+    return worst_cities(daily_fraud_summary(spark, source))
 
 
 def _counts() -> list:

@@ -116,6 +116,7 @@ def refund_examples(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.expr("min(customer_id) < max(customer_id) AS account_shared"))
     )
     known = lookup(lookup(claims, accounts, "refund_to_account"), purchases, "order_id")
+    known = _with_customer(known, customers, "bank_account", "bank_name")
     features = {
         "other_account": "upper(trim(refund_to_account)) != upper(trim(bank_account))",
         "other_bank": "refund_to_bank != bank_name",
@@ -127,7 +128,7 @@ def refund_examples(spark: SparkSession, source: Source) -> DataFrame:
         "order_flagged": "order_flagged",
         **_account_age_features("created_at"),
     }
-    return as_examples(_with_customer(known, customers, "bank_account", "bank_name"), "refund_id", "created_at", features)
+    return as_examples(known, "refund_id", "created_at", features)
 
 
 def _account_age_features(moment: str) -> dict[str, str]:

@@ -20,6 +20,9 @@ from fraudmart.sources.scratch import materialize
 # The most hops that one pass takes before its result is stored.
 _HOPS_PER_PASS = 5
 
+# An edge leads either to a shared `link` or to a private one, which is named after its `holder`.
+_ANY_LINK = ("link", "holder")
+
 
 def shared_links(memberships: DataFrame) -> DataFrame:
     """The distinct memberships in links with several members, stored. Usually a small part of the input."""
@@ -38,11 +41,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     links = shared_links(memberships)
     merges = []
     for seed, hops in enumerate(_growing_passes()):
-        nearby = links.withColumn("best", F.struct(F.xxhash64("member", F.lit(seed)), "member"))
-        for _ in range(hops):
-            leaders = _least(lookup(links, _least(nearby, "link"), "link", "inner"), "member")
-            nearby = lookup(links, leaders, "member", "inner")
-        merge = materialize(leaders.selectExpr("member", "best.member AS component"))
+        merge = materialize(_leaders(links, hops, seed))
         merges.append(merge)
         links = shared_links(lookup(links, merge, "member", "inner").selectExpr("component AS member", "link"))
         if links.isEmpty():
@@ -60,21 +59,25 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 def hops_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """``member``, least ``hops`` and lowest nearest ``source`` of all members that the ``sources`` reach.
 
-    This is a breadth-first search without a limit on depth. Passes start short, while the frontier is wide,
-    and grow to several hops for the thin chains that remain.
+    This is a breadth-first search without a limit on depth, on a graph that loses its settled members as it
+    goes. Passes start short, while the frontier is wide, and grow for the thin chains that remain.
     """
     links = shared_links(memberships)
-    frontier = materialize(sources.select("member").distinct().selectExpr("member", "0 AS hops", "member AS source"))
-    found = [frontier]
+    # A free link from each member to itself lets it keep the best label that it has had so far.
+    loops = links.selectExpr("member", "member AS holder", "0 AS cost")
+    edges = union_all([links.selectExpr("*", "1 AS cost"), loops])
+
+    reached = materialize(sources.select("member").distinct().selectExpr("member", "0 AS hops", "member AS source"))
+    found = [reached]
     depth = 0
     for hops in _growing_passes():
+        frontier, settled = reached.where(f"hops = {depth}"), reached.where(f"hops < {depth}")
         if frontier.isEmpty():
             break
-        # A neighbour of the frontier that was reached before lies in one of the last two passes.
-        behind = union_all(found[-2:]).where(F.col("hops") < depth).select("member")
-        found.append(materialize(_advance(frontier, lookup(links, behind, "member", "left_anti"), depth, hops)))
+        edges = materialize(lookup(edges, settled.select("member"), "member", "left_anti"))
+        reached = materialize(_advance(frontier, edges, hops))
+        found.append(reached.where(f"hops > {depth}"))
         depth += hops
-        frontier = found[-1].where(F.col("hops") == depth)
     return union_all(found)
 
 
@@ -94,13 +97,12 @@ def smooth_over_links(memberships: DataFrame, values: DataFrame, iterations: int
     private = members.selectExpr("member", "own", "member AS holder", "1 - shared / degree AS weight")
     edges = materialize(union_all([outward, private]))
 
-    link = ["link", "holder"]
     mixed = own_weight * F.col("own") + (1 - own_weight) * F.expr("sum(weight * mean) / sum(weight)")
     spread = edges.withColumn("smoothed", F.col("own"))
     current = values.selectExpr("member", "own AS smoothed")
     for iteration in range(1, iterations + 1):
-        means = spread.groupBy(*link).agg(F.avg("smoothed").alias("mean"))
-        gathered = lookup(edges, means, link, "inner").groupBy("member", "own")
+        means = spread.groupBy(*_ANY_LINK).agg(F.avg("smoothed").alias("mean"))
+        gathered = lookup(edges, means, _ANY_LINK, "inner").groupBy("member", "own")
         current = gathered.agg(mixed.alias("smoothed")).drop("own")
         if iteration % _HOPS_PER_PASS == 0:
             current = materialize(current)
@@ -108,22 +110,25 @@ def smooth_over_links(memberships: DataFrame, values: DataFrame, iterations: int
     return values.join(current, "member", "left").withColumn("smoothed", F.coalesce("smoothed", "own"))
 
 
-def _advance(frontier: DataFrame, links: DataFrame, depth: int, hops: int) -> DataFrame:
-    """The members that lie 1 to ``hops`` steps beyond a frontier at ``depth``."""
-    # A free link from each member to itself lets it keep the best label that it has had so far.
-    loops = links.selectExpr("member", "member AS holder", "0 AS cost")
-    edges = union_all([links.withColumn("cost", F.lit(1)), loops])
-    link = ["link", "holder"]
-    labels = frontier.selectExpr("member", "struct(hops, source) AS best")
+def _leaders(links: DataFrame, hops: int, seed: int) -> DataFrame:
+    """For each member, the member of lowest random priority within ``hops``, as its ``component``."""
+    lowest = F.expr(f"min_by(component, xxhash64(component, {seed})) AS component")
+    offers = links.selectExpr("*", "member AS component")
     for _ in range(hops):
-        at_links = _least(lookup(edges, labels, "member", "inner"), *link)
-        offers = lookup(edges, at_links, link, "inner")
-        labels = _least(offers.selectExpr("member", "struct(best.hops + cost AS hops, best.source) AS best"), "member")
-    return labels.select("member", "best.*").where(F.col("hops") > depth)
+        leaders = lookup(links, offers.groupBy("link").agg(lowest), "link", "inner").groupBy("member").agg(lowest)
+        offers = lookup(links, leaders, "member", "inner")
+    return leaders
 
 
-def _least(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.min("best").alias("best"))
+def _advance(frontier: DataFrame, edges: DataFrame, hops: int) -> DataFrame:
+    """The frontier and the members up to ``hops`` steps beyond it, each with its best distance and source."""
+    best_member = F.expr("min(best) AS best")
+    best_offer = F.expr("min(struct(best.hops + cost AS hops, best.source)) AS best")
+    labels = frontier.selectExpr("member", "struct(hops, source) AS best")
+    for _ in range(hops):
+        at_links = lookup(edges, labels, "member", "inner").groupBy(*_ANY_LINK).agg(best_member)
+        labels = lookup(edges, at_links, _ANY_LINK, "inner").groupBy("member").agg(best_offer)
+    return labels.selectExpr("member", "best.*")
 
 
 def _growing_passes() -> Iterator[int]:

@@ -41,6 +41,11 @@ def with_fraud_rate(totals: DataFrame) -> DataFrame:
     return totals.withColumn("fraud_rate", rate("flagged", "n"))
 
 
+def distinct_values(rows: DataFrame, column: str) -> list:
+    """The values of a column whose range is small by design, such as days, as literals that can prune a scan."""
+    return [value for (value,) in rows.select(column).distinct().collect()]
+
+
 def row_counts(tables: Mapping[str, DataFrame], **attributes: Sequence) -> DataFrame:
     """``table_name`` and ``row_count`` of every table, empty ones included, from a single job.
 

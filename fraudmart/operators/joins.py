@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.operators.skew import hot_values
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name; a column that a frame lacks is null."""
@@ -30,24 +28,20 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def join_children(parents: DataFrame, children: Sequence[DataFrame], key: str) -> DataFrame:
-    """Left-join one-to-many tables to ``parents``, giving one row per combination of a parent's children.
+def join_children(parents: DataFrame, children: DataFrame, key: str, hot: Sequence) -> DataFrame:
+    """Left-join a one-to-many table, spreading the children of each ``hot`` key over many tasks.
 
-    Usually all joins share one partitioning by ``key``, so each table is shuffled once. Spark cannot split
-    the right side of a left join, so parents with very many children are found first and spread by a salt.
-    The salt is a hash of the child's first column, which should be its id.
+    Spark cannot split the right side of a left join by itself, so those children are salted with a hash of
+    their first column, which should be their id. Without hot keys this is a plain join, and a chain of such
+    joins shuffles each table once.
     """
-    hot = hot_values(union_all(table.select(key) for table in children), F.col(key))
-    for table in children:
-        parents = _salted_left_join(parents, table, key, hot) if hot else parents.join(table, key, "left")
-    return parents
-
-
-def _salted_left_join(parents: DataFrame, children: DataFrame, key: str, hot: list) -> DataFrame:
+    if not hot:
+        return parents.join(children, key, "left")
     ways = int(parents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.col(key).isin(hot)
-    salted = children.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(children.columns[0]), F.lit(ways))))
-    # At most len(hot) rows of at most `ways` salts. A parent is repeated only for the salts that occur.
-    salts = salted.where(is_hot).groupBy(key).agg(F.collect_set("_salt").alias("_salts"))
-    repeated = parents.join(F.broadcast(salts), key, "left").withColumn("_salt", F.explode_outer("_salts"))
-    return lookup(repeated.drop("_salts"), salted.dropna(subset=key), [key, "_salt"]).drop("_salt")
+    salt = F.when(is_hot, F.pmod(F.xxhash64(children.columns[0]), F.lit(ways)))
+    salted = children.where(F.isnotnull(key)).withColumn("_salt", salt)
+    # One row per hot key, with at most `ways` salts. A parent is repeated only for the salts that occur.
+    salts = F.broadcast(salted.where(is_hot).groupBy(key).agg(F.collect_set("_salt").alias("_salts")))
+    repeated = parents.join(salts, key, "left").withColumn("_salt", F.explode_outer("_salts"))
+    return lookup(repeated, salted, [key, "_salt"]).drop("_salts", "_salt")

@@ -48,7 +48,7 @@ def with_running(
     materialize it first if it is expensive.
     """
     key_hash = F.xxhash64(*keys)
-    hot = hot_values(rows, key_hash)
+    [hot] = hot_values(key_hash, rows)
     if not hot:
         return _windowed(rows, keys, order, aggregates)
     is_hot = key_hash.isin(hot)

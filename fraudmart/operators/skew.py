@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,23 +15,26 @@ HOT_KEY_SHARE = ("spark.fraudmart.hotKey.minShare", "0.001")
 HOT_KEY_ROWS = ("spark.fraudmart.hotKey.minRows", "10000")
 
 
-def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:
-    """``item``, estimated ``count`` and exact ``total`` for the values that are ``min_share`` of the non-null ones.
+def frequent_values(rows: DataFrame, value: Column, min_share: float, by: Sequence[str] = ()) -> DataFrame:
+    """``item``, estimated ``count`` and exact ``total`` of the values that make ``min_share`` of their group.
 
-    A frequent-items sketch with m counters is off by less than 3.5 / m of the total. It is sized to be off by
-    less than a tenth of the share, and the cut is made that much lower, so that no such value is missed.
+    Nulls are skipped. A frequent-items sketch with m counters is off by less than 3.5 / m of the total. It is
+    sized to be off by less than a tenth of the share, and the cut is that much lower, so no value is missed.
     """
-    cut = 0.9 * min_share
-    sketch = f"approx_top_k(value, {math.ceil(2 / min_share)}, {math.ceil(40 / min_share)})"
-    counted = rows.select(value.alias("value")).dropna().selectExpr(f"{sketch} AS top", "count(*) AS total")
-    return counted.select(F.inline("top"), "total").where(F.col("count") >= F.col("total") * cut)
+    sketch = F.expr(f"approx_top_k(value, {math.ceil(2 / min_share)}, {math.ceil(40 / min_share)})")
+    groups = rows.select(*by, value.alias("value")).where("value IS NOT NULL").groupBy(*by)
+    counted = groups.agg(sketch.alias("top"), F.count("*").alias("total")).selectExpr(*by, "inline(top)", "total")
+    return counted.where(F.col("count") >= F.col("total") * (0.9 * min_share))
 
 
-def hot_values(rows: DataFrame, key: Column) -> list:
-    """The values of ``key`` that are too frequent for one task: about ``1 / minShare`` at most, at any scale.
+def hot_values(key: Column, *tables: DataFrame) -> list[list]:
+    """For each table, the values of ``key`` that are too frequent for one task: at most ``2 / minShare``.
 
     The estimate only decides how work is divided, never what its result is.
     """
-    settings = rows.sparkSession.conf
-    frequent = frequent_values(rows, key, float(settings.get(*HOT_KEY_SHARE)))
-    return [row["item"] for row in frequent.where(F.col("count") >= int(settings.get(*HOT_KEY_ROWS))).collect()]
+    settings = tables[0].sparkSession.conf
+    tagged = (table.select(F.lit(tag).alias("tag"), key.alias("key")) for tag, table in enumerate(tables))
+    keys = reduce(DataFrame.unionByName, tagged)
+    frequent = frequent_values(keys, F.col("key"), float(settings.get(*HOT_KEY_SHARE)), by=["tag"])
+    hot = frequent.where(F.col("count") >= int(settings.get(*HOT_KEY_ROWS))).collect()
+    return [[row["item"] for row in hot if row["tag"] == tag] for tag in range(len(tables))]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudmart.operators.grouping import row_counts
@@ -9,6 +11,7 @@ from fraudmart.plans.warehouse import Warehouse
 from fraudmart.schemas import Table
 from fraudmart.schemas.shop import SHOP_TABLES
 from fraudmart.schemas.star import FACTS, STAR_TABLES
+from fraudmart.session import concurrently
 from fraudmart.sources.files import StoragePath
 from fraudmart.sources.shop import table_path
 
@@ -22,16 +25,21 @@ def register_tables(source: str, warehouse: Warehouse, namespace: str) -> None:
     spark = warehouse.spark
     home = warehouse.tables.file("catalog").uri()
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :home", {"name": namespace, "home": home})
-    for table in SHOP_TABLES.values():
+
+    def register_source(table: Table) -> None:
         location = StoragePath(spark, table_path(source, table.name))
         if not location.exists():
             raise FileNotFoundError(location.uri())
         _recreate(spark, namespace, table, location)
-    for table in STAR_TABLES.values():
+
+    def register_star(table: Table) -> None:
         location = warehouse.tables.file(table.name)
         location.make_folder()
         _recreate(spark, namespace, table, location, by_day=warehouse.partition_facts and table in FACTS)
 
+    concurrently(spark, (partial(register_source, table) for table in SHOP_TABLES.values()))
+    concurrently(spark, (partial(register_star, table) for table in STAR_TABLES.values()))
+
 
 def describe_tables(spark: SparkSession, namespace: str) -> DataFrame:
     """The layer, size and comment of the 22 tables, as the catalog shows them."""

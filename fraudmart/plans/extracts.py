@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.operators.grouping import row_counts
 from fraudmart.operators.joins import join_children, lookup
+from fraudmart.operators.skew import hot_values
 from fraudmart.session import concurrently
 from fraudmart.sources.folder import TableFolder
 from fraudmart.sources.shop import Source, read_table, read_tables
@@ -58,14 +59,23 @@ def of_known_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
     return lookup(rows, orders.select("order_id"), "order_id", "left_semi")
 
 
-def order_lines(orders: DataFrame, items: DataFrame, payments: DataFrame, shipments: DataFrame) -> DataFrame:
-    """One row per combination of an order's items, payments and shipments; a missing side counts once."""
-    children = [
-        payments.withColumnRenamed("amount", "payment_amount").select("payment_id", "order_id", *PAYMENT_COLUMNS),
-        shipments.select("shipment_id", "order_id", *SHIPMENT_COLUMNS),
-        items,
-    ]
-    return join_children(orders.withColumnRenamed("ip_address", "order_ip"), children, "order_id")
+def order_lines(
+    orders: DataFrame, items: DataFrame, payments: DataFrame, shipments: DataFrame, goods: DataFrame | None = None
+) -> DataFrame:
+    """One row per combination of an order's items, payments and shipments; a missing side counts once.
+
+    The items take the columns of ``goods``, if it is given, by ``product_id``.
+    """
+    many_items, many_payments, many_parcels = hot_values(F.col("order_id"), items, payments, shipments)
+    paid = payments.withColumnRenamed("amount", "payment_amount").select("payment_id", "order_id", *PAYMENT_COLUMNS)
+    parcels = shipments.select("shipment_id", "order_id", *SHIPMENT_COLUMNS)
+    if goods is not None:
+        items = lookup(items, goods, "product_id")
+
+    lines = orders.withColumnRenamed("ip_address", "order_ip")
+    lines = join_children(lines, paid, "order_id", many_payments)
+    lines = join_children(lines, parcels, "order_id", many_parcels)
+    return join_children(lines, items, "order_id", many_items)
 
 
 def transaction_rows(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,15 +85,11 @@ def transaction_rows(spark: SparkSession, source: Source) -> DataFrame:
     )
     customers, products, categories = read_tables(spark, source, "customers", "products", "categories")
     buyers = customers.withColumnsRenamed({"city": "customer_city", "province": "customer_province"})
-    goods = categorized_products(products, categories)
+    goods = categorized_products(products, categories).select("product_id", *PRODUCT_COLUMNS)
 
     # Master data is joined before the rows multiply, so the widest rows are never shuffled for a lookup.
-    lines = order_lines(
-        lookup(orders, buyers.select("customer_id", *BUYER_COLUMNS), "customer_id"),
-        lookup(items, goods.select("product_id", *PRODUCT_COLUMNS), "product_id"),
-        payments,
-        shipments,
-    )
+    orders = lookup(orders, buyers.select("customer_id", *BUYER_COLUMNS), "customer_id")
+    lines = order_lines(orders, items, payments, shipments, goods)
     return lines.select(
         *ORDER_COLUMNS, *ITEM_COLUMNS, *BUYER_COLUMNS, *PRODUCT_COLUMNS, *PAYMENT_COLUMNS, *SHIPMENT_COLUMNS
     )
@@ -92,7 +98,8 @@ def transaction_rows(spark: SparkSession, source: Source) -> DataFrame:
 def refunds_per_payment(refunds: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Each refund once per payment of its order, with the method and provider; once if there is none."""
     channels = payments.select("payment_id", "order_id", "payment_method", "payment_provider")
-    joined = join_children(refunds, [of_known_orders(channels, orders)], "order_id")
+    [many_payments] = hot_values(F.col("order_id"), payments)
+    joined = join_children(refunds, of_known_orders(channels, orders), "order_id", many_payments)
     return joined.select(*refunds.columns, "payment_method", "payment_provider")
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from fraudmart.functions.dates import date_key
 from fraudmart.functions.measures import FRAUD_STATS_SCHEMA
 from fraudmart.functions.signals import city_or_unknown
-from fraudmart.operators.grouping import fraud_stats
+from fraudmart.operators.grouping import distinct_values, fraud_stats
 from fraudmart.operators.ordering import number_rows
 from fraudmart.plans.dimensions import best_registrations
 from fraudmart.sources.folder import TableFolder
 from fraudmart.sources.scratch import materialize
-from fraudmart.sources.upserts import KeyedTable, distinct_values
+from fraudmart.sources.upserts import KeyedTable
 
 # Devices are stored in blocks of consecutive keys, so that new devices touch only the last block.
 DEVICES_PER_PARTITION = 5_000_000
@@ -53,7 +53,8 @@ class DailyOrderFraud:
         if not days:
             return
         figures = fraud_stats(_on_days(ledger, days).unionByName(new), ["date_key", "city"])
-        self._folder.replace_partitions(self._TABLE, figures, "date_key")
+        writers = min(len(days), self._folder.spark.sparkContext.defaultParallelism)
+        self._folder.replace_partitions(self._TABLE, figures.repartition(writers, "date_key"), "date_key")
         new.write.parquet(self._folder.path(self._LEDGER), mode="append", partitionBy="month")
 
 

@@ -6,13 +6,12 @@ therefore calls for reloading those facts too; ``warehouse_full_refresh`` keeps
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fraudmart.plans.calendar import Calendar
 from fraudmart.plans.facts import with_natural_keys
-from fraudmart.plans.star import SourceInputs, validated
-from fraudmart.plans.summary import summarize
+from fraudmart.plans.star import SourceInputs
 from fraudmart.plans.warehouse import Warehouse
 from fraudmart.schemas import Table, star
 from fraudmart.sources.shop import Source
@@ -66,40 +65,13 @@ def daily_fraud_summary(spark: SparkSession, source: Source, target: str | None
     return _load_facts(spark, source, target, *star.FACTS).load_summary()
 
 
-def preview_summary(spark: SparkSession, source: Source, once_per_order: bool = False) -> DataFrame:
-    """The daily summary that a load of ``source`` would produce, computed without writing anything.
-
-    The same builders and rules apply. A natural key serves as its own surrogate, which saves the sorts, and
-    dimensions that a fact may leave unmatched are not built, since they cannot reject a row.
-    """
-    inputs = SourceInputs(spark, source)
-    tables: dict[str, DataFrame] = {}
-
-    def accepted(table: Table, dimensions: dict[str, DataFrame]) -> DataFrame:
-        return validated(inputs.rows_of(table, dimensions), table, Calendar()).where("broken_rules = ''")
-
-    for dimension in star.DIMENSIONS:
-        own_key = F.struct(*dimension.natural_key)
-        tables[dimension.name] = accepted(dimension, {}).withColumn(dimension.id_column, own_key)
-    for fact in star.FACTS:
-        parents = {
-            parent.name: tables[parent.name] if fact.field(key).required else tables[parent.name].where("false")
-            for key, parent in star.dimensions_of(fact).items()
-        }
-        tables[fact.name] = accepted(fact, parents)
-    return summarize(tables, once_per_order)
-
-
-def daily_fraud_summary_by_order(spark: SparkSession, source: Source) -> DataFrame:
-    """The daily summary with each loadable order counted once, however many lines it has."""
-    return preview_summary(spark, source, once_per_order=True)
+def daily_fraud_summary_by_order(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Load the three facts and return their summary with each order counted once, however many lines it has."""
+    return _load_facts(spark, source, target, *star.FACTS).summary(once_per_order=True)
 
 
 def _load_dimension(spark: SparkSession, source: Source, target: str | None, dimension: Table) -> DataFrame:
-    warehouse = Warehouse(spark, target)
-    warehouse.validate(SourceInputs(spark, source), [dimension])
-    warehouse.load([dimension])
-    return warehouse.read(dimension)
+    return _load(spark, source, target, [dimension]).read(dimension)
 
 
 def _load_fact(spark: SparkSession, source: Source, target: str | None, fact: Table) -> DataFrame:
@@ -108,11 +80,18 @@ def _load_fact(spark: SparkSession, source: Source, target: str | None, fact: Ta
 
 
 def _load_facts(spark: SparkSession, source: Source, target: str | None, *facts: Table) -> Warehouse:
+    dimensions = {parent for fact in facts for parent in star.dimensions_of(fact).values()}
+    return _load(spark, source, target, dimensions, facts)
+
+
+def _load(
+    spark: SparkSession, source: Source, target: str | None, dimensions: Collection[Table], facts: Sequence[Table] = ()
+) -> Warehouse:
     warehouse = Warehouse(spark, target)
+    warehouse.progress.forget()
     inputs = SourceInputs(spark, source)
-    dimensions = {parent for fact in facts for parent in star.dimensions_of(fact).values()}
     warehouse.validate(inputs, dimensions)
     warehouse.validate(inputs, facts)
-    warehouse.load([star.DIM_DATE, *dimensions])
+    warehouse.load([star.DIM_DATE, *dimensions] if facts else dimensions)
     warehouse.load(facts)
     return warehouse

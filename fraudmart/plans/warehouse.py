@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.operators.validation import cast_to
 from fraudmart.plans.calendar import Calendar, date_dimension
+from fraudmart.plans.progress import Progress, UnfinishedRefreshError
 from fraudmart.plans.star import StarInputs, numbering_order, validated
 from fraudmart.plans.summary import summarize
 from fraudmart.schemas import Table
@@ -54,16 +55,24 @@ class Warehouse:
         self.tables = TableFolder(spark, root)
         self.quarantine = self.tables.subfolder("quarantine")
         self.staging = self.tables.subfolder("staging")
+        self.progress = Progress(self.tables.file("_refresh.json"))
         self._validated = self.staging.subfolder("validated")
         self._accepted: dict[str, DataFrame] = {}
 
     def read(self, table: Table) -> DataFrame:
         """A loaded table. Raises if it is missing."""
-        return self.tables.read(table.name, table.ddl).select(*table.columns)
+        rows = self.tables.read(table.name, table.ddl)
+        return rows if rows.columns == table.columns else rows.select(*table.columns)
 
     def read_all(self, tables: Iterable[Table] = tuple(STAR_TABLES.values())) -> dict[str, DataFrame]:
         return {table.name: self.read(table) for table in tables}
 
+    def completed_tables(self) -> dict[str, DataFrame]:
+        """The ten tables by name, provided that they all come from one finished refresh."""
+        if not self.progress.is_complete():
+            raise UnfinishedRefreshError(f"no finished refresh in {self.tables.root}")
+        return self.read_all()
+
     def validate(self, inputs: StarInputs, tables: Iterable[Table]) -> None:
         """Build ``tables`` and stage each row with its verdict, leaving the loaded tables as they are.
 
@@ -96,10 +105,13 @@ class Warehouse:
                 writes += [partial(self._load_accepted, table), partial(self._load_rejected, table)]
         concurrently(self.spark, writes)
 
+    def summary(self, once_per_order: bool = False) -> DataFrame:
+        """A roll-up of the loaded facts by day, city and type of fraud."""
+        return summarize(self.read_all([*FACTS, DIM_LOCATION, DIM_CUSTOMER]), once_per_order)
+
     def load_summary(self) -> DataFrame:
-        """Replace the daily summary by a roll-up of the loaded facts, and return it."""
-        summary = summarize(self.read_all([*FACTS, DIM_LOCATION, DIM_CUSTOMER]))
-        return self.tables.replace(DAILY_SUMMARY.name, summary)
+        """Replace the stored daily summary, and return it."""
+        return self.tables.replace(DAILY_SUMMARY.name, self.summary())
 
     def _validate(self, inputs: StarInputs, table: Table) -> None:
         dimensions = {parent.name: self.accepted(parent) for parent in dimensions_of(table).values()}

@@ -2,7 +2,7 @@
 
 Each check returns a report with one row per constraint, violated or not, and writes the offending rows to the
 table ``findings`` as ``table_name``, ``rule`` and the whole ``row`` in JSON. However many constraints there
-are, a table is read once for the report and once for the offenders, and key checks share a single shuffle.
+are, a table is read once for the report and at most once per rule for offenders, and key checks share a shuffle.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudmart.operators.grouping import distinct_values
 from fraudmart.operators.joins import lookup, union_all
 from fraudmart.sources.folder import TableFolder
 from fraudmart.sources.scratch import materialize
@@ -185,14 +186,15 @@ def _findings(table: str, offenders: DataFrame) -> DataFrame:
     return offenders.selectExpr(f"'{table}' AS table_name", "rule", f"to_json(row, {exact}) AS row")
 
 
-def _tagged_values(own: Mapping[int, Unique | ForeignKey]) -> str:
-    members = (f"{tag} AS tag, '{each.rule}' AS rule, {each.value} AS value" for tag, each in own.items())
-    return f"inline({_structs(members)})"
+def _value_counts(tables: Tables, constraints: Sequence[Unique] | Sequence[ForeignKey]) -> DataFrame:
+    """How often each non-null value occurs under each constraint."""
 
+    def values_of(name: str, own: Mapping[int, Unique | ForeignKey]) -> DataFrame:
+        members = (f"{tag} AS tag, {each.value} AS value" for tag, each in own.items())
+        return tables[name].selectExpr(f"inline({_structs(members)})")
 
-def _value_counts(tables: Tables, constraints: Sequence[Unique] | Sequence[ForeignKey]) -> DataFrame:
-    values = union_all(tables[name].selectExpr(_tagged_values(own)) for name, own in _by_table(constraints).items())
-    return values.dropna(subset="value").groupBy("tag", "value").agg(F.count("*").alias("uses"))
+    values = union_all(values_of(name, own) for name, own in _by_table(constraints).items())
+    return values.where("value IS NOT NULL").groupBy("tag", "value").agg(F.count("*").alias("uses"))
 
 
 def _tally(counts: DataFrame) -> DataFrame:
@@ -204,13 +206,15 @@ def _tally(counts: DataFrame) -> DataFrame:
 def _rows_with_bad_values(
     tables: Tables, constraints: Sequence[Unique] | Sequence[ForeignKey], tally: DataFrame
 ) -> DataFrame:
-    bad = tally.dropna(subset="value").select("tag", "value")
-
-    def offending(name: str, own: Mapping[int, Unique | ForeignKey]) -> DataFrame:
-        rows = tables[name].selectExpr(_tagged_values(own), "struct(*) AS row")
-        return _findings(name, lookup(rows, bad, ["tag", "value"], "left_semi"))
-
-    return union_all(offending(name, own) for name, own in _by_table(constraints).items())
+    """Go back for the offending rows, but only to the tables whose constraints are violated."""
+    bad = tally.where("value IS NOT NULL")
+    offenders = [tally.sparkSession.sql("SELECT '' AS table_name, '' AS rule, '' AS row WHERE false")]
+    for tag in distinct_values(bad, "tag"):
+        each = constraints[tag]
+        rows = tables[each.table].selectExpr(f"'{each.rule}' AS rule", f"{each.value} AS value", "struct(*) AS row")
+        own = bad.where(F.col("tag") == tag).select("value")
+        offenders.append(_findings(each.table, lookup(rows, own, "value", "left_semi")))
+    return union_all(offenders)
 
 
 def _tally_report(tally: DataFrame, labels: Sequence[Mapping[str, str]], *measures: str) -> DataFrame:

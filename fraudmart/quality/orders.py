@@ -76,7 +76,9 @@ def quarantined_orders(
 def repeated_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Orders that repeat another one under a new id, and so overstate revenue, with the id of the original."""
     orders = read_table(spark, source, "shop_orders")
-    purchases = orders.groupBy(*_PURCHASE).agg(F.min("order_id").alias("original_order_id"), F.count("*").alias("copies"))
+    purchases = orders.groupBy(*_PURCHASE).agg(
+        F.min("order_id").alias("original_order_id"), F.count("*").alias("copies")
+    )
     return (
         lookup(orders, purchases.where("copies > 1"), _PURCHASE, "inner")
         .where("order_id != original_order_id")

@@ -1,6 +1,7 @@
 FROM (
     SELECT 'categories', 'parent_category_id', 'categories', count(c.parent_category_id),
-        count(c.parent_category_id) - count(p.category_id), count(DISTINCT c.parent_category_id) - count(DISTINCT p.category_id)
+        count(c.parent_category_id) - count(p.category_id),
+        count(DISTINCT c.parent_category_id) - count(DISTINCT p.category_id)
     FROM categories c LEFT JOIN categories p ON p.category_id = c.parent_category_id
     UNION ALL
     SELECT 'products', 'category_id', 'categories', count(c.category_id),

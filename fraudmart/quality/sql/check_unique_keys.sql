@@ -52,7 +52,10 @@ groups(table_name, key_columns, sizes) AS (
     FROM (SELECT count(*) AS n FROM shop_orders WHERE order_uuid NOTNULL GROUP BY order_uuid)
     UNION ALL
     SELECT 'customer_devices', 'customer_id,device_fingerprint', list(n)
-    FROM (SELECT count(*) AS n FROM customer_devices WHERE customer_id NOTNULL AND device_fingerprint NOTNULL GROUP BY customer_id, device_fingerprint)
+    FROM (
+        SELECT count(*) AS n FROM customer_devices
+        WHERE customer_id NOTNULL AND device_fingerprint NOTNULL GROUP BY customer_id, device_fingerprint
+    )
     UNION ALL
     SELECT 'promo_usage', 'promo_id,order_id', list(n)
     FROM (SELECT count(*) AS n FROM promo_usage WHERE promo_id NOTNULL AND order_id NOTNULL GROUP BY promo_id, order_id)

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,7 +22,7 @@ class TableFolder:
         """Without a ``root``, the tables go to a new folder in the cluster's shared working storage."""
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_path(spark, "tables")
-        self._written_schemas: dict[str, StructType] = {}
+        self._replaced: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -35,10 +34,10 @@ class TableFolder:
         return StoragePath(self.spark, self.path(name))
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """Read a table; raises if it is missing. Files are opened for their schema only if it is unknown."""
-        schema = schema or self._written_schemas.get(name)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.path(name))
+        """Read a table; raises if it is missing. One that this object has just replaced is not listed again."""
+        if name in self._replaced:
+            return self._replaced[name]
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path(name))
 
     def read_or_create(self, name: str, schema: StructType | str) -> DataFrame:
         """Read a table that grows over time, starting it empty on first use."""
@@ -47,18 +46,21 @@ class TableFolder:
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table whole, and return what was written."""
-        self._overwrite(name, rows, partition_by, "static")
-        return self.read(name)
-
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
-        """Replace only those partitions of a table in which ``rows`` has rows."""
-        self._overwrite(name, rows, partition_by, "dynamic")
+        if not partition_by:
+            return self._replace(name, rows.write, rows.schema)
+        # Rebalancing gathers each partition into few files, yet splits one that is too large for a task.
+        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+        return self._replace(name, writer.option("partitionOverwriteMode", "static"), rows.schema)
 
     def replace_sorted(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with the sorted ``rows``, one file per range, so that the files keep the order."""
-        rows.write.option("maxRecordsPerFile", 0).parquet(self.path(name), mode="overwrite")
-        self._written_schemas[name] = rows.schema
-        return self.read(name)
+        return self._replace(name, rows.write.option("maxRecordsPerFile", 0), rows.schema)
+
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
+        """Replace only those partitions of a table in which ``rows`` has rows."""
+        self._replaced.pop(name, None)
+        writer = rows.write.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path(name), mode="overwrite")
 
     def read_numbered(self, name: str, position: str) -> DataFrame:
         """Read a table written by ``replace_sorted``, with each row's place, 1 to N, as the first column.
@@ -68,25 +70,19 @@ class TableFolder:
         task is retried.
         """
         rows = self.read(name)
-        place = _rows_in_earlier_files(rows) + F.col("_metadata.row_index") + 1
-        return rows.select(place.alias(position), *rows.columns)
+        return rows.selectExpr(f"{_rows_in_earlier_files(rows)} + _metadata.row_index + 1 AS {position}", "*")
 
-    def _overwrite(self, name: str, rows: DataFrame, partition_by: str | None, scope: str) -> None:
-        if partition_by:
-            # Rebalancing gathers each partition into few files, yet splits one that is too large for a task.
-            rows = rows.hint("rebalance", partition_by)
-        writer = rows.write.option("partitionOverwriteMode", scope)
-        writer.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
-        self._written_schemas[name] = rows.schema
+    def _replace(self, name: str, writer: DataFrameWriter, schema: StructType) -> DataFrame:
+        self._replaced.pop(name, None)
+        writer.parquet(self.path(name), mode="overwrite")
+        self._replaced[name] = self.read(name, schema)
+        return self._replaced[name]
 
 
-def _rows_in_earlier_files(rows: DataFrame) -> Column:
+def _rows_in_earlier_files(rows: DataFrame) -> str:
+    """A SQL expression that looks the number up in an array with one entry per file."""
     if len(rows.inputFiles()) <= 1:
-        return F.lit(0)
+        return "0"
     sizes = dict(rows.groupBy(F.expr(_FILE_NUMBER)).count().collect())
     offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
-    return F.expr(f"{_long_array(list(offsets))}[{_FILE_NUMBER}]")
-
-
-def _long_array(values: Sequence[int]) -> str:
-    return f"array({', '.join(f'{value}L' for value in values)})"
+    return f"array({', '.join(f'{offset}L' for offset in offsets)})[{_FILE_NUMBER}]"

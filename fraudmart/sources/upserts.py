@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudmart.operators.grouping import distinct_values
 from fraudmart.operators.joins import lookup
+from fraudmart.sources.files import StoragePath
 from fraudmart.sources.folder import TableFolder
 
 
@@ -22,11 +24,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def distinct_values(rows: DataFrame, partition: Column | str) -> list:
-    """The partitions or days that ``rows`` fall in, as literals with which a scan can skip all the others."""
-    return [value for (value,) in rows.select(partition).distinct().collect()]
-
-
 class KeyedTable:
     """A partitioned table with one row per ``key``, of which an upsert rewrites only the partitions it touches.
 
@@ -58,7 +55,7 @@ class KeyedTable:
                 return
             stored = self._stored().where(F.col("part").isin(touched))
             kept = lookup(stored, changed.select(*self._key), self._key, "left_anti")
-            self._folder.replace(self._prepared, kept.unionByName(changed))
+            self._folder.replace(self._prepared, kept.unionByName(changed).hint("rebalance", "part"))
         self._state().write_text("replacing")
         self.recover()
 
@@ -72,7 +69,7 @@ class KeyedTable:
     def _stored(self) -> DataFrame:
         return self._folder.read_or_create(self._name, self._schema)
 
-    def _state(self):
+    def _state(self) -> StoragePath:
         return self._folder.file(f"{self._prepared}.state")
 
 

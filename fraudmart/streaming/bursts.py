@@ -45,8 +45,8 @@ def start_device_bursts(
         changed = bursts.where((F.col("batch") == batch_id) & (F.col("order_count") > 1))
         burst_log.append(batch_id, changed.drop("batch"))
 
-    with_device = orders.where(F.isnotnull(_DEVICE)).select(_DEVICE, "customer_id", "order_date", "net_amount", "is_flagged")
-    return checkpointed(with_device, target, _TABLE, interval).foreachBatch(detect).start()
+    needed = orders.select(_DEVICE, "customer_id", "order_date", "net_amount", "is_flagged")
+    return checkpointed(needed.where(F.isnotnull(_DEVICE)), target, _TABLE, interval).foreachBatch(detect).start()
 
 
 def read_device_bursts(spark: SparkSession, target: str) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fraudmart.operators.grouping import distinct_values
 from fraudmart.operators.joins import lookup, union_all
 from fraudmart.schemas.shop import MONEY
 from fraudmart.sources.folder import TableFolder
-from fraudmart.sources.upserts import BatchLog, distinct_values
+from fraudmart.sources.upserts import BatchLog
 from fraudmart.streaming.writer import checkpointed
 
 _TABLE = "order_payment_matches"
@@ -40,8 +41,8 @@ def start_payment_matching(
         event_log, match_log = _logs(batch.sparkSession, target)
         days = distinct_values(event_log.append(batch_id, batch.sortWithinPartitions("day")), "day")
         reach = math.ceil(hours / 24)
-        nearby_days = {day + offset for day in days for offset in range(-reach, reach + 1)}
-        match_log.append(batch_id, _new_matches(event_log.read().where(F.col("day").isin(nearby_days)), batch_id, hours))
+        is_nearby = F.col("day").isin({day + offset for day in days for offset in range(-reach, reach + 1)})
+        match_log.append(batch_id, _new_matches(event_log.read().where(is_nearby), batch_id, hours))
 
     return checkpointed(events, target, _TABLE, interval).foreachBatch(match).start()
 
