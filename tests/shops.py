@@ -151,6 +151,7 @@ _VALUES_BY_NAME = {
     "discount_value": ["12.5", "50", "0", "7.77"],
     "bank_account": _ACCOUNTS,
     "refund_to_account": _ACCOUNTS,
+    "review_text": ["one two three four five", "ONE two\nthree  four five ", "one two three four", " ", *_TEXTS],
     "rating": [1, 2, 3, 4, 5] * 5 + [0, 6],
 }
 _VALUES_BY_TYPE = {
@@ -168,7 +169,7 @@ def awkward_shop(seed: int = 7) -> Rows:
     """Random rows that keep only the declared promises: a unique id and no null in a required column.
 
     Values come from short lists of boundary cases, so ties, repeats and near misses are everywhere. A third of
-    every foreign key points to one parent, and others are null or point to nothing.
+    every foreign key points to one parent, others are null or point to nothing, and some rows recur under a new id.
     """
     rng = random.Random(seed)
 
@@ -186,4 +187,5 @@ def awkward_shop(seed: int = 7) -> Rows:
     for name, table in SHOP_TABLES.items():
         ids = rng.sample(range(-2, _AWKWARD_SIZES[name] - 2), _AWKWARD_SIZES[name])
         shop[name] = [{table.id_column: id} | {field.name: value(field) for field in table.fields[1:]} for id in ids]
+        shop[name] += [row | {table.id_column: 10_000 + n} for n, row in enumerate(shop[name][::25])]
     return shop

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -71,6 +72,16 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def _sorted(table: pa.Table) -> list[tuple]:
-    rows = zip(*(column.to_pylist() for column in table.columns))
+def file_states(folder: str | Path) -> dict[Path, int]:
+    """When each file under ``folder`` was last written."""
+    states = {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}
+    assert states
+    return states
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def _sorted(table: pa.Table) -> list[tuple]:
+    return in_order(zip(*(column.to_pylist() for column in table.columns)))
