@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.functions.measures import money_total
+from fraudmart.functions.nulls import present
 from fraudmart.functions.signals import ip_prefix
 from fraudmart.sources.shop import Source, read_table
 
 
 def shared_devices(spark: SparkSession, source: Source, min_customers: int = 2) -> DataFrame:
     """Fingerprints from which at least ``min_customers`` accounts have ordered."""
-    orders = read_table(spark, source, "shop_orders").dropna(subset="device_fingerprint")
+    orders = read_table(spark, source, "shop_orders").where(present("device_fingerprint"))
     devices = orders.groupBy("device_fingerprint").agg(
         _customer_count(),
         *_order_totals(),
@@ -24,7 +25,7 @@ def shared_devices(spark: SparkSession, source: Source, min_customers: int = 2)
 
 def location_rings(spark: SparkSession, source: Source, min_customers: int = 2) -> DataFrame:
     """Devices from which at least ``min_customers`` accounts ship to the same city and province."""
-    orders = read_table(spark, source, "shop_orders").dropna(subset=["shipping_city", "device_fingerprint"])
+    orders = read_table(spark, source, "shop_orders").where(present("shipping_city", "device_fingerprint"))
     places = orders.groupBy("shipping_city", "shipping_province", "device_fingerprint")
     return places.agg(_customer_count(), *_order_totals()).where(F.col("customer_count") >= min_customers)
 
@@ -35,7 +36,7 @@ def subnet_rings(
     """Subnets, by each order's own address, in which several accounts and devices order and fraud is known."""
     orders = read_table(spark, source, "shop_orders").withColumn("ip_prefix", ip_prefix("ip_address"))
     subnets = (
-        orders.dropna(subset="ip_prefix")
+        orders.where(present("ip_prefix"))
         .groupBy("ip_prefix")
         .agg(_customer_count(), F.count_distinct("device_fingerprint").alias("device_count"), *_order_totals())
     )

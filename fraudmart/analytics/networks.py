@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudmart.functions.nulls import present
 from fraudmart.operators.graph import connected_components, hops_from, smooth_over_links
 from fraudmart.operators.joins import lookup, union_all
 from fraudmart.plans.dimensions import flagged_fingerprints
@@ -56,7 +57,7 @@ def device_risk_propagation(
     spark: SparkSession, source: Source, iterations: int = 10, own_weight: float = 0.5
 ) -> DataFrame:
     """Each buyer's share of flagged orders, and a ``risk`` that blends in that of accounts on the same devices."""
-    orders = read_table(spark, source, "shop_orders").where("customer_id IS NOT NULL")
+    orders = read_table(spark, source, "shop_orders").where(present("customer_id"))
     uses = materialize(
         orders.groupBy("customer_id", "device_fingerprint").agg(
             F.count("*").alias("n"), F.count_if("is_flagged").alias("flagged")

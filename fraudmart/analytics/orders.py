@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudmart.functions.nulls import present
 from fraudmart.functions.signals import valid_coordinates
 from fraudmart.operators.joins import lookup
 from fraudmart.operators.ordering import Running, with_running
@@ -65,7 +66,7 @@ def order_velocity(spark: SparkSession, source: Source, hours: int = 24, min_ord
     a running total when it is placed and leaves it ``hours`` later, and reads the total in between: after all
     orders of its instant have entered and before any leave.
     """
-    orders = read_table(spark, source, "shop_orders").dropna(subset="customer_id")
+    orders = read_table(spark, source, "shop_orders").where(present("customer_id"))
     events = orders.selectExpr(
         "customer_id",
         "order_id",
@@ -94,7 +95,7 @@ def amount_outliers(spark: SparkSession, source: Source, factor: int = 2, min_hi
     The comparison is cross-multiplied, so it is exact, and later orders never change a row.
     """
     columns = ["order_id", "customer_id", "order_date", "net_amount"]
-    orders = read_table(spark, source, "shop_orders").dropna(subset="customer_id").selectExpr(*columns, "1 AS one")
+    orders = read_table(spark, source, "shop_orders").where(present("customer_id")).selectExpr(*columns, "1 AS one")
     history = with_running(
         orders,
         ["customer_id"],

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudmart.functions.signals import is_true
+from fraudmart.functions.nulls import is_true, present
 from fraudmart.operators.joins import lookup
 from fraudmart.operators.ordering import Running, with_running
 from fraudmart.schemas.table import MONEY_TOTAL
@@ -17,7 +17,7 @@ from fraudmart.sources.shop import Source, read_table, read_tables
 def promo_user_limit(spark: SparkSession, source: Source) -> DataFrame:
     """Customers with more logged redemptions of a promotion than it allows per user."""
     usage, promos = read_tables(spark, source, "promo_usage", "promo_codes")
-    uses = usage.dropna(subset="customer_id").groupBy("promo_id", "customer_id").agg(F.count("*").alias("uses"))
+    uses = usage.where(present("customer_id")).groupBy("promo_id", "customer_id").agg(F.count("*").alias("uses"))
     return (
         _with_rules(uses, promos, "promo_code", "usage_limit_per_user")
         .withColumn("excess_uses", F.col("uses") - F.col("usage_limit_per_user"))
@@ -31,7 +31,7 @@ def promo_total_limit(spark: SparkSession, source: Source) -> DataFrame:
     usage, promos = read_tables(spark, source, "promo_usage", "promo_codes")
     columns = ["usage_id", "promo_id", "customer_id", "used_at"]
     limited = _with_rules(
-        usage.selectExpr(*columns, "1 AS one"), promos.dropna(subset="usage_limit_total"), "usage_limit_total"
+        usage.selectExpr(*columns, "1 AS one"), promos.where(present("usage_limit_total")), "usage_limit_total"
     )
     numbered = with_running(
         limited, ["promo_id"], [F.asc_nulls_last("used_at"), "usage_id"], {"use_number": Running.sum("one")}
@@ -81,7 +81,7 @@ def promo_excess_discount(spark: SparkSession, source: Source) -> DataFrame:
 def promo_multi_account_devices(spark: SparkSession, source: Source, min_customers: int = 2) -> DataFrame:
     """Devices that redeem one promotion through several accounts, which evades its limit per user."""
     keys = ["promo_id", "device_fingerprint"]
-    usage = read_table(spark, source, "promo_usage").dropna(subset=keys)
+    usage = read_table(spark, source, "promo_usage").where(present(*keys))
     devices = usage.groupBy(*keys).agg(
         F.count_distinct("customer_id").alias("customer_count"),
         F.count("*").alias("uses"),
@@ -94,13 +94,12 @@ def promo_multi_account_devices(spark: SparkSession, source: Source, min_custome
 def promo_stacking(spark: SparkSession, source: Source) -> DataFrame:
     """Orders on which several promotions were redeemed although at least one of them forbids that."""
     usage, promos = read_tables(spark, source, "promo_usage", "promo_codes")
-    redeemed = _with_rules(usage.select("order_id", "promo_id").dropna().distinct(), promos, "can_stack")
-    stacks = redeemed.groupBy("order_id").agg(
-        F.count("*").alias("promo_count"), F.count_if(~F.col("can_stack")).alias("exclusive_promos")
-    )
+    redeemed = usage.where(present("order_id")).select("order_id", "promo_id").distinct()
+    orders = _with_rules(redeemed, promos, "can_stack").groupBy("order_id")
+    stacks = orders.agg(F.count("*").alias("promo_count"), F.count_if(~F.col("can_stack")).alias("exclusive_promos"))
     return stacks.where("promo_count > 1 AND exclusive_promos > 0")
 
 
 def _with_rules(rows: DataFrame, promos: DataFrame, *rules: str) -> DataFrame:
     """The ``rows`` that name a known promotion, with the columns ``rules`` of that promotion."""
-    return lookup(rows.where("promo_id IS NOT NULL"), promos.select("promo_id", *rules), "promo_id", "inner")
+    return lookup(rows.where(present("promo_id")), promos.select("promo_id", *rules), "promo_id", "inner")

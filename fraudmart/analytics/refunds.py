@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.dates import week_start
 from fraudmart.functions.measures import fraud_totals, money_total
-from fraudmart.functions.signals import city_or_unknown, known_to_differ
+from fraudmart.functions.nulls import known_to_differ, present
+from fraudmart.functions.signals import city_or_unknown
 from fraudmart.operators.grouping import fraud_stats, with_fraud_rate
 from fraudmart.operators.joins import lookup
 from fraudmart.operators.ordering import join_latest_before
@@ -43,7 +44,7 @@ def high_value_refund_clusters(
 
 def serial_refunders(spark: SparkSession, source: Source, min_refunds: int = 3) -> DataFrame:
     """Fraud statistics of the refunds of each customer who has claimed at least ``min_refunds``."""
-    refunds = read_table(spark, source, "refund_records").dropna(subset="customer_id")
+    refunds = read_table(spark, source, "refund_records").where(present("customer_id"))
     return fraud_stats(refunds, ["customer_id"], "refund_amount").where(F.col("n") >= min_refunds)
 
 

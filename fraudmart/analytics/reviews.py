@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudmart.functions.signals import is_true, plain_wording
+from fraudmart.functions.nulls import is_true, present
+from fraudmart.functions.signals import plain_wording
 from fraudmart.operators.grouping import with_fraud_rate
 from fraudmart.operators.joins import lookup
 from fraudmart.operators.pairs import repeated_meetings
@@ -18,7 +19,7 @@ HIGH_RATINGS = (4, 5)
 
 def review_bombing(spark: SparkSession, source: Source, min_low_reviews: int = 3) -> DataFrame:
     """Days on which a product got at least ``min_low_reviews`` ratings of one or two stars."""
-    reviews = read_table(spark, source, "product_reviews").dropna(subset=["product_id", "reviewed_at"])
+    reviews = read_table(spark, source, "product_reviews").where(present("product_id", "reviewed_at"))
     is_low = F.col("rating").isin(*LOW_RATINGS)
     days = reviews.groupBy("product_id", F.to_date("reviewed_at").alias("review_day")).agg(
         F.count("*").alias("review_count"),
@@ -47,7 +48,7 @@ def unverified_review_patterns(spark: SparkSession, source: Source) -> DataFrame
 
 def rating_distortion(spark: SparkSession, source: Source) -> DataFrame:
     """How far flagged reviews move the mean rating of each product that also has unflagged ones."""
-    reviews = read_table(spark, source, "product_reviews").dropna(subset="product_id")
+    reviews = read_table(spark, source, "product_reviews").where(present("product_id"))
     clean_mean = F.avg(F.when(~is_true("is_flagged"), F.col("rating"))).alias("clean_mean_rating")
     products = reviews.groupBy("product_id").agg(*_rating_totals(), clean_mean)
     mixed = products.where("flagged > 0 AND flagged < n")
@@ -63,7 +64,7 @@ def reviews_without_purchase(spark: SparkSession, source: Source) -> DataFrame:
     keys = ["customer_id", "product_id"]
     purchases = lookup(items, orders.select("order_id", "customer_id", "order_date"), "order_id", "inner")
     first_purchases = purchases.groupBy(*keys).agg(F.min("order_date").alias("first_order_date"))
-    claims = reviews.where("is_verified").dropna(subset=[*keys, "reviewed_at"])
+    claims = reviews.where("is_verified").where(present(*keys, "reviewed_at"))
     return (
         lookup(claims, first_purchases, keys)
         .where("first_order_date IS NULL OR first_order_date > reviewed_at")
@@ -93,7 +94,7 @@ def coordinated_reviewer_pairs(spark: SparkSession, source: Source, min_products
     """
     if min_products < 2:
         raise ValueError("min_products must be at least 2: one agreement pairs up everyone who likes a bestseller")
-    reviews = read_table(spark, source, "product_reviews").dropna(subset=["customer_id", "product_id", "reviewed_at"])
+    reviews = read_table(spark, source, "product_reviews").where(present("customer_id", "product_id", "reviewed_at"))
     verdict = F.struct(
         F.col("product_id").alias("topic"),
         F.to_date("reviewed_at").alias("day"),

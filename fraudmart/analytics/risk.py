@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fraudmart.analytics.refunds import with_diversion
 from fraudmart.functions.dates import days_between
 from fraudmart.functions.measures import money_total, rate
-from fraudmart.functions.signals import is_true, known_to_differ, valid_coordinates
+from fraudmart.functions.nulls import is_true, known_to_differ, present
+from fraudmart.functions.signals import valid_coordinates
 from fraudmart.operators.joins import lookup
 from fraudmart.sources.shop import Source, read_tables
 
@@ -75,7 +76,7 @@ def signal_precision_recall(spark: SparkSession, source: Source, new_account_day
 def _orders_with_signals(spark: SparkSession, source: Source, new_account_days: int) -> DataFrame:
     orders, items, customers = read_tables(spark, source, "shop_orders", "order_items", "customers")
     several_accounts = (F.min("customer_id") < F.max("customer_id")).alias("is_shared")
-    devices = orders.dropna(subset="device_fingerprint").groupBy("device_fingerprint").agg(several_accounts)
+    devices = orders.where(present("device_fingerprint")).groupBy("device_fingerprint").agg(several_accounts)
     with_items = items.select("order_id").distinct().withColumn("has_items", F.lit(True))
 
     known = lookup(orders, devices.where("is_shared"), "device_fingerprint")

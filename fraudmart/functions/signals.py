@@ -7,6 +7,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fraudmart.functions.nulls import present
+
 # The accepted payment methods and the category that each belongs to.
 PAYMENT_CATEGORIES = {
     "credit_card": "card",
@@ -38,13 +40,7 @@ def ip_prefix(address: str) -> Column:
 
 def valid_coordinates(latitude: str, longitude: str) -> Column:
     """Both coordinates are present and the latitude is not near zero. Never null."""
-    present = F.isnotnull(latitude) & F.isnotnull(longitude)
-    return present & (F.abs(latitude) > NEAR_ZERO_LATITUDE)
-
-
-def known_to_differ(one: str, other: str) -> Column:
-    """Both values are present and unequal, such as a refund's account and the customer's. Never null."""
-    return is_true(F.col(one) != F.col(other))
+    return present(latitude, longitude) & ~F.col(latitude).between(-NEAR_ZERO_LATITUDE, NEAR_ZERO_LATITUDE)
 
 
 def plain_wording(text: str) -> Column:
@@ -52,10 +48,5 @@ def plain_wording(text: str) -> Column:
     return F.nullif(F.trim(F.regexp_replace(F.lower(text), r"[ \t\r\n]+", " ")), F.lit(""))
 
 
-def is_true(condition: Column | str) -> Column:
-    """The condition, with an undecided (null) outcome read as false."""
-    return F.coalesce(condition, F.lit(False))
-
-
 def city_or_unknown(city: str) -> Column:
     return F.coalesce(city, F.lit(UNKNOWN_CITY))

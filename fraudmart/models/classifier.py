@@ -15,7 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.functions.signals import is_true
+from fraudmart.functions.nulls import is_true, present
 from fraudmart.sources.scratch import materialize, scratch_path
 
 # Events before this day are learned from, and the others are scored.
@@ -34,7 +34,7 @@ def as_examples(rows: DataFrame, id_column: str, time_column: str, features: Map
 def train(examples: DataFrame) -> PipelineModel:
     """Fit a logistic regression to the labelled examples. Unless both labels occur, it scores all alike."""
     features = examples.columns[3:]
-    labelled = examples.where("is_flagged IS NOT NULL").selectExpr("CAST(is_flagged AS DOUBLE) AS label", *features)
+    labelled = examples.where(present("is_flagged")).selectExpr("CAST(is_flagged AS DOUBLE) AS label", *features)
     size, flagged = labelled.selectExpr("count(*)", "count_if(label = 1)").first()
     if flagged in (0, size):
         labelled = examples.sparkSession.range(2).selectExpr("id AS label", *(f"0D AS {name}" for name in features))
@@ -46,10 +46,11 @@ def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Each example's id, its estimated chance of being flagged as ``score``, and its label for evaluation.
 
     The model is applied as a plain column expression, so no vectors are built and no model is shipped to tasks.
+    Its last digits depend on the order in which tasks finished during training, and are left out.
     """
     assembler, regression = model.stages
-    terms = (F.col(name) * float(weight) for name, weight in zip(assembler.getInputCols(), regression.coefficients))
-    log_odds = sum(terms, F.lit(regression.intercept))
+    intercept, *weights = (round(float(value), 6) for value in (regression.intercept, *regression.coefficients))
+    log_odds = sum((F.col(name) * weight for name, weight in zip(assembler.getInputCols(), weights)), F.lit(intercept))
     return examples.select(examples.columns[0], (1 / (1 + F.exp(-log_odds))).alias("score"), "is_flagged")
 
 

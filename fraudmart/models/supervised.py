@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudmart.functions.nulls import present
 from fraudmart.functions.signals import plain_wording
 from fraudmart.models.classifier import TRAIN_BEFORE, as_examples, train_and_score
 from fraudmart.operators.joins import lookup
@@ -111,7 +112,7 @@ def refund_examples(spark: SparkSession, source: Source) -> DataFrame:
     claims = refunds.drop("refund_status", "processed_by", "processed_at")
     purchases = orders.selectExpr("order_id", "customer_id AS buyer_id", "net_amount", "is_flagged AS order_flagged")
     accounts = (
-        claims.dropna(subset="refund_to_account")
+        claims.where(present("refund_to_account"))
         .groupBy("refund_to_account")
         .agg(F.expr("min(customer_id) < max(customer_id) AS account_shared"))
     )
@@ -151,5 +152,5 @@ def _with_device(rows: DataFrame, registry: DataFrame) -> DataFrame:
 
 def _with_group_size(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Add the number of rows with the same ``keys``; null for a row that is alone or has a null key."""
-    sizes = rows.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias(name))
+    sizes = rows.where(present(*keys)).groupBy(*keys).agg(F.count("*").alias(name))
     return lookup(rows, sizes.where(F.col(name) > 1), keys)

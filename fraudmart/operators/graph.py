@@ -14,6 +14,7 @@ from itertools import chain, repeat
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudmart.functions.nulls import present
 from fraudmart.operators.joins import lookup, union_all
 from fraudmart.sources.scratch import materialize
 
@@ -26,7 +27,7 @@ _ANY_LINK = ("link", "holder")
 
 def shared_links(memberships: DataFrame) -> DataFrame:
     """The distinct memberships in links with several members, stored. Usually a small part of the input."""
-    memberships = memberships.dropna().distinct()
+    memberships = memberships.where(present("member", "link")).distinct()
     spans = memberships.groupBy("link").agg((F.min("member") < F.max("member")).alias("is_shared"))
     return materialize(lookup(memberships, spans.where("is_shared").select("link"), "link", "left_semi"))
 
@@ -87,7 +88,7 @@ def smooth_over_links(memberships: DataFrame, values: DataFrame, iterations: int
     In every iteration each link takes the mean of its members, and each member mixes its own value with the
     mean of its links. Members without neighbours keep their own value, so only the others are iterated.
     """
-    memberships = memberships.dropna().distinct()
+    memberships = memberships.where(present("member", "link")).distinct()
     degrees = memberships.groupBy("member").agg(F.count("*").alias("degree"))
     shared = shared_links(memberships)
     members = shared.groupBy("member").agg(F.count("*").alias("shared")).join(degrees, "member").join(values, "member")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from fraudmart.functions.nulls import present
 from fraudmart.sources.scratch import materialize
 
 
@@ -29,10 +30,10 @@ def ancestor_closure(nodes: DataFrame, id_column: str, parent_column: str) -> Da
 
 def _doubled(closure: DataFrame) -> DataFrame:
     """A node's pointer ``beyond`` is kept on the row that pairs the node with itself."""
-    pointers = closure.dropna(subset="beyond").selectExpr("node AS below", "beyond AS node")
+    pointers = closure.where(present("beyond")).selectExpr("node AS below", "beyond AS node")
     inherited = closure.join(pointers, "node")
     ancestors = inherited.selectExpr("below AS node", "ancestor", "is_root", "NULL AS beyond")
-    jumps = inherited.dropna(subset="beyond").selectExpr(
+    jumps = inherited.where(present("beyond")).selectExpr(
         "below AS node", "below AS ancestor", "false AS is_root", "beyond"
     )
     known = closure.selectExpr("node", "ancestor", "is_root", "NULL AS beyond")

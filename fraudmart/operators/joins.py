@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudmart.functions.nulls import present
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name; a column that a frame lacks is null."""
@@ -40,7 +42,7 @@ def join_children(parents: DataFrame, children: DataFrame, key: str, hot: Sequen
     ways = int(parents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.col(key).isin(hot)
     salt = F.when(is_hot, F.pmod(F.xxhash64(children.columns[0]), F.lit(ways)))
-    salted = children.where(F.isnotnull(key)).withColumn("_salt", salt)
+    salted = children.where(present(key)).withColumn("_salt", salt)
     # One row per hot key, with at most `ways` salts. A parent is repeated only for the salts that occur.
     salts = F.broadcast(salted.where(is_hot).groupBy(key).agg(F.collect_set("_salt").alias("_salts")))
     repeated = parents.join(salts, key, "left").withColumn("_salt", F.explode_outer("_salts"))

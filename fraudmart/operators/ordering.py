@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraudmart.functions.nulls import present
 from fraudmart.operators.joins import lookup, union_all
 from fraudmart.operators.skew import hot_values
 from fraudmart.sources.folder import TableFolder
@@ -62,8 +63,8 @@ def join_latest_before(rows: DataFrame, events: DataFrame, key: str, row_time: s
     The first column of each side must be its id; among simultaneous events the highest id wins. Both sides are
     merged into one timeline per key, so a key with many rows and many events never pairs them all up.
     """
-    rows = rows.where(F.isnotnull(key) & F.isnotnull(row_time))
-    wanted = lookup(events.where(F.isnotnull(event_time)), rows.select(key).distinct(), key, "left_semi")
+    rows = rows.where(present(key, row_time))
+    wanted = lookup(events.where(present(event_time)), rows.select(key).distinct(), key, "left_semi")
     details = events.drop(key).columns
     timeline = union_all(
         [

@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fraudmart.functions.nulls import present
+
 # Session settings, with their defaults. A key is hot, and is split over several tasks, if it holds both this
 # share of its table and this many rows.
 HOT_KEY_SHARE = ("spark.fraudmart.hotKey.minShare", "0.001")
@@ -22,7 +24,7 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float, by: Sequen
     sized to be off by less than a tenth of the share, and the cut is that much lower, so no value is missed.
     """
     sketch = F.expr(f"approx_top_k(value, {math.ceil(2 / min_share)}, {math.ceil(40 / min_share)})")
-    groups = rows.select(*by, value.alias("value")).where("value IS NOT NULL").groupBy(*by)
+    groups = rows.select(*by, value.alias("value")).where(present("value")).groupBy(*by)
     counted = groups.agg(sketch.alias("top"), F.count("*").alias("total")).selectExpr(*by, "inline(top)", "total")
     return counted.where(F.col("count") >= F.col("total") * (0.9 * min_share))
 

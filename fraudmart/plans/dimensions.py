@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudmart.functions.nulls import present
 from fraudmart.functions.signals import ip_prefix, payment_category, valid_coordinates
 from fraudmart.operators.grouping import first_row
 from fraudmart.operators.joins import union_all
@@ -37,7 +38,7 @@ def product_dimension(ordered_products: DataFrame) -> DataFrame:
 
 def location_dimension(orders: DataFrame) -> DataFrame:
     """Each shipping city and province, with the coordinates of its earliest order, judged before rounding."""
-    shipped = orders.dropna(subset="shipping_city").selectExpr(
+    shipped = orders.where(present("shipping_city")).selectExpr(
         "shipping_city AS city",
         "shipping_province AS province",
         "shipping_lat AS latitude",
@@ -57,7 +58,7 @@ def location_dimension(orders: DataFrame) -> DataFrame:
 
 def payment_method_dimension(payments: DataFrame) -> DataFrame:
     """Each method and provider in use, with the method's category."""
-    channels = payments.dropna(subset="payment_method").select("payment_method", "payment_provider").distinct()
+    channels = payments.where(present("payment_method")).select("payment_method", "payment_provider").distinct()
     return channels.withColumn("payment_type_category", payment_category("payment_method"))
 
 
@@ -103,7 +104,7 @@ def device_dimension(registry: DataFrame, orders: DataFrame, reviews: DataFrame)
             ),
             reviews.selectExpr("device_fingerprint", "false AS is_flagged", "3 AS trust"),
         ]
-    ).dropna(subset="device_fingerprint")
+    ).where(present("device_fingerprint"))
     best = first_row(sightings, ["device_fingerprint"], ["trust", F.isnull("device_type"), "seen_at", "id"])
     return best.select(
         "device_fingerprint",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.functions.dates import date_key
-from fraudmart.functions.signals import known_to_differ
+from fraudmart.functions.nulls import known_to_differ, present
 from fraudmart.operators.joins import lookup
 from fraudmart.schemas import Table
 from fraudmart.schemas.star import FACT_REFUNDS, FACT_REVIEWS, FACT_TRANSACTIONS, dimensions_of
@@ -61,7 +61,7 @@ def review_facts(reviews: DataFrame, dimensions: Dimensions) -> DataFrame:
         "is_verified",
         "is_flagged",
     )
-    return with_surrogate_keys(rows, FACT_REVIEWS, dimensions).dropna(subset=["customer_key", "product_key"])
+    return with_surrogate_keys(rows, FACT_REVIEWS, dimensions).where(present("customer_key", "product_key"))
 
 
 def refund_facts(refunds: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -79,7 +79,7 @@ def refund_facts(refunds: DataFrame, dimensions: Dimensions) -> DataFrame:
         known_to_differ("refund_to_account", "customer_bank_account").alias("refund_to_different_account"),
         "is_flagged",
     )
-    return with_surrogate_keys(rows, FACT_REFUNDS, dimensions).dropna(subset="customer_key")
+    return with_surrogate_keys(rows, FACT_REFUNDS, dimensions).where(present("customer_key"))
 
 
 def with_surrogate_keys(rows: DataFrame, fact: Table, dimensions: Dimensions) -> DataFrame:

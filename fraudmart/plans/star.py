@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudmart.functions.nulls import present
 from fraudmart.operators.ordering import number_rows
 from fraudmart.operators.validation import broken_rules, field_rules
 from fraudmart.plans import dimensions, extracts, facts
@@ -125,7 +126,7 @@ class StagedInputs(StarInputs):
 
     def ordered_products(self) -> DataFrame:
         # Every product has a name, so a line without one refers to a product that does not exist.
-        found = self.lines().dropna(subset="product_name")
+        found = self.lines().where(present("product_name"))
         return found.select("product_id", *extracts.PRODUCT_COLUMNS).drop("cost_price").distinct()
 
     def orders(self) -> DataFrame:

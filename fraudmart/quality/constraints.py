@@ -14,6 +14,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudmart.functions.nulls import present
 from fraudmart.operators.grouping import distinct_values
 from fraudmart.operators.joins import lookup, union_all
 from fraudmart.sources.folder import TableFolder
@@ -194,7 +195,7 @@ def _value_counts(tables: Tables, constraints: Sequence[Unique] | Sequence[Forei
         return tables[name].selectExpr(f"inline({_structs(members)})")
 
     values = union_all(values_of(name, own) for name, own in _by_table(constraints).items())
-    return values.where("value IS NOT NULL").groupBy("tag", "value").agg(F.count("*").alias("uses"))
+    return values.where(present("value")).groupBy("tag", "value").agg(F.count("*").alias("uses"))
 
 
 def _tally(counts: DataFrame) -> DataFrame:
@@ -207,7 +208,7 @@ def _rows_with_bad_values(
     tables: Tables, constraints: Sequence[Unique] | Sequence[ForeignKey], tally: DataFrame
 ) -> DataFrame:
     """Go back for the offending rows, but only to the tables whose constraints are violated."""
-    bad = tally.where("value IS NOT NULL")
+    bad = tally.where(present("value"))
     offenders = [tally.sparkSession.sql("SELECT '' AS table_name, '' AS rule, '' AS row WHERE false")]
     for tag in distinct_values(bad, "tag"):
         each = constraints[tag]

@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudmart.functions.nulls import present
 from fraudmart.functions.signals import payment_category
 from fraudmart.operators.joins import lookup, union_all
 from fraudmart.operators.validation import broken_rules, conform_types, does_not_fit, misfits
@@ -49,7 +50,7 @@ def quarantined_orders(
     orders, customers, payments, items = read_tables(
         spark, source, "shop_orders", "customers", "payments", "order_items"
     )
-    loadable = customers.dropna(subset=["account_type", "registered_at"]).selectExpr("customer_id", "1 AS loadable")
+    loadable = customers.where(present("account_type", "registered_at")).selectExpr("customer_id", "1 AS loadable")
     details = union_all(
         [
             payments.select("order_id", payment_category("payment_method").isNotNull().alias("listed")),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.dates import date_key
 from fraudmart.functions.measures import money_total, rate
-from fraudmart.functions.signals import is_true, known_to_differ
+from fraudmart.functions.nulls import is_true, known_to_differ, present
 from fraudmart.operators.joins import union_all
 from fraudmart.sources.shop import Source, read_tables
 
@@ -86,7 +86,7 @@ def promo_log_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     keys = ["promo_id", "order_id"]
     mentions = union_all([orders.select(*keys, "discount_amount"), usage.select(*keys, "usage_id")])
     uses = (
-        mentions.dropna(subset=keys)
+        mentions.where(present(*keys))
         .groupBy(*keys)
         .agg(
             F.bool_or(F.isnull("usage_id")).alias("is_ordered"),

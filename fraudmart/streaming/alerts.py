@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudmart.analytics.refunds import with_diversion
+from fraudmart.functions.nulls import present
 from fraudmart.operators.joins import lookup
 from fraudmart.operators.ordering import Running, with_running
 from fraudmart.schemas import Field, Table
@@ -57,8 +58,9 @@ def start_promo_limit_alerts(
     Rows for the same order are one redemption, dated by the earliest, however far apart they arrive. A late
     row can change which redemption broke the limit, so a batch re-evaluates the customers that it mentions.
     """
-    limits = promos.dropna(subset="usage_limit_per_user").select("promo_id", "usage_limit_per_user")
-    uses = lookup(usage.select(*_REDEEMER, "order_id", "used_at").dropna(), limits, "promo_id", "inner")
+    limits = promos.where(present("usage_limit_per_user")).select("promo_id", "usage_limit_per_user")
+    needed = [*_REDEEMER, "order_id", "used_at"]
+    uses = lookup(usage.where(present(*needed)).select(*needed), limits, "promo_id", "inner")
 
     def evaluate(batch: DataFrame, batch_id: int) -> None:
         use_log, alerts = _promo_tables(batch.sparkSession, target)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fraudmart.functions.dates import epoch_minute
 from fraudmart.functions.measures import money_total
+from fraudmart.functions.nulls import present
 from fraudmart.operators.joins import lookup, union_all
 from fraudmart.schemas.table import MONEY_TOTAL
 from fraudmart.sources.folder import TableFolder
@@ -46,7 +47,7 @@ def start_device_bursts(
         burst_log.append(batch_id, changed.drop("batch"))
 
     needed = orders.select(_DEVICE, "customer_id", "order_date", "net_amount", "is_flagged")
-    return checkpointed(needed.where(F.isnotnull(_DEVICE)), target, _TABLE, interval).foreachBatch(detect).start()
+    return checkpointed(needed.where(present(_DEVICE)), target, _TABLE, interval).foreachBatch(detect).start()
 
 
 def read_device_bursts(spark: SparkSession, target: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fraudmart.functions.nulls import present
 from fraudmart.operators.grouping import distinct_values
 from fraudmart.operators.joins import lookup, union_all
 from fraudmart.schemas.shop import MONEY
@@ -72,7 +73,7 @@ def _orders(events: DataFrame) -> DataFrame:
 
 
 def _payments(events: DataFrame) -> DataFrame:
-    return events.where("payment_id IS NOT NULL").select("order_id", "payment_id", "paid_at", "paid_amount")
+    return events.where(present("payment_id")).select("order_id", "payment_id", "paid_at", "paid_amount")
 
 
 def _logs(spark: SparkSession, target: str) -> tuple[BatchLog, BatchLog]:

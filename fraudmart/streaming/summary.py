@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fraudmart.functions.dates import date_key
 from fraudmart.functions.measures import FRAUD_STATS_SCHEMA
+from fraudmart.functions.nulls import present
 from fraudmart.functions.signals import city_or_unknown
 from fraudmart.operators.grouping import fraud_stats
 from fraudmart.operators.joins import lookup, union_all
@@ -40,12 +41,9 @@ def start_fraud_summary(
             _events(claims, REFUND_ABUSE, "processed_at", city_or_unknown("city"), F.col("refund_amount")),
         ]
     )
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        _table(changed.sparkSession, target).upsert(changed)
-
+    table = _table(orders.sparkSession, target)
     writer = checkpointed(fraud_stats(events, _KEY, "value"), target, _TABLE, interval)
-    return writer.outputMode("update").foreachBatch(store).start()
+    return writer.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed)).start()
 
 
 def read_fraud_summary(spark: SparkSession, target: str) -> DataFrame:
@@ -54,7 +52,7 @@ def read_fraud_summary(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _events(rows: DataFrame, fraud_type: str, moment: str, city: Column, value: Column) -> DataFrame:
-    return rows.where(F.isnotnull(moment)).select(
+    return rows.where(present(moment)).select(
         date_key(moment).alias("date_key"),
         city.alias("city"),
         F.lit(fraud_type).alias("fraud_type"),

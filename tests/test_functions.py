@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.dates import date_key, day_of_key, epoch_minute, week_start
 from fraudmart.functions.measures import rate
+from fraudmart.functions.nulls import known_to_differ
 from fraudmart.functions.parsing import parse_or_null
-from fraudmart.functions.signals import ip_prefix, known_to_differ, payment_category, plain_wording, valid_coordinates
+from fraudmart.functions.signals import ip_prefix, payment_category, plain_wording, valid_coordinates
 
 
 def evaluate(spark, expression, values, columns="x"):
