@@ -9,33 +9,21 @@ from fraudmart.sources.scratch import materialize
 
 
 def ancestor_closure(nodes: DataFrame, id_column: str, parent_column: str) -> DataFrame:
-    """``node``, ``ancestor`` and ``is_root`` for each node and all above it, itself included.
+    """``node``, ``ancestor`` and whether that ``is_root``, for each node and all above it, itself included.
 
-    A root is a node whose parent is null or missing; the nodes in or below a cycle have none. Each pass makes
-    every node take over the ancestors of the furthest node that it knows and point to where that one points,
-    so the reach doubles, and the passes end when nothing new is found.
+    A root is a node whose parent is null or missing; the nodes in or below a cycle have none. Each pass adds
+    the ancestors of the known ancestors, which doubles the reach, until a pass finds nothing new.
     """
-    ids = nodes.selectExpr(f"{id_column} AS beyond")
-    linked = nodes.join(ids, nodes[parent_column] == ids["beyond"], "left")
-    closure = materialize(
-        linked.selectExpr(f"{id_column} AS node", f"{id_column} AS ancestor", "beyond IS NULL AS is_root", "beyond")
-    )
-    size = 0
-    while True:
-        previous, (size, unfinished) = size, closure.selectExpr("count(*)", "count(beyond)").first()
-        if size == previous or not unfinished:
-            return closure.drop("beyond")
-        closure = materialize(_doubled(closure))
-
-
-def _doubled(closure: DataFrame) -> DataFrame:
-    """A node's pointer ``beyond`` is kept on the row that pairs the node with itself."""
-    pointers = closure.where(present("beyond")).selectExpr("node AS below", "beyond AS node")
-    inherited = closure.join(pointers, "node")
-    ancestors = inherited.selectExpr("below AS node", "ancestor", "is_root", "NULL AS beyond")
-    jumps = inherited.where(present("beyond")).selectExpr(
-        "below AS node", "below AS ancestor", "false AS is_root", "beyond"
-    )
-    known = closure.selectExpr("node", "ancestor", "is_root", "NULL AS beyond")
-    merged = known.unionByName(ancestors).unionByName(jumps).groupBy("node", "ancestor", "is_root")
-    return merged.max("beyond").withColumnRenamed("max(beyond)", "beyond")
+    ids = nodes.selectExpr(f"{id_column} AS parent")
+    parents = nodes.join(ids, nodes[parent_column] == ids["parent"], "left").select(id_column, ids["parent"])
+    steps = parents.selectExpr(f"{id_column} AS node", f"explode(array({id_column}, parent)) AS ancestor")
+
+    closure = materialize(steps.where(present("ancestor")).distinct())
+    size, previous_size = closure.count(), 0
+    while size > previous_size:
+        paths = closure.toDF("node", "via").join(closure.toDF("via", "ancestor"), "via")
+        closure = materialize(paths.select("node", "ancestor").distinct())
+        size, previous_size = closure.count(), size
+
+    roots = parents.selectExpr(f"{id_column} AS ancestor", "parent IS NULL AS is_root")
+    return closure.join(roots, "ancestor").select("node", "ancestor", "is_root")

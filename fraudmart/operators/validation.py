@@ -72,8 +72,11 @@ def conform_types(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 def apply_defaults(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Give ``rows`` exactly ``fields``. As in a SQL insert, only an omitted column takes its default."""
-    omitted = {field.name: F.lit(field.default) for field in fields if field.name not in rows.columns}
-    return cast_to(rows.withColumns(omitted), fields)
+    given = {name.lower() for name in rows.columns}
+    omitted = [field for field in fields if field.name not in given]
+    if indispensable := [field.name for field in omitted if field.required and field.default is None]:
+        raise ValueError(f"required columns are missing: {', '.join(indispensable)}")
+    return cast_to(rows.withColumns({field.name: F.lit(field.default) for field in omitted}), fields)
 
 
 def combine_deliveries(deliveries: Iterable[DataFrame], fields: Sequence[Field]) -> DataFrame:

@@ -151,13 +151,14 @@ def stage_extracts(staging: TableFolder, source: Source) -> None:
     concurrently(staging.spark, (partial(stage_extract, staging, source, name) for name in EXTRACTS))
 
 
-def manifest_of(folder: TableFolder, names: Sequence[str]) -> DataFrame:
-    """``table_name``, ``row_count``, ``column_count`` and ``path`` of tables as they are stored."""
+def manifest_of(folder: TableFolder, names: Sequence[str], **attributes: Sequence) -> DataFrame:
+    """``table_name``, ``row_count``, ``column_count``, ``path`` and any ``attributes`` of stored tables."""
     tables = {name: folder.read(name) for name in names}
     return row_counts(
         tables,
         column_count=[len(rows.columns) for rows in tables.values()],
         path=[folder.path(name) for name in names],
+        **attributes,
     )
 
 

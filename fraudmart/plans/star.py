@@ -193,6 +193,11 @@ def stage_star_schema(spark: SparkSession, source: Source, staging: str | None =
     for tables in (DIMENSIONS, FACTS):
         concurrently(spark, (partial(stage, table) for table in tables))
 
-    kind = F.when(F.col("table_name").isin([table.name for table in FACTS]), "fact").otherwise("dimension")
-    manifest = extracts.manifest_of(folder, sorted(star))
-    return folder.replace("star_manifest", manifest.select(kind.alias("kind"), "table_name", "row_count", "path"))
+    staged = (*DIMENSIONS, *FACTS)
+    manifest = extracts.manifest_of(
+        folder,
+        [table.name for table in staged],
+        kind=["dimension" if table in DIMENSIONS else "fact" for table in staged],
+        natural_key=[",".join(table.natural_key) if table in DIMENSIONS else None for table in staged],
+    )
+    return folder.replace("star_manifest", manifest).select("kind", "table_name", "row_count", "path")

@@ -38,8 +38,8 @@ from fraudmart.sources.folder import TableFolder
 class Warehouse:
     """The tables under ``root``, or under a new folder in shared working storage if there is none.
 
-    ``partition_facts`` stores each fact in one folder per day. Without it the transaction fact is still
-    written in date order, so Parquet statistics prune it by date.
+    ``partition_facts`` stores each fact in one folder per day. Without it each file of a fact is still in date
+    order, so that Parquet statistics can skip most of it.
     """
 
     def __init__(
@@ -120,7 +120,7 @@ class Warehouse:
             # Rejected rows sort last, so the places of the accepted ones run from 1 without a gap.
             self._validated.replace_sorted(table.name, rows.orderBy(F.col("broken_rules") != "", *order))
         else:
-            self._validated.replace(table.name, rows)
+            self._validated.replace(table.name, rows.sortWithinPartitions("date_key"))
         self._accepted.pop(table.name, None)
         self.accepted(table)
 

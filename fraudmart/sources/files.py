@@ -15,6 +15,10 @@ class StoragePath:
     def exists(self) -> bool:
         return self._storage.exists(self._path)
 
+    def children(self) -> list[str]:
+        """The names in a folder; none if it does not exist."""
+        return [entry.getPath().getName() for entry in self._storage.listStatus(self._path)] if self.exists() else []
+
     def signature(self) -> str:
         """Text that changes when the content does: the number of files, their size and the time of change."""
         if not self.exists():

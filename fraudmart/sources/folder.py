@@ -56,10 +56,10 @@ class TableFolder:
         """Replace a table with the sorted ``rows``, one file per range, so that the files keep the order."""
         return self._replace(name, rows.write.option("maxRecordsPerFile", 0), rows.schema)
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
+    def replace_partitions(self, name: str, rows: DataFrame, *partition_by: str) -> None:
         """Replace only those partitions of a table in which ``rows`` has rows."""
         self._replaced.pop(name, None)
-        writer = rows.write.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name), mode="overwrite")
 
     def read_numbered(self, name: str, position: str) -> DataFrame:

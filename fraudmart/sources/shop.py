@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fraudmart.operators.validation import apply_defaults
 from fraudmart.schemas.shop import SHOP_TABLES
 
 # A folder that holds ``<table>.parquet`` for each table, or DataFrames by table name.
@@ -17,11 +18,13 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """One of the shop's tables, with its declared columns and types. Raises if the table is missing."""
+    """One of the shop's tables, with its declared columns and types. Raises if the table is missing.
+
+    A DataFrame may omit columns that are not required; they take the defaults of the shop's database.
+    """
     table = SHOP_TABLES[name]
     if isinstance(source, Mapping):
-        casts = [f"CAST({field.name} AS {field.type}) AS {field.name}" for field in table.fields]
-        return source[name].selectExpr(*casts)
+        return apply_defaults(source[name], table.fields)
     return spark.read.schema(table.ddl).parquet(table_path(source, name))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -34,9 +34,9 @@ class KeyedTable:
     def __init__(self, folder: TableFolder, name: str, schema: str, key: Sequence[str], partition: str):
         self._folder = folder
         self._name = name
-        self._schema = f"{schema}, part int"
+        self._schema = f"{schema}, part bigint"
         self._key = key
-        self._partition = F.expr(partition).cast("int")
+        self._partition = F.expr(partition).cast("bigint")
         self._prepared = f"_prepared/{name}"
 
     def read(self) -> DataFrame:
@@ -74,17 +74,30 @@ class KeyedTable:
 
 
 class BatchLog:
-    """An append-only table with one folder per micro-batch, in which a replayed batch replaces its own rows."""
+    """An append-only table of micro-batches, in which a replayed batch replaces its own rows.
 
-    def __init__(self, folder: TableFolder, name: str, schema: str):
+    It is divided by ``period``, a SQL expression with an integer value. A reader that names its periods does not
+    even list the files of the others, so its cost does not grow with the length of the history.
+    """
+
+    def __init__(self, folder: TableFolder, name: str, schema: str, period: str):
         self._folder = folder
         self._name = name
-        self._schema = f"{schema}, batch bigint"
-
-    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store the rows of a batch and return them as stored."""
-        return self._folder.replace(f"{self._name}/batch={batch_id}", rows)
-
-    def read(self) -> DataFrame:
-        """All rows, each with the number of its ``batch``."""
-        return self._folder.read_or_create(self._name, self._schema)
+        self._schema = f"{schema}, period bigint, batch bigint"
+        self._period = F.expr(period)
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        tagged = rows.withColumns({"period": self._period, "batch": F.lit(batch_id)})
+        self._folder.replace_partitions(self._name, tagged, "period", "batch")
+
+    def periods_of(self, rows: DataFrame) -> list[int]:
+        return distinct_values(rows.withColumn("period", self._period), "period")
+
+    def read(self, periods: Container[int] | None = None) -> DataFrame:
+        """The rows of the given periods, or of all, each with the number of its ``batch``."""
+        spark, root = self._folder.spark, self._folder.path(self._name)
+        names = self._folder.file(self._name).children()
+        stored = [int(name.removeprefix("period=")) for name in names if name.startswith("period=")]
+        paths = [f"{root}/period={period}" for period in stored if periods is None or period in periods]
+        reader = spark.read.option("basePath", root) if paths else spark.read
+        return reader.schema(self._schema).parquet(*paths).drop("period")

@@ -29,8 +29,8 @@ REFUND_ALERTS = Table(
 _PROMO_ALERTS = "promo_limit_alerts"
 _REDEEMER = ["promo_id", "customer_id"]
 
-# Alerts are partitioned by promotion, of which only a few run at a time, up to this many partitions.
-_PROMO_PARTITIONS = 8
+# Promotions with neighbouring ids run at about the same time, so a batch leaves most groups of them untouched.
+_PROMO_GROUP = "promo_id DIV 16"
 
 
 def start_refund_diversion_alerts(
@@ -61,13 +61,13 @@ def start_promo_limit_alerts(
     limits = promos.where(present("usage_limit_per_user")).select("promo_id", "usage_limit_per_user")
     needed = [*_REDEEMER, "order_id", "used_at"]
     uses = lookup(usage.where(present(*needed)).select(*needed), limits, "promo_id", "inner")
+    use_log, alerts = _promo_tables(usage.sparkSession, target)
 
     def evaluate(batch: DataFrame, batch_id: int) -> None:
-        use_log, alerts = _promo_tables(batch.sparkSession, target)
-        new = use_log.append(batch_id, batch.sortWithinPartitions(*_REDEEMER))
-        # The literal range lets the scan skip the files of promotions that are over.
-        running = F.col("promo_id").between(*new.selectExpr("min(promo_id)", "max(promo_id)").first())
-        history = lookup(use_log.read().where(running), new.select(*_REDEEMER).distinct(), _REDEEMER, "left_semi")
+        use_log.append(batch_id, batch)
+        logged = use_log.read(use_log.periods_of(batch))
+        mentioned = logged.where(F.col("batch") == batch_id).select(*_REDEEMER).distinct()
+        history = lookup(logged, mentioned, _REDEEMER, "left_semi")
         per_order = history.groupBy(*_REDEEMER, "order_id").agg(
             F.min("used_at").alias("used_at"), F.max("usage_limit_per_user").alias("allowed"), F.lit(1).alias("one")
         )
@@ -102,6 +102,6 @@ def _promo_tables(spark: SparkSession, target: str) -> tuple[BatchLog, KeyedTabl
     use_schema = f"{redeemer}, order_id bigint, used_at timestamp_ntz, usage_limit_per_user int"
     alert_schema = f"{redeemer}, redemptions bigint, breach_order_id bigint, breach_at timestamp_ntz"
     return (
-        BatchLog(folder, "promo_uses", use_schema),
-        KeyedTable(folder, _PROMO_ALERTS, alert_schema, _REDEEMER, f"pmod(promo_id, {_PROMO_PARTITIONS})"),
+        BatchLog(folder, "promo_uses", use_schema, _PROMO_GROUP),
+        KeyedTable(folder, _PROMO_ALERTS, alert_schema, _REDEEMER, _PROMO_GROUP),
     )

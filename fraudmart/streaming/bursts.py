@@ -7,6 +7,8 @@ device places, the window over its slots is bounded by the calendar.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,12 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 from fraudmart.functions.dates import epoch_minute
 from fraudmart.functions.measures import money_total
 from fraudmart.functions.nulls import present
-from fraudmart.operators.joins import lookup, union_all
+from fraudmart.operators.joins import lookup
 from fraudmart.schemas.table import MONEY_TOTAL
 from fraudmart.sources.folder import TableFolder
 from fraudmart.sources.upserts import BatchLog
 from fraudmart.streaming.writer import checkpointed
 
+_SLOTS_PER_PERIOD = 720
 _TABLE = "device_bursts"
 _DEVICE = "device_fingerprint"
 _SPAN = "device_fingerprint string, burst_start timestamp_ntz, burst_end timestamp_ntz"
@@ -37,14 +40,23 @@ def start_device_bursts(
 
     Each batch writes the bursts that it created or changed. Keep ``gap_minutes`` the same for a target.
     """
+    slot_log, burst_log = _logs(orders.sparkSession, target)
 
     def detect(batch: DataFrame, batch_id: int) -> None:
-        slot_log, burst_log = _logs(batch.sparkSession, target)
-        new = slot_log.append(batch_id, _slots(batch, gap_minutes))
-        earlier_bursts = burst_log.read().where(F.col("batch") < batch_id)
-        bursts = _bursts(_within_reach(slot_log.read(), new, earlier_bursts), gap_minutes)
-        changed = bursts.where((F.col("batch") == batch_id) & (F.col("order_count") > 1))
-        burst_log.append(batch_id, changed.drop("batch"))
+        new = batch.withColumn("slot", F.floor(epoch_minute("order_date") / gap_minutes))
+        first, last = new.selectExpr("min(slot) - 1", "max(slot) + 1").first()
+        if first is None:
+            return
+        slot_log.append(batch_id, _slot_totals(new))
+
+        first, last = _widened_by_bursts(first, last, burst_log)
+        span = slot_log.read(range(first // _SLOTS_PER_PERIOD, last // _SLOTS_PER_PERIOD + 1))
+        devices = span.where(F.col("batch") == batch_id).select(_DEVICE).distinct()
+        within_reach = lookup(span.where(F.col("slot").between(first, last)), devices, _DEVICE, "left_semi")
+
+        # The span may cut through other bursts, but it holds all of those to which this batch adds.
+        changed = _bursts(within_reach, gap_minutes).where(F.col("batch") == batch_id)
+        burst_log.append(batch_id, changed.where("order_count > 1"))
 
     needed = orders.select(_DEVICE, "customer_id", "order_date", "net_amount", "is_flagged")
     return checkpointed(needed.where(present(_DEVICE)), target, _TABLE, interval).foreachBatch(detect).start()
@@ -60,29 +72,21 @@ def read_device_bursts(spark: SparkSession, target: str) -> DataFrame:
     return current.drop("first_slot", "last_slot", "batch", "covered_until")
 
 
-def _slots(orders: DataFrame, gap_minutes: int) -> DataFrame:
-    slot = F.floor(epoch_minute("order_date") / gap_minutes).alias("slot")
-    totals = orders.groupBy(_DEVICE, slot, "customer_id").agg(
+def _slot_totals(orders: DataFrame) -> DataFrame:
+    return orders.groupBy(_DEVICE, "slot", "customer_id").agg(
         F.min("order_date").alias("burst_start"),
         F.max("order_date").alias("burst_end"),
         F.count("*").alias("order_count"),
         F.count_if("is_flagged").alias("flagged_orders"),
         money_total("net_amount").alias("amount"),
     )
-    return totals.sortWithinPartitions("slot")
 
 
-def _within_reach(slots: DataFrame, new: DataFrame, earlier_bursts: DataFrame) -> DataFrame:
-    """The logged ``slots`` that may share a burst with a ``new`` one.
-
-    Those are the slots of the same devices from just before the batch's time span to just after it, a span
-    that is widened by the known bursts that reach into it. Its ends are literals, so older files are skipped.
-    """
-    first, last = new.selectExpr("min(slot) - 1", "max(slot) + 1").first()
-    touching = earlier_bursts.where((F.col("last_slot") >= first) & (F.col("first_slot") <= last))
-    spans = union_all([touching, new.selectExpr("slot - 1 AS first_slot", "slot + 1 AS last_slot")])
-    first, last = spans.selectExpr("min(first_slot)", "max(last_slot)").first()
-    return lookup(slots.where(F.col("slot").between(first, last)), new.select(_DEVICE).distinct(), _DEVICE, "left_semi")
+def _widened_by_bursts(first: int, last: int, burst_log: BatchLog) -> tuple[int, int]:
+    """A span of slots, extended to take in the whole of every known burst that reaches into it."""
+    recent = burst_log.read(range(first // _SLOTS_PER_PERIOD, sys.maxsize))
+    touching = recent.where(f"last_slot >= {first} AND first_slot <= {last}")
+    return touching.selectExpr(f"least(min(first_slot), {first})", f"greatest(max(last_slot), {last})").first()
 
 
 def _bursts(slots: DataFrame, gap_minutes: int) -> DataFrame:
@@ -111,4 +115,7 @@ def _bursts(slots: DataFrame, gap_minutes: int) -> DataFrame:
 
 def _logs(spark: SparkSession, target: str) -> tuple[BatchLog, BatchLog]:
     folder = TableFolder(spark, target)
-    return BatchLog(folder, "device_slots", _SLOT), BatchLog(folder, _TABLE, _BURST)
+    return (
+        BatchLog(folder, "device_slots", _SLOT, f"floor(slot / {_SLOTS_PER_PERIOD})"),
+        BatchLog(folder, _TABLE, _BURST, f"floor(last_slot / {_SLOTS_PER_PERIOD})"),
+    )

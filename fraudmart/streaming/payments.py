@@ -16,6 +16,7 @@ from fraudmart.sources.folder import TableFolder
 from fraudmart.sources.upserts import BatchLog
 from fraudmart.streaming.writer import checkpointed
 
+_DAYS_PER_PERIOD = 30
 _TABLE = "order_payment_matches"
 _MATCH = (
     f"order_id bigint, payment_id bigint, order_date timestamp_ntz, net_amount {MONEY}, "
@@ -37,13 +38,14 @@ def start_payment_matching(
             paid.selectExpr("order_id", "payment_id", "paid_at", "amount AS paid_amount"),
         ]
     ).withColumn("day", F.unix_date(F.to_date(F.coalesce("order_date", "paid_at"))))
+    event_log, match_log = _logs(orders.sparkSession, target)
+    reach = math.ceil(hours / 24)
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        event_log, match_log = _logs(batch.sparkSession, target)
-        days = distinct_values(event_log.append(batch_id, batch.sortWithinPartitions("day")), "day")
-        reach = math.ceil(hours / 24)
-        is_nearby = F.col("day").isin({day + offset for day in days for offset in range(-reach, reach + 1)})
-        match_log.append(batch_id, _new_matches(event_log.read().where(is_nearby), batch_id, hours))
+        event_log.append(batch_id, batch)
+        days = {day + offset for day in distinct_values(batch, "day") for offset in range(-reach, reach + 1)}
+        nearby = event_log.read({day // _DAYS_PER_PERIOD for day in days}).where(F.col("day").isin(days))
+        match_log.append(batch_id, _new_matches(nearby, batch_id, hours))
 
     return checkpointed(events, target, _TABLE, interval).foreachBatch(match).start()
 
@@ -78,4 +80,7 @@ def _payments(events: DataFrame) -> DataFrame:
 
 def _logs(spark: SparkSession, target: str) -> tuple[BatchLog, BatchLog]:
     folder = TableFolder(spark, target)
-    return BatchLog(folder, "orders_and_payments", f"{_MATCH}, day int"), BatchLog(folder, _TABLE, _MATCH)
+    return (
+        BatchLog(folder, "orders_and_payments", f"{_MATCH}, day int", f"floor(day / {_DAYS_PER_PERIOD})"),
+        BatchLog(folder, _TABLE, _MATCH, f"floor(unix_date(to_date(order_date)) / {_DAYS_PER_PERIOD})"),
+    )

@@ -119,8 +119,10 @@ def test_an_upsert_that_lost_a_partition_is_finished_by_the_next(spark, tmp_path
 
 
 def test_a_replayed_batch_replaces_its_own_rows(spark):
-    log = BatchLog(TableFolder(spark), "log", "id bigint")
+    log = BatchLog(TableFolder(spark), "log", "id bigint", period="floor(id / 10)")
     assert log.read().isEmpty()
     for batch_id in (0, 1, 1):
-        log.append(batch_id, spark.range(2))
-    assert rows_of(log.read()) == [(0, 0), (0, 1), (1, 0), (1, 1)]
+        log.append(batch_id, spark.range(-1, 1))
+    assert rows_of(log.read()) == [(-1, 0), (-1, 1), (0, 0), (0, 1)]
+    assert rows_of(log.read({-1, 5})) == [(-1, 0), (-1, 1)]
+    assert all("period=-1" in file for file in log.read({-1}).inputFiles())

@@ -37,7 +37,7 @@ def test_later_rows_are_ranked_well_without_seeing_their_labels(spark, sample, m
     assert share_of_pairs_in_order([row[1:] for row in scored]) >= least_accuracy
 
     flipped = altered(spark, sample, table, is_flagged=f"IF({moment} < DATE '2025-05-01', is_flagged, NOT is_flagged)")
-    assert [row[1] for row in rows_of(model(spark, flipped))] == pytest.approx([row[1] for row in scored], abs=1e-9)
+    assert [row[1] for row in rows_of(model(spark, flipped))] == [row[1] for row in scored]
 
 
 @pytest.mark.parametrize("model, table, moment, least_accuracy", MODELS)

@@ -137,6 +137,11 @@ def test_only_omitted_columns_take_their_default(spark):
     assert rows_of(combine_deliveries(deliveries, fields)) == [(1, "organic", None), (2, None, True)]
 
 
+def test_a_required_column_without_a_default_cannot_be_omitted(spark):
+    with pytest.raises(ValueError, match="rating"):
+        combine_deliveries([spark.range(1)], [Field("id", "bigint"), Field("rating", "int", required=True)])
+
+
 def test_a_value_that_overflows_by_rounding_is_a_misfit(spark):
     fields = [Field("degrees", "decimal(9,6)"), Field("code", "string", max_length=2)]
     rows = spark.sql("VALUES (999.9999995, 'ab '), (-0.0000005, '😀😀'), (NULL, NULL) AS t(degrees, code)")
