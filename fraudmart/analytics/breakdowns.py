@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.functions.dates import HOLIDAYS, days_between, is_holiday, is_weekend
@@ -87,7 +87,7 @@ def flagged_device_activity(spark: SparkSession, source: Source) -> DataFrame:
     return with_fraud_rate(known.groupBy(device_flagged, "device_type").agg(*combined_fraud_totals()))
 
 
-def _totals(orders: DataFrame, *keys) -> DataFrame:
+def _totals(orders: DataFrame, *keys: Column | str) -> DataFrame:
     return orders.groupBy(*keys).agg(*fraud_totals("net_amount"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.functions.measures import money_total, rate
@@ -21,22 +21,21 @@ def category_risk(spark: SparkSession, source: Source) -> DataFrame:
     )
     products, categories = read_tables(spark, source, "products", "categories")
     refunded = refunds.select("order_id").distinct().withColumn("refunded_order", F.col("order_id"))
-    outcomes = orders.selectExpr("order_id", "is_flagged AS line_flagged").join(refunded, "order_id", "left")
-    activity = union_all(
+    outcomes = orders.select("order_id", "is_flagged").join(refunded, "order_id", "left")
+    lines = lookup(items, outcomes, "order_id", "inner")
+    by_product = union_all(
         [
-            lookup(items.select("order_id", "product_id"), outcomes, "order_id", "inner"),
-            reviews.selectExpr("product_id", "true AS is_review", "is_flagged AS review_flagged"),
+            lines.groupBy("product_id", "refunded_order").agg(*_counts("line_count", "flagged_lines")),
+            reviews.groupBy("product_id").agg(*_counts("review_count", "flagged_reviews")),
         ]
     )
-    names = lookup(products, categories.select("category_id", "category_name"), "category_id", "inner")
+    names = lookup(products, categories, "category_id", "inner").select("product_id", "category_name")
+    counts = by_product.drop("product_id", "refunded_order").columns
     totals = (
-        lookup(activity, names.select("product_id", "category_name"), "product_id")
+        lookup(by_product, names, "product_id")
         .groupBy("category_name")
         .agg(
-            F.count_if(F.isnull("is_review")).alias("line_count"),
-            F.count_if("line_flagged").alias("flagged_lines"),
-            F.count("is_review").alias("review_count"),
-            F.count_if("review_flagged").alias("flagged_reviews"),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in counts),
             F.count_distinct("refunded_order").alias("refunded_orders"),
         )
     )
@@ -68,9 +67,7 @@ def category_tree_rollup(spark: SparkSession, source: Source) -> DataFrame:
     ]
     lines = lookup(items, orders.select("order_id", "is_flagged"), "order_id", "inner")
     by_product = lines.groupBy("product_id").agg(
-        F.count("*").alias("line_count"),
-        F.count_if("is_flagged").alias("flagged_lines"),
-        F.sum("subtotal").alias("amount"),
+        *_counts("line_count", "flagged_lines"), F.sum("subtotal").alias("amount")
     )
     own = by_product.join(products, "product_id").groupBy(F.col("category_id").alias("node")).agg(*totals)
 
@@ -81,3 +78,7 @@ def category_tree_rollup(spark: SparkSession, source: Source) -> DataFrame:
         (F.count("*") - 1).cast("int").alias("depth"),
     )
     return places.join(subtrees, "category_id", "left").fillna(0, subtrees.columns)
+
+
+def _counts(total: str, flagged: str) -> list[Column]:
+    return [F.count("*").alias(total), F.count_if("is_flagged").alias(flagged)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.functions.nulls import is_true, present
@@ -65,8 +65,10 @@ def reviews_without_purchase(spark: SparkSession, source: Source) -> DataFrame:
     purchases = lookup(items, orders.select("order_id", "customer_id", "order_date"), "order_id", "inner")
     first_purchases = purchases.groupBy(*keys).agg(F.min("order_date").alias("first_order_date"))
     claims = reviews.where("is_verified").where(present(*keys, "reviewed_at"))
+    # Most purchases are never reviewed. They drop out here, within the partitioning that the aggregate has made.
+    reviewed = first_purchases.join(claims.select(*keys).distinct(), keys, "left_semi")
     return (
-        lookup(claims, first_purchases, keys)
+        lookup(claims, reviewed, keys)
         .where("first_order_date IS NULL OR first_order_date > reviewed_at")
         .select("review_id", *keys, "reviewed_at", "rating", "is_flagged", "first_order_date")
     )
@@ -112,5 +114,5 @@ def coordinated_reviewer_pairs(spark: SparkSession, source: Source, min_products
     return pairs.where(F.col("shared_products") >= min_products)
 
 
-def _rating_totals() -> list:
+def _rating_totals() -> list[Column]:
     return [F.count("*").alias("n"), F.count_if("is_flagged").alias("flagged"), F.avg("rating").alias("mean_rating")]

@@ -6,7 +6,7 @@ table from the source first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudmart.functions.dates import day_of_key
@@ -48,5 +48,5 @@ def top_fraud_cities(spark: SparkSession, source: Source) -> DataFrame:
     return worst_cities(daily_fraud_summary(spark, source))
 
 
-def _counts() -> list:
+def _counts() -> list[Column]:
     return [F.sum("total_transactions").alias("n"), F.sum("flagged_transactions").alias("flagged")]

@@ -4,17 +4,23 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fraudmart.plans.calendar import Calendar
+from fraudmart.plans.databases import publish
 from fraudmart.plans.refresh import QUALITY_REPORT, RefreshOptions, refresh
+from fraudmart.plans.warehouse import Warehouse
 from fraudmart.session import build_session
+from fraudmart.sources.database import Database, read_shop
+from fraudmart.sources.shop import Source
 
 _JOB_PACKAGES = ("fraudmart.plans", "fraudmart.quality", "fraudmart.analytics", "fraudmart.models")
 
@@ -54,7 +60,8 @@ def _list(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    result = jobs()[options.job](build_session(), options.source)
+    spark = build_session()
+    result = jobs()[options.job](spark, _source(spark, options))
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -62,6 +69,7 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _refresh(options: argparse.Namespace) -> None:
+    spark = build_session()
     settings = RefreshOptions(
         strict=options.strict,
         side_files=options.side_files,
@@ -69,15 +77,31 @@ def _refresh(options: argparse.Namespace) -> None:
         partition_facts=options.partition_facts,
         run_id=options.run_id,
     )
-    warehouse = refresh(build_session(), options.source, options.target, settings)
+    warehouse = refresh(spark, _source(spark, options), options.target, settings)
     warehouse.tables.read(QUALITY_REPORT).show(truncate=False, vertical=True)
 
 
+def _publish(options: argparse.Namespace) -> None:
+    spark = build_session()
+    publish(spark, Warehouse(spark, options.target).completed_tables(), options.database).show(truncate=False)
+
+
+def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
+    return options.source or read_shop(spark, options.source_database)
+
+
+def _database(file: str) -> Database:
+    """A connection from a JSON file, which keeps its password off the command line."""
+    return Database(**json.loads(Path(file).read_text("utf-8")))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fraudmart", description="A fraud analytics warehouse on Apache Spark.")
     commands = parser.add_subparsers(required=True)
     reads_shop = argparse.ArgumentParser(add_help=False)
-    reads_shop.add_argument("--source", required=True, help="the folder with the shop's tables")
+    origin = reads_shop.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--source", help="the folder with the shop's tables")
+    origin.add_argument("--source-database", type=_database, metavar="FILE", help="a JDBC connection as JSON")
 
     commands.add_parser("list", help="name and describe the jobs").set_defaults(command=_list)
 
@@ -95,4 +119,9 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--partition-facts", action="store_true", help="store facts in one folder per day")
     rebuild.add_argument("--run-id", help="continue the unfinished refresh with this id")
     rebuild.set_defaults(command=_refresh)
+
+    copy = commands.add_parser("publish", help="reload the tables of a finished warehouse in a SQL database")
+    copy.add_argument("--target", required=True, help="the folder of the warehouse")
+    copy.add_argument("--database", required=True, type=_database, metavar="FILE", help="a JDBC connection as JSON")
+    copy.set_defaults(command=_publish)
     return parser

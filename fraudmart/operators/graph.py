@@ -133,4 +133,5 @@ def _advance(frontier: DataFrame, edges: DataFrame, hops: int) -> DataFrame:
 
 
 def _growing_passes() -> Iterator[int]:
-    return chain(range(2, _HOPS_PER_PASS, 2), repeat(_HOPS_PER_PASS))
+    """The hops of each pass: few while the graph is still large, and more once a hop is cheap."""
+    return chain([2, 4], repeat(_HOPS_PER_PASS))

@@ -5,36 +5,35 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fraudmart.functions.dates import date_key
 from fraudmart.functions.nulls import known_to_differ, present
 from fraudmart.operators.joins import lookup
-from fraudmart.schemas import Table
-from fraudmart.schemas.star import FACT_REFUNDS, FACT_REVIEWS, FACT_TRANSACTIONS, dimensions_of
+from fraudmart.schemas import Table, star
 
 Dimensions = Mapping[str, DataFrame]
 
-# Text keys are swapped for numbers first, so that the rows are narrow by the time the large lookups shuffle.
-_LOOKUP_ORDER = ("payment_key", "location_key", "device_key", "product_key", "customer_key")
+# For each surrogate key: its dimension, and the shop's columns that hold the natural key.
+_KEYS = {
+    "customer_key": (star.DIM_CUSTOMER, ["customer_id"]),
+    "product_key": (star.DIM_PRODUCT, ["product_id"]),
+    "device_key": (star.DIM_DEVICE, ["device_fingerprint"]),
+    "location_key": (star.DIM_LOCATION, ["shipping_city", "shipping_province"]),
+    "payment_key": (star.DIM_PAYMENT_METHOD, ["payment_method", "payment_provider"]),
+}
 
 
-def transaction_facts(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
+def transaction_facts(keyed_lines: DataFrame) -> DataFrame:
     """One row per order line. A ghost, an order without items, becomes one unit priced at the order's total.
 
     ``order_item_id`` and ``order_date`` are kept for numbering the rows and for tracing quarantined ones.
     """
-    rows = lines.selectExpr(
+    return keyed_lines.withColumn("date_key", date_key("order_date")).selectExpr(
         "order_id",
         "order_item_id",
         "order_date",
-        "customer_id AS source_customer_id",
-        "product_id AS source_product_id",
-        "shipping_city AS city",
-        "shipping_province AS province",
-        "payment_method",
-        "payment_provider",
-        "device_fingerprint",
+        "date_key",
+        *_KEYS,
         "IF(order_item_id IS NULL, 1, quantity) AS quantity",
         "IF(order_item_id IS NULL, total_amount, unit_price) AS unit_price",
         "total_amount",
@@ -45,60 +44,61 @@ def transaction_facts(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
         "promo_id",
         "is_flagged",
     )
-    return with_surrogate_keys(rows, FACT_TRANSACTIONS, dimensions).withColumn("date_key", date_key("order_date"))
 
 
 def review_facts(reviews: DataFrame, dimensions: Dimensions) -> DataFrame:
     """One row per review whose customer and product are in the dimensions; other reviews are dropped."""
-    rows = reviews.select(
+    keyed = with_surrogate_keys(reviews, dimensions, "device_key", "product_key", "customer_key")
+    return keyed.where(present("customer_key", "product_key")).select(
         "review_id",
-        F.col("product_id").alias("source_product_id"),
-        F.col("customer_id").alias("source_customer_id"),
+        "product_key",
+        "customer_key",
         date_key("reviewed_at").alias("date_key"),
-        "device_fingerprint",
+        "device_key",
         "rating",
         "review_source",
         "is_verified",
         "is_flagged",
     )
-    return with_surrogate_keys(rows, FACT_REVIEWS, dimensions).where(present("customer_key", "product_key"))
 
 
 def refund_facts(refunds: DataFrame, dimensions: Dimensions) -> DataFrame:
     """One row per refund and payment of its order. Refunds of customers outside the dimension are dropped."""
-    rows = refunds.select(
+    keyed = with_surrogate_keys(refunds, dimensions, "payment_key", "customer_key")
+    return keyed.where(present("customer_key")).select(
         "refund_id",
         "order_id",
-        F.col("customer_id").alias("source_customer_id"),
+        "customer_key",
         date_key("processed_at").alias("date_key"),
-        "payment_method",
-        "payment_provider",
+        "payment_key",
         "refund_amount",
         "refund_category",
         "refund_reason",
         known_to_differ("refund_to_account", "customer_bank_account").alias("refund_to_different_account"),
         "is_flagged",
     )
-    return with_surrogate_keys(rows, FACT_REFUNDS, dimensions).where(present("customer_key"))
 
 
-def with_surrogate_keys(rows: DataFrame, fact: Table, dimensions: Dimensions) -> DataFrame:
-    """Replace the natural keys in ``rows`` by the surrogate keys of ``fact``; null where there is no match."""
-    parents = dimensions_of(fact)
-    for key in sorted(parents, key=_LOOKUP_ORDER.index):
-        natural_key = parents[key].natural_key
-        rows = lookup(rows, _key_pairs(dimensions, parents[key], key), natural_key).drop(*natural_key)
-    return rows
+def key_map(dimensions: Dimensions, key: str) -> DataFrame:
+    """The values of a surrogate ``key`` beside their natural keys, under the shop's column names."""
+    dimension, shop_columns = _KEYS[key]
+    return dimensions[dimension.name].select(dimension.id_column, *dimension.natural_key).toDF(key, *shop_columns)
 
 
-def with_natural_keys(rows: DataFrame, fact: Table, dimensions: Dimensions) -> DataFrame:
-    """The loaded ``rows`` of a fact in the shop's own terms: each surrogate key replaced by its natural key."""
-    parents = dimensions_of(fact)
-    for key in sorted(parents, key=_LOOKUP_ORDER.index, reverse=True):
-        rows = lookup(rows, _key_pairs(dimensions, parents[key], key), key)
-    groups = (parents[name].natural_key if name in parents else [name] for name in fact.columns)
-    return rows.select([name for group in groups for name in group])
+def with_surrogate_keys(rows: DataFrame, dimensions: Dimensions, *keys: str) -> DataFrame:
+    """Add surrogate ``keys`` to rows of the shop; null where the dimension has no match.
+
+    Name the keys that replace text first, so that the rows are narrow by the time of the later shuffles.
+    """
+    for key in keys:
+        _, shop_columns = _KEYS[key]
+        rows = lookup(rows, key_map(dimensions, key), shop_columns)
+    return rows
 
 
-def _key_pairs(dimensions: Dimensions, dimension: Table, key: str) -> DataFrame:
-    return dimensions[dimension.name].selectExpr(f"{dimension.id_column} AS {key}", *dimension.natural_key)
+def with_natural_keys(rows: DataFrame, fact: Table, dimensions: Dimensions) -> DataFrame:
+    """The loaded ``rows`` of a fact, with each surrogate key replaced by the natural key of its dimension."""
+    replacements = {key: dimension.natural_key for key, (dimension, _) in _KEYS.items() if key in fact.columns}
+    for key, natural_key in replacements.items():
+        rows = lookup(rows, key_map(dimensions, key).toDF(key, *natural_key), key)
+    return rows.select([column for name in fact.columns for column in replacements.get(name, [name])])

@@ -37,7 +37,7 @@ class StarInputs(ABC):
             case "dim_device":
                 return dimensions.device_dimension(self.registry(), self.orders(), self.reviews())
             case "fact_transactions":
-                return facts.transaction_facts(self.lines(), keyed_dimensions)
+                return facts.transaction_facts(self.keyed_lines(keyed_dimensions))
             case "fact_reviews":
                 return facts.review_facts(self.reviews(), keyed_dimensions)
             case "fact_refunds":
@@ -65,8 +65,8 @@ class StarInputs(ABC):
         """Every device registration, with a ``device_id`` that ascends in order of registration."""
 
     @abstractmethod
-    def lines(self) -> DataFrame:
-        """One row per combination of an order's items, payments and shipments."""
+    def keyed_lines(self, keyed_dimensions: facts.Dimensions) -> DataFrame:
+        """One row per combination of an order's items, payments and shipments, with all five surrogate keys."""
 
     @abstractmethod
     def reviews(self) -> DataFrame:
@@ -104,9 +104,14 @@ class SourceInputs(StarInputs):
     def registry(self) -> DataFrame:
         return self._table("customer_devices")
 
-    def lines(self) -> DataFrame:
-        tables = read_tables(self._spark, self._source, "shop_orders", "order_items", "payments", "shipments")
-        return extracts.order_lines(*tables)
+    def keyed_lines(self, keyed_dimensions: facts.Dimensions) -> DataFrame:
+        # The large dimensions are joined to orders and items before these multiply into lines.
+        lines = extracts.order_lines(
+            facts.with_surrogate_keys(self.orders(), keyed_dimensions, "location_key", "device_key", "customer_key"),
+            *read_tables(self._spark, self._source, "order_items", "payments", "shipments"),
+            goods=facts.key_map(keyed_dimensions, "product_key"),
+        )
+        return facts.with_surrogate_keys(lines, keyed_dimensions, "payment_key")
 
     def reviews(self) -> DataFrame:
         return self._table("product_reviews")
@@ -121,25 +126,29 @@ class StagedInputs(StarInputs):
     def __init__(self, staging: TableFolder):
         self._staging = staging
 
+    def _lines(self) -> DataFrame:
+        return self._staging.read("transactions")
+
     def customers(self) -> DataFrame:
         return self._staging.read("all_customers")
 
     def ordered_products(self) -> DataFrame:
         # Every product has a name, so a line without one refers to a product that does not exist.
-        found = self.lines().where(present("product_name"))
+        found = self._lines().where(present("product_name"))
         return found.select("product_id", *extracts.PRODUCT_COLUMNS).drop("cost_price").distinct()
 
     def orders(self) -> DataFrame:
-        return self.lines().withColumnRenamed("order_ip", "ip_address")
+        return self._lines().withColumnRenamed("order_ip", "ip_address")
 
     def payments(self) -> DataFrame:
-        return self.lines()
+        return self._lines()
 
     def registry(self) -> DataFrame:
         return self._staging.read_numbered("devices", "device_id")
 
-    def lines(self) -> DataFrame:
-        return self._staging.read("transactions")
+    def keyed_lines(self, keyed_dimensions: facts.Dimensions) -> DataFrame:
+        keys = ("payment_key", "location_key", "device_key", "product_key", "customer_key")
+        return facts.with_surrogate_keys(self._lines(), keyed_dimensions, *keys)
 
     def reviews(self) -> DataFrame:
         return self._staging.read("reviews")

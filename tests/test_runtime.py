@@ -1,5 +1,6 @@
 """Working storage, concurrent actions and the command line."""
 
+import json
 import time
 from types import SimpleNamespace
 
@@ -7,6 +8,8 @@ import pytest
 
 from fraudmart import cli
 from fraudmart.session import concurrently
+from fraudmart.sources.database import count_rows
+from fraudmart.sources.embedded import embedded_database
 from fraudmart.sources.scratch import materialize, scratch_path
 from tests.shops import three_orders, write_shop
 from tests.support import rows_of
@@ -40,7 +43,7 @@ def test_a_failure_is_raised_only_after_the_other_actions_have_ended(spark):
     assert finished
 
 
-def test_the_command_line_lists_runs_and_refreshes(spark, tmp_path, capsys):
+def test_the_command_line_lists_runs_refreshes_and_publishes(spark, tmp_path, capsys):
     shop = write_shop(tmp_path / "shop", three_orders())
     cli.main(["list"])
     assert "ghost_orders" in capsys.readouterr().out
@@ -50,3 +53,9 @@ def test_the_command_line_lists_runs_and_refreshes(spark, tmp_path, capsys):
 
     cli.main(["refresh", "--source", shop, "--target", str(tmp_path / "star"), "--last-day", "2025-01-06"])
     assert "20250106 to 20250106" in capsys.readouterr().out
+
+    with embedded_database(spark) as database:
+        connection = tmp_path / "dashboards.json"
+        connection.write_text(json.dumps({"url": database.url, "table_names": {"dim_date": "days"}}))
+        cli.main(["publish", "--target", str(tmp_path / "star"), "--database", str(connection)])
+        assert count_rows(spark, database, "days") == 6
