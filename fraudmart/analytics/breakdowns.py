@@ -18,7 +18,7 @@ from fraudmart.sources.shop import Source, read_table, read_tables
 
 
 def fraud_by_customer_segment(spark: SparkSession, source: Source) -> DataFrame:
-    """By account type, home province and home city, with subtotals; an unknown customer has nulls for all."""
+    """Order fraud by account type, home province and home city, with subtotals; null for unknown customers."""
     orders, customers = read_tables(spark, source, "shop_orders", "customers")
     levels = ["account_type", "province", "city"]
     placed = _totals(orders, "customer_id").join(customers.select("customer_id", *levels), "customer_id", "left")
@@ -26,7 +26,7 @@ def fraud_by_customer_segment(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def fraud_by_account_age(spark: SparkSession, source: Source, bands: Sequence[int] = (7, 30, 365)) -> DataFrame:
-    """By the days from registration to order: ``under_<band>``, ``older`` or ``unknown``.
+    """Order fraud by the days from registration to order: ``under_<band>``, ``older`` or ``unknown``.
 
     An order placed before its account was registered falls in the youngest band.
     """
@@ -40,7 +40,7 @@ def fraud_by_account_age(spark: SparkSession, source: Source, bands: Sequence[in
 
 
 def calendar_drilldown(spark: SparkSession, source: Source) -> DataFrame:
-    """By day, week from Monday, month, quarter and year, each period named by its first day."""
+    """Order fraud by day, week from Monday, month, quarter and year, each period named by its first day."""
     periods = [F.struct(F.lit("day").alias("grain"), F.col("day").alias("period_start"))] + [
         F.struct(F.lit(grain).alias("grain"), F.trunc("day", grain).alias("period_start"))
         for grain in ("week", "month", "quarter", "year")
@@ -50,7 +50,7 @@ def calendar_drilldown(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def weekend_holiday_fraud(spark: SparkSession, source: Source, holidays: Sequence[date] = HOLIDAYS) -> DataFrame:
-    """By weekend and holiday, when fewer people are watching. In the margins null means either value."""
+    """Order fraud by weekend and holiday, when fewer people are watching. In the margins null means either value."""
     days = _daily_totals(spark, source).withColumns(
         {"is_weekend": is_weekend("day"), "is_holiday": is_holiday("day", holidays)}
     )
@@ -58,14 +58,14 @@ def weekend_holiday_fraud(spark: SparkSession, source: Source, holidays: Sequenc
 
 
 def fraud_by_geography(spark: SparkSession, source: Source) -> DataFrame:
-    """By shipping province and city, with subtotals."""
+    """Order fraud by shipping province and city, with subtotals."""
     orders = read_table(spark, source, "shop_orders")
     placed = orders.withColumnsRenamed({"shipping_province": "province", "shipping_city": "city"})
     return fraud_rollup(_totals(placed, "province", "city"), ["province", "city"])
 
 
 def fraud_by_payment(spark: SparkSession, source: Source) -> DataFrame:
-    """By the category, method and provider of each order's first payment attempt, with subtotals."""
+    """Order fraud by the category, method and provider of each order's first payment attempt, with subtotals."""
     orders, payments = read_tables(spark, source, "shop_orders", "payments")
     channel = ["payment_method", "payment_provider"]
     first_attempts = first_row(payments.select("order_id", "payment_id", *channel), ["order_id"], ["payment_id"])
@@ -75,7 +75,7 @@ def fraud_by_payment(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def flagged_device_activity(spark: SparkSession, source: Source) -> DataFrame:
-    """By the flag and type of the ordering device's best registration.
+    """Order fraud by the flag and type of the ordering device's best registration.
 
     An unregistered device is not flagged; an order without a fingerprint has neither flag nor type.
     """

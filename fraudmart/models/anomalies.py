@@ -34,15 +34,18 @@ BEHAVIOURS = {
 # so a behaviour has fewer than 900 rungs, however many accounts there are.
 _RUNGS_PER_E = 20
 
+_EVIDENCE = ("orders", "redemptions", "reviews", "refunds")
+
 
 def customer_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Every account with its ``anomaly_score``, its rank from the most unusual, and its ``top_behaviour``.
 
-    An account that has done nothing scores 0 and has no top behaviour.
+    Its numbers of events follow, to show how much evidence there is. An account that has done nothing scores 0
+    and has no top behaviour.
     """
     measured = (f"'{name}', floor({_RUNGS_PER_E} * ln(1 + coalesce({value}, 0)))" for name, value in BEHAVIOURS.items())
     rungs = materialize(_activity(spark, source)).selectExpr(
-        "customer_id", f"stack({len(BEHAVIOURS)}, {', '.join(measured)}) AS (behaviour, rung)"
+        "customer_id", *_EVIDENCE, f"stack({len(BEHAVIOURS)}, {', '.join(measured)}) AS (behaviour, rung)"
     )
     ladder = Window.partitionBy("behaviour")
     surprise = F.ln(F.sum("count").over(ladder) / F.sum("count").over(ladder.orderBy(F.desc("rung"))))
@@ -52,11 +55,11 @@ def customer_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     strongest = F.max(F.when(F.col("surprise") > 0, F.struct("surprise", "behaviour")))["behaviour"]
     scores = (
         rungs.join(F.broadcast(surprises), ["behaviour", "rung"])
-        .groupBy("customer_id")
+        .groupBy("customer_id", *_EVIDENCE)
         .agg(F.sum("surprise").cast("double").alias("anomaly_score"), strongest.alias("top_behaviour"))
     )
     ranked = number_rows(scores, [F.desc("anomaly_score"), "customer_id"], "anomaly_rank")
-    return ranked.select("customer_id", "anomaly_score", "anomaly_rank", "top_behaviour")
+    return ranked.select("customer_id", "anomaly_score", "anomaly_rank", "top_behaviour", *_EVIDENCE)
 
 
 def _activity(spark: SparkSession, source: Source) -> DataFrame:

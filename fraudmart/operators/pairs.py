@@ -19,33 +19,41 @@ def repeated_meetings(attendance: DataFrame) -> DataFrame:
     Two members at two events form a four-cycle, and each cycle is found from its busiest corner (Chiba and
     Nishizeki, "Arboricity and subgraph listing algorithms"):
 
-    * From a busy member, who is paired with the others at events that are smaller than that member is busy.
+    * From a member, who meets the others at those events that have no more visits than the member has.
     * From a crowded event, whose members are grouped by the smaller events that they also attend. Members
-      that land in one group already meet twice, so every pair that is formed here belongs to the answer.
+      that land in one group already meet twice, so they all belong to the answer.
 
     A crowd therefore costs work in proportion to its size, not to its square, and nothing is left out.
     """
     visits = _with_ranks(attendance.distinct())
-    other = visits.selectExpr("event", "member AS partner", "member_rank AS partner_rank")
-    from_members = (
-        visits.where("member_rank.load >= event_rank.load").join(other, "event").where("member_rank > partner_rank")
-    )
+    meetings = _from_busy_members(visits).unionByName(_from_crowded_events(visits))
+    return meetings.selectExpr("least(member, partner) AS first", "greatest(member, partner) AS second", "event")
+
+
+def _from_busy_members(visits: DataFrame) -> DataFrame:
+    partners = visits.selectExpr("event", "member AS partner", "member_rank AS partner_rank")
+    met = visits.where("member_rank.load >= event_rank.load").join(partners, "event")
+    return met.where("member_rank > partner_rank").select("member", "partner", "event")
 
-    also = visits.selectExpr("member", "event AS smaller", "event_rank AS smaller_rank")
-    both = (
+
+def _from_crowded_events(visits: DataFrame) -> DataFrame:
+    also = visits.selectExpr("member", "event_rank AS smaller")
+    grouped = (
         visits.where("event_rank.load > member_rank.load")
         .join(also, "member")
-        .where("event_rank > smaller_rank AND event.topic != smaller.topic")
-        .select("event", "smaller", "member")
-    )
-    from_events = (
-        both.join(both.withColumnRenamed("member", "partner"), ["event", "smaller"])
-        .where("member < partner")
-        .select("member", "partner", F.explode(F.array("event", "smaller")).alias("event"))
+        .where("event_rank > smaller AND event.topic != smaller.event.topic")
+        .selectExpr("member", "stack(2, event_rank, smaller.event, smaller, event) AS (rank, other)")
+        .select("member", "rank.*", "other")
     )
+    # A ring that attends many events together fills every group alike. Where the groups of an event hold more
+    # pairs than the event itself, they are merged, so that the ring is not paired up once per group.
+    sizes = grouped.groupBy("event", "load", "other").count()
+    overlaps = sizes.groupBy("event", "load").agg(F.expr("sum(pow(count, 2) - count) > pow(load, 2) AS is_ring"))
+    marked = lookup(grouped, overlaps.where("is_ring").drop("load"), "event")
+    groups = marked.selectExpr("member", "struct(event, IF(is_ring, NULL, other) AS other) AS group").distinct()
 
-    meetings = from_members.select(*from_events.columns).unionByName(from_events)
-    return meetings.selectExpr("least(member, partner) AS first", "greatest(member, partner) AS second", "event")
+    pairs = groups.join(groups.withColumnRenamed("member", "partner"), "group")
+    return pairs.where("member < partner").select("member", "partner", "group.event")
 
 
 def _with_ranks(attendance: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def order_lines(
     return join_children(lines, items, "order_id", many_items)
 
 
-def transaction_rows(spark: SparkSession, source: Source) -> DataFrame:
+def _wide_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Order lines widened by their customer, product and category."""
     orders, items, payments, shipments = read_tables(
         spark, source, "shop_orders", "order_items", "payments", "shipments"
@@ -89,10 +89,7 @@ def transaction_rows(spark: SparkSession, source: Source) -> DataFrame:
 
     # Master data is joined before the rows multiply, so the widest rows are never shuffled for a lookup.
     orders = lookup(orders, buyers.select("customer_id", *BUYER_COLUMNS), "customer_id")
-    lines = order_lines(orders, items, payments, shipments, goods)
-    return lines.select(
-        *ORDER_COLUMNS, *ITEM_COLUMNS, *BUYER_COLUMNS, *PRODUCT_COLUMNS, *PAYMENT_COLUMNS, *SHIPMENT_COLUMNS
-    )
+    return order_lines(orders, items, payments, shipments, goods)
 
 
 def refunds_per_payment(refunds: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -100,7 +97,7 @@ def refunds_per_payment(refunds: DataFrame, orders: DataFrame, payments: DataFra
     channels = payments.select("payment_id", "order_id", "payment_method", "payment_provider")
     [many_payments] = hot_values(F.col("order_id"), payments)
     joined = join_children(refunds, of_known_orders(channels, orders), "order_id", many_payments)
-    return joined.select(*refunds.columns, "payment_method", "payment_provider")
+    return joined.select(*refunds.columns, "payment_id", "payment_method", "payment_provider")
 
 
 def refund_rows(spark: SparkSession, source: Source) -> DataFrame:
@@ -126,11 +123,15 @@ def _reviews(spark: SparkSession, source: Source) -> DataFrame:
 
 def _transactions(spark: SparkSession, source: Source) -> DataFrame:
     # The ids let a range boundary fall within a crowded instant or a very large order.
-    return transaction_rows(spark, source).orderBy("order_date", "order_id", "order_item_id")
+    lines = _wide_lines(spark, source).orderBy("order_date", "order_id", "order_item_id", "payment_id", "shipment_id")
+    return lines.select(
+        *ORDER_COLUMNS, *ITEM_COLUMNS, *BUYER_COLUMNS, *PRODUCT_COLUMNS, *PAYMENT_COLUMNS, *SHIPMENT_COLUMNS
+    )
 
 
 def _refunds(spark: SparkSession, source: Source) -> DataFrame:
-    return refund_rows(spark, source).orderBy(F.asc_nulls_last("processed_at"), "refund_id")
+    refunds = refund_rows(spark, source).orderBy(F.asc_nulls_last("processed_at"), "refund_id", "payment_id")
+    return refunds.drop("payment_id")
 
 
 EXTRACTS = {

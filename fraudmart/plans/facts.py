@@ -26,12 +26,13 @@ _KEYS = {
 def transaction_facts(keyed_lines: DataFrame) -> DataFrame:
     """One row per order line. A ghost, an order without items, becomes one unit priced at the order's total.
 
-    ``order_item_id`` and ``order_date`` are kept for numbering the rows and for tracing quarantined ones.
+    ``order_item_id``, ``order_date`` and ``copy_id`` are not loaded; they serve to number the rows.
     """
     return keyed_lines.withColumn("date_key", date_key("order_date")).selectExpr(
         "order_id",
         "order_item_id",
         "order_date",
+        "copy_id",
         "date_key",
         *_KEYS,
         "IF(order_item_id IS NULL, 1, quantity) AS quantity",

@@ -66,7 +66,10 @@ class StarInputs(ABC):
 
     @abstractmethod
     def keyed_lines(self, keyed_dimensions: facts.Dimensions) -> DataFrame:
-        """One row per combination of an order's items, payments and shipments, with all five surrogate keys."""
+        """One row per combination of an order's items, payments and shipments, with all five surrogate keys.
+
+        ``copy_id`` varies among rows that are otherwise equal, so that a sort can divide any number of them.
+        """
 
     @abstractmethod
     def reviews(self) -> DataFrame:
@@ -111,6 +114,7 @@ class SourceInputs(StarInputs):
             *read_tables(self._spark, self._source, "order_items", "payments", "shipments"),
             goods=facts.key_map(keyed_dimensions, "product_key"),
         )
+        lines = lines.withColumn("copy_id", F.hash("payment_id", "shipment_id"))
         return facts.with_surrogate_keys(lines, keyed_dimensions, "payment_key")
 
     def reviews(self) -> DataFrame:
@@ -148,7 +152,8 @@ class StagedInputs(StarInputs):
 
     def keyed_lines(self, keyed_dimensions: facts.Dimensions) -> DataFrame:
         keys = ("payment_key", "location_key", "device_key", "product_key", "customer_key")
-        return facts.with_surrogate_keys(self._lines(), keyed_dimensions, *keys)
+        lines = self._lines().withColumn("copy_id", F.col("_metadata.row_index"))
+        return facts.with_surrogate_keys(lines, keyed_dimensions, *keys)
 
     def reviews(self) -> DataFrame:
         return self._staging.read("reviews")
@@ -174,10 +179,10 @@ def validated(rows: DataFrame, table: Table, calendar: Calendar) -> DataFrame:
 def numbering_order(table: Table) -> list[Column | str]:
     """The order in which a table's surrogate keys are given out; empty if it keeps the source's ids.
 
-    Only rows that are equal in every column tie, so the keys do not depend on the order of the input.
+    It settles the place of all but identical rows, so the keys do not depend on the order of the input.
     """
     if table is FACT_TRANSACTIONS:
-        return [F.isnull("order_item_id"), "order_date", "order_id", "order_item_id", "payment_key"]
+        return [F.isnull("order_item_id"), "order_date", "order_id", "order_item_id", "payment_key", "copy_id"]
     return [F.asc_nulls_last(name) for name in table.natural_key] if table in DIMENSIONS else []
 
 

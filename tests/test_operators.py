@@ -98,6 +98,11 @@ def test_a_crowd_is_not_paired_up(spark):
     assert meetings.select("first", "second").distinct().count() == 3 + (20_000 - 4) // 2
 
 
+def test_a_ring_is_paired_up_once_per_event(spark):
+    ring = spark.range(60).selectExpr("id AS member", "explode(sequence(1, 20)) AS topic")
+    assert repeated_meetings(ring.selectExpr("member", "struct(topic) AS event")).count() == 20 * 60 * 59 // 2
+
+
 @a_few_examples
 @given(st.lists(st.tuples(st.integers(0, 7), st.tuples(st.integers(0, 3), st.integers(0, 1))), min_size=20))
 def test_all_meetings_of_pairs_with_two_topics_are_found(spark, visits):

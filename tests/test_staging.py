@@ -14,7 +14,7 @@ from fraudmart.plans.star import stage_star_schema
 from fraudmart.schemas.star import FACTS, dimensions_of
 from fraudmart.sources.csv_files import PROMO_FILE_FIELDS, read_inferred, write_csv
 from fraudmart.sources.folder import TableFolder
-from tests.support import assert_matches_sql, rows_of, run_sql
+from tests.support import assert_matches_sql, rows_of, run_sql, settings
 
 PROMO_HEADER = ",".join(field.name for field in PROMO_FILE_FIELDS)
 
@@ -73,6 +73,16 @@ def test_side_files_are_typed_from_their_content(spark, tmp_path):
     ]
 
 
+def test_a_large_file_is_split_and_its_last_row_still_decides_a_type(spark, tmp_path):
+    lines = ["id,code,late", *(f'{n},"{n}",' for n in range(5000)), "5000,x,7"]
+    (tmp_path / "log.csv").write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        rows = read_inferred(spark, str(tmp_path / "log.csv"))
+        assert rows.rdd.getNumPartitions() > 1
+    assert rows.dtypes == [("id", "bigint"), ("code", "string"), ("late", "bigint")]
+    assert rows_of(rows, "id") == [(n,) for n in range(5001)]
+
+
 def test_absent_side_files_give_an_empty_profile(spark, tmp_path):
     profile = ingest_side_files(spark, str(tmp_path))
     assert profile.columns == ["file_name", "column_name", "column_position", "row_count", "null_count"]
