@@ -66,16 +66,17 @@ def order_lines(
 
     The items take the columns of ``goods``, if it is given, by ``product_id``.
     """
-    many_items, many_payments, many_parcels = hot_values(F.col("order_id"), items, payments, shipments)
-    paid = payments.withColumnRenamed("amount", "payment_amount").select("payment_id", "order_id", *PAYMENT_COLUMNS)
-    parcels = shipments.select("shipment_id", "order_id", *SHIPMENT_COLUMNS)
-    if goods is not None:
-        items = lookup(items, goods, "product_id")
-
+    crowded_orders = hot_values(F.col("order_id"), payments, shipments, items)
+    children = (
+        payments.withColumnRenamed("amount", "payment_amount").select("payment_id", "order_id", *PAYMENT_COLUMNS),
+        shipments.select("shipment_id", "order_id", *SHIPMENT_COLUMNS),
+        items if goods is None else lookup(items, goods, "product_id"),
+    )
     lines = orders.withColumnRenamed("ip_address", "order_ip")
-    lines = join_children(lines, paid, "order_id", many_payments)
-    lines = join_children(lines, parcels, "order_id", many_parcels)
-    return join_children(lines, items, "order_id", many_items)
+    # A table with crowded orders is joined last, so that no later join gathers their rows in one task again.
+    for table, hot in sorted(zip(children, crowded_orders), key=lambda child: bool(child[1])):
+        lines = join_children(lines, table, "order_id", hot)
+    return lines
 
 
 def _wide_lines(spark: SparkSession, source: Source) -> DataFrame:
