@@ -2,28 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Container, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Container, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.operators.grouping import distinct_values
 from fraudmart.operators.joins import lookup
-from fraudmart.sources.files import StoragePath
 from fraudmart.sources.folder import TableFolder
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` while several actions use them. A lost copy is recomputed from its lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 class KeyedTable:
     """A partitioned table with one row per ``key``, of which an upsert rewrites only the partitions it touches.
 
@@ -37,7 +25,8 @@ class KeyedTable:
         self._schema = f"{schema}, part bigint"
         self._key = key
         self._partition = F.expr(partition).cast("bigint")
-        self._prepared = f"_prepared/{name}"
+        self._working = folder.subfolder(f"_working/{name}")
+        self._state = self._working.file("state")
 
     def read(self) -> DataFrame:
         return self._stored().drop("part")
@@ -49,29 +38,25 @@ class KeyedTable:
         a replacement that was cut short.
         """
         self.recover()
-        with cached(changes.withColumn("part", self._partition)) as changed:
-            touched = distinct_values(changed, "part")
-            if not touched:
-                return
-            stored = self._stored().where(F.col("part").isin(touched))
-            kept = lookup(stored, changed.select(*self._key), self._key, "left_anti")
-            self._folder.replace(self._prepared, kept.unionByName(changed).hint("rebalance", "part"))
-        self._state().write_text("replacing")
+        changed = self._working.replace("changes", changes.withColumn("part", self._partition))
+        touched = distinct_values(changed, "part")
+        if not touched:
+            return
+        stored = self._stored().where(F.col("part").isin(touched))
+        kept = lookup(stored, changed.select(*self._key), self._key, "left_anti")
+        self._working.replace("prepared", kept.unionByName(changed).hint("rebalance", "part"))
+        self._state.write_text("replacing")
         self.recover()
 
     def recover(self) -> None:
         """Put prepared partitions in place, if there are any. A writer calls this before it reads."""
-        state = self._state()
-        if state.exists() and state.read_text() == "replacing":
-            self._folder.replace_partitions(self._name, self._folder.read(self._prepared, self._schema), "part")
-            state.write_text("settled")
+        if self._state.exists() and self._state.read_text() == "replacing":
+            self._folder.replace_partitions(self._name, self._working.read("prepared", self._schema), "part")
+            self._state.write_text("settled")
 
     def _stored(self) -> DataFrame:
         return self._folder.read_or_create(self._name, self._schema)
 
-    def _state(self) -> StoragePath:
-        return self._folder.file(f"{self._prepared}.state")
-
 
 class BatchLog:
     """An append-only table of micro-batches, in which a replayed batch replaces its own rows.

@@ -13,7 +13,7 @@ from fraudmart.operators.ordering import Running, with_running
 from fraudmart.schemas import Field, Table
 from fraudmart.schemas.shop import REFUND_RECORDS
 from fraudmart.sources.folder import TableFolder
-from fraudmart.sources.upserts import BatchLog, KeyedTable, cached
+from fraudmart.sources.upserts import BatchLog, KeyedTable
 from fraudmart.streaming.writer import checkpointed
 
 REFUND_ALERTS = Table(
@@ -62,6 +62,7 @@ def start_promo_limit_alerts(
     needed = [*_REDEEMER, "order_id", "used_at"]
     uses = lookup(usage.where(present(*needed)).select(*needed), limits, "promo_id", "inner")
     use_log, alerts = _promo_tables(usage.sparkSession, target)
+    working = TableFolder(usage.sparkSession, target).subfolder("_working")
 
     def evaluate(batch: DataFrame, batch_id: int) -> None:
         use_log.append(batch_id, batch)
@@ -71,8 +72,7 @@ def start_promo_limit_alerts(
         per_order = history.groupBy(*_REDEEMER, "order_id").agg(
             F.min("used_at").alias("used_at"), F.max("usage_limit_per_user").alias("allowed"), F.lit(1).alias("one")
         )
-        with cached(per_order) as redemptions:
-            alerts.upsert(_breaches(redemptions))
+        alerts.upsert(_breaches(working.replace("redemptions", per_order)))
 
     return checkpointed(uses, target, _PROMO_ALERTS, interval).foreachBatch(evaluate).start()
 

@@ -84,9 +84,9 @@ def test_device_keys_stay_while_better_registrations_win(spark, tmp_path):
         (3, "a", 9, "inserted"),
         (4, "c", 2, "inserted"),
     ]
-    files = file_states(tmp_path / "target")
+    files = file_states(tmp_path / "target" / "device_registry")
     registry.merge(rows)
-    assert file_states(tmp_path / "target") == files
+    assert file_states(tmp_path / "target" / "device_registry") == files
 
 
 def test_merged_devices_are_the_best_of_all_deliveries(spark, awkward, as_if_huge):
