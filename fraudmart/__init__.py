@@ -8,7 +8,9 @@ Parquet, or a mapping from table name to DataFrame.
 * ``analytics``: fraud breakdowns, rule-based findings and account networks.
 * ``models``: learned fraud scores.
 * ``streaming``: summaries and alerts kept current by Structured Streaming.
-* ``schemas``, ``sources``, ``operators``, ``functions``: the parts that those jobs are made of.
+
+They are made of ``schemas``, ``functions``, ``storage``, ``operators`` and ``sources``, each of which uses only
+those before it.
 """
 
 __version__ = "0.1.0"

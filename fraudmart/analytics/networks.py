@@ -12,8 +12,8 @@ from fraudmart.functions.nulls import present
 from fraudmart.operators.graph import connected_components, hops_from, smooth_over_links
 from fraudmart.operators.joins import lookup, union_all
 from fraudmart.plans.dimensions import flagged_fingerprints
-from fraudmart.sources.scratch import materialize
 from fraudmart.sources.shop import Source, read_table, read_tables
+from fraudmart.storage.scratch import materialize
 
 
 def fraud_ring_components(spark: SparkSession, source: Source) -> DataFrame:

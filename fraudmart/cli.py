@@ -9,13 +9,14 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
+from decimal import Decimal
 from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudmart.plans.calendar import Calendar
-from fraudmart.plans.databases import publish
+from fraudmart.plans.databases import create_warehouse_tables, publish
 from fraudmart.plans.refresh import QUALITY_REPORT, RefreshOptions, refresh
 from fraudmart.plans.warehouse import Warehouse
 from fraudmart.session import build_session
@@ -23,6 +24,7 @@ from fraudmart.sources.database import Database, read_shop
 from fraudmart.sources.shop import Source
 
 _JOB_PACKAGES = ("fraudmart.plans", "fraudmart.quality", "fraudmart.analytics", "fraudmart.models")
+_READERS_BY_TYPE = {int: int, float: float, Decimal: Decimal, date: date.fromisoformat, str: str, type(None): str}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -60,8 +62,10 @@ def _list(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
+    job = jobs()[options.job]
+    arguments = dict(_argument(job, assignment) for assignment in options.set)
     spark = build_session()
-    result = jobs()[options.job](spark, _source(spark, options))
+    result = job(spark, _source(spark, options), **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -83,7 +87,23 @@ def _refresh(options: argparse.Namespace) -> None:
 
 def _publish(options: argparse.Namespace) -> None:
     spark = build_session()
-    publish(spark, Warehouse(spark, options.target).completed_tables(), options.database).show(truncate=False)
+    tables = Warehouse(spark, options.target).completed_tables()
+    if options.create_tables:
+        create_warehouse_tables(spark, options.database)
+    publish(spark, tables, options.database).show(truncate=False)
+
+
+def _argument(job: Callable, assignment: str) -> tuple[str, object]:
+    """An optional argument of ``job`` from ``name=value``, with the type of its default."""
+    name, _, text = assignment.partition("=")
+    readers = {
+        parameter.name: _READERS_BY_TYPE[type(parameter.default)]
+        for parameter in inspect.signature(job).parameters.values()
+        if type(parameter.default) in _READERS_BY_TYPE
+    }
+    if name not in readers:
+        raise SystemExit(f"{job.__name__} has no setting {name}; it has: {', '.join(readers) or 'none'}")
+    return name, readers[name](text)
 
 
 def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
@@ -108,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[reads_shop], help="run one job")
     run.add_argument("job", choices=jobs(), metavar="JOB", help="a name from `fraudmart list`")
     run.add_argument("--output", help="a new folder for the result as Parquet; without it the first rows are shown")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a threshold or folder")
     run.set_defaults(command=_run)
 
     rebuild = commands.add_parser("refresh", parents=[reads_shop], help="rebuild the warehouse, or finish doing so")
@@ -123,5 +144,6 @@ def _parser() -> argparse.ArgumentParser:
     copy = commands.add_parser("publish", help="reload the tables of a finished warehouse in a SQL database")
     copy.add_argument("--target", required=True, help="the folder of the warehouse")
     copy.add_argument("--database", required=True, type=_database, metavar="FILE", help="a JDBC connection as JSON")
+    copy.add_argument("--create-tables", action="store_true", help="first create the tables with their constraints")
     copy.set_defaults(command=_publish)
     return parser

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from fraudmart.analytics.refunds import with_diversion
 from fraudmart.operators.joins import lookup, union_all
 from fraudmart.operators.ordering import number_rows
-from fraudmart.sources.scratch import materialize
 from fraudmart.sources.shop import Source, read_tables
+from fraudmart.storage.scratch import materialize
 
 # Shares get 1 added to their divisor, so that a single event does not make an account extreme.
 BEHAVIOURS = {

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.functions.nulls import is_true, present
-from fraudmart.sources.scratch import materialize, scratch_path
+from fraudmart.storage.scratch import materialize, scratch_path
 
 # Events before this day are learned from, and the others are scored.
 TRAIN_BEFORE = date(2025, 5, 1)

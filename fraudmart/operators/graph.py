@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.nulls import present
 from fraudmart.operators.joins import lookup, union_all
-from fraudmart.sources.scratch import materialize
+from fraudmart.storage.scratch import materialize
 
 # The most hops that one pass takes before its result is stored.
 _HOPS_PER_PASS = 5

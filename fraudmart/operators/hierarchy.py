@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fraudmart.functions.nulls import present
-from fraudmart.sources.scratch import materialize
+from fraudmart.storage.scratch import materialize
 
 
 def ancestor_closure(nodes: DataFrame, id_column: str, parent_column: str) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from fraudmart.functions.nulls import present
 from fraudmart.operators.joins import lookup, union_all
 from fraudmart.operators.skew import hot_values
-from fraudmart.sources.folder import TableFolder
-from fraudmart.sources.scratch import materialize, temporary_folder
+from fraudmart.storage.folder import TableFolder
+from fraudmart.storage.scratch import materialize, temporary_folder
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.operators.joins import lookup
-from fraudmart.sources.scratch import materialize
+from fraudmart.storage.scratch import materialize
 
 
 def repeated_meetings(attendance: DataFrame) -> DataFrame:

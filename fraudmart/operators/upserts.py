@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.operators.grouping import distinct_values
 from fraudmart.operators.joins import lookup
-from fraudmart.sources.folder import TableFolder
+from fraudmart.storage.folder import TableFolder
 
 
 class KeyedTable:

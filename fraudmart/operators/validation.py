@@ -26,7 +26,7 @@ def field_rules(fields: Iterable[Field]) -> dict[str, str]:
             rules[f"{'unmatched' if field.parent else 'missing'}:{field.name}"] = f"{field.name} IS NULL"
         if predicate := does_not_fit(field):
             rules[f"overflow:{field.name}"] = predicate
-        if predicate := out_of_range(field):
+        if predicate := outside(field.name, field.at_least, field.at_most):
             rules[f"out_of_range:{field.name}"] = predicate
     return rules
 
@@ -40,10 +40,10 @@ def does_not_fit(field: Field) -> str | None:
     return None
 
 
-def out_of_range(field: Field) -> str | None:
-    """The predicate for a value outside the bounds of ``field``; None if it has no bounds."""
-    bounds = (("<", field.at_least), (">", field.at_most))
-    return " OR ".join(f"{field.name} {beyond} {bound}" for beyond, bound in bounds if bound is not None) or None
+def outside(value: str, at_least: int | None, at_most: int | None) -> str | None:
+    """The predicate for a value beyond its bounds; None if it has none."""
+    bounds = (("<", at_least), (">", at_most))
+    return " OR ".join(f"{value} {beyond} {bound}" for beyond, bound in bounds if bound is not None) or None
 
 
 def broken_rules(rules: Mapping[str, str]) -> Column:

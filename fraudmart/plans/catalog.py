@@ -12,8 +12,8 @@ from fraudmart.schemas import Table
 from fraudmart.schemas.shop import SHOP_TABLES
 from fraudmart.schemas.star import FACTS, STAR_TABLES
 from fraudmart.session import concurrently
-from fraudmart.sources.files import StoragePath
 from fraudmart.sources.shop import table_path
+from fraudmart.storage.files import StoragePath
 
 
 def register_tables(source: str, warehouse: Warehouse, namespace: str) -> None:

@@ -12,8 +12,8 @@ from fraudmart.operators.grouping import row_counts
 from fraudmart.operators.joins import join_children, lookup
 from fraudmart.operators.skew import hot_values
 from fraudmart.session import concurrently
-from fraudmart.sources.folder import TableFolder
 from fraudmart.sources.shop import Source, read_table, read_tables
+from fraudmart.storage.folder import TableFolder
 
 CUSTOMER_COLUMNS = ("customer_id", "full_name", "city", "province", "account_type", "registered_at")
 DEVICE_COLUMNS = ("device_fingerprint", "device_type", "os", "browser", "ip_address", "is_flagged")

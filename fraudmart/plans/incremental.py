@@ -10,10 +10,10 @@ from fraudmart.functions.measures import FRAUD_STATS_SCHEMA
 from fraudmart.functions.signals import city_or_unknown
 from fraudmart.operators.grouping import distinct_values, fraud_stats
 from fraudmart.operators.ordering import number_rows
+from fraudmart.operators.upserts import KeyedTable
 from fraudmart.plans.dimensions import best_registrations
-from fraudmart.sources.folder import TableFolder
-from fraudmart.sources.scratch import materialize
-from fraudmart.sources.upserts import KeyedTable
+from fraudmart.storage.folder import TableFolder
+from fraudmart.storage.scratch import materialize
 
 # Devices are stored in blocks of consecutive keys, so that new devices touch only the last block.
 DEVICES_PER_PARTITION = 5_000_000

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from fraudmart.sources.files import StoragePath
+from fraudmart.storage.files import StoragePath
 
 
 class UnfinishedRefreshError(RuntimeError):

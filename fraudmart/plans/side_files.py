@@ -14,8 +14,8 @@ from fraudmart.operators.joins import union_all
 from fraudmart.schemas.shop import SHOP_ORDERS
 from fraudmart.session import concurrently
 from fraudmart.sources.csv_files import PROMO_FILE_FIELDS, header_column, read_declared, read_inferred
-from fraudmart.sources.files import StoragePath
-from fraudmart.sources.folder import TableFolder
+from fraudmart.storage.files import StoragePath
+from fraudmart.storage.folder import TableFolder
 
 # The names of the optional side files, without their .csv ending.
 SIDE_FILES = ("customer_complaints", "ip_device_log", "promo_codes")

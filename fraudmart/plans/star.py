@@ -16,8 +16,8 @@ from fraudmart.plans.calendar import Calendar
 from fraudmart.schemas import Table
 from fraudmart.schemas.star import DIMENSIONS, FACT_REFUNDS, FACT_TRANSACTIONS, FACTS
 from fraudmart.session import concurrently
-from fraudmart.sources.folder import TableFolder
 from fraudmart.sources.shop import Source, read_table, read_tables
+from fraudmart.storage.folder import TableFolder
 
 
 class StarInputs(ABC):

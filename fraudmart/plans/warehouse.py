@@ -32,7 +32,7 @@ from fraudmart.schemas.star import (
     dimensions_of,
 )
 from fraudmart.session import concurrently
-from fraudmart.sources.folder import TableFolder
+from fraudmart.storage.folder import TableFolder
 
 
 class Warehouse:

@@ -29,8 +29,8 @@ from fraudmart.schemas import Table
 from fraudmart.schemas.shop import SHOP_TABLES
 from fraudmart.schemas.star import STAR_TABLES
 from fraudmart.session import concurrently
-from fraudmart.sources.folder import TableFolder
 from fraudmart.sources.shop import Source, read_table
+from fraudmart.storage.folder import TableFolder
 
 # The source columns that feed a required column of the warehouse.
 NEEDED_BY_WAREHOUSE = {

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from fraudmart.functions.nulls import present
 from fraudmart.operators.grouping import distinct_values
 from fraudmart.operators.joins import lookup, union_all
-from fraudmart.sources.folder import TableFolder
-from fraudmart.sources.scratch import materialize
+from fraudmart.operators.validation import outside
+from fraudmart.storage.folder import TableFolder
+from fraudmart.storage.scratch import materialize
 
 Tables = Mapping[str, DataFrame]
 
@@ -57,8 +58,7 @@ class InRange:
 
     @property
     def violated(self) -> str:
-        bounds = (("<", self.at_least), (">", self.at_most))
-        return " OR ".join(f"{self.value} {beyond} {bound}" for beyond, bound in bounds if bound is not None)
+        return outside(self.value, self.at_least, self.at_most)
 
 
 @dataclass(frozen=True)

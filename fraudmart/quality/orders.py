@@ -13,8 +13,8 @@ from fraudmart.operators.joins import lookup, union_all
 from fraudmart.operators.validation import broken_rules, conform_types, does_not_fit, misfits
 from fraudmart.plans.calendar import Calendar
 from fraudmart.schemas.star import DIM_DEVICE, DIM_LOCATION, FACT_TRANSACTIONS
-from fraudmart.sources.folder import TableFolder
 from fraudmart.sources.shop import Source, read_table, read_tables
+from fraudmart.storage.folder import TableFolder
 
 _AMOUNTS = tuple(map(FACT_TRANSACTIONS.field, ("total_amount", "discount_amount", "shipping_cost", "net_amount")))
 

@@ -1 +1 @@
-"""Readers and writers: the shop's tables, folders of Parquet tables, CSV files and SQL databases."""
+"""The systems that data comes from and goes to: the shop's export, CSV files and SQL databases."""

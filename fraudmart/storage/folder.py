@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fraudmart.sources.files import StoragePath
-from fraudmart.sources.scratch import scratch_path
+from fraudmart.storage.files import StoragePath
+from fraudmart.storage.scratch import scratch_path
 
 # Spark names each file after the task that wrote it: part-00017-<job id>.parquet.
 _FILE_NUMBER = "CAST(substring_index(substring_index(_metadata.file_name, '-', 2), '-', -1) AS INT)"

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudmart.sources.files import StoragePath
+from fraudmart.storage.files import StoragePath
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

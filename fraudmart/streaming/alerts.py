@@ -10,10 +10,10 @@ from fraudmart.analytics.refunds import with_diversion
 from fraudmart.functions.nulls import present
 from fraudmart.operators.joins import lookup
 from fraudmart.operators.ordering import Running, with_running
+from fraudmart.operators.upserts import BatchLog, KeyedTable
 from fraudmart.schemas import Field, Table
 from fraudmart.schemas.shop import REFUND_RECORDS
-from fraudmart.sources.folder import TableFolder
-from fraudmart.sources.upserts import BatchLog, KeyedTable
+from fraudmart.storage.folder import TableFolder
 from fraudmart.streaming.writer import checkpointed
 
 REFUND_ALERTS = Table(

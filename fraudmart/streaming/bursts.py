@@ -17,9 +17,9 @@ from fraudmart.functions.dates import epoch_minute
 from fraudmart.functions.measures import money_total
 from fraudmart.functions.nulls import present
 from fraudmart.operators.joins import lookup
+from fraudmart.operators.upserts import BatchLog
 from fraudmart.schemas.table import MONEY_TOTAL
-from fraudmart.sources.folder import TableFolder
-from fraudmart.sources.upserts import BatchLog
+from fraudmart.storage.folder import TableFolder
 from fraudmart.streaming.writer import checkpointed
 
 _SLOTS_PER_PERIOD = 720

@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from fraudmart.functions.nulls import present
 from fraudmart.operators.grouping import distinct_values
 from fraudmart.operators.joins import lookup, union_all
+from fraudmart.operators.upserts import BatchLog
 from fraudmart.schemas.shop import MONEY
-from fraudmart.sources.folder import TableFolder
-from fraudmart.sources.upserts import BatchLog
+from fraudmart.storage.folder import TableFolder
 from fraudmart.streaming.writer import checkpointed
 
 _DAYS_PER_PERIOD = 30

@@ -12,9 +12,9 @@ from fraudmart.functions.nulls import present
 from fraudmart.functions.signals import city_or_unknown
 from fraudmart.operators.grouping import fraud_stats
 from fraudmart.operators.joins import lookup, union_all
+from fraudmart.operators.upserts import KeyedTable
 from fraudmart.plans.summary import ALL_CITIES, FAKE_REVIEW, REFUND_ABUSE, TRANSACTION_FRAUD
-from fraudmart.sources.folder import TableFolder
-from fraudmart.sources.upserts import KeyedTable
+from fraudmart.storage.folder import TableFolder
 from fraudmart.streaming.writer import checkpointed
 
 _TABLE = "live_fraud_summary"

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from fraudmart.quality import checks, orders
-from fraudmart.sources.folder import TableFolder
+from fraudmart.storage.folder import TableFolder
 from tests.shops import records, three_orders, write_shop
 from tests.support import rows_of
 

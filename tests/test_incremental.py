@@ -7,10 +7,10 @@ from fraudmart.definitions import sql_definition
 from fraudmart.functions.dates import date_key
 from fraudmart.functions.signals import city_or_unknown
 from fraudmart.operators.grouping import fraud_stats
+from fraudmart.operators.upserts import BatchLog, KeyedTable
 from fraudmart.plans.incremental import DailyOrderFraud, DeviceRegistry
-from fraudmart.sources.folder import TableFolder
 from fraudmart.sources.shop import read_table
-from fraudmart.sources.upserts import BatchLog, KeyedTable
+from fraudmart.storage.folder import TableFolder
 from tests.shops import records, three_orders, write_shop
 from tests.support import file_states, rows_of, sql_rows
 

@@ -10,7 +10,7 @@ from fraudmart import cli
 from fraudmart.session import concurrently
 from fraudmart.sources.database import count_rows
 from fraudmart.sources.embedded import embedded_database
-from fraudmart.sources.scratch import materialize, scratch_path
+from fraudmart.storage.scratch import materialize, scratch_path
 from tests.shops import three_orders, write_shop
 from tests.support import rows_of
 
@@ -43,6 +43,15 @@ def test_a_failure_is_raised_only_after_the_other_actions_have_ended(spark):
     assert finished
 
 
+def test_the_command_line_passes_thresholds_on(spark, tmp_path, capsys):
+    shop = write_shop(tmp_path, three_orders())
+    cli.main(["run", "order_velocity", "--source", shop, "--set", "hours=71", "--set", "min_orders=2"])
+    shown = capsys.readouterr().out
+    assert "amount_71h" in shown and "120.00" in shown
+    with pytest.raises(SystemExit, match="hours, min_orders"):
+        cli.main(["run", "order_velocity", "--source", shop, "--set", "days=3"])
+
+
 def test_the_command_line_lists_runs_refreshes_and_publishes(spark, tmp_path, capsys):
     shop = write_shop(tmp_path / "shop", three_orders())
     cli.main(["list"])

@@ -13,7 +13,7 @@ from fraudmart.plans.side_files import ingest_side_files, parse_order_text, read
 from fraudmart.plans.star import stage_star_schema
 from fraudmart.schemas.star import FACTS, dimensions_of
 from fraudmart.sources.csv_files import PROMO_FILE_FIELDS, read_inferred, write_csv
-from fraudmart.sources.folder import TableFolder
+from fraudmart.storage.folder import TableFolder
 from tests.support import assert_matches_sql, rows_of, run_sql, settings
 
 PROMO_HEADER = ",".join(field.name for field in PROMO_FILE_FIELDS)
