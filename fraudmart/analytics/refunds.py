@@ -14,14 +14,14 @@ from fraudmart.functions.signals import city_or_unknown
 from fraudmart.operators.grouping import fraud_stats, with_fraud_rate
 from fraudmart.operators.joins import lookup
 from fraudmart.operators.ordering import join_latest_before
+from fraudmart.plans.extracts import with_own_account
 from fraudmart.sources.shop import Source, read_table, read_tables
 
 
 def with_diversion(refunds: DataFrame, customers: DataFrame) -> DataFrame:
     """Add ``customer_bank_account`` and ``is_diverted``: the refund is known to go to another account."""
-    accounts = customers.selectExpr("customer_id", "bank_account AS customer_bank_account")
     is_diverted = known_to_differ("refund_to_account", "customer_bank_account")
-    return lookup(refunds, accounts, "customer_id").withColumn("is_diverted", is_diverted)
+    return with_own_account(refunds, customers).withColumn("is_diverted", is_diverted)
 
 
 def refund_diversion(spark: SparkSession, source: Source) -> DataFrame:

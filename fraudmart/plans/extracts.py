@@ -79,35 +79,20 @@ def order_lines(
     return lines
 
 
-def _wide_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """Order lines widened by their customer, product and category."""
-    orders, items, payments, shipments = read_tables(
-        spark, source, "shop_orders", "order_items", "payments", "shipments"
-    )
-    customers, products, categories = read_tables(spark, source, "customers", "products", "categories")
-    buyers = customers.withColumnsRenamed({"city": "customer_city", "province": "customer_province"})
-    goods = categorized_products(products, categories).select("product_id", *PRODUCT_COLUMNS)
-
-    # Master data is joined before the rows multiply, so the widest rows are never shuffled for a lookup.
-    orders = lookup(orders, buyers.select("customer_id", *BUYER_COLUMNS), "customer_id")
-    return order_lines(orders, items, payments, shipments, goods)
-
+def with_payment_copies(refunds: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each refund once, with the channel of its order's first payment and its ``copies`` in the refund extract.
 
-def refunds_per_payment(refunds: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each refund once per payment of its order, with the method and provider; once if there is none."""
-    channels = payments.select("payment_id", "order_id", "payment_method", "payment_provider")
-    [many_payments] = hot_values(F.col("order_id"), payments)
-    joined = join_children(refunds, of_known_orders(channels, orders), "order_id", many_payments)
-    return joined.select(*refunds.columns, "payment_id", "payment_method", "payment_provider")
+    This tells what the extract would hold without pairing every refund of an order with every payment.
+    """
+    first_channel = F.min_by(F.struct("payment_method", "payment_provider"), "payment_id")
+    paid = payments.groupBy("order_id").agg(first_channel.alias("channel"), F.count("*").alias("copies"))
+    known = paid.join(orders, "order_id", "left_semi").select("order_id", "channel.*", "copies")
+    return lookup(refunds, known, "order_id").fillna({"copies": 1})
 
 
-def refund_rows(spark: SparkSession, source: Source) -> DataFrame:
-    """Refunds widened by their order's payment channel and the claimant's own bank account."""
-    refunds, orders, payments, customers = read_tables(
-        spark, source, "refund_records", "shop_orders", "payments", "customers"
-    )
-    accounts = customers.selectExpr("customer_id", "bank_account AS customer_bank_account")
-    return lookup(refunds_per_payment(refunds, orders, payments), accounts, "customer_id")
+def with_own_account(refunds: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add ``customer_bank_account``, that of the claimant, who need not be the buyer."""
+    return lookup(refunds, customers.selectExpr("customer_id", "bank_account AS customer_bank_account"), "customer_id")
 
 
 def _customers(spark: SparkSession, source: Source) -> DataFrame:
@@ -123,16 +108,29 @@ def _reviews(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _transactions(spark: SparkSession, source: Source) -> DataFrame:
+    orders, *children = read_tables(spark, source, "shop_orders", "order_items", "payments", "shipments")
+    customers, products, categories = read_tables(spark, source, "customers", "products", "categories")
+    buyers = customers.withColumnsRenamed({"city": "customer_city", "province": "customer_province"})
+    goods = categorized_products(products, categories).select("product_id", *PRODUCT_COLUMNS)
+
+    # Master data is joined before the rows multiply, so the widest rows are never shuffled for a lookup.
+    lines = order_lines(lookup(orders, buyers.select("customer_id", *BUYER_COLUMNS), "customer_id"), *children, goods)
     # The ids let a range boundary fall within a crowded instant or a very large order.
-    lines = _wide_lines(spark, source).orderBy("order_date", "order_id", "order_item_id", "payment_id", "shipment_id")
-    return lines.select(
+    return lines.orderBy("order_date", "order_id", "order_item_id", "payment_id", "shipment_id").select(
         *ORDER_COLUMNS, *ITEM_COLUMNS, *BUYER_COLUMNS, *PRODUCT_COLUMNS, *PAYMENT_COLUMNS, *SHIPMENT_COLUMNS
     )
 
 
 def _refunds(spark: SparkSession, source: Source) -> DataFrame:
-    refunds = refund_rows(spark, source).orderBy(F.asc_nulls_last("processed_at"), "refund_id", "payment_id")
-    return refunds.drop("payment_id")
+    refunds, orders, payments, customers = read_tables(
+        spark, source, "refund_records", "shop_orders", "payments", "customers"
+    )
+    channels = of_known_orders(payments.select("payment_id", "order_id", "payment_method", "payment_provider"), orders)
+    [crowded_orders] = hot_values(F.col("order_id"), payments)
+    rows = join_children(with_own_account(refunds, customers), channels, "order_id", crowded_orders)
+    return rows.orderBy(F.asc_nulls_last("processed_at"), "refund_id", "payment_id").select(
+        *refunds.columns, "payment_method", "payment_provider", "customer_bank_account"
+    )
 
 
 EXTRACTS = {

@@ -64,7 +64,7 @@ def review_facts(reviews: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 def refund_facts(refunds: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """One row per refund and payment of its order. Refunds of customers outside the dimension are dropped."""
+    """The refunds whose customer is in the dimension; others are dropped. ``copies`` is left for validation."""
     keyed = with_surrogate_keys(refunds, dimensions, "payment_key", "customer_key")
     return keyed.where(present("customer_key")).select(
         "refund_id",
@@ -77,6 +77,7 @@ def refund_facts(refunds: DataFrame, dimensions: Dimensions) -> DataFrame:
         "refund_reason",
         known_to_differ("refund_to_account", "customer_bank_account").alias("refund_to_different_account"),
         "is_flagged",
+        "copies",
     )
 
 

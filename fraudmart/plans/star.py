@@ -77,7 +77,7 @@ class StarInputs(ABC):
 
     @abstractmethod
     def refunds(self) -> DataFrame:
-        """One row per refund and payment of its order, with the claimant's bank account."""
+        """Refunds with a payment channel and the claimant's account; a row stands for ``copies`` of the extract."""
 
 
 class SourceInputs(StarInputs):
@@ -121,7 +121,8 @@ class SourceInputs(StarInputs):
         return self._table("product_reviews")
 
     def refunds(self) -> DataFrame:
-        return extracts.refund_rows(self._spark, self._source)
+        refunds = extracts.with_own_account(self._table("refund_records"), self.customers())
+        return extracts.with_payment_copies(refunds, self.orders(), self._table("payments"))
 
 
 class StagedInputs(StarInputs):
@@ -159,7 +160,7 @@ class StagedInputs(StarInputs):
         return self._staging.read("reviews")
 
     def refunds(self) -> DataFrame:
-        return self._staging.read("refunds")
+        return self._staging.read("refunds").withColumn("copies", F.lit(1))
 
 
 def validated(rows: DataFrame, table: Table, calendar: Calendar) -> DataFrame:
@@ -169,10 +170,10 @@ def validated(rows: DataFrame, table: Table, calendar: Calendar) -> DataFrame:
         rules["unmatched:date_key"] += f" OR date_key NOT BETWEEN {calendar.first_key} AND {calendar.last_key}"
     if table is FACT_REFUNDS:
         # With several payments there is no telling which one was refunded. Such a refund is set aside once.
-        rows = rows.groupBy(*rows.drop("payment_key").columns).agg(
-            F.min("payment_key").alias("payment_key"), F.count("*").alias("payments")
+        rows = rows.groupBy(*rows.drop("payment_key", "copies").columns).agg(
+            F.min("payment_key").alias("payment_key"), F.sum("copies").alias("copies")
         )
-        rules["repeated:refund_id"] = "payments > 1"
+        rules["repeated:refund_id"] = "copies > 1"
     return rows.withColumn("broken_rules", broken_rules(rules))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudmart.operators.joins import union_all
 from fraudmart.plans.calendar import Calendar
-from fraudmart.plans.extracts import refunds_per_payment
+from fraudmart.plans.extracts import with_payment_copies
 from fraudmart.plans.refresh import refresh
 from fraudmart.quality.constraints import (
     ForeignKey,
@@ -98,8 +98,8 @@ def check_value_ranges(
 def check_unique_keys(spark: SparkSession, source: Source, findings: str | None = None) -> DataFrame:
     """Find repeated keys in the source, and the refund ids that several payments would repeat in the fact."""
     tables = _read(spark, source, SHOP_TABLES)
-    tables["refund_extract"] = refunds_per_payment(tables["refund_records"], tables["shop_orders"], tables["payments"])
-    constraints = [*_unique_keys(SHOP_TABLES.values()), Unique("refund_extract", ("refund_id",))]
+    tables["refund_extract"] = with_payment_copies(tables["refund_records"], tables["shop_orders"], tables["payments"])
+    constraints = [*_unique_keys(SHOP_TABLES.values()), Unique("refund_extract", ("refund_id",), weight="copies")]
     return check_unique(tables, constraints, TableFolder(spark, findings))
 
 

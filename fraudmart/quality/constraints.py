@@ -26,6 +26,8 @@ Tables = Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class Required:
+    """``column`` is not null."""
+
     table: str
     column: str
 
@@ -63,8 +65,11 @@ class InRange:
 
 @dataclass(frozen=True)
 class Unique:
+    """No two rows agree in ``columns``. ``weight`` is a SQL expression for how many rows each one stands for."""
+
     table: str
     columns: tuple[str, ...]
+    weight: str = "1"
 
     @property
     def rule(self) -> str:
@@ -86,6 +91,7 @@ class ForeignKey:
     table: str
     column: str
     parent: str
+    weight: str = "1"
 
     @property
     def rule(self) -> str:
@@ -191,11 +197,13 @@ def _value_counts(tables: Tables, constraints: Sequence[Unique] | Sequence[Forei
     """How often each non-null value occurs under each constraint."""
 
     def values_of(name: str, own: Mapping[int, Unique | ForeignKey]) -> DataFrame:
-        members = (f"{tag} AS tag, {each.value} AS value" for tag, each in own.items())
+        members = (
+            f"{tag} AS tag, {each.value} AS value, CAST({each.weight} AS BIGINT) AS weight" for tag, each in own.items()
+        )
         return tables[name].selectExpr(f"inline({_structs(members)})")
 
     values = union_all(values_of(name, own) for name, own in _by_table(constraints).items())
-    return values.where(present("value")).groupBy("tag", "value").agg(F.count("*").alias("uses"))
+    return values.where(present("value")).groupBy("tag", "value").agg(F.sum("weight").alias("uses"))
 
 
 def _tally(counts: DataFrame) -> DataFrame:
