@@ -1,6 +1,6 @@
 """Algorithms on members that are connected through the things they share.
 
-The input is a table of ``member`` and ``link``: members with a link in common are neighbours. The pairs of
+The input is ``member`` and ``link``, without nulls: members with a link in common are neighbours. The pairs of
 neighbours are never listed. Values travel from members to links and back by aggregation, so a link that
 millions share costs as many rows as it has members. Each pass ends in shared storage, which keeps plans short
 and lets a job survive lost executors.
@@ -14,7 +14,6 @@ from itertools import chain, repeat
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.functions.nulls import present
 from fraudmart.operators.joins import lookup, union_all
 from fraudmart.storage.scratch import materialize
 
@@ -25,27 +24,22 @@ _HOPS_PER_PASS = 5
 _ANY_LINK = ("link", "holder")
 
 
-def shared_links(memberships: DataFrame) -> DataFrame:
-    """The distinct memberships in links with several members, stored. Usually a small part of the input."""
-    memberships = memberships.where(present("member", "link")).distinct()
-    spans = memberships.groupBy("link").agg((F.min("member") < F.max("member")).alias("is_shared"))
-    return materialize(lookup(memberships, spans.where("is_shared").select("link"), "link", "left_semi"))
-
-
 def connected_components(memberships: DataFrame) -> DataFrame:
     """``member`` and an arbitrary label of its ``component``, for every member that has a neighbour.
 
-    Each pass merges every member into the one of lowest random priority nearby and forgets the links that
-    no longer join anything, so the graph shrinks geometrically and a chain of any length needs only a
-    logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component analysis").
+    A link is replaced by an edge from each of its members to its lowest one. Each pass then merges every member
+    into the one of lowest random priority nearby and forgets the edges that no longer join anything, so the
+    graph shrinks geometrically and a chain of any length needs only a logarithmic number of passes (Bögeholz,
+    Brand and Todor, "In-database connected component analysis").
     """
-    links = shared_links(memberships)
+    edges = _simple_graph(_in_shared_links(memberships), "member", "lowest")
     merges = []
     for seed, hops in enumerate(_growing_passes()):
-        merge = materialize(_leaders(links, hops, seed))
+        merge = materialize(_leaders(edges, hops, seed))
         merges.append(merge)
-        links = shared_links(lookup(links, merge, "member", "inner").selectExpr("component AS member", "link"))
-        if links.isEmpty():
+        merged = lookup(lookup(edges, merge.toDF("low", "one"), "low"), merge.toDF("high", "other"), "high")
+        edges = _simple_graph(merged, "one", "other")
+        if edges.isEmpty():
             break
 
     components = merges.pop()
@@ -63,10 +57,10 @@ def hops_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     This is a breadth-first search without a limit on depth, on a graph that loses its settled members as it
     goes. Passes start short, while the frontier is wide, and grow for the thin chains that remain.
     """
-    links = shared_links(memberships)
     # A free link from each member to itself lets it keep the best label that it has had so far.
-    loops = links.selectExpr("member", "member AS holder", "0 AS cost")
-    edges = union_all([links.selectExpr("*", "1 AS cost"), loops])
+    edges = _in_shared_links(memberships).selectExpr(
+        "member", "stack(2, link, NULL, 1, NULL, member, 0) AS (link, holder, cost)"
+    )
 
     reached = materialize(sources.select("member").distinct().selectExpr("member", "0 AS hops", "member AS source"))
     found = [reached]
@@ -88,9 +82,8 @@ def smooth_over_links(memberships: DataFrame, values: DataFrame, iterations: int
     In every iteration each link takes the mean of its members, and each member mixes its own value with the
     mean of its links. Members without neighbours keep their own value, so only the others are iterated.
     """
-    memberships = memberships.where(present("member", "link")).distinct()
-    degrees = memberships.groupBy("member").agg(F.count("*").alias("degree"))
-    shared = shared_links(memberships)
+    degrees = memberships.distinct().groupBy("member").agg(F.count("*").alias("degree"))
+    shared = materialize(_in_shared_links(memberships).drop("lowest"))
     members = shared.groupBy("member").agg(F.count("*").alias("shared")).join(degrees, "member").join(values, "member")
 
     # The links that a member has to itself all return its current value, so one weighted link stands for them.
@@ -111,13 +104,26 @@ def smooth_over_links(memberships: DataFrame, values: DataFrame, iterations: int
     return values.join(current, "member", "left").withColumn("smoothed", F.coalesce("smoothed", "own"))
 
 
-def _leaders(links: DataFrame, hops: int, seed: int) -> DataFrame:
-    """For each member, the member of lowest random priority within ``hops``, as its ``component``."""
+def _in_shared_links(memberships: DataFrame) -> DataFrame:
+    """The distinct memberships in links with several members, usually few, each with its link's ``lowest`` one."""
+    spans = memberships.groupBy("link").agg(F.min("member").alias("lowest"), F.max("member").alias("highest"))
+    return lookup(memberships.distinct(), spans.where("lowest < highest").drop("highest"), "link", "inner")
+
+
+def _simple_graph(rows: DataFrame, one: str, other: str) -> DataFrame:
+    """Store the edges between two columns as ``low`` and ``high``, without repeats and loops."""
+    edges = rows.select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high"))
+    return materialize(edges.where("low < high").distinct())
+
+
+def _leaders(edges: DataFrame, hops: int, seed: int) -> DataFrame:
+    """For each ``member``, the member of lowest random priority within ``hops``, as its ``component``."""
     lowest = F.expr(f"min_by(component, xxhash64(component, {seed})) AS component")
-    offers = links.selectExpr("*", "member AS component")
+    arcs = edges.selectExpr("stack(2, low, high, high, low) AS (member, neighbour)")
+    offers = arcs.selectExpr("member", "explode(array(member, neighbour)) AS component")
     for _ in range(hops):
-        leaders = lookup(links, offers.groupBy("link").agg(lowest), "link", "inner").groupBy("member").agg(lowest)
-        offers = lookup(links, leaders, "member", "inner")
+        leaders = offers.groupBy("member").agg(lowest)
+        offers = lookup(arcs, leaders.toDF("neighbour", "component"), "neighbour", "inner")
     return leaders
 
 

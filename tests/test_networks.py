@@ -1,4 +1,4 @@
-"""Account networks against brute-force graph searches."""
+"""Account networks against their recursive SQL definitions and against brute-force graph searches."""
 
 import random
 from collections import Counter, defaultdict
@@ -9,7 +9,7 @@ import pytest
 from fraudmart.analytics.networks import device_risk_propagation, flagged_device_hops, fraud_ring_components
 from fraudmart.definitions import sql_definition
 from tests.shops import records, write_shop
-from tests.support import rows_of, sql_rows
+from tests.support import assert_matches_sql, rows_of, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +31,12 @@ def chains(tmp_path_factory):
 every_shop = pytest.mark.parametrize("source", ["sample", "awkward", "empty", "chains"], indirect=True)
 
 
+def checked_rows(job, spark, source):
+    result = job(spark, source)
+    assert_matches_sql(result, source, sql_definition(job.__name__))
+    return rows_of(result)
+
+
 def users_by_value(source, column, *tables):
     users = defaultdict(set)
     for table in tables:
@@ -66,7 +72,7 @@ def test_rings_are_the_connected_components(spark, source):
 
     rings = {customer: distances_from(customer, neighbours) for customer in sorted(neighbours)}
     expected = [(c, min(ring), len(ring), sum(flagged[m] for m in ring)) for c, ring in rings.items() if len(ring) > 1]
-    assert rows_of(fraud_ring_components(spark, source)) == expected
+    assert checked_rows(fraud_ring_components, spark, source) == expected
 
 
 @every_shop
@@ -79,7 +85,8 @@ def test_hops_lead_to_the_lowest_of_the_nearest_sources(spark, source):
     for origin in {customer for (device,) in sql_rows(source, flagged) for customer in devices[device]}:
         for customer, hops in distances_from(origin, neighbours).items():
             routes[customer].append((hops, origin))
-    assert rows_of(flagged_device_hops(spark, source)) == sorted((c, *min(found)) for c, found in routes.items())
+    expected = sorted((customer, *min(found)) for customer, found in routes.items())
+    assert checked_rows(flagged_device_hops, spark, source) == expected
 
 
 @every_shop
@@ -93,6 +100,6 @@ def test_risk_follows_ten_iterations_of_averaging(spark, source):
     for _ in range(10):
         means = {device: fmean(risk[customer] for customer in users) for device, users in devices.items()}
         risk = {c: (own[c] + fmean(means[device] for device in used[c])) / 2 if used[c] else own[c] for c in own}
-    actual = rows_of(device_risk_propagation(spark, source))
+    actual = checked_rows(device_risk_propagation, spark, source)
     assert actual == [(c, pytest.approx(own[c]), pytest.approx(risk[c], abs=1e-12)) for c in sorted(own)]
     assert all(0 <= value <= 1 for _, _, value in actual)
