@@ -57,7 +57,7 @@ def hops_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     This is a breadth-first search without a limit on depth, on a graph that loses its settled members as it
     goes. Passes start short, while the frontier is wide, and grow for the thin chains that remain.
     """
-    # A free link from each member to itself lets it keep the best label that it has had so far.
+    # A free link from each member to itself lets it keep the label that it got first.
     edges = _in_shared_links(memberships).selectExpr(
         "member", "stack(2, link, NULL, 1, NULL, member, 0) AS (link, holder, cost)"
     )
@@ -128,14 +128,20 @@ def _leaders(edges: DataFrame, hops: int, seed: int) -> DataFrame:
 
 
 def _advance(frontier: DataFrame, edges: DataFrame, hops: int) -> DataFrame:
-    """The frontier and the members up to ``hops`` steps beyond it, each with its best distance and source."""
-    best_member = F.expr("min(best) AS best")
-    best_offer = F.expr("min(struct(best.hops + cost AS hops, best.source)) AS best")
-    labels = frontier.selectExpr("member", "struct(hops, source) AS best")
+    """The frontier and the members up to ``hops`` steps beyond it, each with its distance and source.
+
+    All offers that first reach a member have come equally far, so the lowest source among them wins.
+    """
+    nearest = (F.min("hops").alias("hops"), F.min("source").alias("source"))
+    kept_or_nearest = (
+        F.expr("min(hops + cost) AS hops"),
+        F.expr("coalesce(min(source) FILTER (WHERE cost = 0), min(source)) AS source"),
+    )
+    labels = frontier
     for _ in range(hops):
-        at_links = lookup(edges, labels, "member", "inner").groupBy(*_ANY_LINK).agg(best_member)
-        labels = lookup(edges, at_links, _ANY_LINK, "inner").groupBy("member").agg(best_offer)
-    return labels.selectExpr("member", "best.*")
+        at_links = lookup(edges, labels, "member", "inner").groupBy(*_ANY_LINK).agg(*nearest)
+        labels = lookup(edges, at_links, _ANY_LINK, "inner").groupBy("member").agg(*kept_or_nearest)
+    return labels
 
 
 def _growing_passes() -> Iterator[int]:
