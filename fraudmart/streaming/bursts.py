@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,13 +49,13 @@ def start_device_bursts(
             return
         slot_log.append(batch_id, _slot_totals(new))
 
-        first, last = _widened_by_bursts(first, last, burst_log)
-        span = slot_log.read(range(first // _SLOTS_PER_PERIOD, last // _SLOTS_PER_PERIOD + 1))
-        devices = span.where(F.col("batch") == batch_id).select(_DEVICE).distinct()
-        within_reach = lookup(span.where(F.col("slot").between(first, last)), devices, _DEVICE, "left_semi")
+        known = _touching(burst_log.read(range(first // _SLOTS_PER_PERIOD, sys.maxsize)), first, last)
+        first, last = known.selectExpr(f"least(min(first_slot), {first})", f"greatest(max(last_slot), {last})").first()
+        logged = slot_log.read(range(first // _SLOTS_PER_PERIOD, last // _SLOTS_PER_PERIOD + 1))
+        slots = _within_reach(logged.where(F.col("slot").between(first, last)), known, batch_id)
 
-        # The span may cut through other bursts, but it holds all of those to which this batch adds.
-        changed = _bursts(within_reach, gap_minutes).where(F.col("batch") == batch_id)
+        # The reach may cut through other bursts, but it holds the whole of each to which this batch adds.
+        changed = _bursts(slots, gap_minutes).where(F.col("batch") == batch_id)
         burst_log.append(batch_id, changed.where("order_count > 1"))
 
     needed = orders.select(_DEVICE, "customer_id", "order_date", "net_amount", "is_flagged")
@@ -82,11 +82,21 @@ def _slot_totals(orders: DataFrame) -> DataFrame:
     )
 
 
-def _widened_by_bursts(first: int, last: int, burst_log: BatchLog) -> tuple[int, int]:
-    """A span of slots, extended to take in the whole of every known burst that reaches into it."""
-    recent = burst_log.read(range(first // _SLOTS_PER_PERIOD, sys.maxsize))
-    touching = recent.where(f"last_slot >= {first} AND first_slot <= {last}")
-    return touching.selectExpr(f"least(min(first_slot), {first})", f"greatest(max(last_slot), {last})").first()
+def _touching(bursts: DataFrame, first: Column | int, last: Column | int) -> DataFrame:
+    return bursts.where((F.col("last_slot") >= first) & (F.col("first_slot") <= last))
+
+
+def _within_reach(slots: DataFrame, known_bursts: DataFrame, batch_id: int) -> DataFrame:
+    """Per device, the slots from just before the batch's own to just after, and those of the bursts there."""
+    new = slots.where(F.col("batch") == batch_id).groupBy(_DEVICE)
+    around = new.agg((F.min("slot") - 1).alias("since"), (F.max("slot") + 1).alias("until"))
+    extended = _touching(lookup(known_bursts, around, _DEVICE, "inner"), F.col("since"), F.col("until"))
+    reach = (
+        around.union(extended.select(_DEVICE, "first_slot", "last_slot"))
+        .groupBy(_DEVICE)
+        .agg(F.min("since").alias("since"), F.max("until").alias("until"))
+    )
+    return lookup(slots, reach, _DEVICE, "inner").where("slot BETWEEN since AND until")
 
 
 def _bursts(slots: DataFrame, gap_minutes: int) -> DataFrame:
