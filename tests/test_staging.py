@@ -91,7 +91,7 @@ def test_absent_side_files_give_an_empty_profile(spark, tmp_path):
 
 def test_awkward_text_survives_a_csv_file(spark, tmp_path):
     # Deliberately garbled text, made up for the test.
-    texts = ["a,b", '"', '""', 'x"y', "\\", '\\"', "l1\nl2", "l1\r\nl2", "\r", "\n", " a ", " ", "#a", "\t", "é😀"]
+    texts = ["a,b", '"', '""', 'x"y', "\\", '\\"', "l1\nl2", "l1\r\nl2", "\r", "\n", " a ", " ", "#a", "\0,", "é😀"]
     rows = spark.createDataFrame([(text, n, text) for n, text in enumerate(texts)], "first string, n long, last string")
     write_csv(rows, str(tmp_path / "texts.csv"))
     assert rows_of(read_inferred(spark, str(tmp_path / "texts.csv"))) == rows_of(rows)
