@@ -1,6 +1,7 @@
 """Scores for orders, reviews and refunds, learned from those that the shop has flagged.
 
-No feature of an example uses the label of any row in its own table.
+No feature of an example uses the label of any row in its own table. Features describe the shop as it is exported:
+an account, device or text counts as shared even if it only came to be shared after the event.
 """
 
 from __future__ import annotations

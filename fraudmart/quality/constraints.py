@@ -2,7 +2,7 @@
 
 Each check returns a report with one row per constraint, violated or not, and writes the offending rows to the
 table ``findings`` as ``table_name``, ``rule`` and the whole ``row`` in JSON. However many constraints there
-are, a table is read once for the report and at most once per rule for offenders, and key checks share a shuffle.
+are, a table is read once for the report and once for the offenders, and key checks share one shuffle.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from fraudmart.storage.scratch import materialize
 
 Tables = Mapping[str, DataFrame]
 
+_EXACT_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 @dataclass(frozen=True)
 class Required:
@@ -180,17 +182,22 @@ def _measure(tables: Tables, constraints: Sequence[Constraint], measures: Callab
 
 
 def _violating_rows(tables: Tables, constraints: Sequence[Required] | Sequence[InRange]) -> DataFrame:
-    def violating(name: str, own: list) -> DataFrame:
-        rules = ", ".join(f"IF({each.violated}, '{each.rule}', NULL)" for each in own)
-        rows = tables[name].where(" OR ".join(each.violated for each in own))
-        return _findings(name, rows.selectExpr(f"explode(array_compact(array({rules}))) AS rule", "struct(*) AS row"))
-
-    return union_all(violating(name, list(own.values())) for name, own in _by_table(constraints).items())
+    offenders = []
+    for name, own in _by_table(constraints).items():
+        rows = tables[name].where(" OR ".join(each.violated for each in own.values()))
+        verdicts = (f"IF({each.violated}, '{each.rule}', NULL) AS rule_{tag}" for tag, each in own.items())
+        offenders.append(_findings(name, rows.selectExpr("struct(*) AS row", *verdicts), own))
+    return union_all(offenders)
 
 
-def _findings(table: str, offenders: DataFrame) -> DataFrame:
-    exact = "map('ignoreNullFields', 'false', 'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
-    return offenders.selectExpr(f"'{table}' AS table_name", "rule", f"to_json(row, {exact}) AS row")
+def _findings(table: str, judged: DataFrame, tags: Iterable[int]) -> DataFrame:
+    """One finding for each ``row`` and each of its columns ``rule_<tag>`` that is not null."""
+    rules = ", ".join(f"rule_{tag}" for tag in tags)
+    return judged.where(f"coalesce({rules}) IS NOT NULL").select(
+        F.lit(table).alias("table_name"),
+        F.expr(f"explode(array_compact(array({rules}))) AS rule"),
+        F.to_json("row", _EXACT_JSON).alias("row"),
+    )
 
 
 def _value_counts(tables: Tables, constraints: Sequence[Unique] | Sequence[ForeignKey]) -> DataFrame:
@@ -218,11 +225,16 @@ def _rows_with_bad_values(
     """Go back for the offending rows, but only to the tables whose constraints are violated."""
     bad = tally.where(present("value"))
     offenders = [tally.sparkSession.sql("SELECT '' AS table_name, '' AS rule, '' AS row WHERE false")]
-    for tag in distinct_values(bad, "tag"):
-        each = constraints[tag]
-        rows = tables[each.table].selectExpr(f"'{each.rule}' AS rule", f"{each.value} AS value", "struct(*) AS row")
-        own = bad.where(F.col("tag") == tag).select("value")
-        offenders.append(_findings(each.table, lookup(rows, own, "value", "left_semi")))
+    violated = distinct_values(bad, "tag")
+    for name, own in _by_table(constraints).items():
+        tags = [tag for tag in own if tag in violated]
+        if not tags:
+            continue
+        rows = tables[name].selectExpr("struct(*) AS row", *(f"{own[tag].value} AS value_{tag}" for tag in tags))
+        for tag in tags:
+            verdicts = bad.where(f"tag = {tag}").selectExpr(f"value AS value_{tag}", f"'{own[tag].rule}' AS rule_{tag}")
+            rows = lookup(rows, verdicts, f"value_{tag}")
+        offenders.append(_findings(name, rows, tags))
     return union_all(offenders)
 
 

@@ -37,7 +37,7 @@ def conform_order_types(spark: SparkSession, source: Source, findings: str | Non
 
     The orders with a misfit are also written, with their original values, to the table ``misfit_orders``.
     """
-    orders = read_table(spark, source, "shop_orders")
+    orders = read_table(spark, source, "shop_orders").select([field.name for field in NARROWED_ORDER_FIELDS])
     unfit = orders.withColumn("misfits", misfits(NARROWED_ORDER_FIELDS)).where("misfits != ''")
     TableFolder(spark, findings).replace("misfit_orders", unfit)
     return conform_types(orders, NARROWED_ORDER_FIELDS)

@@ -58,9 +58,7 @@ class TableFolder:
 
     def replace_partitions(self, name: str, rows: DataFrame, *partition_by: str) -> None:
         """Replace only those partitions of a table in which ``rows`` has rows."""
-        self._replaced.pop(name, None)
-        writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name), mode="overwrite")
+        self._overwrite(name, rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic"))
 
     def read_numbered(self, name: str, position: str) -> DataFrame:
         """Read a table written by ``replace_sorted``, with each row's place, 1 to N, as the first column.
@@ -73,11 +71,17 @@ class TableFolder:
         return rows.selectExpr(f"{_rows_in_earlier_files(rows)} + _metadata.row_index + 1 AS {position}", "*")
 
     def _replace(self, name: str, writer: DataFrameWriter, schema: StructType) -> DataFrame:
-        self._replaced.pop(name, None)
-        writer.parquet(self.path(name), mode="overwrite")
+        self._overwrite(name, writer)
         self._replaced[name] = self.read(name, schema)
         return self._replaced[name]
 
+    def _overwrite(self, name: str, writer: DataFrameWriter) -> None:
+        # Only a plain name is sure to mean one table, and not the root itself or something outside it.
+        if not name.isidentifier():
+            raise ValueError(f"{name!r} is not a table name")
+        self._replaced.pop(name, None)
+        writer.parquet(self.path(name), mode="overwrite")
+
 
 def _rows_in_earlier_files(rows: DataFrame) -> str:
     """A SQL expression that looks the number up in an array with one entry per file."""

@@ -18,7 +18,7 @@ def faulty(tmp_path_factory):
         customer["email"] = email
     shop["shop_orders"][0] |= {"shipping_city": None, "is_flagged": None, "order_date": "2024-12-31 23:59:59"}
     shop["shop_orders"][1] |= {"customer_id": 9, "total_amount": 10**10}
-    shop["order_items"][0]["quantity"] = 0
+    shop["order_items"][0] |= {"quantity": 0, "order_id": 7, "product_id": 7}
     shop["promo_usage"] = records("usage_id promo_id order_id", (1, None, 100), (2, None, 100))
     return write_shop(tmp_path_factory.mktemp("faulty"), shop)
 
@@ -41,7 +41,15 @@ def faulty(tmp_path_factory):
             "repeated_keys",
             [("customers", "repeated:email", 1), ("customers", "repeated:email", 3)],
         ),
-        (checks.check_references, "missing_parents", [("shop_orders", "unmatched:customer_id", 101)]),
+        (
+            checks.check_references,
+            "missing_parents",
+            [
+                ("order_items", "unmatched:order_id", 1),
+                ("order_items", "unmatched:product_id", 1),
+                ("shop_orders", "unmatched:customer_id", 101),
+            ],
+        ),
     ],
 )
 def test_a_check_writes_each_offending_row_with_its_rule(spark, faulty, tmp_path, check, table, expected):

@@ -10,6 +10,7 @@ from fraudmart import cli
 from fraudmart.session import concurrently
 from fraudmart.sources.database import count_rows
 from fraudmart.sources.embedded import embedded_database
+from fraudmart.storage.folder import TableFolder
 from fraudmart.storage.scratch import materialize, scratch_path
 from tests.shops import three_orders, write_shop
 from tests.support import rows_of
@@ -26,6 +27,12 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch_path(session_on("yarn", {}), "x")
 
 
+@pytest.mark.parametrize("name", ["", ".", "../elsewhere"])
+def test_only_a_table_inside_a_folder_can_be_replaced(spark, tmp_path, name):
+    with pytest.raises(ValueError, match="not a table name"):
+        TableFolder(spark, str(tmp_path / "tables")).replace(name, spark.range(1))
+
+
 def test_materialized_rows_are_not_computed_again(spark):
     stored = materialize(spark.range(3).selectExpr("id", "now() AS computed_at"))
     assert rows_of(stored, "id", "computed_at") == rows_of(stored, "id", "computed_at")
