@@ -88,6 +88,33 @@ def test_payments_match_whichever_side_comes_first(spark, shop, replay):
     assert rows_of(payments.read_payment_matches(spark, target)) == in_order(expected)
 
 
+def test_a_running_job_withdraws_unpaid_rows_on_any_day_of_the_calendar(spark, tmp_path):
+    placed = {day: datetime(2025, 1, 1, 23) + timedelta(days=day) for day in range(40)}
+    paid = [(day, day, "success", moment + timedelta(hours=24)) for day, moment in placed.items()]
+    arrivals = {
+        "shop_orders": records("order_id order_date", *placed.items()),
+        "payments": records("payment_id order_id payment_status paid_at", *paid),
+    }
+    for name in arrivals:
+        (tmp_path / name).mkdir()
+    target = str(tmp_path / "target")
+    streams = [read_stream(spark, str(tmp_path / name), name) for name in arrivals]
+
+    seen = []
+    query = payments.start_payment_matching(*streams, target, interval="100 milliseconds")
+    try:
+        for name, rows in arrivals.items():
+            pq.write_table(as_arrow(SHOP_TABLES[name], rows), tmp_path / "upload")
+            (tmp_path / "upload").rename(tmp_path / name / "rows.parquet")
+            # The first wait may be ended by a trigger that listed the folder just before the file arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            seen.append(rows_of(payments.read_payment_matches(spark, target), "order_id", "payment_id"))
+    finally:
+        query.stop()
+    assert seen == [[(day, None) for day in placed], [(day, day) for day in placed]]
+
+
 def test_bursts_are_those_of_the_whole_history(spark, shop, replay):
     target = replay(bursts.start_device_bursts, "shop_orders")
 
