@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.operators.joins import lookup, union_all
-from fraudmart.storage.scratch import materialize
+from fraudmart.storage.scratch import Scratch, materialize
 
 # The most hops that one pass takes before its result is stored.
 _HOPS_PER_PASS = 5
@@ -25,30 +25,36 @@ _ANY_LINK = ("link", "holder")
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
-    """``member`` and an arbitrary label of its ``component``, for every member that has a neighbour.
+    """``member`` and an arbitrary member of its ``component``, for every member that has a neighbour."""
+    return components_of_pairs(_in_shared_links(memberships).select("member", "lowest"))
 
-    A link is replaced by an edge from each of its members to its lowest one. Each pass then merges every member
-    into the one of lowest random priority nearby and forgets the edges that no longer join anything, so the
-    graph shrinks geometrically and a chain of any length needs only a logarithmic number of passes (Bögeholz,
-    Brand and Todor, "In-database connected component analysis").
-    """
-    edges = _simple_graph(_in_shared_links(memberships), "member", "lowest")
-    merges = []
-    for seed, hops in enumerate(_growing_passes()):
-        merge = materialize(_leaders(edges, hops, seed))
-        merges.append(merge)
-        merged = lookup(lookup(edges, merge.toDF("low", "one"), "low"), merge.toDF("high", "other"), "high")
-        edges = _simple_graph(merged, "one", "other")
-        if edges.isEmpty():
-            break
 
-    components = merges.pop()
-    for merge in reversed(merges):
-        later = components.selectExpr("member AS component", "component AS merged_into")
-        components = lookup(merge, later, "component").selectExpr(
-            "member", "coalesce(merged_into, component) AS component"
-        )
-    return components
+def components_of_pairs(pairs: DataFrame) -> DataFrame:
+    """``connected_components`` of a plain graph, whose edges are the two columns of ``pairs``.
+
+    Each pass merges every member into the one of lowest random priority nearby and forgets the edges that no
+    longer join anything, so the graph shrinks geometrically and a chain of any length needs only a logarithmic
+    number of passes (Bögeholz, Brand and Todor, "In-database connected component analysis").
+    """
+    with Scratch() as scratch:
+        edges = scratch.store(_simple_graph(pairs, *pairs.columns))
+        merges = []
+        for seed, hops in enumerate(_growing_passes()):
+            merge = scratch.store(_leaders(edges, hops, seed))
+            merges.append(merge)
+            merged = lookup(lookup(edges, merge.toDF("low", "one"), "low"), merge.toDF("high", "other"), "high")
+            edges, contracted = scratch.store(_simple_graph(merged, "one", "other")), edges
+            scratch.release(contracted)
+            if edges.isEmpty():
+                break
+
+        components = merges.pop()
+        for merge in reversed(merges):
+            later = components.selectExpr("member AS component", "component AS merged_into")
+            components = lookup(merge, later, "component").selectExpr(
+                "member", "coalesce(merged_into, component) AS component"
+            )
+        return materialize(components)
 
 
 def hops_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
@@ -111,9 +117,9 @@ def _in_shared_links(memberships: DataFrame) -> DataFrame:
 
 
 def _simple_graph(rows: DataFrame, one: str, other: str) -> DataFrame:
-    """Store the edges between two columns as ``low`` and ``high``, without repeats and loops."""
+    """The edges between two columns as ``low`` and ``high``, without repeats and loops."""
     edges = rows.select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high"))
-    return materialize(edges.where("low < high").distinct())
+    return edges.where("low < high").distinct()
 
 
 def _leaders(edges: DataFrame, hops: int, seed: int) -> DataFrame:

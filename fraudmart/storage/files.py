@@ -34,13 +34,6 @@ class StoragePath:
     def make_folder(self) -> None:
         self._storage.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create a folder that does not exist yet, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.uri())
-        self.make_folder()
-        self._storage.deleteOnExit(self._path)
-
     def read_text(self) -> str:
         stream = self._storage.open(self._path)
         try:
@@ -49,8 +42,27 @@ class StoragePath:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._storage.create(self._path, True)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
+
+
+class TemporaryFolder(StoragePath):
+    """A folder that this object creates. It is removed on request, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(self.uri())
+        self.path = path
+        self.make_folder()
+        self._storage.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._storage.delete(self._path, True)
+        self._storage.cancelDeleteOnExit(self._path)

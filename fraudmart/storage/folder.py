@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
-
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -68,7 +66,14 @@ class TableFolder:
         task is retried.
         """
         rows = self.read(name)
-        return rows.selectExpr(f"{_rows_in_earlier_files(rows)} + _metadata.row_index + 1 AS {position}", "*")
+        if len(rows.inputFiles()) <= 1:
+            return rows.selectExpr(f"_metadata.row_index + 1 AS {position}", "*")
+        placed = rows.selectExpr("*", f"{_FILE_NUMBER} AS _file", "_metadata.row_index AS _index")
+        sizes = placed.groupBy("_file").agg(F.count("*").alias("size"))
+        # One row per file, and the table has one file per shuffle partition.
+        earlier = F.broadcast(sizes.selectExpr("_file", "sum(size) OVER (ORDER BY _file) - size AS _earlier"))
+        numbered = placed.join(earlier, "_file").selectExpr(f"_earlier + _index + 1 AS {position}", "*")
+        return numbered.drop("_file", "_index", "_earlier")
 
     def _replace(self, name: str, writer: DataFrameWriter, schema: StructType) -> DataFrame:
         self._overwrite(name, writer)
@@ -81,12 +86,3 @@ class TableFolder:
             raise ValueError(f"{name!r} is not a table name")
         self._replaced.pop(name, None)
         writer.parquet(self.path(name), mode="overwrite")
-
-
-def _rows_in_earlier_files(rows: DataFrame) -> str:
-    """A SQL expression that looks the number up in an array with one entry per file."""
-    if len(rows.inputFiles()) <= 1:
-        return "0"
-    sizes = dict(rows.groupBy(F.expr(_FILE_NUMBER)).count().collect())
-    offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
-    return f"array({', '.join(f'{offset}L' for offset in offsets)})[{_FILE_NUMBER}]"

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudmart.storage.files import StoragePath
+from fraudmart.storage.files import TemporaryFolder
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -17,21 +19,45 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def temporary_folder(spark: SparkSession) -> str:
     """A new folder for intermediate results, which lasts until the application ends."""
-    path = scratch_path(spark, "intermediate")
-    StoragePath(spark, path).make_temporary_folder()
-    return path
+    return TemporaryFolder(spark, scratch_path(spark, "intermediate")).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into shared storage, and continue from there.
+    """Compute ``rows`` once, into shared storage, and continue from there until the application ends.
 
     This cuts the lineage and survives the loss of any executor. Unlike a checkpoint, the Parquet copy can be
     read by column and tells the optimizer its true size, so Spark broadcasts it only if it really is small.
     """
-    spark = rows.sparkSession
-    path = temporary_folder(spark)
-    rows.write.parquet(path, mode="append")
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, temporary_folder(rows.sparkSession))
+
+
+class Scratch:
+    """Materialized tables that last only as long as a ``with`` block. What outlives it must not read them."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        folder = TemporaryFolder(rows.sparkSession, scratch_path(rows.sparkSession, "intermediate"))
+        stored = _stored(rows, folder.path)
+        self._folders[stored] = folder
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``store`` returned, before the block ends."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, mode="append", compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -39,7 +65,12 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fraudmart-"))
-    return context.getCheckpointDir()
+    return _single_process_folder().name
+
+
+@cache
+def _single_process_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder where Spark is one process, as in tests. It is removed at exit."""
+    return tempfile.TemporaryDirectory(prefix="fraudmart-", ignore_cleanup_errors=True)
