@@ -79,18 +79,18 @@ class DocumentTokenizer:
     def _encode_fragments(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = Texts(column)
         cuts = _cuts(texts)
-        text_bounds = np.searchsorted(cuts, texts.bounds)
-        lengths = np.diff(cuts)
-        # The line feed that follows each text is a fragment of its own, and stands for nothing.
-        lengths[text_bounds[1:] - 1] = 0
-
-        keys = _FragmentCache.keys(texts, cuts[:-1], lengths)
+        keys = _FragmentCache.keys(texts, cuts[:-1], np.diff(cuts))
         places, counts, missed = self._cache.find(keys)
+
         distinct = to_binary(texts.data, cuts).take(missed).dictionary_encode()
         ids, bounds = self._encode_whole(distinct.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
         which = distinct.indices.to_numpy()
         places[missed], counts[missed] = self._cache.append(ids) + bounds[which], np.diff(bounds)[which]
         self._cache.remember(keys[:, missed], places[missed], counts[missed])
+
+        # The line feed that follows each text is a fragment of its own, and stands for nothing.
+        text_bounds = np.searchsorted(cuts, texts.bounds)
+        counts[text_bounds[1:] - 1] = 0
         return self._cache.ids[ranges(places, counts)], bounds_of(counts)[text_bounds]
 
 
@@ -114,7 +114,7 @@ class _FragmentCache:
     _COUNT_BITS = 16
 
     def __init__(self, dtype: np.dtype):
-        # A slot holds two numbers of key and one of place and count. All zeros describe the empty fragment.
+        # A slot holds two numbers of key and one of place and count. No fragment has a key of zeros.
         self._slots = np.zeros((1 << self._SLOT_BITS, 3), np.uint64)
         self.ids = np.zeros(self._ID_CAPACITY, dtype)
         self._used = 0
