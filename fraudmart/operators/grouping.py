@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +13,12 @@ from fraudmart.operators.joins import union_all
 
 def first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The whole first row of each key by ``order``, which ascends with nulls first and must settle ties."""
-    others = [name for name in rows.columns if name not in keys]
-    first = F.min_by(F.struct(*others), F.struct(*order))
-    return rows.groupBy(*keys).agg(first.alias("_first")).select(*keys, "_first.*")
+    return _one_row(rows, keys, order, F.min_by)
+
+
+def last_row(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The row at the other end from ``first_row``."""
+    return _one_row(rows, keys, order, F.max_by)
 
 
 def fraud_stats(rows: DataFrame, keys: Sequence[Column | str], amount: str = "net_amount") -> DataFrame:
@@ -56,3 +59,8 @@ def row_counts(tables: Mapping[str, DataFrame], **attributes: Sequence) -> DataF
     described = {name: F.lit(list(values)) for name, values in {"table_name": tables, **attributes}.items()}
     arrays = tagged.selectExpr(f"array({counts}) AS row_count").withColumns(described)
     return arrays.select(F.inline(F.arrays_zip("table_name", "row_count", *attributes)))
+
+
+def _one_row(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], choose: Callable) -> DataFrame:
+    others = [name for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(choose(F.struct(*others), F.struct(*order)).alias("_row")).select(*keys, "_row.*")

@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.functions.nulls import present
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name; a column that a frame lacks is null."""
@@ -23,27 +21,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     ``rows``. It can only split a join that has a shuffle of its own on both sides, and a plain equi-join
     loses that as soon as an aggregate on the same key comes before or after it. A null-safe comparison is
     partitioned by derived expressions, so it never shares a shuffle with such an aggregate.
+
+    Where no such aggregate is near and null need not match, prefer a plain join: it can reuse a partitioning, and
+    it lets Spark filter null keys in the scan.
     """
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_wanted_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{wanted}`" for key, wanted in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
-
-def join_children(parents: DataFrame, children: DataFrame, key: str, hot: Sequence) -> DataFrame:
-    """Left-join a one-to-many table, spreading the children of each ``hot`` key over many tasks.
-
-    Spark cannot split the right side of a left join by itself, so those children are salted with a hash of
-    their first column, which should be their id. Without hot keys this is a plain join, and a chain of such
-    joins shuffles each table once.
-    """
-    if not hot:
-        return parents.join(children, key, "left")
-    ways = int(parents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin(hot)
-    salt = F.when(is_hot, F.pmod(F.xxhash64(children.columns[0]), F.lit(ways)))
-    salted = children.where(present(key)).withColumn("_salt", salt)
-    # One row per hot key, with at most `ways` salts. A parent is repeated only for the salts that occur.
-    salts = F.broadcast(salted.where(is_hot).groupBy(key).agg(F.collect_set("_salt").alias("_salts")))
-    repeated = parents.join(salts, key, "left").withColumn("_salt", F.explode_outer("_salts"))
-    return lookup(repeated, salted, [key, "_salt"]).drop("_salts", "_salt")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,12 +12,16 @@ from fraudmart.functions.nulls import present
 from fraudmart.operators.joins import lookup, union_all
 from fraudmart.operators.skew import hot_values
 from fraudmart.storage.folder import TableFolder
-from fraudmart.storage.scratch import materialize, temporary_folder
+from fraudmart.storage.scratch import Scratch, materialize, temporary_folder
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Put each row's place in ``order``, exactly 1 to N, in front of it as the column ``name``."""
-    folder = TableFolder(rows.sparkSession, temporary_folder(rows.sparkSession))
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, scratch: Scratch | None = None) -> DataFrame:
+    """Put each row's place in ``order``, exactly 1 to N, in front of it as the column ``name``.
+
+    The sorted rows are stored until the application ends, or only for as long as ``scratch``.
+    """
+    spark = rows.sparkSession
+    folder = TableFolder(spark, scratch.folder(spark) if scratch else temporary_folder(spark))
     folder.replace_sorted("rows", rows.orderBy(*order))
     return folder.read_numbered("rows", name)
 
@@ -29,6 +33,11 @@ class Running:
     column: str
     aggregate: Callable[[str], Column]
     merge: Callable[[Column, Column], Column]
+    last_row: int = Window.currentRow
+
+    def before(self) -> Running:
+        """The same aggregate without the row itself; null for the first row of a key."""
+        return replace(self, last_row=-1)
 
     @classmethod
     def sum(cls, column: str) -> Running:
@@ -49,12 +58,36 @@ def with_running(
     materialize it first if it is expensive.
     """
     key_hash = F.xxhash64(*keys)
-    [hot] = hot_values(key_hash, rows)
+    hot = hot_values(rows, key_hash)
     if not hot:
         return _windowed(rows, keys, order, aggregates)
     is_hot = key_hash.isin(hot)
     ordinary = _windowed(rows.where(~is_hot), keys, order, aggregates)
-    return ordinary.unionByName(_sliced(rows.where(is_hot), keys, order, aggregates))
+    return ordinary.unionByName(with_sliced_running(rows.where(is_hot), keys, order, aggregates))
+
+
+def with_sliced_running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], aggregates: Mapping[str, Running]
+) -> DataFrame:
+    """``with_running`` for rows that have only a few keys, all of them taken to be hot."""
+    # Range bounds come from a sample, so the slices are stored to give both passes the same ones.
+    slices = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    piece = [*keys, "_slice"]
+
+    totals = slices.groupBy(*piece).agg(
+        *(how.aggregate(how.column).alias(name) for name, how in aggregates.items())
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(*(how.aggregate(name).over(earlier).alias(name) for name, how in aggregates.items()))
+    # A piece starts only where a slice or a hot key does, so there are fewer than slices + hot keys.
+    carries = F.broadcast(totals.select(*piece, carried.alias("_carried")))
+
+    within = _windowed(slices, piece, order, aggregates)
+    merged = {
+        name: how.merge(F.col("_carried")[name], F.col(name)).cast(within.schema[name].dataType)
+        for name, how in aggregates.items()
+    }
+    return lookup(within, carries, piece).withColumns(merged).drop("_slice", "_carried")
 
 
 def join_latest_before(rows: DataFrame, events: DataFrame, key: str, row_time: str, event_time: str) -> DataFrame:
@@ -80,28 +113,6 @@ def join_latest_before(rows: DataFrame, events: DataFrame, key: str, row_time: s
 def _windowed(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], aggregates: Mapping[str, Running]
 ) -> DataFrame:
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return rows.withColumns({name: how.aggregate(how.column).over(so_far) for name, how in aggregates.items()})
-
-
-def _sliced(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], aggregates: Mapping[str, Running]
-) -> DataFrame:
-    # Range bounds come from a sample, so the slices are stored to give both passes the same ones.
-    slices = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    piece = [*keys, "_slice"]
-
-    totals = slices.groupBy(*piece).agg(
-        *(how.aggregate(how.column).alias(name) for name, how in aggregates.items())
-    )
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.struct(*(how.aggregate(name).over(earlier).alias(name) for name, how in aggregates.items()))
-    # A piece starts only where a slice or a hot key does, so there are fewer than slices + hot keys.
-    carries = F.broadcast(totals.select(*piece, carried.alias("_carried")))
-
-    within = _windowed(slices, piece, order, aggregates)
-    merged = {
-        name: how.merge(F.col("_carried")[name], F.col(name)).cast(within.schema[name].dataType)
-        for name, how in aggregates.items()
-    }
-    return lookup(within, carries, piece).withColumns(merged).drop("_slice", "_carried")
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    so_far = {name: in_order.rowsBetween(Window.unboundedPreceding, how.last_row) for name, how in aggregates.items()}
+    return rows.withColumns({name: how.aggregate(how.column).over(so_far[name]) for name, how in aggregates.items()})

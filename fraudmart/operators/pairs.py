@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudmart.operators.fan_out import join_all
 from fraudmart.operators.joins import lookup
 from fraudmart.storage.scratch import materialize
 
@@ -24,23 +25,24 @@ def repeated_meetings(attendance: DataFrame) -> DataFrame:
       that land in one group already meet twice, so they all belong to the answer.
 
     A crowd therefore costs work in proportion to its size, not to its square, and nothing is left out.
+    The pairs of a large ring, which are the answer, are formed block by block across all tasks.
     """
-    visits = _with_ranks(attendance.distinct())
+    visits = _with_ranks(attendance.select("member", "event").distinct())
     meetings = _from_busy_members(visits).unionByName(_from_crowded_events(visits))
     return meetings.selectExpr("least(member, partner) AS first", "greatest(member, partner) AS second", "event")
 
 
 def _from_busy_members(visits: DataFrame) -> DataFrame:
-    partners = visits.selectExpr("event", "member AS partner", "member_rank AS partner_rank")
-    met = visits.where("member_rank.load >= event_rank.load").join(partners, "event")
+    partners = visits.selectExpr("member AS partner", "member_rank AS partner_rank", "event")
+    met = join_all(visits.where("member_rank.load >= event_rank.load"), [partners], "event", "inner")
     return met.where("member_rank > partner_rank").select("member", "partner", "event")
 
 
 def _from_crowded_events(visits: DataFrame) -> DataFrame:
-    also = visits.selectExpr("member", "event_rank AS smaller")
+    crowded = visits.where("event_rank.load > member_rank.load").select("event", "event_rank", "member")
+    also = visits.selectExpr("event_rank AS smaller", "member")
     grouped = (
-        visits.where("event_rank.load > member_rank.load")
-        .join(also, "member")
+        join_all(crowded, [also], "member", "inner")
         .where("event_rank > smaller AND event.topic != smaller.event.topic")
         .selectExpr("member", "stack(2, event_rank, smaller.event, smaller, event) AS (rank, other)")
         .select("member", "rank.*", "other")
@@ -50,9 +52,10 @@ def _from_crowded_events(visits: DataFrame) -> DataFrame:
     sizes = grouped.groupBy("event", "load", "other").count()
     overlaps = sizes.groupBy("event", "load").agg(F.expr("sum(pow(count, 2) - count) > pow(load, 2) AS is_ring"))
     marked = lookup(grouped, overlaps.where("is_ring").drop("load"), "event")
-    groups = marked.selectExpr("member", "struct(event, IF(is_ring, NULL, other) AS other) AS group").distinct()
+    groups = marked.selectExpr("member", "struct(event, IF(is_ring, NULL, other) AS other) AS group")
+    groups = materialize(groups.distinct())
 
-    pairs = groups.join(groups.withColumnRenamed("member", "partner"), "group")
+    pairs = join_all(groups, [groups.withColumnRenamed("member", "partner")], "group", "inner")
     return pairs.where("member < partner").select("member", "partner", "group.event")
 
 

@@ -1,42 +1,53 @@
-"""Finding the values that hold a large share of a table, in one pass and without shuffling any rows."""
+"""Finding the values that hold a large share of a table."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.functions.nulls import present
 
-# Session settings, with their defaults. A key is hot, and is split over several tasks, if it holds both this
-# share of its table and this many rows.
-HOT_KEY_SHARE = ("spark.fraudmart.hotKey.minShare", "0.001")
-HOT_KEY_ROWS = ("spark.fraudmart.hotKey.minRows", "10000")
+# Session settings. A key is hot, and is split over several tasks, if it has at least this many rows and this share
+# of its table. By default that share is half of what a task gets when rows are spread evenly.
+HOT_KEY_ROWS = "spark.fraudmart.hotKey.minRows"
+HOT_KEY_SHARE = "spark.fraudmart.hotKey.minShare"
 
+# A key that is just hot appears this often in the sample.
+_SAMPLED_PER_HOT_KEY = 100
 
-def frequent_values(rows: DataFrame, value: Column, min_share: float, by: Sequence[str] = ()) -> DataFrame:
-    """``item``, estimated ``count`` and exact ``total`` of the values that make ``min_share`` of their group.
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS, "10000"))
+
+
+def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:
+    """``item``, estimated ``count`` and exact ``total`` of the values that make ``min_share`` of all, in one pass.
 
     Nulls are skipped. A frequent-items sketch with m counters is off by less than 3.5 / m of the total. It is
     sized to be off by less than a tenth of the share, and the cut is that much lower, so no value is missed.
     """
     sketch = F.expr(f"approx_top_k(value, {math.ceil(2 / min_share)}, {math.ceil(40 / min_share)})")
-    groups = rows.select(*by, value.alias("value")).where(present("value")).groupBy(*by)
-    counted = groups.agg(sketch.alias("top"), F.count("*").alias("total")).selectExpr(*by, "inline(top)", "total")
+    values = rows.select(value.alias("value")).where(present("value"))
+    counted = values.agg(sketch.alias("top"), F.count("*").alias("total")).selectExpr("inline(top)", "total")
     return counted.where(F.col("count") >= F.col("total") * (0.9 * min_share))
 
 
-def hot_values(key: Column, *tables: DataFrame) -> list[list]:
-    """For each table, the values of ``key`` that are too frequent for one task: at most ``2 / minShare``.
+def hot_values(rows: DataFrame, key: Column) -> list:
+    """The values of ``key`` that are too frequent for one task: at most about twice the number of tasks.
 
-    The estimate only decides how work is divided, never what its result is.
+    They are estimated from a sample, which only decides how work is divided, never what its result is.
     """
-    settings = tables[0].sparkSession.conf
-    tagged = (table.select(F.lit(tag).alias("tag"), key.alias("key")) for tag, table in enumerate(tables))
-    keys = reduce(DataFrame.unionByName, tagged)
-    frequent = frequent_values(keys, F.col("key"), float(settings.get(*HOT_KEY_SHARE)), by=["tag"])
-    hot = frequent.where(F.col("count") >= int(settings.get(*HOT_KEY_ROWS))).collect()
-    return [[row["item"] for row in hot if row["tag"] == tag] for tag in range(len(tables))]
+    spark, total = rows.sparkSession, rows.count()
+    share = float(spark.conf.get(HOT_KEY_SHARE, None) or 0.5 / shuffle_partitions(spark))
+    threshold = max(hot_key_rows(spark), share * total)
+    if total < threshold:
+        return []
+    fraction = min(_SAMPLED_PER_HOT_KEY / threshold, 1.0)
+    counts = rows.sample(fraction, seed=0).groupBy(key).count()
+    return [value for value, _ in counts.where(F.col("count") >= fraction * threshold).collect()]

@@ -8,9 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudmart.operators.fan_out import join_all
 from fraudmart.operators.grouping import row_counts
-from fraudmart.operators.joins import join_children, lookup
-from fraudmart.operators.skew import hot_values
+from fraudmart.operators.joins import lookup
 from fraudmart.session import concurrently
 from fraudmart.sources.shop import Source, read_table, read_tables
 from fraudmart.storage.folder import TableFolder
@@ -44,6 +44,9 @@ PRODUCT_COLUMNS = ("product_name", "base_price", "cost_price", "category_name",
 PAYMENT_COLUMNS = ("payment_method", "payment_provider", "payment_amount", "source_account")
 SHIPMENT_COLUMNS = ("courier", "shipping_status", "recipient_name")
 
+# The published extract cannot tell an order's payments or parcels apart. For a load it is staged with their ids.
+_LINE_IDS = ("payment_id", "shipment_id")
+
 
 def categorized_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Products with ``category_name`` and ``parent_category``, which repeats the name if there is no parent."""
@@ -56,7 +59,7 @@ def categorized_products(products: DataFrame, categories: DataFrame) -> DataFram
 
 def of_known_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
     """The items, payments or other ``rows`` whose order exists."""
-    return lookup(rows, orders.select("order_id"), "order_id", "left_semi")
+    return rows.join(orders.select("order_id"), "order_id", "left_semi").select(*rows.columns)
 
 
 def order_lines(
@@ -66,17 +69,15 @@ def order_lines(
 
     The items take the columns of ``goods``, if it is given, by ``product_id``.
     """
-    crowded_orders = hot_values(F.col("order_id"), payments, shipments, items)
+    described = items if goods is None else items.join(goods, "product_id", "left")
     children = (
         payments.withColumnRenamed("amount", "payment_amount").select("payment_id", "order_id", *PAYMENT_COLUMNS),
         shipments.select("shipment_id", "order_id", *SHIPMENT_COLUMNS),
-        items if goods is None else lookup(items, goods, "product_id"),
+        described.select("order_item_id", *described.drop("order_item_id").columns),
     )
-    lines = orders.withColumnRenamed("ip_address", "order_ip")
-    # A table with crowded orders is joined last, so that no later join gathers their rows in one task again.
-    for table, hot in sorted(zip(children, crowded_orders), key=lambda child: bool(child[1])):
-        lines = join_children(lines, table, "order_id", hot)
-    return lines
+    # An order has one row, so only its children need counting.
+    counted = (orders.limit(0), payments, shipments, items)
+    return join_all(orders.withColumnRenamed("ip_address", "order_ip"), children, "order_id", counted=counted)
 
 
 def with_payment_copies(refunds: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -92,7 +93,8 @@ def with_payment_copies(refunds: DataFrame, orders: DataFrame, payments: DataFra
 
 def with_own_account(refunds: DataFrame, customers: DataFrame) -> DataFrame:
     """Add ``customer_bank_account``, that of the claimant, who need not be the buyer."""
-    return lookup(refunds, customers.selectExpr("customer_id", "bank_account AS customer_bank_account"), "customer_id")
+    accounts = customers.selectExpr("customer_id", "bank_account AS customer_bank_account")
+    return refunds.join(accounts, "customer_id", "left").select(*refunds.columns, "customer_bank_account")
 
 
 def _customers(spark: SparkSession, source: Source) -> DataFrame:
@@ -114,10 +116,11 @@ def _transactions(spark: SparkSession, source: Source) -> DataFrame:
     goods = categorized_products(products, categories).select("product_id", *PRODUCT_COLUMNS)
 
     # Master data is joined before the rows multiply, so the widest rows are never shuffled for a lookup.
-    lines = order_lines(lookup(orders, buyers.select("customer_id", *BUYER_COLUMNS), "customer_id"), *children, goods)
+    placed = orders.join(buyers.select("customer_id", *BUYER_COLUMNS), "customer_id", "left")
+    lines = order_lines(placed, *children, goods)
     # The ids let a range boundary fall within a crowded instant or a very large order.
-    return lines.orderBy("order_date", "order_id", "order_item_id", "payment_id", "shipment_id").select(
-        *ORDER_COLUMNS, *ITEM_COLUMNS, *BUYER_COLUMNS, *PRODUCT_COLUMNS, *PAYMENT_COLUMNS, *SHIPMENT_COLUMNS
+    return lines.orderBy("order_date", "order_id", "order_item_id", *_LINE_IDS).select(
+        *ORDER_COLUMNS, *ITEM_COLUMNS, *BUYER_COLUMNS, *PRODUCT_COLUMNS, *PAYMENT_COLUMNS, *SHIPMENT_COLUMNS, *_LINE_IDS
     )
 
 
@@ -126,8 +129,7 @@ def _refunds(spark: SparkSession, source: Source) -> DataFrame:
         spark, source, "refund_records", "shop_orders", "payments", "customers"
     )
     channels = of_known_orders(payments.select("payment_id", "order_id", "payment_method", "payment_provider"), orders)
-    [crowded_orders] = hot_values(F.col("order_id"), payments)
-    rows = join_children(with_own_account(refunds, customers), channels, "order_id", crowded_orders)
+    rows = join_all(with_own_account(refunds, customers), [channels], "order_id", counted=[refunds, payments])
     return rows.orderBy(F.asc_nulls_last("processed_at"), "refund_id", "payment_id").select(
         *refunds.columns, "payment_method", "payment_provider", "customer_bank_account"
     )
@@ -142,13 +144,14 @@ EXTRACTS = {
 }
 
 
-def stage_extract(staging: TableFolder, source: Source, name: str) -> DataFrame:
+def stage_extract(staging: TableFolder, source: Source, name: str, line_ids: bool = False) -> DataFrame:
     """Replace one extract in staging and return it as staged."""
-    return staging.replace_sorted(name, EXTRACTS[name](staging.spark, source))
+    rows = EXTRACTS[name](staging.spark, source)
+    return staging.replace_sorted(name, rows if line_ids else rows.drop(*_LINE_IDS))
 
 
-def stage_extracts(staging: TableFolder, source: Source) -> None:
-    concurrently(staging.spark, (partial(stage_extract, staging, source, name) for name in EXTRACTS))
+def stage_extracts(staging: TableFolder, source: Source, line_ids: bool = False) -> None:
+    concurrently(staging.spark, (partial(stage_extract, staging, source, name, line_ids) for name in EXTRACTS))
 
 
 def manifest_of(folder: TableFolder, names: Sequence[str], **attributes: Sequence) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -50,13 +52,36 @@ class TableFolder:
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
         return self._replace(name, writer.option("partitionOverwriteMode", "static"), rows.schema)
 
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        self._replaced.pop(name, None)
+        gathered = rows.hint("rebalance", partition_by) if partition_by else rows
+        gathered.write.parquet(self.path(name), mode="append", partitionBy=partition_by)
+
     def replace_sorted(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with the sorted ``rows``, one file per range, so that the files keep the order."""
         return self._replace(name, rows.write.option("maxRecordsPerFile", 0), rows.schema)
 
-    def replace_partitions(self, name: str, rows: DataFrame, *partition_by: str) -> None:
-        """Replace only those partitions of a table in which ``rows`` has rows."""
-        self._overwrite(name, rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic"))
+    def partitions(self, name: str, column: str) -> set[int]:
+        """The values for which a table that is partitioned by the integer ``column`` has a folder."""
+        entries = (entry.partition("=") for entry in self.file(name).children())
+        return {int(value) for label, _, value in entries if label == column}
+
+    def read_partitions(self, name: str, schema: str, column: str, values: Collection[int]) -> DataFrame:
+        """Read some of the existing ``partitions`` without listing the files of any other."""
+        declared = StructType.fromDDL(schema)
+        reader = self.spark.read.option("basePath", self.path(name)) if values else self.spark.read
+        rows = reader.schema(declared).parquet(*(f"{self.path(name)}/{column}={value}" for value in values))
+        return rows.select(*declared.names)
+
+    def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Collection[int]) -> None:
+        """Replace the partitions with these ``values`` by ``rows``, and no others. One without rows is emptied."""
+        stale = self.partitions(name, column).intersection(values)
+        if stale:
+            stale -= set(rows.agg(F.collect_set(column)).first()[0])
+        writer = rows.hint("rebalance", column).write.partitionBy(column)
+        self._overwrite(name, writer.option("partitionOverwriteMode", "dynamic"))
+        for value in stale:
+            rows.drop(column).limit(0).write.parquet(f"{self.path(name)}/{column}={value}", mode="overwrite")
 
     def read_numbered(self, name: str, position: str) -> DataFrame:
         """Read a table written by ``replace_sorted``, with each row's place, 1 to N, as the first column.

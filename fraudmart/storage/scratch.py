@@ -35,24 +35,31 @@ class Scratch:
     """Materialized tables that last only as long as a ``with`` block. What outlives it must not read them."""
 
     def __init__(self) -> None:
-        self._folders: dict[DataFrame, TemporaryFolder] = {}
+        self._folders: dict[str, TemporaryFolder] = {}
+        self._paths: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        self.release(*self._folders)
+        while self._folders:
+            self._folders.popitem()[1].remove()
+
+    def folder(self, spark: SparkSession) -> str:
+        folder = TemporaryFolder(spark, scratch_path(spark, "intermediate"))
+        self._folders[folder.path] = folder
+        return folder.path
 
     def store(self, rows: DataFrame) -> DataFrame:
-        folder = TemporaryFolder(rows.sparkSession, scratch_path(rows.sparkSession, "intermediate"))
-        stored = _stored(rows, folder.path)
-        self._folders[stored] = folder
+        path = self.folder(rows.sparkSession)
+        stored = _stored(rows, path)
+        self._paths[stored] = path
         return stored
 
     def release(self, *tables: DataFrame) -> None:
         """Remove tables that ``store`` returned, before the block ends."""
         for table in tables:
-            self._folders.pop(table).remove()
+            self._folders.pop(self._paths.pop(table)).remove()
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:

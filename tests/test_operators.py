@@ -10,9 +10,10 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fraudmart.operators.fan_out import join_all
 from fraudmart.operators.grouping import first_row, row_counts
 from fraudmart.operators.hierarchy import ancestor_closure
-from fraudmart.operators.joins import join_children, lookup
+from fraudmart.operators.joins import lookup
 from fraudmart.operators.ordering import Running, number_rows, with_running
 from fraudmart.operators.pairs import repeated_meetings
 from fraudmart.operators.skew import frequent_values, hot_values
@@ -54,13 +55,39 @@ def test_a_lookup_between_two_aggregates_still_splits_its_hot_key(skewed):
 def test_children_of_a_hot_parent_are_spread_and_none_is_lost(spark, skewed):
     parents = spark.range(-5, 5001).toDF("key").union(spark.sql("SELECT NULL"))
     children = skewed.union(spark.sql("SELECT -1, NULL"))
-    assert hot_values(F.col("key"), children, parents) == [[0], []]
-
-    joined = join_children(parents, children, "key", hot=[0, 7, -3])
+    joined = join_all(parents, [children], "key")
     assert largest_task_share(joined) < 0.1
     assert rows_of(joined) == rows_of(parents.join(children, "key", "left"))
 
 
+def test_a_key_is_split_by_the_rows_that_it_produces(spark):
+    def children(name, of_key_0):
+        return spark.range(-of_key_0, 500).selectExpr(f"id AS {name}", "greatest(id, 0) AS key")
+
+    parents = spark.range(600).toDF("key")
+    tables = [children("payment", 19), children("parcel", 29).where("key != 7"), children("item", 799)]
+    with settings(spark, {"spark.sql.shuffle.partitions": "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_all(parents, tables, "key")
+        assert largest_task_share(joined) < 0.15
+        assert joined.distinct().count() == joined.count() == 20 * 30 * 800 + 599
+        assert rows_of(joined.where("key IN (7, 550)")) == [(7, 7, None, 7), (550, None, None, None)]
+
+
+def test_the_pairs_of_a_large_ring_are_formed_in_all_tasks(spark):
+    ring = spark.range(700).selectExpr("id AS member", "explode(array(struct(1 AS topic), struct(2 AS topic))) AS event")
+    with settings(spark, {"spark.sql.shuffle.partitions": "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        meetings = repeated_meetings(ring)
+        assert largest_task_share(meetings) < 0.15 and meetings.count() == 700 * 699
+
+
+def test_what_counts_as_hot_follows_the_number_of_tasks(spark):
+    rows = spark.range(1_000_000).selectExpr("IF(id % 2000 = 0, 0, id) AS key")
+    for tasks, hot in {"8": [], "20000": [0]}.items():
+        with settings(spark, {"spark.fraudmart.hotKey.minRows": "100", "spark.sql.shuffle.partitions": tasks}):
+            with settings(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8"}):
+                assert hot_values(rows, F.col("key")) == hot
+
+
 def test_running_aggregates_split_a_hot_key_even_within_one_instant(skewed):
     rows = skewed.selectExpr("*", "IF(id % 10 = 0, id % 7, NULL) AS moment", "IF(id > 9000, id % 11, NULL) AS value")
     order = [F.asc_nulls_last("moment"), "id"]
