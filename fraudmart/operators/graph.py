@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.operators.joins import lookup, union_all
+from fraudmart.operators.routes import nearest_sources
 from fraudmart.storage.scratch import Scratch, materialize
 
 # The most hops that one pass takes before its result is stored.
@@ -60,27 +61,15 @@ def components_of_pairs(pairs: DataFrame) -> DataFrame:
 def hops_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """``member``, least ``hops`` and lowest nearest ``source`` of all members that the ``sources`` reach.
 
-    This is a breadth-first search without a limit on depth, on a graph that loses its settled members as it
-    goes. Passes start short, while the frontier is wide, and grow for the thin chains that remain.
+    Members and links are the nodes of one graph, in which a hop is two steps. There is no limit on depth.
     """
-    # A free link from each member to itself lets it keep the label that it got first.
-    edges = _in_shared_links(memberships).selectExpr(
-        "member", "stack(2, link, NULL, 1, NULL, member, 0) AS (link, holder, cost)"
+    member_type = memberships.schema["member"].dataType.simpleString()
+    edges = _in_shared_links(memberships).selectExpr("'m' || member AS one", "'l' || link AS other")
+    routes = nearest_sources(edges, sources.selectExpr("'m' || member AS node", "member AS source").distinct())
+    return routes.where("startswith(node, 'm')").selectExpr(
+        f"CAST(substring(node, 2) AS {member_type}) AS member", "CAST(distance DIV 2 AS INT) AS hops", "source"
     )
 
-    reached = materialize(sources.select("member").distinct().selectExpr("member", "0 AS hops", "member AS source"))
-    found = [reached]
-    depth = 0
-    for hops in _growing_passes():
-        frontier, settled = reached.where(f"hops = {depth}"), reached.where(f"hops < {depth}")
-        if frontier.isEmpty():
-            break
-        edges = materialize(lookup(edges, settled.select("member"), "member", "left_anti"))
-        reached = materialize(_advance(frontier, edges, hops))
-        found.append(reached.where(f"hops > {depth}"))
-        depth += hops
-    return union_all(found)
-
 
 def smooth_over_links(memberships: DataFrame, values: DataFrame, iterations: int, own_weight: float) -> DataFrame:
     """Add ``smoothed`` to ``values``, which holds each ``member`` once with its ``own`` value.
@@ -88,14 +77,22 @@ def smooth_over_links(memberships: DataFrame, values: DataFrame, iterations: int
     In every iteration each link takes the mean of its members, and each member mixes its own value with the
     mean of its links. Members without neighbours keep their own value, so only the others are iterated.
     """
+    with Scratch() as scratch:
+        smoothed = materialize(_smoothed(memberships, values, iterations, own_weight, scratch))
+    return values.join(smoothed, "member", "left").withColumn("smoothed", F.coalesce("smoothed", "own"))
+
+
+def _smoothed(
+    memberships: DataFrame, values: DataFrame, iterations: int, own_weight: float, scratch: Scratch
+) -> DataFrame:
     degrees = memberships.distinct().groupBy("member").agg(F.count("*").alias("degree"))
-    shared = materialize(_in_shared_links(memberships).drop("lowest"))
+    shared = scratch.store(_in_shared_links(memberships).drop("lowest"))
     members = shared.groupBy("member").agg(F.count("*").alias("shared")).join(degrees, "member").join(values, "member")
 
     # The links that a member has to itself all return its current value, so one weighted link stands for them.
     outward = lookup(shared, members, "member", "inner").selectExpr("member", "own", "link", "1 / degree AS weight")
     private = members.selectExpr("member", "own", "member AS holder", "1 - shared / degree AS weight")
-    edges = materialize(union_all([outward, private]))
+    edges = scratch.store(union_all([outward, private]))
 
     mixed = own_weight * F.col("own") + (1 - own_weight) * F.expr("sum(weight * mean) / sum(weight)")
     spread = edges.withColumn("smoothed", F.col("own"))
@@ -104,10 +101,10 @@ def smooth_over_links(memberships: DataFrame, values: DataFrame, iterations: int
         means = spread.groupBy(*_ANY_LINK).agg(F.avg("smoothed").alias("mean"))
         gathered = lookup(edges, means, _ANY_LINK, "inner").groupBy("member", "own")
         current = gathered.agg(mixed.alias("smoothed")).drop("own")
-        if iteration % _HOPS_PER_PASS == 0:
-            current = materialize(current)
+        if iteration % _HOPS_PER_PASS == 0 and iteration < iterations:
+            current = scratch.store(current)
         spread = lookup(edges, current, "member", "inner")
-    return values.join(current, "member", "left").withColumn("smoothed", F.coalesce("smoothed", "own"))
+    return current
 
 
 def _in_shared_links(memberships: DataFrame) -> DataFrame:
@@ -133,23 +130,6 @@ def _leaders(edges: DataFrame, hops: int, seed: int) -> DataFrame:
     return leaders
 
 
-def _advance(frontier: DataFrame, edges: DataFrame, hops: int) -> DataFrame:
-    """The frontier and the members up to ``hops`` steps beyond it, each with its distance and source.
-
-    All offers that first reach a member have come equally far, so the lowest source among them wins.
-    """
-    nearest = (F.min("hops").alias("hops"), F.min("source").alias("source"))
-    kept_or_nearest = (
-        F.expr("min(hops + cost) AS hops"),
-        F.expr("coalesce(min(source) FILTER (WHERE cost = 0), min(source)) AS source"),
-    )
-    labels = frontier
-    for _ in range(hops):
-        at_links = lookup(edges, labels, "member", "inner").groupBy(*_ANY_LINK).agg(*nearest)
-        labels = lookup(edges, at_links, _ANY_LINK, "inner").groupBy("member").agg(*kept_or_nearest)
-    return labels
-
-
 def _growing_passes() -> Iterator[int]:
     """The hops of each pass: few while the graph is still large, and more once a hop is cheap."""
     return chain([2, 4], repeat(_HOPS_PER_PASS))

@@ -14,11 +14,11 @@ from tests.support import assert_matches_sql, rows_of, sql_rows
 
 @pytest.fixture(scope="module")
 def chains(tmp_path_factory):
-    """Accounts in shuffled order: a chain with a flagged device at each end, and a very long one with none."""
-    accounts = random.Random(1).sample(range(-100, 1000), 431)
-    short, long = accounts[:31], accounts[31:]
-    uses = [(short[0], "left", True), (short[-1], "right", True)]
-    for chain in (short, long):
+    """Accounts in shuffled order: a chain with a flagged device at each end, one of 400 hops with one, and a ring."""
+    accounts = random.Random(1).sample(range(-100, 1000), 438)
+    short, long, ring = accounts[:31], accounts[31:432], accounts[432:]
+    uses = [(short[0], "left", True), (short[-1], "right", True), (long[0], "far", True)]
+    for chain in (short, long, [*ring, ring[0]]):
         uses += [(account, f"after {pair[0]}", False) for pair in zip(chain, chain[1:]) for account in pair]
     rows = [(number, *use) for number, use in enumerate(uses)]
     shop = {
