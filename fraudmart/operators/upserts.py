@@ -1,88 +1,141 @@
-"""Tables that change a little at a time, kept in plain Parquet so that any reader can use them."""
+"""Tables that change a little at a time, kept in plain partitioned Parquet so that any reader can use them."""
 
 from __future__ import annotations
 
-from collections.abc import Container, Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.operators.grouping import distinct_values
-from fraudmart.operators.joins import lookup
+from fraudmart.operators.joins import lookup, union_all
 from fraudmart.storage.folder import TableFolder
+from fraudmart.storage.records import Record
+
+
+@dataclass(frozen=True)
+class Delta:
+    """Changes that have been written but count only once they are committed: their number and partitions."""
+
+    version: int
+    parts: list[int]
 
 
 class KeyedTable:
-    """A partitioned table with one row per ``key``, of which an upsert rewrites only the partitions it touches.
+    """A table with one row per ``key``, in which an upsert costs what it changes and not what the table holds.
+
+    Changes are written once, as a delta. After every ``compact_every`` deltas they are folded into the partitions
+    that they touch, and no other partition is even listed. ``read`` always includes the deltas; the files under
+    ``<folder>/<name>`` alone are current after each folding, so by default after each upsert.
 
-    ``partition`` is a SQL expression with an integer value that never changes for a key. There may be one
-    writer at a time.
+    ``partition`` is an integer column, or a SQL expression that is stored as the column ``part``. Any step can be
+    stopped and repeated. There may be one writer at a time.
     """
 
-    def __init__(self, folder: TableFolder, name: str, schema: str, key: Sequence[str], partition: str):
+    def __init__(
+        self, folder: TableFolder, name: str, schema: str, key: Sequence[str], partition: str, compact_every: int = 1
+    ):
         self._folder = folder
         self._name = name
-        self._schema = f"{schema}, part bigint"
-        self._key = key
-        self._partition = F.expr(partition).cast("bigint")
+        self._part = partition if partition.isidentifier() else "part"
+        self._derived = {} if partition.isidentifier() else {"part": F.expr(partition).cast("bigint")}
+        self._schema = f"{schema}, part bigint" if self._derived else schema
+        self._key = list(dict.fromkeys([*key, self._part]))
+        self._compact_every = compact_every
         self._working = folder.subfolder(f"_working/{name}")
-        self._state = self._working.file("state")
+        self._state = Record(self._working, "state")
 
-    def read(self) -> DataFrame:
-        return self._stored().drop("part")
+    def read(self, parts: Collection[int] | None = None, after: Delta | None = None) -> DataFrame:
+        """The rows of the given partitions, or of all, as they are now or would be ``after`` a prepared delta."""
+        return self._current(self._read_state(), parts, after).drop(*self._derived)
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Update the rows whose key is in ``changes`` and insert the others. Repeating it changes nothing.
+    def note(self) -> dict:
+        """What the last commit that had a ``note`` wanted to be remembered with it."""
+        return self._read_state()["note"]
 
-        The new partitions are written in full before any old one is replaced, so that ``recover`` can finish
-        a replacement that was cut short.
+    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        self.commit(self.prepare(rows, removed))
+
+    def prepare(self, rows: DataFrame, removed: DataFrame | None = None) -> Delta:
+        """Write a delta that takes out the ``removed`` rows and then inserts or updates ``rows``.
+
+        Instead, ``rows`` may mark removals in a column ``is_removed``. A row that moves to another partition must
+        be removed from its old one.
         """
-        self.recover()
-        changed = self._working.replace("changes", changes.withColumn("part", self._partition))
-        touched = distinct_values(changed, "part")
+        state = self._read_state()
+        changes = rows if "is_removed" in rows.columns else rows.withColumn("is_removed", F.lit(False))
+        if removed is not None:
+            changes = changes.unionByName(removed.withColumn("is_removed", F.lit(True)))
+        written = self._working.replace(f"delta_{len(state['deltas'])}", changes.withColumns(self._derived))
+        return Delta(state["version"] + 1, written.agg(F.collect_set(self._part)).first()[0])
+
+    def commit(self, delta: Delta, note: dict | None = None) -> None:
+        """Let a delta take effect, unless it is empty or has done so before, and fold the deltas if that is due."""
+        state = self._read_state()
+        if delta.parts and delta.version > state["version"]:
+            state |= {"version": delta.version, "deltas": [*state["deltas"], delta.parts]}
+            state["note"] = note or state["note"]
+            self._state.write(state)
+        self._folder.file(self._name).make_folder()
+        if state["folded"]:
+            state = self._install(state)
+        if len(state["deltas"]) >= self._compact_every:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold all deltas into the table's own files.
+
+        Rows that are about to be overwritten are first saved with the changes, so a stop can lose none of them.
+        """
+        state = self._read_state()
+        if state["folded"]:
+            state = self._install(state)
+        touched = sorted({part for parts in state["deltas"] for part in parts})
         if not touched:
             return
-        stored = self._stored().where(F.col("part").isin(touched))
-        kept = lookup(stored, changed.select(*self._key), self._key, "left_anti")
-        self._working.replace("prepared", kept.unionByName(changed).hint("rebalance", "part"))
-        self._state.write_text("replacing")
-        self.recover()
-
-    def recover(self) -> None:
-        """Put prepared partitions in place, if there are any. A writer calls this before it reads."""
-        if self._state.exists() and self._state.read_text() == "replacing":
-            self._folder.replace_partitions(self._name, self._working.read("prepared", self._schema), "part")
-            self._state.write_text("settled")
-
-    def _stored(self) -> DataFrame:
-        return self._folder.read_or_create(self._name, self._schema)
-
-
-class BatchLog:
-    """An append-only table of micro-batches, in which a replayed batch replaces its own rows.
-
-    It is divided by ``period``, a SQL expression with an integer value. A reader that names its periods does not
-    even list the files of the others, so its cost does not grow with the length of the history.
-    """
-
-    def __init__(self, folder: TableFolder, name: str, schema: str, period: str):
-        self._folder = folder
-        self._name = name
-        self._schema = f"{schema}, period bigint, batch bigint"
-        self._period = F.expr(period)
-
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        tagged = rows.withColumns({"period": self._period, "batch": F.lit(batch_id)})
-        self._folder.replace_partitions(self._name, tagged, "period", "batch")
-
-    def periods_of(self, rows: DataFrame) -> list[int]:
-        return distinct_values(rows.withColumn("period", self._period), "period")
-
-    def read(self, periods: Container[int] | None = None) -> DataFrame:
-        """The rows of the given periods, or of all, each with the number of its ``batch``."""
-        spark, root = self._folder.spark, self._folder.path(self._name)
-        names = self._folder.file(self._name).children()
-        stored = [int(name.removeprefix("period=")) for name in names if name.startswith("period=")]
-        paths = [f"{root}/period={period}" for period in stored if periods is None or period in periods]
-        reader = spark.read.option("basePath", root) if paths else spark.read
-        return reader.schema(self._schema).parquet(*paths).drop("period")
+        rows = self._current(state, touched)
+        if self._folder.partitions(self._name, self._part).isdisjoint(touched):
+            self._folder.replace_partitions(self._name, rows, self._part, touched)
+            self._state.write(state | {"deltas": []})
+        else:
+            self._working.replace("folded", rows)
+            self._state.write(state | {"deltas": [], "folded": touched})
+            self._install(self._read_state())
+
+    def _install(self, state: dict) -> dict:
+        folded = self._working.read("folded", self._schema)
+        self._folder.replace_partitions(self._name, folded, self._part, state["folded"])
+        self._state.write(state | {"folded": []})
+        return state | {"folded": []}
+
+    def _current(self, state: dict, parts: Collection[int] | None, after: Delta | None = None) -> DataFrame:
+        stored = self._folder.partitions(self._name, self._part) - set(state["folded"])
+        wanted = F.lit(True) if parts is None else F.col(self._part).isin(list(parts))
+        rows = self._folder.read_partitions(
+            self._name, self._schema, self._part, stored if parts is None else stored.intersection(parts)
+        )
+        reader = self._folder.spark.read
+        if state["folded"]:
+            rows = rows.unionByName(reader.schema(self._schema).parquet(self._working.path("folded")).where(wanted))
+
+        reader = reader.schema(f"{self._schema}, is_removed boolean")
+        count = len(state["deltas"]) + bool(after and after.parts)
+        deltas = [reader.parquet(self._working.path(f"delta_{number}")).where(wanted) for number in range(count)]
+        if not deltas:
+            return rows
+        changes = union_all(delta.withColumn("_delta", F.lit(number)) for number, delta in enumerate(deltas))
+        kept = lookup(rows, changes.select(*self._key), self._key, "left_anti")
+        if len(deltas) > 1:
+            last = changes.groupBy(*self._key).agg(F.max("_delta").alias("_delta"))
+            changes = lookup(changes, last, last.columns, "left_semi")
+        return kept.unionByName(changes.where("NOT is_removed").select(*rows.columns))
+
+    def _read_state(self) -> dict:
+        return {"version": 0, "deltas": [], "folded": [], "note": {}} | self._state.read()
+
+
+def difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that only one side has, with ``is_removed`` for those of ``before``. Neither may repeat a row."""
+    sides = after.withColumn("is_removed", F.lit(False)).unionByName(before.withColumn("is_removed", F.lit(True)))
+    compared = sides.groupBy(*after.columns).agg(F.bool_or("is_removed").alias("is_removed"), F.count("*").alias("_n"))
+    return compared.where("_n = 1").drop("_n")

@@ -13,10 +13,9 @@ from fraudmart.operators.ordering import number_rows
 from fraudmart.operators.upserts import KeyedTable
 from fraudmart.plans.dimensions import best_registrations
 from fraudmart.storage.folder import TableFolder
-from fraudmart.storage.scratch import materialize
+from fraudmart.storage.scratch import Scratch, materialize
 
-# Devices are stored in blocks of consecutive keys, so that new devices touch only the last block.
-DEVICES_PER_PARTITION = 5_000_000
+_BUCKET = "pmod(xxhash64(device_fingerprint), {})"
 
 
 class DailyOrderFraud:
@@ -53,8 +52,7 @@ class DailyOrderFraud:
         if not days:
             return
         figures = fraud_stats(_on_days(ledger, days).unionByName(new), ["date_key", "city"])
-        writers = min(len(days), self._folder.spark.sparkContext.defaultParallelism)
-        self._folder.replace_partitions(self._TABLE, figures.repartition(writers, "date_key"), "date_key")
+        self._folder.replace_partitions(self._TABLE, figures, "date_key", days)
         new.write.parquet(self._folder.path(self._LEDGER), mode="append", partitionBy="month")
 
 
@@ -69,44 +67,66 @@ class DeviceRegistry:
         "ip_address string, is_flagged boolean, change_type string"
     )
 
-    def __init__(self, spark: SparkSession, target: str | None = None):
-        partition = f"device_key DIV {DEVICES_PER_PARTITION}"
-        self._table = KeyedTable(TableFolder(spark, target), "device_registry", self._SCHEMA, ["device_key"], partition)
+    def __init__(self, spark: SparkSession, target: str | None = None, buckets: int = 16, compact_every: int = 8):
+        """Fingerprints are hashed into ``buckets``, a number that the first merge fixes for the target.
+
+        A merge writes only the rows that it changes. The buckets are rewritten after ``compact_every`` merges.
+        """
+
+        def table(count: int) -> KeyedTable:
+            bucket = _BUCKET.format(count)
+            return KeyedTable(folder, "device_registry", self._SCHEMA, ["device_fingerprint"], bucket, compact_every)
+
+        folder = TableFolder(spark, target)
+        self._buckets = table(buckets).note().get("buckets", buckets)
+        self._table = table(self._buckets)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def compact(self) -> None:
+        """Bring the table's own files up to date now, for readers that do not use this class."""
+        self._table.compact()
+
     def merge(self, registrations: DataFrame, initial: bool = False) -> None:
-        """Upsert the registrations that beat the stored ones; new fingerprints take the next keys in order."""
-        self._table.recover()
-        stored = self.read()
-        held = stored.selectExpr(
-            "device_fingerprint",
-            "device_key",
-            "change_type",
-            "named_struct('untyped', device_type IS NULL, 'id', source_device_id) AS held_rank",
-        )
-        offered = best_registrations(registrations, "ip_address", "is_flagged")
-        winners = offered.join(held, "device_fingerprint", "left").where(
-            "device_key IS NULL OR named_struct('untyped', device_type IS NULL, 'id', device_id) < held_rank"
-        )
+        """Upsert the registrations that beat the stored ones; new fingerprints take the next keys in order.
 
-        # New fingerprints sort first, so their places run from 1 without a gap.
-        numbered = number_rows(winners, [F.isnotnull("device_key"), "device_fingerprint"], "place")
-        last_key = stored.agg(F.max("device_key")).first()[0] or 0
+        Only the delivery's buckets are read, and Spark filters them by a small delivery without shuffling them.
+        """
+        with Scratch() as scratch:
+            offered = scratch.store(best_registrations(registrations, "ip_address", "is_flagged"))
+            buckets = distinct_values(offered.selectExpr(f"{_BUCKET.format(self._buckets)} AS bucket"), "bucket")
+            stored = self._table.read(buckets)
+            held = stored.join(offered.select("device_fingerprint"), "device_fingerprint", "left_semi").selectExpr(
+                "device_fingerprint",
+                "device_key",
+                "change_type",
+                "named_struct('untyped', device_type IS NULL, 'id', source_device_id) AS held_rank",
+            )
+            winners = offered.join(held, "device_fingerprint", "left").where(
+                "device_key IS NULL OR named_struct('untyped', device_type IS NULL, 'id', device_id) < held_rank"
+            )
+            # New fingerprints sort first, so their places run from 1 without a gap.
+            numbered = number_rows(winners, [F.isnotnull("device_key"), "device_fingerprint"], "place", scratch)
+            self._upsert(numbered, initial)
+        if initial:
+            self.compact()
+
+    def _upsert(self, winners: DataFrame, initial: bool) -> None:
+        last_key = self._table.note().get("last_key", 0)
         change_type = (
             F.when(F.isnull("device_key"), "unchanged" if initial else "inserted")
             .when(F.col("change_type") == "inserted", "inserted")
             .otherwise("updated")
         )
-        changes = numbered.withColumns(
-            {
-                "change_type": change_type,
-                "device_key": F.coalesce("device_key", F.col("place") + last_key),
-                "source_device_id": F.col("device_id"),
-            }
+        changes = winners.select(
+            F.coalesce("device_key", F.col("place") + last_key).alias("device_key"),
+            F.col("device_id").alias("source_device_id"),
+            *("device_fingerprint", "device_type", "ip_address", "is_flagged"),
+            change_type.alias("change_type"),
         )
-        self._table.upsert(changes.select(*stored.columns))
+        note = {"buckets": self._buckets, "last_key": last_key + winners.where("device_key IS NULL").count()}
+        self._table.commit(self._table.prepare(changes), note)
 
 
 def _on_days(ledger: DataFrame, days: list[int]) -> DataFrame:

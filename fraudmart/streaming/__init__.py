@@ -1,8 +1,9 @@
 """Structured Streaming jobs whose results do not depend on arrival order, batching or restarts.
 
-The shop records events up to weeks late and none may be dropped, so there are no watermarks. Without one,
-Spark's state store could never evict anything. It therefore only holds the daily totals, which grow with the
-calendar, and jobs that need earlier events look them up in Parquet logs that are pruned by time.
+The shop records events up to weeks late and none may be dropped, so there are no watermarks and nothing is ever
+evicted. Keyed state therefore lives in RocksDB, where a batch reads only its own keys. Results are plain Parquet
+tables, partitioned by event time, of which a batch rewrites only the partitions that it changes. So the cost of a
+batch does not grow with the length of the history.
 
 Each job has a ``start_`` function, which takes streaming DataFrames and a ``target`` folder for its tables and
 checkpoint, and a ``read_`` function for the current result. Starting a job again on its target resumes it.

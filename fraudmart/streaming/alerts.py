@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from fraudmart.analytics.refunds import with_diversion
 from fraudmart.functions.nulls import present
-from fraudmart.operators.joins import lookup
-from fraudmart.operators.ordering import Running, with_running
-from fraudmart.operators.upserts import BatchLog, KeyedTable
+from fraudmart.operators.joins import union_all
+from fraudmart.operators.upserts import KeyedTable
 from fraudmart.schemas import Field, Table
 from fraudmart.schemas.shop import REFUND_RECORDS
 from fraudmart.storage.folder import TableFolder
-from fraudmart.streaming.writer import checkpointed
+from fraudmart.streaming.writer import checkpointed, start_with_state_on_disk, week_of
 
 REFUND_ALERTS = Table(
     "refund_diversion_alerts",
@@ -28,9 +33,7 @@ REFUND_ALERTS = Table(
 
 _PROMO_ALERTS = "promo_limit_alerts"
 _REDEEMER = ["promo_id", "customer_id"]
-
-# Promotions with neighbouring ids run at about the same time, so a batch leaves most groups of them untouched.
-_PROMO_GROUP = "promo_id DIV 16"
+_BREACH = "promo_id bigint, customer_id bigint, redemptions bigint, breach_order_id bigint"
 
 
 def start_refund_diversion_alerts(
@@ -51,57 +54,65 @@ def read_refund_diversion_alerts(spark: SparkSession, target: str) -> DataFrame:
 
 
 def start_promo_limit_alerts(
-    usage: DataFrame, promos: DataFrame, target: str, interval: str | None = None
+    usage: DataFrame, promos: DataFrame, target: str, interval: str | None = None, compact_every: int = 1
 ) -> StreamingQuery:
     """Keep an alert for each customer who has redeemed a promotion on more orders than it allows per user.
 
     Rows for the same order are one redemption, dated by the earliest, however far apart they arrive. A late
-    row can change which redemption broke the limit, so a batch re-evaluates the customers that it mentions.
+    row can change which redemption broke the limit. Limits must not change for a target. With frequent triggers,
+    raise ``compact_every`` to rewrite the table's files only after that many batches.
     """
-    limits = promos.where(present("usage_limit_per_user")).select("promo_id", "usage_limit_per_user")
-    needed = [*_REDEEMER, "order_id", "used_at"]
-    uses = lookup(usage.where(present(*needed)).select(*needed), limits, "promo_id", "inner")
-    use_log, alerts = _promo_tables(usage.sparkSession, target)
-    working = TableFolder(usage.sparkSession, target).subfolder("_working")
+    limits = promos.where(present("usage_limit_per_user")).selectExpr("promo_id", "usage_limit_per_user AS allowed")
+    uses = usage.where(present(*_REDEEMER, "order_id", "used_at")).join(limits, "promo_id")
+    # As text, times keep their order and pass through pandas exactly, whatever their year and the time zone.
+    uses = uses.selectExpr(*_REDEEMER, "allowed", "order_id", "CAST(used_at AS STRING) AS used")
+    # Spark remembers each redemption under a key of its own, so no customer's state grows with their orders.
+    counted = uses.dropDuplicates([*_REDEEMER, "order_id"]).withColumn("is_new", F.lit(True))
+    changes = _alert_changes(union_all([counted, uses.withColumn("is_new", F.lit(False))]))
+    changes = changes.withColumn("breach_at", F.col("breach_at").cast("timestamp_ntz"))
 
-    def evaluate(batch: DataFrame, batch_id: int) -> None:
-        use_log.append(batch_id, batch)
-        logged = use_log.read(use_log.periods_of(batch))
-        mentioned = logged.where(F.col("batch") == batch_id).select(*_REDEEMER).distinct()
-        history = lookup(logged, mentioned, _REDEEMER, "left_semi")
-        per_order = history.groupBy(*_REDEEMER, "order_id").agg(
-            F.min("used_at").alias("used_at"), F.max("usage_limit_per_user").alias("allowed"), F.lit(1).alias("one")
-        )
-        alerts.upsert(_breaches(working.replace("redemptions", per_order)))
-
-    return checkpointed(uses, target, _PROMO_ALERTS, interval).foreachBatch(evaluate).start()
+    alerts = _promo_alerts(usage.sparkSession, target, compact_every)
+    writer = checkpointed(changes, target, _PROMO_ALERTS, interval).foreachBatch(lambda batch, _: alerts.upsert(batch))
+    return start_with_state_on_disk(usage.sparkSession, writer.outputMode("update"))
 
 
 def read_promo_limit_alerts(spark: SparkSession, target: str) -> DataFrame:
     """The number of ``redemptions`` of each alerted customer, and the first one beyond the limit."""
-    _, alerts = _promo_tables(spark, target)
-    return alerts.read()
-
-
-def _breaches(redemptions: DataFrame) -> DataFrame:
-    numbered = with_running(redemptions, _REDEEMER, ["used_at", "order_id"], {"number": Running.sum("one")})
-    return (
-        numbered.where("number > allowed")
-        .groupBy(*_REDEEMER)
-        .agg(
-            F.max("number").alias("redemptions"),
-            F.min_by("order_id", "number").alias("breach_order_id"),
-            F.min("used_at").alias("breach_at"),
-        )
-    )
-
-
-def _promo_tables(spark: SparkSession, target: str) -> tuple[BatchLog, KeyedTable]:
-    folder = TableFolder(spark, target)
-    redeemer = "promo_id bigint, customer_id bigint"
-    use_schema = f"{redeemer}, order_id bigint, used_at timestamp_ntz, usage_limit_per_user int"
-    alert_schema = f"{redeemer}, redemptions bigint, breach_order_id bigint, breach_at timestamp_ntz"
-    return (
-        BatchLog(folder, "promo_uses", use_schema, _PROMO_GROUP),
-        KeyedTable(folder, _PROMO_ALERTS, alert_schema, _REDEEMER, _PROMO_GROUP),
-    )
+    return _promo_alerts(spark, target).read()
+
+
+def _alert_changes(uses: DataFrame) -> DataFrame:
+    """Each alert that a batch raises or changes, after its earlier version marked ``is_removed``.
+
+    The state of a customer is a count and the earliest redemptions, one more than the limit allows.
+    """
+    change = StructType.fromDDL(f"{_BREACH}, breach_at string, is_removed boolean")
+
+    def update(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        promo, customer, allowed = key
+        before = state.get if state.exists else (0, [], [])
+        count, earliest = before[0], dict(zip(before[1], before[2]))
+        for batch in batches:
+            count += sum(batch["is_new"].tolist())
+            for order, used in zip(batch["order_id"].tolist(), batch["used"].tolist()):
+                earliest[order] = min(used, earliest.get(order, used))
+            earliest = dict(heapq.nsmallest(max(allowed, 0) + 1, earliest.items(), key=lambda use: use[::-1]))
+        after = (count, list(earliest), list(earliest.values()))
+        state.update(after)
+
+        alerts = [
+            (promo, customer, total, orders[-1], times[-1], is_removed)
+            for (total, orders, times), is_removed in ((before, True), (after, False))
+            if total > max(allowed, 0)
+        ]
+        if alerts:
+            yield pd.DataFrame(alerts, columns=change.names)
+
+    remembered = "redemptions long, orders array<long>, times array<string>"
+    redeemers = uses.groupBy(*_REDEEMER, "allowed")
+    return redeemers.applyInPandasWithState(update, change, remembered, "update", GroupStateTimeout.NoTimeout)
+
+
+def _promo_alerts(spark: SparkSession, target: str, compact_every: int = 1) -> KeyedTable:
+    schema = f"{_BREACH}, breach_at timestamp_ntz"
+    return KeyedTable(TableFolder(spark, target), _PROMO_ALERTS, schema, _REDEEMER, week_of("breach_at"), compact_every)

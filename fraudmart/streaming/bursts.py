@@ -7,73 +7,79 @@ device places, the window over its slots is bounded by the calendar.
 
 from __future__ import annotations
 
-import sys
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudmart.functions.dates import epoch_minute
 from fraudmart.functions.measures import money_total
 from fraudmart.functions.nulls import present
+from fraudmart.operators.grouping import distinct_values
 from fraudmart.operators.joins import lookup
-from fraudmart.operators.upserts import BatchLog
+from fraudmart.operators.upserts import KeyedTable
 from fraudmart.schemas.table import MONEY_TOTAL
 from fraudmart.storage.folder import TableFolder
+from fraudmart.storage.scratch import Scratch
 from fraudmart.streaming.writer import checkpointed
 
-_SLOTS_PER_PERIOD = 720
 _TABLE = "device_bursts"
 _DEVICE = "device_fingerprint"
 _SPAN = "device_fingerprint string, burst_start timestamp_ntz, burst_end timestamp_ntz"
-_SLOT = f"{_SPAN}, slot bigint, customer_id bigint, order_count bigint, flagged_orders bigint, amount {MONEY_TOTAL}"
-_BURST = (
-    f"{_SPAN}, order_count bigint, customer_count bigint, flagged_orders bigint, amount {MONEY_TOTAL}, "
-    "first_slot bigint, last_slot bigint"
+_BURST = f"{_SPAN}, order_count bigint, customer_count bigint, flagged_orders bigint, amount {MONEY_TOTAL}"
+_SLOT = (
+    f"{_SPAN}, slot bigint, customer_id bigint, batch bigint, "
+    f"order_count bigint, flagged_orders bigint, amount {MONEY_TOTAL}"
 )
 
+# Slots and bursts are stored by period. The rare bursts that outlast one have a partition of their own, so any
+# burst near a slot is found there, in the slot's period or in one beside it.
+_SLOTS_PER_PERIOD = 168
+_LONG_BURSTS = -(2**62)
+
 
 def start_device_bursts(
-    orders: DataFrame, target: str, gap_minutes: int = 60, interval: str | None = None
+    orders: DataFrame, target: str, gap_minutes: int = 60, interval: str | None = None, compact_every: int = 1
 ) -> StreamingQuery:
     """Detect runs of two or more orders from a device that are at most ``gap_minutes`` apart.
 
-    Each batch writes the bursts that it created or changed. Keep ``gap_minutes`` the same for a target.
+    A batch reads only the periods around its own orders, and replaces the bursts that it extends or joins. With
+    frequent triggers, raise ``compact_every`` to rewrite the table's files only after that many batches. Keep
+    ``gap_minutes`` the same for a target.
     """
-    slot_log, burst_log = _logs(orders.sparkSession, target)
+    folder = TableFolder(orders.sparkSession, target)
+    slot_key, period = [_DEVICE, "slot", "customer_id", "batch"], f"floor(slot / {_SLOTS_PER_PERIOD})"
+    slots = KeyedTable(folder, "device_slots", _SLOT, slot_key, period, compact_every=8 * compact_every)
+    bursts = _table(orders.sparkSession, target, compact_every)
 
     def detect(batch: DataFrame, batch_id: int) -> None:
-        new = batch.withColumn("slot", F.floor(epoch_minute("order_date") / gap_minutes))
-        first, last = new.selectExpr("min(slot) - 1", "max(slot) + 1").first()
-        if first is None:
-            return
-        slot_log.append(batch_id, _slot_totals(new))
-
-        known = _touching(burst_log.read(range(first // _SLOTS_PER_PERIOD, sys.maxsize)), first, last)
-        first, last = known.selectExpr(f"least(min(first_slot), {first})", f"greatest(max(last_slot), {last})").first()
-        logged = slot_log.read(range(first // _SLOTS_PER_PERIOD, last // _SLOTS_PER_PERIOD + 1))
-        slots = _within_reach(logged.where(F.col("slot").between(first, last)), known, batch_id)
-
-        # The reach may cut through other bursts, but it holds the whole of each to which this batch adds.
-        changed = _bursts(slots, gap_minutes).where(F.col("batch") == batch_id)
-        burst_log.append(batch_id, changed.where("order_count > 1"))
+        with Scratch() as scratch:
+            new = scratch.store(_slot_totals(batch, gap_minutes).withColumn("batch", F.lit(batch_id).cast("bigint")))
+            added = slots.prepare(new)
+            slots.commit(added)
+
+            around = new.selectExpr(_DEVICE, "explode(array(slot - 1, slot, slot + 1)) AS slot")
+            nearby = bursts.read({_LONG_BURSTS, *(part + step for part in added.parts for step in (-1, 0, 1))})
+            met = lookup(_by_slot(nearby), around, [_DEVICE, "slot"], "left_semi")
+            replaced = scratch.store(met.drop("slot").distinct())
+
+            # These slots hold the whole of every burst to which the batch adds, and no part of any other.
+            reach = around.union(_by_slot(replaced).select(_DEVICE, "slot"))
+            stored = slots.read(distinct_values(reach.selectExpr(f"{period} AS period"), "period"))
+            formed = _bursts(lookup(stored, reach, [_DEVICE, "slot"], "left_semi"), gap_minutes)
+            bursts.upsert(formed.where("order_count > 1"), removed=replaced)
 
     needed = orders.select(_DEVICE, "customer_id", "order_date", "net_amount", "is_flagged")
     return checkpointed(needed.where(present(_DEVICE)), target, _TABLE, interval).foreachBatch(detect).start()
 
 
 def read_device_bursts(spark: SparkSession, target: str) -> DataFrame:
-    """The current bursts. Bursts only grow, so a version is out of date exactly if a newer one covers it."""
-    _, burst_log = _logs(spark, target)
-    widest_first = Window.partitionBy(_DEVICE).orderBy("burst_start", F.desc("batch"))
-    covered_until = F.max("burst_end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
-    versions = burst_log.read().withColumn("covered_until", covered_until)
-    current = versions.where("covered_until IS NULL OR covered_until < burst_start")
-    return current.drop("first_slot", "last_slot", "batch", "covered_until")
+    """The current bursts, including those that may still grow."""
+    return _table(spark, target).read().drop("first_slot", "last_slot")
 
 
-def _slot_totals(orders: DataFrame) -> DataFrame:
-    return orders.groupBy(_DEVICE, "slot", "customer_id").agg(
+def _slot_totals(orders: DataFrame, gap_minutes: int) -> DataFrame:
+    slot = F.floor(epoch_minute("order_date") / gap_minutes).alias("slot")
+    return orders.groupBy(_DEVICE, slot, "customer_id").agg(
         F.min("order_date").alias("burst_start"),
         F.max("order_date").alias("burst_end"),
         F.count("*").alias("order_count"),
@@ -82,25 +88,11 @@ def _slot_totals(orders: DataFrame) -> DataFrame:
     )
 
 
-def _touching(bursts: DataFrame, first: Column | int, last: Column | int) -> DataFrame:
-    return bursts.where((F.col("last_slot") >= first) & (F.col("first_slot") <= last))
-
-
-def _within_reach(slots: DataFrame, known_bursts: DataFrame, batch_id: int) -> DataFrame:
-    """Per device, the slots from just before the batch's own to just after, and those of the bursts there."""
-    new = slots.where(F.col("batch") == batch_id).groupBy(_DEVICE)
-    around = new.agg((F.min("slot") - 1).alias("since"), (F.max("slot") + 1).alias("until"))
-    extended = _touching(lookup(known_bursts, around, _DEVICE, "inner"), F.col("since"), F.col("until"))
-    reach = (
-        around.union(extended.select(_DEVICE, "first_slot", "last_slot"))
-        .groupBy(_DEVICE)
-        .agg(F.min("since").alias("since"), F.max("until").alias("until"))
-    )
-    return lookup(slots, reach, _DEVICE, "inner").where("slot BETWEEN since AND until")
+def _by_slot(bursts: DataFrame) -> DataFrame:
+    return bursts.withColumn("slot", F.explode(F.sequence("first_slot", "last_slot")))
 
 
 def _bursts(slots: DataFrame, gap_minutes: int) -> DataFrame:
-    """The bursts that ``slots`` form, each with the last ``batch`` that added to it."""
     extent = [F.min("burst_start").alias("burst_start"), F.max("burst_end").alias("burst_end")]
     in_order = Window.partitionBy(_DEVICE).orderBy("slot")
     deadline = F.lag("burst_end").over(in_order) + F.expr(f"INTERVAL {gap_minutes:d} MINUTES")
@@ -119,13 +111,11 @@ def _bursts(slots: DataFrame, gap_minutes: int) -> DataFrame:
         money_total("amount").alias("amount"),
         F.min("slot").alias("first_slot"),
         F.max("slot").alias("last_slot"),
-        F.max("batch").alias("batch"),
     ).drop("burst")
 
 
-def _logs(spark: SparkSession, target: str) -> tuple[BatchLog, BatchLog]:
-    folder = TableFolder(spark, target)
-    return (
-        BatchLog(folder, "device_slots", _SLOT, f"floor(slot / {_SLOTS_PER_PERIOD})"),
-        BatchLog(folder, _TABLE, _BURST, f"floor(last_slot / {_SLOTS_PER_PERIOD})"),
-    )
+def _table(spark: SparkSession, target: str, compact_every: int = 1) -> KeyedTable:
+    is_short = f"last_slot - first_slot < {_SLOTS_PER_PERIOD}"
+    partition = f"IF({is_short}, floor(first_slot / {_SLOTS_PER_PERIOD}), {_LONG_BURSTS})"
+    schema = f"{_BURST}, first_slot bigint, last_slot bigint"
+    return KeyedTable(TableFolder(spark, target), _TABLE, schema, [_DEVICE, "burst_start"], partition, compact_every)

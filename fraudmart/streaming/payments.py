@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudmart.functions.nulls import present
-from fraudmart.operators.grouping import distinct_values
-from fraudmart.operators.joins import lookup, union_all
-from fraudmart.operators.upserts import BatchLog
+from fraudmart.operators.joins import union_all
+from fraudmart.operators.upserts import KeyedTable
 from fraudmart.schemas.shop import MONEY
 from fraudmart.storage.folder import TableFolder
-from fraudmart.streaming.writer import checkpointed
+from fraudmart.storage.scratch import Scratch
+from fraudmart.streaming.writer import checkpointed, start_with_state_on_disk, week_of
 
-_DAYS_PER_PERIOD = 30
 _TABLE = "order_payment_matches"
+_ORDER = ("order_id", "order_date", "net_amount")
 _MATCH = (
     f"order_id bigint, payment_id bigint, order_date timestamp_ntz, net_amount {MONEY}, "
     f"paid_at timestamp_ntz, paid_amount {MONEY}"
@@ -25,62 +23,43 @@ _MATCH = (
 
 
 def start_payment_matching(
-    orders: DataFrame, payments: DataFrame, target: str, hours: int = 24, interval: str | None = None
+    orders: DataFrame,
+    payments: DataFrame,
+    target: str,
+    hours: int = 24,
+    interval: str | None = None,
+    compact_every: int = 1,
 ) -> StreamingQuery:
     """Match each order to its successful payments made from its own time up to ``hours`` later.
 
-    Both streams go into one log. A match is written by the batch that brings its second half, and so only once.
+    A stream-stream join emits each match with the batch that brings its second half. An order is stored as unpaid
+    when it arrives, and its first match withdraws that row. With frequent triggers, raise ``compact_every`` to
+    rewrite the table's files only after that many batches.
     """
-    paid = payments.where("payment_status = 'success' AND order_id IS NOT NULL AND paid_at IS NOT NULL")
-    events = union_all(
-        [
-            orders.select("order_id", "order_date", "net_amount"),
-            paid.selectExpr("order_id", "payment_id", "paid_at", "amount AS paid_amount"),
-        ]
-    ).withColumn("day", F.unix_date(F.to_date(F.coalesce("order_date", "paid_at"))))
-    event_log, match_log = _logs(orders.sparkSession, target)
-    reach = math.ceil(hours / 24)
+    placed = orders.select(*_ORDER)
+    paid = payments.where("payment_status = 'success'").selectExpr(
+        "order_id", "payment_id", "paid_at", "amount AS paid_amount"
+    )
+    in_time = f"paid_at BETWEEN order_date AND order_date + INTERVAL {hours:d} HOURS"
+    events = union_all([placed.join(paid, "order_id").where(in_time), placed])
+    table = _table(orders.sparkSession, target, compact_every)
 
-    def match(batch: DataFrame, batch_id: int) -> None:
-        event_log.append(batch_id, batch)
-        days = {day + offset for day in distinct_values(batch, "day") for offset in range(-reach, reach + 1)}
-        nearby = event_log.read({day // _DAYS_PER_PERIOD for day in days}).where(F.col("day").isin(days))
-        match_log.append(batch_id, _new_matches(nearby, batch_id, hours))
+    def record(batch: DataFrame, batch_id: int) -> None:
+        with Scratch() as scratch:
+            batch = scratch.store(batch)
+            unpaid = batch.groupBy(*_ORDER).agg((F.count("payment_id") > 0).alias("is_removed"))
+            matches = batch.where(present("payment_id")).withColumn("is_removed", F.lit(False))
+            table.upsert(union_all([matches, unpaid]))
 
-    return checkpointed(events, target, _TABLE, interval).foreachBatch(match).start()
+    writer = checkpointed(events, target, _TABLE, interval).foreachBatch(record)
+    return start_with_state_on_disk(orders.sparkSession, writer)
 
 
 def read_payment_matches(spark: SparkSession, target: str) -> DataFrame:
     """All matches, and a row with null payment columns for each order that has none so far."""
-    event_log, match_log = _logs(spark, target)
-    matches = match_log.read().drop("batch")
-    unpaid = _orders(event_log.read()).join(matches.select("order_id").distinct(), "order_id", "left_anti")
-    return union_all([matches, unpaid])
-
-
-def _new_matches(events: DataFrame, batch_id: int, hours: int) -> DataFrame:
-    # One side of each join is only this batch, so Spark can broadcast it and need not shuffle the history.
-    new, old = events.where(F.col("batch") == batch_id), events.where(F.col("batch") < batch_id)
-    pairs = union_all(
-        [
-            lookup(_payments(events), _orders(new), "order_id", "inner"),
-            lookup(_payments(new), _orders(old), "order_id", "inner"),
-        ]
-    )
-    return pairs.where(f"paid_at BETWEEN order_date AND order_date + INTERVAL {hours:d} HOURS")
+    return _table(spark, target).read()
 
 
-def _orders(events: DataFrame) -> DataFrame:
-    return events.where("payment_id IS NULL").select("order_id", "order_date", "net_amount")
-
-
-def _payments(events: DataFrame) -> DataFrame:
-    return events.where(present("payment_id")).select("order_id", "payment_id", "paid_at", "paid_amount")
-
-
-def _logs(spark: SparkSession, target: str) -> tuple[BatchLog, BatchLog]:
-    folder = TableFolder(spark, target)
-    return (
-        BatchLog(folder, "orders_and_payments", f"{_MATCH}, day int", f"floor(day / {_DAYS_PER_PERIOD})"),
-        BatchLog(folder, _TABLE, _MATCH, f"floor(unix_date(to_date(order_date)) / {_DAYS_PER_PERIOD})"),
-    )
+def _table(spark: SparkSession, target: str, compact_every: int = 1) -> KeyedTable:
+    key = ["order_id", "payment_id"]
+    return KeyedTable(TableFolder(spark, target), _TABLE, _MATCH, key, week_of("order_date"), compact_every)

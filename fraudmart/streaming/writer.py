@@ -2,8 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+# State that is never evicted must not live on the heap, and a batch must upload only what it has changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def week_of(moment: str) -> str:
+    """A SQL expression for the partition of a result that belongs to ``moment``."""
+    return f"floor(unix_date(to_date({moment})) / 7)"
 
 
 def checkpointed(stream: DataFrame, target: str, name: str, interval: str | None) -> DataStreamWriter:
@@ -14,3 +27,15 @@ def checkpointed(stream: DataFrame, target: str, name: str, interval: str | None
     """
     writer = stream.writeStream.option("checkpointLocation", f"{target}/_checkpoints/{name}")
     return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+
+
+def start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query with RocksDB as its state store. It copies the session's settings, which are then restored."""
+    before = {key: spark.conf.get(key, None) for key in _STATE_ON_DISK}
+    for key, value in _STATE_ON_DISK.items():
+        spark.conf.set(key, before[key] or value)
+    try:
+        return writer.start()
+    finally:
+        for key in (key for key, value in before.items() if value is None):
+            spark.conf.unset(key)

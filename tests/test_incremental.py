@@ -7,7 +7,7 @@ from fraudmart.definitions import sql_definition
 from fraudmart.functions.dates import date_key
 from fraudmart.functions.signals import city_or_unknown
 from fraudmart.operators.grouping import fraud_stats
-from fraudmart.operators.upserts import BatchLog, KeyedTable
+from fraudmart.operators.upserts import KeyedTable
 from fraudmart.plans.incremental import DailyOrderFraud, DeviceRegistry
 from fraudmart.sources.shop import read_table
 from fraudmart.storage.folder import TableFolder
@@ -75,8 +75,11 @@ def test_device_keys_stay_while_better_registrations_win(spark, tmp_path):
     )
     rows = read_table(spark, write_shop(tmp_path / "shop", {"customer_devices": devices}), "customer_devices")
     registry = DeviceRegistry(spark, str(tmp_path / "target"))
-    for delivery in ("first", "second", "third"):
-        registry.merge(rows.where(F.col("os") == delivery), initial=delivery == "first")
+    registry.merge(rows.where("os = 'first'"), initial=True)
+    first_load = file_states(tmp_path / "target" / "device_registry")
+    for delivery in ("second", "third"):
+        DeviceRegistry(spark, str(tmp_path / "target"), buckets=5).merge(rows.where(F.col("os") == delivery))
+    assert file_states(tmp_path / "target" / "device_registry") == first_load
 
     assert rows_of(registry.read(), "device_key", "device_fingerprint", "source_device_id", "change_type") == [
         (1, "b", 7, "updated"),
@@ -84,8 +87,10 @@ def test_device_keys_stay_while_better_registrations_win(spark, tmp_path):
         (3, "a", 9, "inserted"),
         (4, "c", 2, "inserted"),
     ]
+    registry.compact()
     files = file_states(tmp_path / "target" / "device_registry")
     registry.merge(rows)
+    registry.compact()
     assert file_states(tmp_path / "target" / "device_registry") == files
 
 
@@ -118,11 +123,20 @@ def test_an_upsert_that_lost_a_partition_is_finished_by_the_next(spark, tmp_path
     assert rows_of(table().read()) == [(1, "a"), (2, "changed"), (3, "new"), (11, "c")]
 
 
-def test_a_replayed_batch_replaces_its_own_rows(spark):
-    log = BatchLog(TableFolder(spark), "log", "id bigint", period="floor(id / 10)")
-    assert log.read().isEmpty()
-    for batch_id in (0, 1, 1):
-        log.append(batch_id, spark.range(-1, 1))
-    assert rows_of(log.read()) == [(-1, 0), (-1, 1), (0, 0), (0, 1)]
-    assert rows_of(log.read({-1, 5})) == [(-1, 0), (-1, 1)]
-    assert all("period=-1" in file for file in log.read({-1}).inputFiles())
+def test_deltas_count_at_once_and_are_folded_in_when_enough_have_gathered(spark, tmp_path):
+    def rows(*values):
+        return spark.createDataFrame(list(values), "id int, day int")
+
+    table = KeyedTable(TableFolder(spark, str(tmp_path)), "t", "id int, day int", ["id"], "day", compact_every=3)
+    table.upsert(rows((1, 10), (2, 20), (3, 30)))
+    table.compact()
+    files, other_day = file_states(tmp_path / "t"), file_states(tmp_path / "t" / "day=30")
+
+    table.upsert(rows((1, 20)), removed=rows((1, 10), (2, 20)))
+    table.upsert(rows((2, 20)))
+    assert rows_of(table.read([10, 20])) == [(1, 20), (2, 20)] and file_states(tmp_path / "t") == files
+
+    table.upsert(rows((4, 40)))
+    expected = [(1, 20), (2, 20), (3, 30), (4, 40)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "t"))) == rows_of(table.read()) == expected
+    assert file_states(tmp_path / "t" / "day=30") == other_day

@@ -8,8 +8,9 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
-from fraudmart.schemas.shop import SHOP_TABLES
+from fraudmart.schemas.shop import EXPORTED_TABLES
 from fraudmart.sources.shop import read_stream, read_table
+from fraudmart.storage.folder import TableFolder
 from fraudmart.streaming import alerts, bursts, payments, summary
 from tests.shops import as_arrow, awkward_shop, records
 from tests.support import in_order, rows_of
@@ -17,7 +18,7 @@ from tests.support import in_order, rows_of
 
 @pytest.fixture(scope="module")
 def shop():
-    return {name: as_arrow(SHOP_TABLES[name], rows).to_pylist() for name, rows in awkward_shop().items()}
+    return {name: as_arrow(EXPORTED_TABLES[name], rows).to_pylist() for name, rows in awkward_shop().items()}
 
 
 @pytest.fixture
@@ -29,7 +30,7 @@ def feed(spark, tmp_path):
         for name, rows in deliveries.items():
             landing = tmp_path / name
             landing.mkdir(exist_ok=True)
-            pq.write_table(as_arrow(SHOP_TABLES[name], rows), landing / f"{len(list(landing.iterdir()))}.parquet")
+            pq.write_table(as_arrow(EXPORTED_TABLES[name], rows), landing / f"{len(list(landing.iterdir()))}.parquet")
         streams = [read_stream(spark, str(tmp_path / name), name) for name in deliveries]
         start(*streams, target=str(target)).awaitTermination()
         return str(target)
@@ -86,6 +87,7 @@ def test_payments_match_whichever_side_comes_first(spark, shop, replay):
         for payment_id, paid_at, amount in matches or [(None, None, None)]:
             expected.append((order["order_id"], payment_id, placed, order["net_amount"], paid_at, amount))
     assert rows_of(payments.read_payment_matches(spark, target)) == in_order(expected)
+    assert rows_of(spark.read.parquet(f"{target}/order_payment_matches").drop("part")) == in_order(expected)
 
 
 def test_a_running_job_withdraws_unpaid_rows_on_any_day_of_the_calendar(spark, tmp_path):
@@ -104,7 +106,7 @@ def test_a_running_job_withdraws_unpaid_rows_on_any_day_of_the_calendar(spark, t
     query = payments.start_payment_matching(*streams, target, interval="100 milliseconds")
     try:
         for name, rows in arrivals.items():
-            pq.write_table(as_arrow(SHOP_TABLES[name], rows), tmp_path / "upload")
+            pq.write_table(as_arrow(EXPORTED_TABLES[name], rows), tmp_path / "upload")
             (tmp_path / "upload").rename(tmp_path / name / "rows.parquet")
             # The first wait may be ended by a trigger that listed the folder just before the file arrived.
             query.processAllAvailable()
@@ -138,7 +140,9 @@ def test_bursts_are_those_of_the_whole_history(spark, shop, replay):
         for run in own
         if device is not None and len(run) > 1
     ]
-    assert rows_of(bursts.read_device_bursts(spark, target)) == in_order(expected)
+    returned = bursts.read_device_bursts(spark, target)
+    stored = spark.read.parquet(f"{target}/device_bursts")
+    assert rows_of(returned) == rows_of(stored, *returned.columns) == in_order(expected)
 
 
 def test_one_late_order_joins_two_long_bursts(spark, feed):
@@ -155,6 +159,42 @@ def test_one_late_order_joins_two_long_bursts(spark, feed):
     assert sizes(feed(bursts.start_device_bursts, shop_orders=at(1))) == [(12,)]
 
 
+def test_a_burst_that_outlasts_a_period_is_still_extended_at_both_ends(spark, feed):
+    def hourly(hours):
+        rows = [(hour, "fp", datetime(2025, 1, 1) + timedelta(hours=hour)) for hour in hours]
+        return records("order_id device_fingerprint order_date", *rows)
+
+    feed(bursts.start_device_bursts, shop_orders=hourly(range(1, 900)))
+    target = feed(bursts.start_device_bursts, shop_orders=hourly([0, 900]))
+    assert rows_of(spark.read.parquet(f"{target}/device_bursts"), "order_count") == [(901,)]
+
+
+@pytest.mark.parametrize("job", ["bursts", "payments", "promotions"])
+def test_a_batch_with_a_late_row_reads_only_the_periods_around_its_rows(spark, feed, monkeypatch, job):
+    def deliver(first_id, weeks):
+        moments = [(first_id + week, week, datetime(2025, 1, 4) + timedelta(weeks=week)) for week in weeks]
+        twice = [(2 * key + copy, *rest) for key, *rest in moments for copy in (0, 1)]
+        orders = records("order_id customer_id order_date device_fingerprint", *((*row, "fp") for row in twice))
+        if job == "bursts":
+            return feed(bursts.start_device_bursts, shop_orders=orders)
+        if job == "payments":
+            return feed(payments.start_payment_matching, shop_orders=orders, payments=[])
+        promos = spark.sql("SELECT 1L AS promo_id, 1 AS usage_limit_per_user")
+        uses = records("order_id customer_id used_at promo_id", *((*row, 1) for row in twice))
+        return feed(partial(alerts.start_promo_limit_alerts, promos=promos), promo_usage=uses)
+
+    deliver(0, range(40))
+    opened, read_partitions = set(), TableFolder.read_partitions
+
+    def recording(folder, name, schema, column, values):
+        opened.update(values)
+        return read_partitions(folder, name, schema, column, values)
+
+    monkeypatch.setattr(TableFolder, "read_partitions", recording)
+    deliver(100, [5, 39])
+    assert 2 <= len(opened) <= 5
+
+
 def test_promo_alerts_count_an_order_once_and_follow_late_rows(spark, awkward, shop, replay):
     start = partial(alerts.start_promo_limit_alerts, promos=read_table(spark, awkward, "promo_codes"))
     target = replay(start, "promo_usage")
