@@ -74,15 +74,15 @@ def reviews_without_purchase(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def copied_review_texts(spark: SparkSession, source: Source, min_customers: int = 2, min_words: int = 5) -> DataFrame:
-    """Texts of ``min_words`` or more that several accounts posted, ignoring case and spacing.
+def copied_review_texts(spark: SparkSession, source: Source, min_customers: int = 2) -> DataFrame:
+    """Texts of any length that several accounts posted, ignoring case and spacing, with their ``word_count``.
 
     Whole texts are compared by their SHA-256 digest, so they are not shuffled; ``first_review_id`` has the text.
     """
     reviews = read_table(spark, source, "product_reviews").withColumn("wording", plain_wording("review_text"))
-    substantial = reviews.where(F.regexp_count("wording", F.lit("[^ ]+")) >= min_words)
-    texts = substantial.groupBy(F.sha2("wording", 256).alias("text_digest")).agg(
+    texts = reviews.where(present("wording")).groupBy(F.sha2("wording", 256).alias("text_digest")).agg(
         F.min("review_id").alias("first_review_id"),
+        F.max(F.regexp_count("wording", F.lit("[^ ]+"))).alias("word_count"),
         F.count_distinct("customer_id").alias("customer_count"),
         *_rating_totals(),
     )

@@ -12,6 +12,7 @@ from fraudmart.functions.signals import payment_category
 from fraudmart.operators.joins import lookup, union_all
 from fraudmart.operators.validation import broken_rules, conform_types, does_not_fit, misfits
 from fraudmart.plans.calendar import Calendar
+from fraudmart.schemas.shop import SHOP_ORDERS
 from fraudmart.schemas.star import DIM_DEVICE, DIM_LOCATION, FACT_TRANSACTIONS
 from fraudmart.sources.shop import Source, read_table, read_tables
 from fraudmart.storage.folder import TableFolder
@@ -28,8 +29,9 @@ NARROWED_ORDER_FIELDS = (
     DIM_DEVICE.field("ip_address"),
 )
 
-# Orders that agree in all of these are one purchase that was submitted more than once.
-_PURCHASE = ("customer_id", "order_date", "net_amount", "shipping_city", "device_fingerprint")
+# Orders that agree in all but what the shop itself assigns are one purchase that was submitted more than once.
+_ASSIGNED = ("order_id", "order_uuid", "status", "is_flagged", "created_at")
+_PURCHASE = [name for name in SHOP_ORDERS.columns if name not in _ASSIGNED]
 
 
 def conform_order_types(spark: SparkSession, source: Source, findings: str | None = None) -> DataFrame:
@@ -75,13 +77,17 @@ def quarantined_orders(
 
 
 def repeated_orders(spark: SparkSession, source: Source) -> DataFrame:
-    """Orders that repeat another one under a new id, and so overstate revenue, with the id of the original."""
-    orders = read_table(spark, source, "shop_orders")
-    purchases = orders.groupBy(*_PURCHASE).agg(
+    """Orders that repeat another one under a new id, and so overstate revenue, with the id of the original.
+
+    Everything that the buyer submitted must agree. It is compared by a digest, so addresses are not shuffled.
+    """
+    content = F.to_json(F.array(*(F.col(name).cast("string") for name in _PURCHASE)))
+    orders = read_table(spark, source, "shop_orders").withColumn("purchase", F.unhex(F.sha2(content, 256)))
+    purchases = orders.groupBy("purchase").agg(
         F.min("order_id").alias("original_order_id"), F.count("*").alias("copies")
     )
     return (
-        lookup(orders, purchases.where("copies > 1"), _PURCHASE, "inner")
+        lookup(orders, purchases.where("copies > 1"), "purchase", "inner")
         .where("order_id != original_order_id")
         .select("order_id", "original_order_id", "customer_id", "order_date", "net_amount", "is_flagged")
     )

@@ -80,14 +80,15 @@ def promo_log_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Per promotion, how far the redemption log, on which its limits are enforced, disagrees with the orders.
 
     A use is a distinct order and promotion. It is *unlogged* if only the order names the promotion, and
-    *unbacked* if only the log does; ``repeated_entries`` counts the log's rows beyond one per use.
+    *unbacked* if only the log does; ``repeated_entries`` counts the log's rows beyond one per use. A log row that
+    names no order is an unbacked use of its own, and those that name no promotion are reported under null.
     """
     orders, usage = read_tables(spark, source, "shop_orders", "promo_usage")
     keys = ["promo_id", "order_id"]
-    mentions = union_all([orders.select(*keys, "discount_amount"), usage.select(*keys, "usage_id")])
+    ordered = orders.where(present("promo_id")).select(*keys, "discount_amount")
     uses = (
-        mentions.where(present(*keys))
-        .groupBy(*keys)
+        union_all([ordered, usage.select(*keys, "usage_id")])
+        .groupBy(*keys, F.when(F.isnull("order_id"), F.col("usage_id")))
         .agg(
             F.bool_or(F.isnull("usage_id")).alias("is_ordered"),
             F.count("usage_id").alias("entries"),
