@@ -1,7 +1,7 @@
 """The dashboard's views of the daily fraud summary.
 
-``trailing_rates`` and ``worst_cities`` take the summary table of any loaded warehouse. The two jobs load that
-table from the source first.
+``trailing_rates`` and ``worst_cities`` take the summary table of any loaded warehouse. The two jobs read that
+table from ``target``, and load it from the source only if there is none.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from fraudmart.functions.dates import day_of_key
 from fraudmart.functions.measures import money_total, rate
 from fraudmart.operators.grouping import with_fraud_rate
 from fraudmart.plans.loads import daily_fraud_summary
+from fraudmart.plans.refresh import finished_warehouse
+from fraudmart.schemas.star import DAILY_SUMMARY
 from fraudmart.sources.shop import Source
 
 
@@ -38,14 +40,20 @@ def worst_cities(summary: DataFrame, top: int = 5) -> DataFrame:
     )
 
 
-def fraud_trend(spark: SparkSession, source: Source) -> DataFrame:
+def fraud_trend(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Daily and trailing seven-day fraud rates per type of fraud."""
-    return trailing_rates(daily_fraud_summary(spark, source))
+    return trailing_rates(_summary(spark, source, target))
 
 
-def top_fraud_cities(spark: SparkSession, source: Source) -> DataFrame:
+def top_fraud_cities(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """The five cities with the highest fraud rate per type of fraud."""
-    return worst_cities(daily_fraud_summary(spark, source))
+    return worst_cities(_summary(spark, source, target))
+
+
+def _summary(spark: SparkSession, source: Source, target: str | None) -> DataFrame:
+    if target is None:
+        return daily_fraud_summary(spark, source)
+    return finished_warehouse(spark, source, target).read(DAILY_SUMMARY)
 
 
 def _counts() -> list[Column]:

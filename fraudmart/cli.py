@@ -16,11 +16,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudmart.plans.calendar import Calendar
-from fraudmart.plans.databases import create_warehouse_tables, publish
-from fraudmart.plans.refresh import QUALITY_REPORT, RefreshOptions, refresh
-from fraudmart.plans.warehouse import Warehouse
+from fraudmart.plans.databases import publish, publish_warehouse_schema
+from fraudmart.plans.refresh import RefreshOptions, refresh
+from fraudmart.plans.warehouse import QUALITY_REPORT, Warehouse
+from fraudmart.quality.audit import audit_stored_warehouse
 from fraudmart.session import build_session
-from fraudmart.sources.database import Database, read_shop
+from fraudmart.sources.database import Database, snapshot_shop
 from fraudmart.sources.shop import Source
 
 _JOB_PACKAGES = ("fraudmart.plans", "fraudmart.quality", "fraudmart.analytics", "fraudmart.models")
@@ -89,10 +90,20 @@ def _publish(options: argparse.Namespace) -> None:
     spark = build_session()
     tables = Warehouse(spark, options.target).completed_tables()
     if options.create_tables:
-        create_warehouse_tables(spark, options.database)
+        too_long = publish_warehouse_schema(spark, tables, options.database).where("too_long_rows > 0")
+        if not too_long.isEmpty():
+            too_long.show(truncate=False)
+            raise SystemExit("some values do not fit their columns; no rows were sent")
     publish(spark, tables, options.database).show(truncate=False)
 
 
+def _audit(options: argparse.Namespace) -> None:
+    disagreements = audit_stored_warehouse(build_session(), options.target)
+    if count := disagreements.count():
+        disagreements.show(truncate=False)
+        raise SystemExit(f"{count} rows of the summary disagree with the facts")
+
+
 def _argument(job: Callable, assignment: str) -> tuple[str, object]:
     """An optional argument of ``job`` from ``name=value``, with the type of its default."""
     name, _, text = assignment.partition("=")
@@ -107,7 +118,7 @@ def _argument(job: Callable, assignment: str) -> tuple[str, object]:
 
 
 def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
-    return options.source or read_shop(spark, options.source_database)
+    return options.source or snapshot_shop(spark, options.source_database)
 
 
 def _database(file: str) -> Database:
@@ -144,6 +155,10 @@ def _parser() -> argparse.ArgumentParser:
     copy = commands.add_parser("publish", help="reload the tables of a finished warehouse in a SQL database")
     copy.add_argument("--target", required=True, help="the folder of the warehouse")
     copy.add_argument("--database", required=True, type=_database, metavar="FILE", help="a JDBC connection as JSON")
-    copy.add_argument("--create-tables", action="store_true", help="first create the tables with their constraints")
+    copy.add_argument("--create-tables", action="store_true", help="first drop and create the tables, with constraints")
     copy.set_defaults(command=_publish)
+
+    audit = commands.add_parser("audit", help="measure a loaded warehouse and compare its summary with its facts")
+    audit.add_argument("--target", required=True, help="the folder of the warehouse")
+    audit.set_defaults(command=_audit)
     return parser

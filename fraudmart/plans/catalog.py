@@ -10,7 +10,7 @@ from fraudmart.operators.grouping import row_counts
 from fraudmart.plans.warehouse import Warehouse
 from fraudmart.schemas import Table
 from fraudmart.schemas.shop import SHOP_TABLES
-from fraudmart.schemas.star import FACTS, STAR_TABLES
+from fraudmart.schemas.star import STAR_TABLES
 from fraudmart.session import concurrently
 from fraudmart.sources.shop import table_path
 from fraudmart.storage.files import StoragePath
@@ -35,7 +35,7 @@ def register_tables(source: str, warehouse: Warehouse, namespace: str) -> None:
     def register_star(table: Table) -> None:
         location = warehouse.tables.file(table.name)
         location.make_folder()
-        _recreate(spark, namespace, table, location, by_day=warehouse.partition_facts and table in FACTS)
+        _recreate(spark, namespace, table, location, by_day=bool(warehouse.partition_column(table)))
 
     concurrently(spark, (partial(register_source, table) for table in SHOP_TABLES.values()))
     concurrently(spark, (partial(register_star, table) for table in STAR_TABLES.values()))
@@ -58,10 +58,8 @@ def describe_tables(spark: SparkSession, namespace: str) -> DataFrame:
 def create_catalog_tables(
     spark: SparkSession, source: str, target: str | None = None, namespace: str = "fraudmart"
 ) -> DataFrame:
-    """Set up the catalog, repeat the setup over the existing tables as a redeployment does, and describe it."""
-    warehouse = Warehouse(spark, target)
-    register_tables(source, warehouse, namespace)
-    register_tables(source, warehouse, namespace)
+    """Name the source and the tables of ``target`` in the catalog, replacing earlier entries, and describe them."""
+    register_tables(source, Warehouse(spark, target), namespace)
     return describe_tables(spark, namespace)
 
 

@@ -13,6 +13,9 @@ from fraudmart.schemas import Table, star
 
 Dimensions = Mapping[str, DataFrame]
 
+# The shop's ids that identify a row of the transaction fact.
+LINE_KEY = ("order_id", "order_item_id", "payment_id", "shipment_id")
+
 # For each surrogate key: its dimension, and the shop's columns that hold the natural key.
 _KEYS = {
     "customer_key": (star.DIM_CUSTOMER, ["customer_id"]),
@@ -26,13 +29,11 @@ _KEYS = {
 def transaction_facts(keyed_lines: DataFrame) -> DataFrame:
     """One row per order line. A ghost, an order without items, becomes one unit priced at the order's total.
 
-    ``order_item_id``, ``order_date`` and ``copy_id`` are not loaded; they serve to number the rows.
+    ``order_date`` and the ids of the item, payment and shipment are not loaded; they identify and number the rows.
     """
     return keyed_lines.withColumn("date_key", date_key("order_date")).selectExpr(
-        "order_id",
-        "order_item_id",
+        *LINE_KEY,
         "order_date",
-        "copy_id",
         "date_key",
         *_KEYS,
         "IF(order_item_id IS NULL, 1, quantity) AS quantity",
@@ -81,6 +82,11 @@ def refund_facts(refunds: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
 
 
+def shop_key_of(dimension: Table) -> list[str]:
+    """The shop's columns that hold the natural key of a dimension."""
+    return dict(_KEYS.values())[dimension]
+
+
 def key_map(dimensions: Dimensions, key: str) -> DataFrame:
     """The values of a surrogate ``key`` beside their natural keys, under the shop's column names."""
     dimension, shop_columns = _KEYS[key]
@@ -93,8 +99,9 @@ def with_surrogate_keys(rows: DataFrame, dimensions: Dimensions, *keys: str) ->
     Name the keys that replace text first, so that the rows are narrow by the time of the later shuffles.
     """
     for key in keys:
-        _, shop_columns = _KEYS[key]
-        rows = lookup(rows, key_map(dimensions, key), shop_columns)
+        (_, shop_columns), known = _KEYS[key], key_map(dimensions, key)
+        # Only the second part of a composite key may be null.
+        rows = lookup(rows, known, shop_columns) if len(shop_columns) > 1 else rows.join(known, shop_columns, "left")
     return rows
 
 
@@ -102,5 +109,5 @@ def with_natural_keys(rows: DataFrame, fact: Table, dimensions: Dimensions) -> D
     """The loaded ``rows`` of a fact, with each surrogate key replaced by the natural key of its dimension."""
     replacements = {key: dimension.natural_key for key, (dimension, _) in _KEYS.items() if key in fact.columns}
     for key, natural_key in replacements.items():
-        rows = lookup(rows, key_map(dimensions, key).toDF(key, *natural_key), key)
+        rows = rows.join(key_map(dimensions, key).toDF(key, *natural_key), key, "left")
     return rows.select([column for name in fact.columns for column in replacements.get(name, [name])])

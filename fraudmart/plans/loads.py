@@ -1,7 +1,7 @@
 """Jobs that rebuild one warehouse table, and whatever it refers to, straight from the shop's tables.
 
-Surrogate keys are given out anew by every load. Reloading a dimension into a ``target`` that holds facts
-therefore calls for reloading those facts too; ``warehouse_full_refresh`` keeps all ten tables consistent.
+Surrogate keys are given out anew by every load. So before a dimension is replaced, the stored facts that refer to it
+are emptied, and afterwards they are filled again. No reader ever finds a key that points to the wrong row.
 """
 
 from __future__ import annotations
@@ -10,7 +10,9 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fraudmart.operators.grouping import row_counts
 from fraudmart.plans.facts import with_natural_keys
+from fraudmart.plans.refresh import finished_warehouse
 from fraudmart.plans.star import SourceInputs
 from fraudmart.plans.warehouse import Warehouse
 from fraudmart.schemas import Table, star
@@ -62,7 +64,7 @@ def load_fact_refunds(spark: SparkSession, source: Source, target: str | None =
 
 def daily_fraud_summary(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the three facts, then replace and return their summary by day, city and type of fraud."""
-    return _load_facts(spark, source, target, *star.FACTS).load_summary()
+    return _load_facts(spark, source, target, *star.FACTS, star.DAILY_SUMMARY).read(star.DAILY_SUMMARY)
 
 
 def daily_fraud_summary_by_order(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -70,6 +72,35 @@ def daily_fraud_summary_by_order(spark: SparkSession, source: Source, target: st
     return _load_facts(spark, source, target, *star.FACTS).summary(once_per_order=True)
 
 
+def reload_dimension_cascade(
+    spark: SparkSession, source: Source, target: str | None = None, dimension: str = "dim_device"
+) -> DataFrame:
+    """Reload any one dimension of a finished warehouse and the facts that refer to it, and count all ten tables."""
+    job = _job_name([star.STAR_TABLES[dimension]])
+    root = finished_warehouse(spark, source, target, despite=job).tables.root
+    return row_counts(_load(spark, source, root, [star.STAR_TABLES[dimension]]).read_all())
+
+
+def replace_dimensions(warehouse: Warehouse, source: Source, dimensions: Collection[Table]) -> list[Table]:
+    """Empty the stored tables that refer to ``dimensions``, replace those, and return the tables that were emptied."""
+    if not set(dimensions) <= {star.DIM_DATE, *star.DIMENSIONS}:
+        raise ValueError("only dimensions can be replaced")
+    warehouse.validate(SourceInputs(warehouse.spark, source), set(dimensions) - {star.DIM_DATE})
+    emptied = list(filter(warehouse.has, star.tables_referring_to(*dimensions)))
+    warehouse.empty(emptied)
+    warehouse.load(dimensions)
+    return emptied
+
+
+def refill(warehouse: Warehouse, source: Source, tables: Collection[Table]) -> None:
+    """Load the facts among ``tables`` with the keys of the stored dimensions, and then any summary."""
+    facts = [fact for fact in star.FACTS if fact in tables]
+    warehouse.validate(SourceInputs(warehouse.spark, source), facts)
+    warehouse.load(facts)
+    if star.DAILY_SUMMARY in tables or facts and warehouse.has(star.DAILY_SUMMARY):
+        warehouse.load_summary()
+
+
 def _load_dimension(spark: SparkSession, source: Source, target: str | None, dimension: Table) -> DataFrame:
     return _load(spark, source, target, [dimension]).read(dimension)
 
@@ -81,17 +112,17 @@ def _load_fact(spark: SparkSession, source: Source, target: str | None, fact: Ta
 
 def _load_facts(spark: SparkSession, source: Source, target: str | None, *facts: Table) -> Warehouse:
     dimensions = {parent for fact in facts for parent in star.dimensions_of(fact).values()}
-    return _load(spark, source, target, dimensions, facts)
+    return _load(spark, source, target, {star.DIM_DATE, *dimensions}, facts)
 
 
 def _load(
     spark: SparkSession, source: Source, target: str | None, dimensions: Collection[Table], facts: Sequence[Table] = ()
 ) -> Warehouse:
     warehouse = Warehouse(spark, target)
-    warehouse.progress.forget()
-    inputs = SourceInputs(spark, source)
-    warehouse.validate(inputs, dimensions)
-    warehouse.validate(inputs, facts)
-    warehouse.load([star.DIM_DATE, *dimensions] if facts else dimensions)
-    warehouse.load(facts)
+    with warehouse.maintenance(_job_name(dimensions)):
+        refill(warehouse, source, {*facts, *replace_dimensions(warehouse, source, dimensions)})
     return warehouse
+
+
+def _job_name(dimensions: Collection[Table]) -> str:
+    return f"reload {', '.join(sorted(dimension.name for dimension in dimensions))}"

@@ -9,7 +9,7 @@ from fraudmart.storage.files import StoragePath
 
 
 class UnfinishedRefreshError(RuntimeError):
-    """The warehouse's tables do not come from one finished refresh, so they may not agree with each other."""
+    """A job has left the warehouse's tables unfinished, so they may not agree with each other."""
 
 
 class Progress:
@@ -21,10 +21,16 @@ class Progress:
     def record(self, run: str, pending: Sequence[str]) -> None:
         self._file.write_text(json.dumps({"run": run, "pending": pending}))
 
-    def forget(self) -> None:
-        """Withdraw the record, because tables are about to change outside a refresh."""
-        if self._file.exists():
-            self._file.write_text("{}")
+    def begin(self, job: str) -> None:
+        """Note that ``job`` is about to change tables outside a refresh. A stopped refresh can no longer resume."""
+        self.record("", sorted({*self.unfinished(), job}))
+
+    def end(self, job: str) -> None:
+        self.record("", [step for step in self.unfinished() if step != job])
+
+    def unfinished(self) -> list[str]:
+        """The steps and jobs that have not ended."""
+        return self._read().get("pending", [])
 
     def pending_steps(self, run: str) -> list[str]:
         """What is left of ``run``; nothing if it has finished or is not the recorded run."""

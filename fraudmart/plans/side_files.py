@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from fraudmart.functions.parsing import parse_or_null
 from fraudmart.operators.joins import union_all
 from fraudmart.schemas.shop import SHOP_ORDERS
 from fraudmart.session import concurrently
-from fraudmart.sources.csv_files import PROMO_FILE_FIELDS, header_column, read_declared, read_inferred
+from fraudmart.sources.csv_files import PROMO_FILE_FIELDS, CsvFile, header_column, read_declared
 from fraudmart.storage.files import StoragePath
 from fraudmart.storage.folder import TableFolder
 
@@ -23,23 +24,38 @@ SIDE_FILES = ("customer_complaints", "ip_device_log", "promo_codes")
 _PROFILE = "file_name string, column_name string, column_position int, row_count bigint, null_count bigint"
 
 
-def stage_side_files(staging: TableFolder, folder: str, names: Sequence[str] = SIDE_FILES) -> dict[str, DataFrame]:
-    """Stage each ``<folder>/<name>.csv`` as a typed table. Absent files, and those without a header, are skipped."""
+def side_file_paths(folder: str | None) -> dict[str, str]:
+    return {name: f"{folder}/{name}.csv" for name in SIDE_FILES} if folder else {}
 
-    def stage(name: str) -> DataFrame | None:
-        path = f"{folder}/{name}.csv"
-        if not StoragePath(staging.spark, path).exists():
-            return None
-        rows = read_inferred(staging.spark, path)
-        return staging.replace(name, rows) if rows.columns else None
 
-    staged = concurrently(staging.spark, (partial(stage, name) for name in names))
-    return {name: rows for name, rows in zip(names, staged) if rows is not None}
+def stage_csv(staging: TableFolder, name: str, file: CsvFile, strict: bool = False) -> DataFrame:
+    """Stage the well-formed records as a typed table, and the others whole as ``quarantine/<name>``.
+
+    With ``strict``, a malformed record fails the job before anything is staged.
+    """
+    if strict:
+        file.checked()
+    staging.subfolder("quarantine").replace(name, file.malformed())
+    return staging.replace(name, file.typed())
+
+
+def stage_side_files(staging: TableFolder, folder: str | None, strict: bool = False) -> dict[str, DataFrame]:
+    """Stage each side file in ``folder``. Of one that is absent or has no header, no earlier rows are left."""
+    spark = staging.spark
+    paths = {name: path for name, path in side_file_paths(folder).items() if StoragePath(spark, path).exists()}
+    parsed = concurrently(spark, (partial(CsvFile, spark, path) for path in paths.values()))
+    files = {name: file.checked() if strict else file for name, file in zip(paths, parsed) if file.columns}
+
+    for name, tables in product(set(SIDE_FILES) - set(files), (staging, staging.subfolder("quarantine"))):
+        if tables.file(name).exists():
+            tables.replace(name, spark.sql("SELECT CAST(NULL AS STRING) AS record WHERE false"))
+    staged = concurrently(spark, (partial(stage_csv, staging, name, file) for name, file in files.items()))
+    return dict(zip(files, staged))
 
 
-def ingest_side_files(spark: SparkSession, folder: str, staging: str | None = None) -> DataFrame:
+def ingest_side_files(spark: SparkSession, folder: str, staging: str | None = None, strict: bool = False) -> DataFrame:
     """Stage the side files that are present, and report the position and missing values of each column."""
-    return _column_profiles(spark, stage_side_files(TableFolder(spark, staging), folder))
+    return _column_profiles(spark, stage_side_files(TableFolder(spark, staging), folder, strict))
 
 
 def read_promo_file(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:

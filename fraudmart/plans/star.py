@@ -16,8 +16,12 @@ from fraudmart.plans.calendar import Calendar
 from fraudmart.schemas import Table
 from fraudmart.schemas.star import DIMENSIONS, FACT_REFUNDS, FACT_TRANSACTIONS, FACTS
 from fraudmart.session import concurrently
-from fraudmart.sources.shop import Source, read_table, read_tables
+from fraudmart.sources.shop import Source, read_table, read_tables, with_tables
 from fraudmart.storage.folder import TableFolder
+from fraudmart.storage.scratch import Scratch
+
+# The payment dimension is broadcast if it has no more rows than this. Shops have a few dozen.
+_BROADCAST_CHANNELS = 10_000
 
 
 class StarInputs(ABC):
@@ -66,10 +70,7 @@ class StarInputs(ABC):
 
     @abstractmethod
     def keyed_lines(self, keyed_dimensions: facts.Dimensions) -> DataFrame:
-        """One row per combination of an order's items, payments and shipments, with all five surrogate keys.
-
-        ``copy_id`` varies among rows that are otherwise equal, so that a sort can divide any number of them.
-        """
+        """One row per combination of an order's items, payments and shipments, with all five surrogate keys."""
 
     @abstractmethod
     def reviews(self) -> DataFrame:
@@ -87,6 +88,13 @@ class SourceInputs(StarInputs):
         self._spark = spark
         self._source = source
 
+    @classmethod
+    def of_orders(cls, spark: SparkSession, source: Source, orders: DataFrame) -> SourceInputs:
+        """Inputs with just these orders. If they are few, their items, payments and parcels are found by a scan."""
+        children = ("order_items", "payments", "shipments")
+        own = {name: extracts.of_known_orders(read_table(spark, source, name), orders) for name in children}
+        return cls(spark, with_tables(spark, source, shop_orders=orders, **own))
+
     def _table(self, name: str) -> DataFrame:
         return read_table(self._spark, self._source, name)
 
@@ -114,7 +122,6 @@ class SourceInputs(StarInputs):
             *read_tables(self._spark, self._source, "order_items", "payments", "shipments"),
             goods=facts.key_map(keyed_dimensions, "product_key"),
         )
-        lines = lines.withColumn("copy_id", F.hash("payment_id", "shipment_id"))
         return facts.with_surrogate_keys(lines, keyed_dimensions, "payment_key")
 
     def reviews(self) -> DataFrame:
@@ -126,10 +133,18 @@ class SourceInputs(StarInputs):
 
 
 class StagedInputs(StarInputs):
-    """Inputs from the five staged extracts alone, so that every table sees the same state of the shop."""
+    """Inputs from the five staged extracts alone, so that every table sees the same state of the shop.
+
+    Whatever concerns an order as a whole is worked out on one narrow row per order, which is staged here first.
+    """
 
     def __init__(self, staging: TableFolder):
         self._staging = staging
+        place = ("shipping_city", "shipping_province", "shipping_lat", "shipping_lng")
+        headers = self._lines().selectExpr(
+            "order_id", "order_date", "customer_id", *place, "device_fingerprint", "order_ip AS ip_address"
+        )
+        self._orders = staging.replace("order_headers", headers.distinct())
 
     def _lines(self) -> DataFrame:
         return self._staging.read("transactions")
@@ -143,7 +158,7 @@ class StagedInputs(StarInputs):
         return found.select("product_id", *extracts.PRODUCT_COLUMNS).drop("cost_price").distinct()
 
     def orders(self) -> DataFrame:
-        return self._lines().withColumnRenamed("order_ip", "ip_address")
+        return self._orders
 
     def payments(self) -> DataFrame:
         return self._lines()
@@ -152,9 +167,14 @@ class StagedInputs(StarInputs):
         return self._staging.read_numbered("devices", "device_id")
 
     def keyed_lines(self, keyed_dimensions: facts.Dimensions) -> DataFrame:
-        keys = ("payment_key", "location_key", "device_key", "product_key", "customer_key")
-        lines = self._lines().withColumn("copy_id", F.col("_metadata.row_index"))
-        return facts.with_surrogate_keys(lines, keyed_dimensions, *keys)
+        of_order = ("location_key", "device_key", "customer_key")
+        orders = facts.with_surrogate_keys(self._orders, keyed_dimensions, *of_order).select("order_id", *of_order)
+        channels = keyed_dimensions["dim_payment_method"]
+        if channels.count() <= _BROADCAST_CHANNELS:
+            keyed_dimensions = {**keyed_dimensions, "dim_payment_method": F.broadcast(channels)}
+        # However large the dimensions are, the lines are shuffled twice at most: by product and by order.
+        lines = facts.with_surrogate_keys(self._lines(), keyed_dimensions, "payment_key", "product_key")
+        return lines.join(orders, "order_id")
 
     def reviews(self) -> DataFrame:
         return self._staging.read("reviews")
@@ -177,13 +197,32 @@ def validated(rows: DataFrame, table: Table, calendar: Calendar) -> DataFrame:
     return rows.withColumn("broken_rules", broken_rules(rules))
 
 
+def accepted_rows(verdicts: DataFrame) -> DataFrame:
+    return verdicts.where("broken_rules = ''")
+
+
+def rejected_rows(verdicts: DataFrame) -> DataFrame:
+    """The rows that break a rule, with ``broken_rules`` as an array."""
+    return verdicts.where("broken_rules != ''").withColumn("broken_rules", F.split("broken_rules", ","))
+
+
+def with_next_keys(rows: DataFrame, table: Table, keyed: DataFrame, scratch: Scratch) -> DataFrame:
+    """Give new ``rows`` of a table the surrogate keys that follow the highest in ``keyed``, if it has such keys."""
+    if not numbering_order(table):
+        return rows
+    highest = keyed.agg(F.max(table.id_column)).first()[0] or 0
+    numbered = number_rows(rows, numbering_order(table), table.id_column, scratch)
+    return numbered.withColumn(table.id_column, F.col(table.id_column) + highest)
+
+
 def numbering_order(table: Table) -> list[Column | str]:
     """The order in which a table's surrogate keys are given out; empty if it keeps the source's ids.
 
-    It settles the place of all but identical rows, so the keys do not depend on the order of the input.
+    It settles the place of every row, so the keys do not depend on the order of the input.
     """
     if table is FACT_TRANSACTIONS:
-        return [F.isnull("order_item_id"), "order_date", "order_id", "order_item_id", "payment_key", "copy_id"]
+        ties = ("order_id", "order_item_id", "payment_key", "payment_id", "shipment_id")
+        return [F.isnull("order_item_id"), "order_date", *ties]
     return [F.asc_nulls_last(name) for name in table.natural_key] if table in DIMENSIONS else []
 
 
@@ -194,7 +233,7 @@ def stage_star_schema(spark: SparkSession, source: Source, staging: str | None =
     Writes and returns a manifest of the eight tables.
     """
     folder = TableFolder(spark, staging)
-    extracts.stage_extracts(folder, source)
+    extracts.stage_extracts(folder, source, line_ids=True)
     inputs = StagedInputs(folder)
     star: dict[str, DataFrame] = {}
 

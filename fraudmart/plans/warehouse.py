@@ -10,7 +10,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 from fraudmart.operators.validation import cast_to
 from fraudmart.plans.calendar import Calendar, date_dimension
 from fraudmart.plans.progress import Progress, UnfinishedRefreshError
-from fraudmart.plans.star import StarInputs, numbering_order, validated
+from fraudmart.plans.reports import quality_report
+from fraudmart.plans.star import StarInputs, accepted_rows, numbering_order, rejected_rows, validated
 from fraudmart.plans.summary import summarize
 from fraudmart.schemas import Table
 from fraudmart.schemas.star import (
@@ -33,26 +36,36 @@ from fraudmart.schemas.star import (
 )
 from fraudmart.session import concurrently
 from fraudmart.storage.folder import TableFolder
+from fraudmart.storage.records import Record
+from fraudmart.storage.scratch import Scratch
+
+QUALITY_REPORT = "quality_report"
+
+_MISSING_TABLES = "load the missing tables"
 
 
 class Warehouse:
     """The tables under ``root``, or under a new folder in shared working storage if there is none.
 
-    ``partition_facts`` stores each fact in one folder per day. Without it each file of a fact is still in date
-    order, so that Parquet statistics can skip most of it.
+    ``partition_facts`` stores the facts and the summary in one folder per day. Without it each file of a fact is
+    still in date order, so that Parquet statistics can skip most of it. A warehouse remembers this choice and its
+    ``calendar``, so jobs that do not name them keep them.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str | None = None,
-        calendar: Calendar = Calendar(),
-        partition_facts: bool = False,
+        calendar: Calendar | None = None,
+        partition_facts: bool | None = None,
     ):
         self.spark = spark
-        self.calendar = calendar
-        self.partition_facts = partition_facts
         self.tables = TableFolder(spark, root)
+        self._layout = Record(self.tables, "_layout")
+        stored = self._layout.read()
+        days = [date.fromisoformat(day) for day in stored.get("calendar", [])]
+        self.calendar = calendar or (Calendar(*days[:2], tuple(days[2:])) if days else Calendar())
+        self.partition_facts = stored.get("partition_facts", False) if partition_facts is None else partition_facts
         self.quarantine = self.tables.subfolder("quarantine")
         self.staging = self.tables.subfolder("staging")
         self.progress = Progress(self.tables.file("_refresh.json"))
@@ -67,16 +80,34 @@ class Warehouse:
     def read_all(self, tables: Iterable[Table] = tuple(STAR_TABLES.values())) -> dict[str, DataFrame]:
         return {table.name: self.read(table) for table in tables}
 
+    def has(self, table: Table) -> bool:
+        return bool(self.tables.file(table.name).children())
+
+    def partition_column(self, table: Table) -> str | None:
+        return "date_key" if self.partition_facts and table in (*FACTS, DAILY_SUMMARY) else None
+
     def completed_tables(self) -> dict[str, DataFrame]:
-        """The ten tables by name, provided that they all come from one finished refresh."""
+        """The ten tables by name, provided that no job has left them unfinished."""
         if not self.progress.is_complete():
             raise UnfinishedRefreshError(f"no finished refresh in {self.tables.root}")
         return self.read_all()
 
+    @contextmanager
+    def maintenance(self, job: str) -> Iterator[None]:
+        """Keep the warehouse marked as unfinished until ``job`` has ended, and then measure it anew."""
+        self.progress.begin(job)
+        yield
+        if all(map(self.has, STAR_TABLES.values())):
+            self.write_report()
+            self.progress.end(_MISSING_TABLES)
+        else:
+            self.progress.begin(_MISSING_TABLES)
+        self.progress.end(job)
+
     def validate(self, inputs: StarInputs, tables: Iterable[Table]) -> None:
         """Build ``tables`` and stage each row with its verdict, leaving the loaded tables as they are.
 
-        A fact is keyed against the accepted rows of its dimensions, so validate those in an earlier call.
+        A fact is keyed against dimensions that are validated and not yet loaded, and else against the stored ones.
         """
         concurrently(self.spark, (partial(self._validate, inputs, table) for table in tables))
 
@@ -87,13 +118,12 @@ class Warehouse:
                 rows = self._validated.read_numbered(table.name, table.id_column)
             else:
                 rows = self._validated.read(table.name)
-            self._accepted[table.name] = cast_to(rows.where("broken_rules = ''"), table.fields)
+            self._accepted[table.name] = cast_to(accepted_rows(rows), table.fields)
         return self._accepted[table.name]
 
     def rejected(self, table: Table) -> DataFrame:
         """The validated rows that break a rule, with the array ``broken_rules``."""
-        rows = self._validated.read(table.name).where("broken_rules != ''")
-        return rows.withColumn("broken_rules", F.split("broken_rules", ","))
+        return rejected_rows(self._validated.read(table.name))
 
     def load(self, tables: Iterable[Table]) -> None:
         """Replace ``tables`` by their accepted rows and their quarantines by the rejected ones."""
@@ -105,16 +135,49 @@ class Warehouse:
                 writes += [partial(self._load_accepted, table), partial(self._load_rejected, table)]
         concurrently(self.spark, writes)
 
+    def empty(self, tables: Iterable[Table]) -> None:
+        """Leave ``tables`` with their schemas and no rows."""
+        for table in tables:
+            self.tables.replace(table.name, self.spark.read.schema(table.ddl).parquet())
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        self.tables.append(table.name, rows, self.partition_column(table))
+
     def summary(self, once_per_order: bool = False) -> DataFrame:
         """A roll-up of the loaded facts by day, city and type of fraud."""
         return summarize(self.read_all([*FACTS, DIM_LOCATION, DIM_CUSTOMER]), once_per_order)
 
     def load_summary(self) -> DataFrame:
         """Replace the stored daily summary, and return it."""
-        return self.tables.replace(DAILY_SUMMARY.name, self.summary())
+        self.tables.replace(DAILY_SUMMARY.name, self.summary(), self.partition_column(DAILY_SUMMARY))
+        return self.read(DAILY_SUMMARY)
+
+    def update_summary(self, days: Collection[int]) -> None:
+        """Roll up just these days anew. The summary's other days stay as they are."""
+        if not days:
+            return
+        on_days = F.col("date_key").isin(list(days))
+        facts = {name: rows.where(on_days) for name, rows in self.read_all(FACTS).items()}
+        with Scratch() as scratch:
+            fresh = scratch.store(summarize(facts | self.read_all([DIM_LOCATION, DIM_CUSTOMER])))
+            if self.partition_facts:
+                self.tables.replace_partitions(DAILY_SUMMARY.name, fresh, "date_key", days)
+            elif self.read(DAILY_SUMMARY).inputFiles():
+                kept = self.read(DAILY_SUMMARY).where(~on_days)
+                self.tables.replace(DAILY_SUMMARY.name, scratch.store(kept).unionByName(fresh))
+            else:
+                # An earlier attempt stopped while it was replacing the table.
+                self.load_summary()
+
+    def write_report(self) -> DataFrame:
+        """Measure the ten tables as they are stored, and keep the figures beside them."""
+        return self.tables.replace(QUALITY_REPORT, quality_report(self.read_all()))
 
     def _validate(self, inputs: StarInputs, table: Table) -> None:
-        dimensions = {parent.name: self.accepted(parent) for parent in dimensions_of(table).values()}
+        dimensions = {
+            parent.name: self._accepted[parent.name] if parent.name in self._accepted else self.read(parent)
+            for parent in dimensions_of(table).values()
+        }
         rows = validated(inputs.rows_of(table, dimensions), table, self.calendar)
         if order := numbering_order(table):
             # Rejected rows sort last, so the places of the accepted ones run from 1 without a gap.
@@ -125,11 +188,13 @@ class Warehouse:
         self.accepted(table)
 
     def _load_calendar(self) -> None:
+        days = (self.calendar.first_day, self.calendar.last_day, *self.calendar.holidays)
+        self._layout.write({"calendar": [day.isoformat() for day in days], "partition_facts": self.partition_facts})
         self.tables.replace(DIM_DATE.name, date_dimension(self.spark, self.calendar))
 
     def _load_accepted(self, table: Table) -> None:
-        partition_by = "date_key" if self.partition_facts and table in FACTS else None
-        self.tables.replace(table.name, self.accepted(table), partition_by)
+        self.tables.replace(table.name, self.accepted(table), self.partition_column(table))
+        del self._accepted[table.name]
 
     def _load_rejected(self, table: Table) -> None:
         self.quarantine.replace(table.name, self.rejected(table))

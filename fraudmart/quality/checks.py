@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudmart.operators.joins import union_all
 from fraudmart.plans.calendar import Calendar
 from fraudmart.plans.extracts import with_payment_copies
-from fraudmart.plans.refresh import refresh
+from fraudmart.plans.refresh import finished_warehouse
 from fraudmart.quality.constraints import (
     ForeignKey,
     InRange,
@@ -130,9 +130,9 @@ def audit_constraints(tables: Tables, findings: TableFolder) -> DataFrame:
 
 
 def check_warehouse_constraints(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Refresh the warehouse, then confirm from the written files that no constraint is violated."""
-    warehouse = refresh(spark, source, target)
-    return audit_constraints(warehouse.completed_tables(), warehouse.tables.subfolder("findings"))
+    """Count violated constraints in the stored tables of ``target``, which is built only if there is none."""
+    warehouse = finished_warehouse(spark, source, target)
+    return audit_constraints(warehouse.read_all(), warehouse.tables.subfolder("findings"))
 
 
 def _read(spark: SparkSession, source: Source, names: Iterable[str]) -> dict[str, DataFrame]:

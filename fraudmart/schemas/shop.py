@@ -253,3 +253,23 @@ SHOP_TABLES = {
         PROMO_USAGE,
     )
 }
+
+
+def _correction_log(name: str, table: Table) -> Table:
+    header = (
+        Field("correction_id", "bigint", required=True),
+        Field("corrected_at", SHOP_TIME, required=True),
+        Field("received_at", SHOP_TIME),
+    )
+    return Table(name, f"One row per later version of a row of {table.name}", (*header, *table.fields))
+
+
+# The logs that hold whole later versions of rows, by the table that they correct.
+CORRECTION_LOGS = {
+    CUSTOMERS.name: _correction_log("customer_corrections", CUSTOMERS),
+    SHOP_ORDERS.name: _correction_log("order_corrections", SHOP_ORDERS),
+    PRODUCT_REVIEWS.name: _correction_log("review_corrections", PRODUCT_REVIEWS),
+    REFUND_RECORDS.name: _correction_log("refund_corrections", REFUND_RECORDS),
+}
+
+EXPORTED_TABLES = SHOP_TABLES | {log.name: log for log in CORRECTION_LOGS.values()}

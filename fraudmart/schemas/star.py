@@ -193,6 +193,25 @@ STAR_TABLES = {
     )
 }
 
+# The most characters that a SQL database stores in each text column of that name. Any other text is unlimited.
+TEXT_LIMITS = {
+    "product_name": 300,
+    "full_name": 200,
+    **dict.fromkeys(("city", "province", "category_name", "subcategory_name", "payment_provider"), 100),
+    "device_fingerprint": 64,
+    **dict.fromkeys(("payment_method", "payment_type_category", "os", "browser", "refund_category", "fraud_type"), 50),
+    "ip_address": 45,
+    **dict.fromkeys(("device_type", "review_source"), 30),
+    "account_type": 20,
+    "ip_prefix": 15,
+    **dict.fromkeys(("day_name", "month_name", "postal_code"), 10),
+}
+
+
+def tables_referring_to(*dimensions: Table) -> list[Table]:
+    names = {dimension.name for dimension in dimensions}
+    return [table for table in STAR_TABLES.values() if any(field.parent in names for field in table.fields)]
+
 
 def dimensions_of(fact: Table) -> dict[str, Table]:
     """Map each surrogate key column of ``fact`` to the derived dimension that it points into."""

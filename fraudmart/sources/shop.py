@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudmart.operators.validation import apply_defaults
-from fraudmart.schemas.shop import SHOP_TABLES
+from fraudmart.schemas.shop import EXPORTED_TABLES
 
 # A folder that holds ``<table>.parquet`` for each table, or DataFrames by table name.
 Source = str | Mapping[str, DataFrame]
@@ -22,7 +22,7 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
     A DataFrame may omit columns that are not required; they take the defaults of the shop's database.
     """
-    table = SHOP_TABLES[name]
+    table = EXPORTED_TABLES[name]
     if isinstance(source, Mapping):
         return apply_defaults(source[name], table.fields)
     return spark.read.schema(table.ddl).parquet(table_path(source, name))
@@ -32,9 +32,19 @@ def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFr
     return [read_table(spark, source, name) for name in names]
 
 
+def with_tables(spark: SparkSession, source: Source, **replacements: DataFrame) -> Source:
+    """``source`` with some tables replaced. The others are still opened only if a job asks for them."""
+
+    class Overlay(dict):
+        def __missing__(self, name: str) -> DataFrame:
+            return read_table(spark, source, name)
+
+    return Overlay(replacements)
+
+
 def read_stream(spark: SparkSession, landing: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in the folder ``landing``, as a stream of the table ``name``."""
-    reader = spark.readStream.schema(SHOP_TABLES[name].ddl).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(EXPORTED_TABLES[name].ddl).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing)

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from fraudmart.schemas import Field, Table
-from fraudmart.schemas.shop import SHOP_TABLES
+from fraudmart.schemas.shop import CORRECTION_LOGS, EXPORTED_TABLES
 
 Rows = dict[str, list[dict]]
 
@@ -45,9 +45,9 @@ def as_arrow(table: Table, rows: list[dict]) -> pa.Table:
 
 
 def write_shop(folder: Path, rows: Rows) -> str:
-    """Write all twelve tables, empty unless ``rows`` has them, and return the folder."""
+    """Write all tables and correction logs, empty unless ``rows`` has them, and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, table in SHOP_TABLES.items():
+    for name, table in EXPORTED_TABLES.items():
         pq.write_table(as_arrow(table, rows.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
@@ -124,6 +124,10 @@ _AWKWARD_SIZES = {
     "product_reviews": 400,
     "refund_records": 250,
     "promo_usage": 300,
+    "customer_corrections": 70,
+    "order_corrections": 200,
+    "review_corrections": 150,
+    "refund_corrections": 150,
 }
 
 # Moments on both sides of the calendar's ends, on a holiday, and in an hour that American clocks skip.
@@ -156,6 +160,7 @@ _VALUES_BY_NAME = {
 }
 _VALUES_BY_TYPE = {
     "string": _TEXTS,
+    "bigint": [0],
     "int": [0, 1, 1, 2, 3, 9],
     "boolean": [True, False, False],
     "decimal(15,2)": ["100", "108", "108.01", "92", "0", "0.04", "-50", "400000"] * 6
@@ -184,8 +189,11 @@ def awkward_shop(seed: int = 7) -> Rows:
         return rng.choice(_VALUES_BY_NAME.get(field.name) or _VALUES_BY_TYPE[field.type])
 
     shop = {}
-    for name, table in SHOP_TABLES.items():
+    for name, table in EXPORTED_TABLES.items():
         ids = rng.sample(range(-2, _AWKWARD_SIZES[name] - 2), _AWKWARD_SIZES[name])
         shop[name] = [{table.id_column: id} | {field.name: value(field) for field in table.fields[1:]} for id in ids]
         shop[name] += [row | {table.id_column: 10_000 + n} for n, row in enumerate(shop[name][::25])]
+    for name, log in CORRECTION_LOGS.items():
+        for row in shop[log.name]:
+            row[EXPORTED_TABLES[name].id_column] = 1 if rng.random() < 0.33 else rng.randint(-9, _AWKWARD_SIZES[name])
     return shop

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudmart.schemas.shop import SHOP_TABLES
+from fraudmart.schemas.shop import EXPORTED_TABLES
 
 # Makes tiny data take the paths of huge data: nothing is broadcast, tables span several files, and keys are hot.
 # The time zone, which has daylight saving, must not matter either.
@@ -20,6 +20,7 @@ AS_IF_HUGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
     "spark.fraudmart.hotKey.minRows": "15",
+    "spark.fraudmart.hotKey.minShare": "0.001",
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }
 
@@ -41,7 +42,7 @@ def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None
 
 def run_sql(source: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SHOP_TABLES:
+        for name in EXPORTED_TABLES:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}/{name}.parquet')")
         return connection.sql(statement).to_arrow_table()
 

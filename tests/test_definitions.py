@@ -3,13 +3,15 @@
 import pytest
 
 from fraudmart.analytics import breakdowns, categories, devices, fulfilment, orders, promotions, refunds, reviews, risk
+from fraudmart.analytics.takeovers import account_takeover_orders
 from fraudmart.definitions import sql_definition
-from fraudmart.plans import calendar, extracts
+from fraudmart.plans import calendar, corrections, extracts
 from fraudmart.quality import checks, reconciliation
 from fraudmart.quality import orders as order_quality
 from tests.support import assert_matches_sql
 
 JOBS = [
+    account_takeover_orders,
     breakdowns.calendar_drilldown,
     breakdowns.flagged_device_activity,
     breakdowns.fraud_by_account_age,
@@ -24,6 +26,7 @@ JOBS = [
     checks.check_required_values,
     checks.check_unique_keys,
     checks.check_value_ranges,
+    corrections.customer_profile_history,
     devices.location_rings,
     devices.shared_devices,
     devices.subnet_rings,

@@ -28,11 +28,11 @@ def target(tmp_path):
 def failing(function, times):
     """``function``, after failing the given number of times; ``calls`` lists every attempt."""
 
-    def wrapper(*arguments):
+    def wrapper(*arguments, **options):
         wrapper.calls.append(arguments)
         if len(wrapper.calls) <= times:
             raise OSError("storage is away")
-        return function(*arguments)
+        return function(*arguments, **options)
 
     wrapper.calls = []
     return wrapper
@@ -124,8 +124,17 @@ def test_partitioned_facts_and_side_files_reach_the_catalog(spark, shop, target,
     assert rows_of(warehouse.staging.read("customer_complaints")) == [(1, "late")]
 
 
+def test_a_restart_stages_a_changed_side_file_again_and_a_vanished_one_leaves_no_rows(spark, shop, target, tmp_path):
+    complaints, staged = tmp_path / "shop" / "customer_complaints.csv", []
+    for content in ("id,topic\n1,late\n", "id,topic\n2,broken\n", None):
+        complaints.write_text(content) if content else complaints.unlink()
+        staged.append(rows_of(refresh(spark, shop, target, stop_after="extract").staging.read("customer_complaints")))
+    assert staged == [[(1, "late")], [(2, "broken")], []]
+
+
 def test_catalog_setup_is_repeatable_and_leaves_the_source_alone(spark, shop):
     files = file_states(shop)
+    create_catalog_tables(spark, shop, namespace="fresh")
     described = create_catalog_tables(spark, shop, namespace="fresh")
 
     sizes = {name: len(rows) for name, rows in three_orders().items()}

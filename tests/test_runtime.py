@@ -2,16 +2,19 @@
 
 import json
 import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from fraudmart import cli
+from fraudmart.operators.graph import connected_components, hops_from
 from fraudmart.session import concurrently
 from fraudmart.sources.database import count_rows
 from fraudmart.sources.embedded import embedded_database
 from fraudmart.storage.folder import TableFolder
-from fraudmart.storage.scratch import materialize, scratch_path
+from fraudmart.storage.records import Record
+from fraudmart.storage.scratch import Scratch, materialize, scratch_path
 from tests.shops import three_orders, write_shop
 from tests.support import rows_of
 
@@ -38,6 +41,26 @@ def test_materialized_rows_are_not_computed_again(spark):
     assert rows_of(stored, "id", "computed_at") == rows_of(stored, "id", "computed_at")
 
 
+def test_loops_and_failed_blocks_leave_no_scratch_table_but_their_result(spark):
+    folder = Path(scratch_path(spark, "x")).parent
+    before = set(folder.glob("*"))
+    with pytest.raises(ZeroDivisionError), Scratch() as scratch:
+        scratch.store(spark.range(1)).count() / 0
+    chain = spark.range(20).selectExpr("id AS member", "explode(array(id, id + 1)) AS link")
+    results = [connected_components(chain), hops_from(chain, chain.where("member = 0"))]
+    assert [rows.count() for rows in results] == [20, 20] and len(set(folder.glob("*")) - before) == 2
+
+
+def test_a_torn_record_gives_its_previous_content(spark, tmp_path):
+    record = Record(TableFolder(spark, str(tmp_path)), "state")
+    assert record.read() == {}
+    for step in range(3):
+        record.write({"step": step})
+    # Made up for the test: the last version, cut off while it was being written.
+    TableFolder(spark, str(tmp_path)).file("state.0.json").write_text('{"serial": 2, "cont')
+    assert record.read() == {"step": 1}
+
+
 def test_a_failure_is_raised_only_after_the_other_actions_have_ended(spark):
     finished = []
 
@@ -70,6 +93,8 @@ def test_the_command_line_lists_runs_refreshes_and_publishes(spark, tmp_path, ca
     cli.main(["refresh", "--source", shop, "--target", str(tmp_path / "star"), "--last-day", "2025-01-06"])
     assert "20250106 to 20250106" in capsys.readouterr().out
 
+    cli.main(["audit", "--target", str(tmp_path / "star")])
+
     with embedded_database(spark) as database:
         connection = tmp_path / "dashboards.json"
         connection.write_text(json.dumps({"url": database.url, "table_names": {"dim_date": "days"}}))

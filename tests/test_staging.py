@@ -12,7 +12,7 @@ from fraudmart.plans.extracts import stage_source_extracts
 from fraudmart.plans.side_files import ingest_side_files, parse_order_text, read_promo_file
 from fraudmart.plans.star import stage_star_schema
 from fraudmart.schemas.star import FACTS, dimensions_of
-from fraudmart.sources.csv_files import PROMO_FILE_FIELDS, read_inferred, write_csv
+from fraudmart.sources.csv_files import PROMO_FILE_FIELDS, MalformedRecordsError, read_inferred, write_csv
 from fraudmart.storage.folder import TableFolder
 from tests.support import assert_matches_sql, rows_of, run_sql, settings
 
@@ -83,6 +83,33 @@ def test_a_large_file_is_split_and_its_last_row_still_decides_a_type(spark, tmp_
     assert rows_of(rows, "id") == [(n,) for n in range(5001)]
 
 
+@pytest.mark.parametrize("note", ['"a, b"', '"two\nlines, ""quoted"""'])
+def test_records_with_too_many_or_too_few_fields_are_set_aside_whole(spark, tmp_path, note):
+    # Deliberately malformed records, made up for the test.
+    records = ["1,late,and broken", f"2,{note}", f"3,{note},", "4", "5,", f'6,{note},"x,y",z']
+    (tmp_path / "customer_complaints.csv").write_text("\n".join(["id,topic", *records]))
+    staging = TableFolder(spark, str(tmp_path / "staging"))
+
+    with pytest.raises(MalformedRecordsError, match="under a header of 2"):
+        ingest_side_files(spark, str(tmp_path), staging.root, strict=True)
+    assert not (tmp_path / "staging").exists()
+
+    ingest_side_files(spark, str(tmp_path), staging.root)
+    assert rows_of(staging.read("customer_complaints"), "id") == [(2,), (5,)]
+    assert rows_of(staging.subfolder("quarantine").read("customer_complaints")) == [
+        (records[0], 3, "too_many_fields"),
+        (records[2], 3, "too_many_fields"),
+        (records[3], 1, "too_few_fields"),
+        (records[5], 4, "too_many_fields"),
+    ]
+
+
+def test_a_promotion_that_is_cut_short_fails_instead_of_becoming_unlimited(spark, tmp_path):
+    (tmp_path / "promos.csv").write_text(f"{PROMO_HEADER}\nA,,fixed,1,0\n")
+    with pytest.raises(MalformedRecordsError, match="5 fields under a header of 12"):
+        read_promo_file(spark, str(tmp_path / "promos.csv"))
+
+
 def test_absent_side_files_give_an_empty_profile(spark, tmp_path):
     profile = ingest_side_files(spark, str(tmp_path))
     assert profile.columns == ["file_name", "column_name", "column_position", "row_count", "null_count"]

@@ -10,9 +10,9 @@ from fraudmart.definitions import sql_definition
 from fraudmart.plans import loads
 from fraudmart.plans.calendar import Calendar, date_dimension
 from fraudmart.plans.facts import with_natural_keys
-from fraudmart.plans.refresh import QUALITY_REPORT, refresh, warehouse_full_refresh, warehouse_quarantine_report
+from fraudmart.plans.refresh import refresh, warehouse_full_refresh, warehouse_quarantine_report
 from fraudmart.plans.reports import fact_audit
-from fraudmart.plans.warehouse import Warehouse
+from fraudmart.plans.warehouse import QUALITY_REPORT, Warehouse
 from fraudmart.quality.checks import audit_constraints
 from fraudmart.schemas import star
 from tests.shops import three_orders, write_shop
