@@ -17,7 +17,7 @@ _END = np.uint64(0xC2B2AE3D27D4EB4F)
 _ONE = np.uint64(1)
 
 # How many keys a task gathers before it reduces them to counts.
-_KEYS_PER_TALLY = 1 << 22
+_KEYS_PER_TALLY = 1 << 21
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

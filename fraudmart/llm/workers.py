@@ -22,11 +22,18 @@ from fraudmart.storage.scratch import temporary_folder
 # Large enough to hide numpy's cost per call, small enough for its temporary arrays to stay in the CPU's cache.
 CHUNK_BYTES = 1 << 20
 
+# A batch is held several times over on its way to a worker, and Spark's default lets it grow to 64 MB.
+_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(4 * CHUNK_BYTES))
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on all present and future executors, once per application."""
+    """Make the library importable on all present and future executors, once per application.
+
+    Unless the session has its own limit on the bytes in an Arrow batch, this also sets one.
+    """
+    spark.conf.set(_BATCH_BYTES[0], spark.conf.get(*_BATCH_BYTES))
     if spark.sparkContext in _supplied:
         return
     package = Path(fraudmart.__file__).parent
