@@ -43,7 +43,8 @@ def test_gradients_match_finite_differences():
 def test_every_row_gets_a_learned_language_unless_it_has_no_letter(spark, corpus):
     rows = stored_rows(corpus)
     predicted = rows_of(byte_cnn_languages(spark, corpus))
-    expected = [(row["doc_id"], is_held_out(row["doc_id"], 4), any(map(str.isalpha, row["text"] or ""))) for row in rows]
+    texts = [(row["doc_id"], row["text"] or "") for row in rows]
+    expected = [(key, is_held_out(key, 4), any(map(str.isalpha, text))) for key, text in texts]
     assert in_order((key, held_out, lang != "und") for key, held_out, lang, _ in predicted) == in_order(expected)
     learned = {row["lang"] for row in rows if not is_held_out(row["doc_id"], 4)} - {None}
     assert all(0 < score <= 1 if lang in learned else (lang, score) == ("und", 0) for *_, lang, score in predicted)

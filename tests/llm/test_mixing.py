@@ -27,14 +27,14 @@ def shared_out(sizes):
 
 
 def test_every_row_is_taken_at_its_rate_rounded_up_or_down(spark, corpus):
-    rows = stored_rows(corpus)
+    rows = [(row["doc_id"], len(words_of(row["text"])), row["source"]) for row in stored_rows(corpus)]
     sizes = Counter()
-    for row in rows:
-        sizes[row["source"]] += len(words_of(row["text"]))
+    for _, size, source in rows:
+        sizes[source] += size
     targets = shared_out(sizes)
 
     mixed = rows_of(source_mix(spark, corpus))
-    expected = [(row["doc_id"], len(words_of(row["text"])), sizes[row["source"]], targets[row["source"]]) for row in rows]
+    expected = [(key, size, sizes[source], targets[source]) for key, size, source in rows]
     assert [row[:4] for row in mixed] == [(*row[:3], pytest.approx(row[3])) for row in in_order(expected)]
     for _, size, source_size, target, taken, copies in mixed:
         rate = target / source_size if source_size else 0
@@ -60,7 +60,8 @@ def test_a_budget_beyond_all_limits_repeats_everything_fully(spark):
 
 
 def test_a_mix_comes_near_its_rates_and_is_the_same_however_it_is_partitioned(spark):
-    docs = spark.range(30_000).selectExpr("id AS doc_id", "'' AS text", "array('a', NULL, 'unlisted')[id % 3] AS source")
+    source = "array('a', NULL, 'unlisted')[id % 3] AS source"
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "'' AS text", source)
     rates = spark.sql("VALUES ('a', 2.25D), (NULL, 0.1D) AS rates(source, rate)")
     mixed = mix_sources(docs, rates)
     assert mixed.columns == docs.columns and "Python" not in final_plan(mixed)

@@ -28,8 +28,9 @@ def test_an_empty_corpus_has_no_pieces(spark, empty_corpus):
 
 def test_cutting_corrects_lengths_and_drops_only_what_it_has_emptied(spark):
     passage, own = prose("shared", 60), prose("own", 30)
-    cut = corpus_pipeline.cut_repeated_passages(spark, numbered(spark, [passage, f"{own}\n{passage}", passage, None]), "")
-    assert rows_of(cut, "doc_id", "text", "n_chars") == [(0, passage, len(passage)), (1, own, len(own)), (3, None, None)]
+    docs = numbered(spark, [passage, f"{own}\n{passage}", passage, None])
+    cut = rows_of(corpus_pipeline.cut_repeated_passages(spark, docs, ""), "doc_id", "text", "n_chars")
+    assert cut == [(0, passage, len(passage)), (1, own, len(own)), (3, None, None)]
 
 
 def test_every_stage_leaves_its_mark_on_the_packed_tokens(spark, tmp_path):

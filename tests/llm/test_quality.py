@@ -57,7 +57,8 @@ def test_each_stratum_gets_its_own_cutoffs_and_one_with_few_labels_gets_none(spa
     ]
     rows = [(lang, quality, text(seed)) for lang, quality, count, text in kinds for seed in range(count)]
     measured = with_measures(frame(spark, (document(key, row[2], row[0]) for key, row in enumerate(rows))))
-    labels = spark.createDataFrame([(key, row[1]) for key, row in enumerate(rows) if key % 5], "doc_id long, quality int")
+    labelled = [(key, row[1]) for key, row in enumerate(rows) if key % 5]
+    labels = spark.createDataFrame(labelled, "doc_id long, quality int")
 
     cutoffs = calibrate_cutoffs(measured, labels)
     rules = {row["stratum"]: set(row["cutoffs"]) for row in cutoffs.collect()}

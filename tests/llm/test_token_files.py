@@ -29,7 +29,8 @@ def test_code_lengths_are_the_best_within_the_limit(counts, max_bits):
 
 def test_codes_are_canonical_and_checkpoints_are_bit_offsets():
     # Ids 1, 0, 2 and 3 get the codes 0, 10, 110 and 111.
-    bits, checkpoints = HuffmanCode([2, 1, 3, 3], block_size=2).encode(np.array([0, 1, 2, 3, 1, 3]), np.array([0, 5, 6]))
+    code = HuffmanCode([2, 1, 3, 3], block_size=2)
+    bits, checkpoints = code.encode(np.array([0, 1, 2, 3, 1, 3]), np.array([0, 5, 6]))
     assert bits.to_pylist() == [bytes([0b10_0_110_11, 0b1_0_000000]), bytes([0b111_00000])]
     assert checkpoints.to_pylist() == [[0, 3, 9], [0]]
 
