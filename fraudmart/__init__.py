@@ -13,4 +13,4 @@ They are made of ``schemas``, ``functions``, ``storage``, ``operators`` and ``so
 those before it.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

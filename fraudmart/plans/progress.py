@@ -44,4 +44,4 @@ class Progress:
         try:
             return json.loads(self._file.read_text()) if self._file.exists() else {}
         except json.JSONDecodeError:
-            return {}
+            return {"pending": ["a job whose record is torn"]}

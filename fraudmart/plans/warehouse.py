@@ -94,14 +94,15 @@ class Warehouse:
 
     @contextmanager
     def maintenance(self, job: str) -> Iterator[None]:
-        """Keep the warehouse marked as unfinished until ``job`` has ended, and then measure it anew."""
+        """Keep the warehouse marked as unfinished until ``job`` has ended, and bring any quality report up to date."""
         self.progress.begin(job)
         yield
-        if all(map(self.has, STAR_TABLES.values())):
-            self.write_report()
-            self.progress.end(_MISSING_TABLES)
-        else:
+        if not all(map(self.has, STAR_TABLES.values())):
             self.progress.begin(_MISSING_TABLES)
+        else:
+            self.progress.end(_MISSING_TABLES)
+            if self.tables.file(QUALITY_REPORT).exists():
+                self.write_report()
         self.progress.end(job)
 
     def validate(self, inputs: StarInputs, tables: Iterable[Table]) -> None:

@@ -63,7 +63,8 @@ class Scratch:
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, mode="append", compression="zstd")
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(path, mode="append", compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
 # State that is never evicted must not live on the heap, and a batch must upload only what it has changed.
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One store for each partition of a join, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -30,12 +32,13 @@ def checkpointed(stream: DataFrame, target: str, name: str, interval: str | None
 
 
 def start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a query with RocksDB as its state store. It copies the session's settings, which are then restored."""
-    before = {key: spark.conf.get(key, None) for key in _STATE_ON_DISK}
-    for key, value in _STATE_ON_DISK.items():
-        spark.conf.set(key, before[key] or value)
+    """Start a query with RocksDB, unless the session has chosen a state store. The session is left as it was."""
+    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+    lent = unset if _PROVIDER in unset else []
+    for key in lent:
+        spark.conf.set(key, _STATE_ON_DISK[key])
     try:
         return writer.start()
     finally:
-        for key in (key for key, value in before.items() if value is None):
+        for key in lent:
             spark.conf.unset(key)

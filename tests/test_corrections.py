@@ -65,9 +65,11 @@ def test_rows_that_leave_and_return_keep_their_keys_and_other_days_their_files(s
         (order, ["unmatched:location_key"]) for order in (100, 100, 101)
     ]
 
-    commit = KeyedTable.commit
+    def commit_all_but_the_fact(table, delta, commit=KeyedTable.commit):
+        return 1 / 0 if table._name == "fact_transactions" else commit(table, delta)
+
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(KeyedTable, "commit", lambda table, delta: 1 / 0 if "fact" in table._name else commit(table, delta))
+        patch.setattr(KeyedTable, "commit", commit_all_but_the_fact)
         deliver("correction_id = 2")
     returned = [(1, 20250109, 1), (2, 20250109, 1), (3, 20250104, 2), (4, 20250104, 2), (5, 20250101, 1)]
     assert deliver("correction_id = 2") == (returned, [(1, "Jakarta"), (2, "Pontianak")])

@@ -74,7 +74,7 @@ def test_a_key_is_split_by_the_rows_that_it_produces(spark):
 
 
 def test_the_pairs_of_a_large_ring_are_formed_in_all_tasks(spark):
-    ring = spark.range(700).selectExpr("id AS member", "explode(array(struct(1 AS topic), struct(2 AS topic))) AS event")
+    ring = spark.range(1400).selectExpr("id DIV 2 AS member", "struct(id % 2 AS topic) AS event")
     with settings(spark, {"spark.sql.shuffle.partitions": "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         meetings = repeated_meetings(ring)
         assert largest_task_share(meetings) < 0.15 and meetings.count() == 700 * 699
