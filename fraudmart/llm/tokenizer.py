@@ -22,6 +22,9 @@ from fraudmart.llm.text import Texts, combine, mix
 # Has every kind of place at which texts are cut. A tokenizer that minds any of them is given whole texts.
 _PROBE = "It's one, two.  Three\n\nfour \n five\tsix... Seven,8 .\r\nÉté   x é ́ 12 345 (a), b.c \n"
 
+# The library's results are bulky. In small numbers they are freed again while they are still in the CPU's cache.
+_TEXTS_PER_CALL = 64
+
 # First bytes of characters that are certainly not white space, in ASCII or beyond.
 _BEGINS_WORD = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 
@@ -72,7 +75,10 @@ class DocumentTokenizer:
         return byte_level and np.array_equal(cut[0], whole[0])
 
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        lists = [encoding.ids for encoding in self._library.encode_batch_fast(texts, add_special_tokens=False)]
+        lists = []
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[first : first + _TEXTS_PER_CALL]
+            lists += [encoding.ids for encoding in self._library.encode_batch_fast(some, add_special_tokens=False)]
         bounds = bounds_of(np.fromiter(map(len, lists), np.int64, len(lists)))
         return np.fromiter(chain.from_iterable(lists), self.dtype, bounds[-1]), bounds
 
@@ -106,9 +112,9 @@ def _cuts(texts: Texts) -> np.ndarray:
 
 
 class _FragmentCache:
-    """A direct-mapped table of some 50 MB from short fragments, compared byte by byte, to their place in ``ids``."""
+    """A direct-mapped table of some 65 MB from short fragments, compared byte by byte, to their place in ``ids``."""
 
-    _SLOT_BITS = 20
+    _SLOT_BITS = 21
     _ID_CAPACITY = 1 << 23
     _LONGEST = 15
     _COUNT_BITS = 16
