@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.llm.rows import unfold_row, whole_row
 from fraudmart.operators.joins import lookup
-from fraudmart.operators.ordering import Running, number_rows, with_running
+from fraudmart.operators.ordering import Running, number_rows, with_sliced_running
 from fraudmart.storage.scratch import Scratch
 
 
@@ -87,6 +87,6 @@ def _equal_depth_cells(rows: DataFrame, values: Sequence[str], total: int, bits:
     """The ``cell`` of every distinct value of every ``axis``, by the exact share of rows below its middle."""
     axis = F.coalesce(*(F.when(F.grouping(value) == 0, number) for number, value in enumerate(values)))
     counted = rows.groupingSets([[value] for value in values], *values).agg(axis.alias("axis"), F.count("*").alias("n"))
-    running = with_running(scratch.store(counted), ["axis"], values, {"so_far": Running.sum("n")})
+    running = with_sliced_running(scratch.store(counted), ["axis"], values, {"so_far": Running.sum("n")})
     cell = F.floor((F.col("so_far") - F.col("n") / 2) / total * (1 << bits))
     return scratch.store(running.select("axis", *values, cell.alias("cell")))
