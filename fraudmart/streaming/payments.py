@@ -11,7 +11,6 @@ from fraudmart.operators.joins import union_all
 from fraudmart.operators.upserts import KeyedTable
 from fraudmart.schemas.shop import MONEY
 from fraudmart.storage.folder import TableFolder
-from fraudmart.storage.scratch import Scratch
 from fraudmart.streaming.writer import checkpointed, start_with_state_on_disk, week_of
 
 _TABLE = "order_payment_matches"
@@ -43,15 +42,7 @@ def start_payment_matching(
     in_time = f"paid_at BETWEEN order_date AND order_date + INTERVAL {hours:d} HOURS"
     events = union_all([placed.join(paid, "order_id").where(in_time), placed])
     table = _table(orders.sparkSession, target, compact_every)
-
-    def record(batch: DataFrame, batch_id: int) -> None:
-        with Scratch() as scratch:
-            batch = scratch.store(batch)
-            unpaid = batch.groupBy(*_ORDER).agg((F.count("payment_id") > 0).alias("is_removed"))
-            matches = batch.where(present("payment_id")).withColumn("is_removed", F.lit(False))
-            table.upsert(union_all([matches, unpaid]))
-
-    writer = checkpointed(events, target, _TABLE, interval).foreachBatch(record)
+    writer = checkpointed(events, target, _TABLE, interval).foreachBatch(lambda batch, _: table.upsert(_changes(batch)))
     return start_with_state_on_disk(orders.sparkSession, writer)
 
 
@@ -60,6 +51,15 @@ def read_payment_matches(spark: SparkSession, target: str) -> DataFrame:
     return _table(spark, target).read()
 
 
+def _changes(events: DataFrame) -> DataFrame:
+    """Each new row of the table. A match also removes its order's unpaid row, even one from the same batch."""
+    own = F.struct(F.struct("payment_id", "paid_at", "paid_amount").alias("paid"), F.lit(False).alias("is_removed"))
+    unpaid = F.struct(F.lit(None).alias("paid"), present("payment_id").alias("is_removed"))
+    effects = F.when(present("payment_id"), F.array(own, unpaid)).otherwise(F.array(unpaid))
+    rows = events.select(*_ORDER, F.inline(effects)).select(*_ORDER, "paid.*", "is_removed")
+    return rows.groupBy(*rows.columns[:-1]).agg(F.bool_or("is_removed").alias("is_removed"))
+
+
 def _table(spark: SparkSession, target: str, compact_every: int = 1) -> KeyedTable:
     key = ["order_id", "payment_id"]
     return KeyedTable(TableFolder(spark, target), _TABLE, _MATCH, key, week_of("order_date"), compact_every)
