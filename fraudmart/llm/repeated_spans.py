@@ -53,7 +53,8 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = MIN_SPAN_WORDS) -> D
         cleared = [_clear(column[start:end], seen_earlier[start:end], min_words) for start, end in chunk_ranges(column)]
         return pa.concat_arrays(cleared)
 
-    cleared = marked.select("row", clear("row.text", "seen_earlier").alias("cleared"))
+    # The mark keeps Spark from copying the function into filters on its result, and so from running it repeatedly.
+    cleared = marked.select("row", clear.asNondeterministic()("row.text", "seen_earlier").alias("cleared"))
     return unfold_row(cleared, text=F.col("cleared.text"), removed_words=F.col("cleared.removed_words"))
 
 

@@ -44,7 +44,8 @@ def text_measures(text: Column | str) -> Column:
     def measure(column: pa.Array) -> pa.Array:
         return pa.concat_arrays([_measure(Texts(column[start:end])) for start, end in chunk_ranges(column)])
 
-    return measure(text)
+    # The mark keeps Spark from copying the function into filters on its result, and so from running it repeatedly.
+    return measure.asNondeterministic()(text)
 
 
 def _measure(texts: Texts) -> pa.StructArray:
