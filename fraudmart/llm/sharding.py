@@ -37,7 +37,7 @@ def hilbert_shards(
         grid = _equal_depth_cells(rows, values, total, bits, scratch)
         for axis, (value, cell) in enumerate(zip(values, cells)):
             rows = lookup(rows, grid.where(F.col("axis") == axis).select(value, F.col("cell").alias(cell)), value)
-        on_curve = with_hilbert_index(rows.drop(*values), cells, bits).drop(*cells)
+        on_curve = rows.select("row", hilbert_index(cells, bits).alias("curve_index"))
         ordered = number_rows(on_curve, ["curve_index", *(F.col("row")[name] for name in ties)], "place")
 
     shard = f"((place - 1) * {shards} DIV {total})"
@@ -57,30 +57,33 @@ def shard_ranges(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return sharded.groupBy("shard").agg(F.count("*").alias("rows"), *ends)
 
 
-def with_hilbert_index(rows: DataFrame, cells: Sequence[str], bits: int) -> DataFrame:
-    """Add ``curve_index``, the place on the Hilbert curve of the point in the columns ``cells``, which are used up.
+def hilbert_index(cells: Sequence[str], bits: int) -> Column:
+    """The place on the Hilbert curve of the point whose coordinates are in the columns ``cells``.
 
     This is Skilling's method ("Programming the Hilbert curve"): undo the curve's reflections and exchanges of axes
-    from the highest bit down, interleave the bits, and read them as a Gray code. Each step is a projection, and
-    Spark compiles them all into one loop.
+    from the highest bit down, then read the interleaved bits as a Gray code.
     """
-    first = cells[0]
-    for bit in range(bits - 1, 0, -1):
-        lower = (1 << bit) - 1
-        for cell in cells:
-            reflect, differing = f"bit_get({cell}, {bit}) = 1", f"(({first} ^ {cell}) & {lower})"
-            changes = {cell: f"IF({reflect}, 0, {differing})", first: f"IF({reflect}, {lower}, {differing})"}
-            rows = rows.withColumns({name: F.expr(f"{name} ^ {change}") for name, change in changes.items()})
-
-    interleaved = " | ".join(
-        f"shiftleft(CAST(bit_get({cell}, {bit}) AS BIGINT), {bit * len(cells) + place})"
-        for bit in range(bits)
-        for place, cell in enumerate(reversed(cells))
-    )
-    rows = rows.withColumn("curve_index", F.expr(interleaved))
-    for shift in (1, 2, 4, 8, 16, 32):
-        rows = rows.withColumn("curve_index", F.expr(f"curve_index ^ shiftright(curve_index, {shift})"))
-    return rows
+    places = (f"struct({bit} AS bit, {axis} AS axis)" for bit in reversed(range(bits)) for axis in range(len(cells)))
+    steps = F.array(*map(F.expr, places))
+
+    def undo(point: Column, step: Column) -> Column:
+        lower = F.call_function("shiftleft", F.lit(1).cast("long"), step["bit"]) - 1
+        is_reflected = F.bit_get(point[step["axis"]], step["bit"]) == 1
+        differing = point[0].bitwiseXOR(point[step["axis"]]).bitwiseAND(lower)
+
+        def change(axis: Column) -> Column:
+            exchange = F.when((axis == 0) | (axis == step["axis"]), differing).otherwise(0)
+            return F.when(is_reflected, F.when(axis == 0, lower).otherwise(0)).otherwise(exchange)
+
+        return F.transform(point, lambda cell, axis: cell.bitwiseXOR(change(axis)))
+
+    def read(point: Column) -> Column:
+        def extend(index: Column, step: Column) -> Column:
+            return 2 * index + (index % 2).bitwiseXOR(F.bit_get(point[step["axis"]], step["bit"]))
+
+        return F.aggregate(steps, F.lit(0).cast("long"), extend)
+
+    return F.aggregate(steps, F.array(*cells).cast("array<long>"), undo, read)
 
 
 def _equal_depth_cells(rows: DataFrame, values: Sequence[str], total: int, bits: int, scratch: Scratch) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import pairwise, product
 import pytest
 
 from fraudmart.llm.queries import hilbert_sharding, read
-from fraudmart.llm.sharding import hilbert_shards, shard_ranges, with_hilbert_index, write_shards
+from fraudmart.llm.sharding import hilbert_index, hilbert_shards, shard_ranges, write_shards
 from tests.llm.corpora import stored_rows
 from tests.support import in_order, rows_of
 
@@ -23,8 +23,8 @@ def assert_even_and_gapless(places, shards):
 def test_the_curve_visits_every_cell_once_and_only_steps_to_neighbours(spark, dimensions, bits):
     cells = [f"c{axis}" for axis in range(dimensions)]
     grid = spark.createDataFrame(list(product(range(2**bits), repeat=dimensions)), cells)
-    indexed = with_hilbert_index(grid.selectExpr("*", "array(*) AS point"), cells, bits)
-    indexes, points = zip(*rows_of(indexed, "curve_index", "point"))
+    indexed = grid.selectExpr("*", "array(*) AS point").withColumn("index", hilbert_index(cells, bits))
+    indexes, points = zip(*rows_of(indexed, "index", "point"))
     assert indexes == tuple(range(2 ** (bits * dimensions)))
     assert {sum(abs(a - b) for a, b in zip(*step)) for step in pairwise(points)} == {1}
 
