@@ -14,11 +14,11 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudmart.llm.mixing import mix_sources, repetition_rates, source_sizes, with_cyclic_weights, word_count
+from fraudmart.llm.mixing import document_sizes, mix_sources, word_count
 from fraudmart.llm.near_duplicates import drop_near_duplicates
 from fraudmart.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from fraudmart.llm.quality import apply_cutoffs, calibrate_cutoffs, with_measures
-from fraudmart.llm.queries import SOURCE_WEIGHTS, packing_tokenizer, read
+from fraudmart.llm.queries import mixing_rates, packing_tokenizer, read
 from fraudmart.llm.repeated_spans import remove_repeated_spans
 from fraudmart.llm.rows import unfold_row, whole_row
 from fraudmart.session import build_session
@@ -50,7 +50,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin and repeat documents until the sources have their weights. A repeat keeps its ``doc_id``."""
-    return mix_sources(docs, repetition_rates(with_cyclic_weights(source_sizes(docs, word_count()), SOURCE_WEIGHTS)))
+    return mix_sources(docs, mixing_rates(document_sizes(docs, word_count())))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

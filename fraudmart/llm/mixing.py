@@ -1,7 +1,8 @@
 """Mixing sources to target weights by repeating and thinning their documents. Built-in functions only.
 
-``source_sizes`` → weights → ``repetition_rates`` → ``mix_sources``. Only one sum per source and task is shuffled,
-so a source that holds most of the corpus costs no more than any other. A null source is a source of its own.
+``document_sizes`` → ``source_sizes`` → weights → ``repetition_rates`` → ``mix_sources``. Only a few sums per source
+and task are shuffled, so a source that holds most of the corpus costs no more than any other. A null source is a
+source of its own.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.llm.rows import unfold_row, whole_row
+from fraudmart.llm.rows import whole_row
 from fraudmart.operators.joins import lookup
 from fraudmart.operators.ordering import number_rows
 from fraudmart.storage.scratch import materialize
@@ -22,10 +23,14 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def source_sizes(docs: DataFrame, size: Column) -> DataFrame:
-    """``source`` and ``source_size``, the sum of ``size`` over all its rows, repeated ones included."""
-    total = F.coalesce(F.sum(size), F.lit(0)).alias("source_size")
-    return materialize(docs.groupBy("source").agg(total))
+def document_sizes(docs: DataFrame, size: Column) -> DataFrame:
+    """``doc_id``, ``source``, ``size`` and ``lot`` of every row: all that planning needs, from one pass over texts."""
+    return materialize(docs.select("doc_id", "source", F.zeroifnull(size).alias("size"), _lot()))
+
+
+def source_sizes(sized: DataFrame) -> DataFrame:
+    """``source`` and ``source_size``, the sum over all its rows, repeated ones included."""
+    return sized.groupBy("source").agg(F.sum("size").alias("source_size"))
 
 
 def with_cyclic_weights(sources: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -35,8 +40,8 @@ def with_cyclic_weights(sources: DataFrame, cycle: Sequence[float]) -> DataFrame
     return numbered.withColumn("weight", weights[((F.col("place") - 1) % len(cycle)).cast("int")]).drop("place")
 
 
-def repetition_rates(sources: DataFrame, budget: float = 1.0, max_repeats: int = 3) -> DataFrame:
-    """Add ``target`` and ``rate`` to ``sources``, which has a ``source_size`` and a ``weight`` for each ``source``.
+def repetition_rates(sources: DataFrame, budget: float = 1.0, max_repeats: int = 3, seed: int = 0) -> DataFrame:
+    """Add ``target``, ``rate`` and ``seed`` to ``sources``, which has ``source``, ``source_size`` and ``weight``.
 
     The sources share ``budget`` times their total size by weight. A target stops at ``max_repeats`` times its
     source's size, and the excess is shared again until none is above. A source without size or weight gets 0.
@@ -54,24 +59,41 @@ def repetition_rates(sources: DataFrame, budget: float = 1.0, max_repeats: int =
         per_weight, stopped = max(per_weight, (budget * total - (taken or 0)) / open_weight), now_stopped
 
     targets = sources.withColumn("target", F.least(weight * per_weight, limit.cast("double")))
-    return targets.withColumn("rate", F.coalesce(F.try_divide("target", size), F.lit(0.0)))
+    return targets.withColumns({"rate": F.coalesce(F.try_divide("target", size), F.lit(0.0)), "seed": F.lit(seed)})
+
+
+def with_closest_seeds(rates: DataFrame, sized: DataFrame, trials: int = 16) -> DataFrame:
+    """``rates`` with, for each source, the one of ``trials`` consecutive seeds whose draws come closest to its target.
+
+    A large source comes close with any seed. One of a few dozen documents can miss its target by half.
+    """
+    takes = (F.sum(F.col("size") * _copies(F.col("seed") + trial)) for trial in range(trials))
+    misses = F.array(*(F.abs(take - F.col("target")) for take in takes))
+    tried = lookup(sized, rates, "source", "inner").groupBy(*rates.columns).agg(misses.alias("misses"))
+    closest = F.expr("seed + array_position(misses, array_min(misses)) - 1")
+    return materialize(tried.withColumn("seed", closest).drop("misses"))
 
 
-def with_copies(docs: DataFrame, rates: DataFrame, seed: int = 0, text_hash: Column | None = None) -> DataFrame:
-    """Add ``copies``: the whole part of the source's rate, and one more with the probability of the fraction.
+def with_copies(rows: DataFrame, rates: DataFrame) -> DataFrame:
+    """Add ``rates`` and ``copies``: the whole part of the rate, and one more with the probability of the fraction.
 
-    The draw is a hash of ``seed`` and ``doc_id``, or of the text where the id is null; a table without its texts can
-    give their ``xxhash64`` as ``text_hash``. Reruns and retried tasks therefore agree, and so do repeated rows. A
-    source that ``rates`` does not list has no copies.
+    The draw is a hash of the source's ``seed`` and the row's ``lot``, which is its ``doc_id``, or a hash of its text
+    where that is null. Reruns and retried tasks therefore agree, and so do repeated rows. A source that ``rates``
+    does not list has no copies.
     """
-    drawn = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text") if text_hash is None else text_hash)
-    uniform = F.shiftrightunsigned(F.xxhash64(drawn, F.lit(seed)), 11) / float(1 << 53)
-    rated = lookup(docs.select(whole_row(), "source", uniform.alias("draw")), rates.select("source", "rate"), "source")
-    copies = F.expr("coalesce(floor(rate) + IF(draw < rate - floor(rate), 1, 0), 0)")
-    return unfold_row(rated, copies=copies)
+    return lookup(rows, rates, "source").withColumn("copies", F.zeroifnull(_copies(F.col("seed"))))
 
 
-def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """Each row of ``docs``, unchanged, as many times as ``with_copies`` says. Texts may be null or empty."""
-    counted = with_copies(docs.select(whole_row(), "doc_id", "text", "source"), rates, seed)
+    counted = with_copies(docs.select(whole_row(), "source", _lot()), rates)
     return counted.selectExpr("row", "explode(array_repeat(0, CAST(copies AS INT)))").select("row.*")
+
+
+def _lot() -> Column:
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("lot")
+
+
+def _copies(seed: Column) -> Column:
+    uniform = F.shiftrightunsigned(F.xxhash64("lot", seed.cast("long")), 11) / float(1 << 53)
+    return F.floor("rate") + (uniform < F.col("rate") - F.floor("rate")).cast("long")

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudmart.llm import mixing
 from fraudmart.llm.language_id import train_language_identifier
 from fraudmart.llm.language_model import train_language_model
-from fraudmart.llm.mixing import repetition_rates, source_sizes, with_copies, with_cyclic_weights, word_count
 from fraudmart.llm.near_duplicates import near_duplicate_groups
 from fraudmart.llm.packing import cut_into_pieces, pack_pieces
 from fraudmart.llm.pivot_search import build_pivot_index
@@ -38,6 +38,11 @@ def packing_tokenizer(tokenizer_dir: str | None = None) -> DocumentTokenizer:
     return DocumentTokenizer(tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=0)
 
 
+def mixing_rates(sized: DataFrame) -> DataFrame:
+    weighted = mixing.with_cyclic_weights(mixing.source_sizes(sized), SOURCE_WEIGHTS)
+    return mixing.with_closest_seeds(mixing.repetition_rates(weighted), sized)
+
+
 def huffman_token_files(
     spark: SparkSession, folder: str, target: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -66,10 +71,8 @@ def bloom_language_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 5, 2 and 1 in turn."""
-    docs = read(spark, folder, "documents")
-    sized = materialize(docs.select("doc_id", "source", word_count().alias("size"), F.xxhash64("text").alias("digest")))
-    rates = repetition_rates(with_cyclic_weights(source_sizes(sized, F.col("size")), SOURCE_WEIGHTS))
-    mixed = lookup(with_copies(sized, rates, text_hash=F.col("digest")), rates, "source")
+    sized = mixing.document_sizes(read(spark, folder, "documents"), mixing.word_count())
+    mixed = mixing.with_copies(sized, mixing_rates(sized))
     return mixed.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
 
 

@@ -62,10 +62,16 @@ def test_a_budget_beyond_all_limits_repeats_everything_fully(spark):
 def test_a_mix_comes_near_its_rates_and_is_the_same_however_it_is_partitioned(spark):
     source = "array('a', NULL, 'unlisted')[id % 3] AS source"
     docs = spark.range(30_000).selectExpr("id AS doc_id", "'' AS text", source)
-    rates = spark.sql("VALUES ('a', 2.25D), (NULL, 0.1D) AS rates(source, rate)")
+    rates = spark.sql("VALUES ('a', 2.25D, 0), (NULL, 0.1D, 0) AS rates(source, rate, seed)")
     mixed = mix_sources(docs, rates)
     assert mixed.columns == docs.columns and "Python" not in final_plan(mixed)
 
     rows = rows_of(mixed)
     assert Counter(row[2] for row in rows) == {"a": pytest.approx(22_500, abs=150), None: pytest.approx(1000, abs=100)}
-    assert rows == rows_of(mix_sources(docs.repartition(5), rates)) != rows_of(mix_sources(docs, rates, seed=1))
+    assert rows == rows_of(mix_sources(docs.repartition(5), rates))
+    assert rows != rows_of(mix_sources(docs, rates.selectExpr("source", "rate", "1 AS seed")))
+
+
+def test_even_sources_of_fifty_documents_come_near_their_targets(spark, sample):
+    taken = rows_of(source_mix(spark, sample).groupBy("source_size", "target").sum("taken"))
+    assert len(taken) == 20 and all(words == pytest.approx(target, rel=0.1) for _, target, words in taken)
