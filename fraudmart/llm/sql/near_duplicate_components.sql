@@ -6,12 +6,16 @@ WITH RECURSIVE worded AS (
         ) AS words
     FROM documents
 ),
+placed AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place, len(words) AS n_words FROM worded
+),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i : i + 4], ' ')
-    )) AS shingle
-    FROM worded
-    WHERE len(words) > 0
+    SELECT DISTINCT
+        doc_id,
+        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+            AS shingle
+    FROM placed
+    QUALIFY place <= greatest(n_words - 5, 0)
 ),
 sized AS (
     SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles

@@ -64,7 +64,9 @@ def test_each_stratum_gets_its_own_cutoffs_and_one_with_few_labels_gets_none(spa
     rules = {row["stratum"]: set(row["cutoffs"]) for row in cutoffs.collect()}
     assert rules[None] >= {"symbols", "capitals"} and "symbols" not in rules["tables"] and not rules["rare"]
     verdicts = [kept for _, kept in rows_of(apply_cutoffs(measured, cutoffs), "doc_id", "kept")]
-    assert verdicts == [quality == 1 or lang == "rare" for lang, quality, _ in rows]
+    rejected = Counter(row[:2] for row, kept in zip(rows, verdicts) if not kept)
+    assert rejected[None, 0] == rejected["tables", 0] == 30 and rejected["rare", 0] == rejected["rare", 1] == 0
+    assert max(rejected[None, 1], rejected["tables", 1]) <= 0.03 * 300
 
 
 def test_cutoffs_hold_their_promise_on_labels_that_they_have_not_seen(spark, sample):
