@@ -40,9 +40,9 @@ def quality_report(tables: Tables) -> DataFrame:
     )
 
 
-def load_counts(tables: Tables, quarantines: Tables) -> DataFrame:
-    """``loaded_rows`` and ``quarantined_rows`` per table."""
-    loaded = row_counts(tables).withColumnRenamed("row_count", "loaded_rows")
+def load_counts(report: DataFrame, quarantines: Tables) -> DataFrame:
+    """``loaded_rows``, as the quality ``report`` has counted them, and ``quarantined_rows`` per table."""
+    loaded = report.unpivot([], list(STAR_TABLES), "table_name", "loaded_rows")
     quarantined = row_counts(quarantines).withColumnRenamed("row_count", "quarantined_rows")
     return loaded.join(quarantined, "table_name", "left").fillna(0)
 

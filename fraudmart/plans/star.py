@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from functools import partial
 
@@ -135,16 +136,13 @@ class SourceInputs(StarInputs):
 class StagedInputs(StarInputs):
     """Inputs from the five staged extracts alone, so that every table sees the same state of the shop.
 
-    Whatever concerns an order as a whole is worked out on one narrow row per order, which is staged here first.
+    Whatever concerns an order as a whole is worked out on one narrow row per order, which is staged on first use.
     """
 
     def __init__(self, staging: TableFolder):
         self._staging = staging
-        place = ("shipping_city", "shipping_province", "shipping_lat", "shipping_lng")
-        headers = self._lines().selectExpr(
-            "order_id", "order_date", "customer_id", *place, "device_fingerprint", "order_ip AS ip_address"
-        )
-        self._orders = staging.replace("order_headers", headers.distinct())
+        self._orders: DataFrame | None = None
+        self._staging_orders = threading.Lock()
 
     def _lines(self) -> DataFrame:
         return self._staging.read("transactions")
@@ -158,6 +156,13 @@ class StagedInputs(StarInputs):
         return found.select("product_id", *extracts.PRODUCT_COLUMNS).drop("cost_price").distinct()
 
     def orders(self) -> DataFrame:
+        with self._staging_orders:
+            if self._orders is None:
+                place = ("shipping_city", "shipping_province", "shipping_lat", "shipping_lng")
+                headers = self._lines().selectExpr(
+                    "order_id", "order_date", "customer_id", *place, "device_fingerprint", "order_ip AS ip_address"
+                )
+                self._orders = self._staging.replace("order_headers", headers.distinct())
         return self._orders
 
     def payments(self) -> DataFrame:
@@ -168,7 +173,7 @@ class StagedInputs(StarInputs):
 
     def keyed_lines(self, keyed_dimensions: facts.Dimensions) -> DataFrame:
         of_order = ("location_key", "device_key", "customer_key")
-        orders = facts.with_surrogate_keys(self._orders, keyed_dimensions, *of_order).select("order_id", *of_order)
+        orders = facts.with_surrogate_keys(self.orders(), keyed_dimensions, *of_order).select("order_id", *of_order)
         channels = keyed_dimensions["dim_payment_method"]
         if channels.count() <= _BROADCAST_CHANNELS:
             keyed_dimensions = {**keyed_dimensions, "dim_payment_method": F.broadcast(channels)}
