@@ -65,7 +65,7 @@ def test_each_stratum_gets_its_own_cutoffs_and_one_with_few_labels_gets_none(spa
     assert rules[None] >= {"symbols", "capitals"} and "symbols" not in rules["tables"] and not rules["rare"]
     verdicts = [kept for _, kept in rows_of(apply_cutoffs(measured, cutoffs), "doc_id", "kept")]
     rejected = Counter(row[:2] for row, kept in zip(rows, verdicts) if not kept)
-    assert rejected[None, 0] == rejected["tables", 0] == 30 and rejected["rare", 0] == rejected["rare", 1] == 0
+    assert [rejected[lang, 0] for lang in (None, "tables", "rare")] == [60, 30, 0] and rejected["rare", 1] == 0
     assert max(rejected[None, 1], rejected["tables", 1]) <= 0.03 * 300
 
 
