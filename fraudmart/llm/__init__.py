@@ -1,8 +1,9 @@
 """Operators that prepare a text corpus for training a language model.
 
 They take DataFrames with an integer ``doc_id`` and a ``text``, and say in their docstrings what becomes of
-nulls, empty texts and repeated rows. An empty table gives an empty result. Further columns never disturb an
-operator, whatever their names; one that is named like a column that the operator adds is replaced by it.
+nulls, empty texts and repeated rows. A text of any length is processed whole, and an empty table gives an empty
+result. Further columns never disturb an operator, whatever their names; one that is named like a column that the
+operator adds is replaced by it.
 
 * ``quality``: rule cutoffs with a certified bound on false rejections.
 * ``language_id``: a convolutional network over bytes.

@@ -39,7 +39,9 @@ class LanguageIdentifier:
         """Add ``lang_pred`` and its probability, ``score``, to every row. Nothing but ``text`` is looked at.
 
         A text that is null or has no letter is ``und`` with the score 0, and so is every text if no language was
-        learned. Of equally probable languages the first in alphabetical order wins.
+        learned. Of equally probable languages the first in alphabetical order wins. A very long text is read whole,
+        repeated rows get the same answer, an empty table stays empty, and other columns pass through unless they have
+        the name of an added one.
         """
         ship_library(docs.sparkSession)
 

@@ -75,7 +75,8 @@ class BloomLanguageModel:
 
         A filter of up to ``max_broadcast_bytes`` is broadcast. Beyond that the filter stays where it is and the
         n-grams travel to it, with the same result. A null or empty text is scored as the end token alone. Null ids
-        and repeated rows are scored like any other.
+        and repeated rows are scored like any other, a very long text is scored whole, an empty table gives no rows,
+        and other columns are ignored.
         """
         texts = docs.select(F.col("doc_id").cast("long"), *document_key(), "text")
         return self._score_in_place(texts) if self.filter_bytes <= max_broadcast_bytes else self._score_by_asking(texts)

@@ -85,7 +85,11 @@ def with_copies(rows: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each row of ``docs``, unchanged, as many times as ``with_copies`` says. Texts may be null or empty."""
+    """Each row of ``docs``, unchanged, as many times as ``with_copies`` says.
+
+    Null, empty and very long texts are drawn like any other, and each of some repeated rows gets the same number of
+    copies. All columns pass through, whatever their names, and an empty table stays empty.
+    """
     counted = with_copies(docs.select(whole_row(), "source", _lot()), rates)
     return counted.selectExpr("row", "explode(array_repeat(0, CAST(copies AS INT)))").select("row.*")
 

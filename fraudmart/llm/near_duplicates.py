@@ -52,7 +52,8 @@ def near_duplicate_groups(
     the lowest id that links lead to, and its document is the one ``kept``.
 
     A text that is null or has no words is linked with nothing. A null id comes after all others, and one of the
-    texts that share the lowest id is chosen by hash. Repeated rows get the same answer.
+    texts that share the lowest id is chosen by hash. Repeated rows get the same answer. Very long texts are compared
+    whole, an empty table gives no rows, and other columns are ignored.
     """
     if not 1 <= min_percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")

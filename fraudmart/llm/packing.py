@@ -31,7 +31,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer: DocumentTokenizer, capacity: int
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian unsigned 32-bit) of all pieces.
 
     Only a document of more than ``capacity`` ids is cut, into full pieces and a rest. A null or empty text is
-    one piece with just the end id. Every row counts, also if its id is null or it repeats another.
+    one piece with just the end id. Every row counts, also if its id is null or it repeats another. An empty table
+    has no pieces, and other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 

@@ -44,9 +44,9 @@ class PivotIndex:
         if k < 1:
             raise ValueError("k must be positive")
         distinct = _usable(queries).groupBy("vec_id").agg(F.max("vector").alias("vector"))
-        keyed = _in_key_order(distinct, self.geometry, self.geometry.query_points)
-        keyed = keyed.withColumn("block", F.expr(f"(place - 1) DIV {block_queries}"))
         with Scratch() as scratch:
+            keyed = _in_key_order(distinct, self.geometry, self.geometry.query_points, scratch)
+            keyed = keyed.withColumn("block", F.expr(f"(place - 1) DIV {block_queries}"))
             nearby = self._best(keyed.withColumn("floor", F.lit(NO_FLOOR)), k, scratch, at_own_key=True)
             floors = nearby.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
             floored = keyed.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(NO_FLOOR)))
@@ -81,6 +81,7 @@ def build_pivot_index(
     The pivots are fitted on at most ``sample_size`` vectors; they affect speed, never results. Rows with a null id,
     vector or component take no part, a shorter vector is padded with zeros, and a repeated row is found twice.
     Pages hold about ``page_components`` numbers, also where a single pivot or vector has most of the rows.
+    Other columns are ignored, and the index of an empty table finds nothing.
     """
     vectors = _usable(vectors)
     square = F.aggregate("vector", F.lit(0.0), lambda total, component: total + F.pow(component, 2))
@@ -89,12 +90,13 @@ def build_pivot_index(
     sample = vectors.orderBy(F.xxhash64("vec_id", "vector")).limit(sample_size).toArrow()
     geometry = geometry.with_pivots(geometry.matrix(sample["vector"].combine_chunks()), pivots)
 
-    keyed = _in_key_order(vectors, geometry, geometry.indexed_points)
-    runs = keyed.withColumn("run", F.expr(f"(place - 1) DIV {math.ceil(page_components / geometry.dimensions)}"))
-    pages = runs.groupBy("pivot", "run").applyInArrow(
-        lambda page: _pack_page(geometry, page), "page long, pivot long, inner double, outer double, content binary"
-    )
-    return PivotIndex(geometry, materialize(pages))
+    run = F.expr(f"(place - 1) DIV {math.ceil(page_components / geometry.dimensions)}")
+    with Scratch() as scratch:
+        runs = _in_key_order(vectors, geometry, geometry.indexed_points, scratch).withColumn("run", run)
+        pages = runs.groupBy("pivot", "run").applyInArrow(
+            lambda page: _pack_page(geometry, page), "page long, pivot long, inner double, outer double, content binary"
+        )
+        return PivotIndex(geometry, materialize(pages))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -102,7 +104,9 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return typed.where("vec_id IS NOT NULL AND forall(vector, component -> component IS NOT NULL)")
 
 
-def _in_key_order(vectors: DataFrame, geometry: Geometry, points: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+def _in_key_order(
+    vectors: DataFrame, geometry: Geometry, points: Callable[[np.ndarray], np.ndarray], scratch: Scratch
+) -> DataFrame:
     """Add the nearest ``pivot``, the ``distance`` from it, and the row's ``place`` in the order of the two."""
 
     def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +116,7 @@ def _in_key_order(vectors: DataFrame, geometry: Geometry, points: Callable[[np.n
             yield located.append_column("distance", pa.array(away.min(axis=1)))
 
     keyed = map_batches(vectors, locate, "vec_id long, vector array<long>, pivot long, distance double")
-    return number_rows(keyed, ["pivot", "distance", "vec_id"], "place")
+    return number_rows(keyed, ["pivot", "distance", "vec_id"], "place", scratch)
 
 
 def _pack(geometry: Geometry, rows: pa.Table, *details: np.ndarray) -> bytes:

@@ -112,7 +112,8 @@ def apply_cutoffs(
     """Add ``base_failed``, the names of the ``failed_rules``, and ``kept`` to every row.
 
     A value that equals its cutoff passes. Null and empty texts fail the base. A stratum without cutoffs is judged
-    by the base alone.
+    by the base alone. Very long texts are measured whole, repeated rows get the same verdict, an empty table stays
+    empty, and other columns pass through unless they have the name of an added one.
     """
     rows = measured.select(
         whole_row(),

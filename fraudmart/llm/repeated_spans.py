@@ -41,7 +41,8 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = MIN_SPAN_WORDS) -> D
     ends in ``.``, ``!`` or ``?``, perhaps before a closing quote or bracket. The first span is the earliest one in
     the document with the lowest ``doc_id``; a null id comes last. Rows with the same id take nothing from each
     other, so repeated rows are treated alike. Whatever is not removed stays byte for byte, a null text stays
-    null, and a text of which nothing is left becomes empty.
+    null, and a text of which nothing is left becomes empty. A very long text is searched whole, an empty table stays
+    empty, and other columns pass through, except that one called ``removed_words`` is replaced.
     """
     if min_words < 1:
         raise ValueError("a span needs at least one word")

@@ -24,7 +24,8 @@ def hilbert_shards(
 
     ``dimensions`` may have any ordered type and get ``2 ** bits`` cells each; null is their lowest value. Rows of
     one cell follow the order of ``ties``, and a crowded cell simply spans several tasks and shards. Every row gets
-    a slot, also a repeated one. With fewer rows than shards, some shards stay empty.
+    a slot, also a repeated one. With fewer rows than shards, some shards stay empty, and with none, all. Texts of any
+    length and all other columns pass through, unless they have the name of an added one.
     """
     if shards < 1 or not 1 <= bits * len(dimensions) <= 63:
         raise ValueError("there must be a shard, and the bits of all dimensions must add up to between 1 and 63")

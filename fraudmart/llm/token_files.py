@@ -92,7 +92,8 @@ def write_token_files(
     """Tokenize every whole text once, count all ids, and write them in the best code to the new ``folder``.
 
     A null or empty text is just the end id. Every row is written, also a repeated one; null ids come last, and
-    rows with the same id follow the order of their bits. Raises if ``folder`` already holds token files.
+    rows with the same id follow the order of their bits. A very long text simply has more blocks, an empty table
+    gives files without documents, and other columns are ignored. Raises if ``folder`` already holds token files.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(tokenizer)
