@@ -2,7 +2,6 @@
 
 import json
 import time
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -41,14 +40,13 @@ def test_materialized_rows_are_not_computed_again(spark):
     assert rows_of(stored, "id", "computed_at") == rows_of(stored, "id", "computed_at")
 
 
-def test_loops_and_failed_blocks_leave_no_scratch_table_but_their_result(spark):
-    folder = Path(scratch_path(spark, "x")).parent
-    before = set(folder.glob("*"))
+def test_loops_and_failed_blocks_leave_no_scratch_table_but_their_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fraudmart.storage.scratch._shared_folder", lambda spark: str(tmp_path))
     with pytest.raises(ZeroDivisionError), Scratch() as scratch:
         scratch.store(spark.range(1)).count() / 0
     chain = spark.range(20).selectExpr("id AS member", "explode(array(id, id + 1)) AS link")
     results = [connected_components(chain), hops_from(chain, chain.where("member = 0"))]
-    assert [rows.count() for rows in results] == [20, 20] and len(set(folder.glob("*")) - before) == 2
+    assert [rows.count() for rows in results] == [20, 20] and len(list(tmp_path.glob("fraudmart/*"))) == 2
 
 
 def test_a_torn_record_gives_its_previous_content(spark, tmp_path):
