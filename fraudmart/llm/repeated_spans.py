@@ -3,8 +3,9 @@
 A span is a run of consecutive sentences, as many as it takes to hold ``min_words`` words. One starts and one ends
 at every sentence. Counting words instead of fixing the number of sentences keeps "Yes. No. Thanks." from being a
 repeat, and lets two long sentences be one. A pasted passage often begins or ends inside a sentence, so the first
-and the last ``min_words`` words of a longer sentence are spans too. Thus no repeat of ``3 * min_words - 2`` words or
-more goes unnoticed, as long as a sentence ends somewhere in it.
+and the last ``min_words`` words of a longer sentence are spans too. That finds every repeat of ``3 * min_words - 2``
+words in which a sentence ends. Where text runs on for that long without an end, as in transcripts and lists, each
+word counts as a sentence, so no repeat of that length goes unnoticed.
 
 Only 64-bit hashes of spans are joined across the corpus, each reduced within its task first. Even among 10^12
 spans, fewer than one in ten million is mistaken for another.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.llm.arrays import bounds_of, covered, from_lists, ranges, run_starts, sums, to_lists
 from fraudmart.llm.rows import DOCUMENT_KEY, document_key, unfold_row, whole_row
-from fraudmart.llm.text import Texts, combine, within_text
+from fraudmart.llm.text import Texts, range_hashes, within_text
 from fraudmart.llm.workers import chunk_ranges, derive
 from fraudmart.operators.joins import lookup
 from fraudmart.storage.scratch import Scratch, materialize
@@ -76,25 +77,28 @@ class _Spans:
     def __init__(self, texts: Texts, min_words: int):
         self.starts, self.ends = _span_ranges(texts, min_words)
         self.bounds = np.searchsorted(self.starts, texts.words.bounds)
-        sizes = self.ends - self.starts
-        places = ranges(0, sizes)
-        placed = combine(places.view(np.uint64), texts.hashes(texts.words)[np.repeat(self.starts, sizes) + places])
-        self.hashes = sums(placed, bounds_of(sizes), np.uint64)
-        self.first_in_text = np.zeros(len(sizes), bool)
+        self.hashes = range_hashes(texts.hashes(texts.words), self.starts, self.ends)
+        self.first_in_text = np.zeros(len(self.hashes), bool)
         self.first_in_text[np.unique(within_text(self.hashes, self.bounds), return_index=True)[1]] = True
 
 
-def _sentence_bounds(texts: Texts) -> np.ndarray:
-    """The number of the first word of each sentence, and then the number of all words."""
+def _sentence_bounds(texts: Texts, run_on_words: int) -> np.ndarray:
+    """The number of the first word of each sentence, and then the number of all words.
+
+    A sentence of ``run_on_words`` or more falls apart into its words.
+    """
     ends = texts.words.ends
     last, before_last = texts.data[ends - 1], texts.data[ends - 2]
     opens = np.concatenate([[True], _ENDS_SENTENCE[last] | _CLOSES_QUOTE[last] & _ENDS_SENTENCE[before_last]])
     opens[np.searchsorted(texts.words.starts, np.flatnonzero(texts.data == 0x0A))] = True
+    edges = np.flatnonzero(opens)
+    run_on = np.diff(edges) >= run_on_words
+    opens[ranges(edges[:-1][run_on], np.diff(edges)[run_on])] = True
     return np.flatnonzero(opens)
 
 
 def _span_ranges(texts: Texts, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    edges = _sentence_bounds(texts)
+    edges = _sentence_bounds(texts, 3 * min_words - 2)
     opening, closing = edges[:-1], edges[1:]
     text = np.searchsorted(texts.words.bounds, opening, "right") - 1
     forward = opening[opening + min_words <= texts.words.bounds[text + 1]]

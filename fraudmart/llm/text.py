@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from fraudmart.llm.arrays import bounds_of, from_binary, owners, ranges
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_ODD_INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LINE_FEED = pa.scalar(b"\n", pa.large_binary())
 _NOTHING = pa.scalar(b"", pa.large_binary())
@@ -99,6 +100,17 @@ def window_hashes(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[n
     return mix(rolled[ranges(bounds[:-1], counts)]), bounds_of(counts)
 
 
+def range_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each short, non-empty run of ``hashes``, at a cost that does not depend on how much the runs overlap.
+
+    Each value is weighted by a power that grows with its place. A run is then a difference of two running sums,
+    which the inverse power makes independent of where it starts.
+    """
+    powers, inverses = (np.cumprod(np.full(len(hashes), base)) for base in (_ODD, _ODD_INVERSE))
+    running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers)])
+    return mix((running[ends] - running[starts]) * inverses[starts])
+
+
 def within_text(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Hashes that are equal only for equal content in the same text."""
     return hashes + owners(bounds).view(np.uint64) * _ODD

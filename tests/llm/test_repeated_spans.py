@@ -13,7 +13,8 @@ def spans_of(text, least):
         for left, word in reversed(list(enumerate(reversed(words_of(line))))):
             words.append(word)
             if not left or re.search(r"""[.!?]["')\]]?\Z""", word):
-                edges.append(len(words))
+                runs_on = len(words) - edges[-1] >= 3 * least - 2
+                edges += range(edges[-1] + 1, len(words) + 1) if runs_on else [len(words)]
     spans = set()
     for number, (start, end) in enumerate(pairwise(edges)):
         spans.update([(start, edge) for edge in edges[number : number + least + 1] if edge - start >= least][:1])
@@ -68,6 +69,14 @@ def test_a_passage_of_51_words_is_found_wherever_its_only_sentence_end_lies(spar
     assert all(text.startswith("before") and "after" in text for _, text, _ in cleared)
 
 
+def test_a_passage_without_any_sentence_end_is_removed_to_the_word(spark):
+    passages = [" ".join(f"p{length}w{place}" for place in range(length)) for length in (49, 51, 5000)]
+    first = [f"{number} before {passage} after" for number, passage in enumerate(passages)]
+    later = [f"Own start {passage} own end." for passage in passages] + passages
+    cleared = [text for _, text in rows_of(remove_repeated_spans(numbered(spark, first + later)), "doc_id", "text")]
+    assert cleared == [*first, *["Own start own end."] * 3, *[""] * 3]
+
+
 def test_a_passage_in_most_documents_stays_only_in_the_first(spark, as_if_huge):
     passage = prose("shared", 70)
     texts = [f"{prose(seed, 30)}\n{passage}\n{prose(-seed, 30, 'de')}" for seed in range(1, 200)]

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from fraudmart.llm import tokenizer as tokenizing
-from fraudmart.llm.text import Texts
+from fraudmart.llm.text import Texts, range_hashes
 from fraudmart.llm.tokenizer import DocumentTokenizer, tokenizer_file
 from fraudmart.llm.workers import chunk_ranges
 from tests.llm.corpora import library_ids, prose, words_of
@@ -27,6 +27,15 @@ def test_words_are_found_and_only_equal_ones_share_a_hash(texts):
     assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes)))
 
 
+@given(st.lists(st.sampled_from("abc"), max_size=40))
+def test_runs_of_words_share_a_hash_exactly_if_they_are_equal_wherever_they_lie(words):
+    found = Texts(pa.array([" ".join(words)]))
+    starts, ends = np.triu_indices(len(words) + 1, 1)
+    runs = [tuple(words[start:end]) for start, end in zip(starts, ends)]
+    hashes = range_hashes(found.hashes(found.words), starts, ends).tolist()
+    assert len(set(runs)) == len(set(hashes)) == len(set(zip(runs, hashes)))
+
+
 def test_long_words_differ_by_any_byte_and_by_the_order_of_their_parts():
     words = ["a" * place + "b" + "a" * (40 - place) for place in range(41)]
     texts = Texts(pa.array([" ".join([*words, "x" * 8 + "y" * 8 + "z" * 8, "x" * 8 + "z" * 8 + "y" * 8])]))
