@@ -92,14 +92,16 @@ def write_token_files(
     """Tokenize every whole text once, count all ids, and write them in the best code to the new ``folder``.
 
     A null or empty text is just the end id. Every row is written, also a repeated one; null ids come last, and
-    rows with the same id follow the order of their bits. A very long text simply has more blocks, an empty table
+    rows with the same id follow the order of their checksums. A very long text simply has more blocks, an empty table
     gives files without documents, and other columns are ignored. Raises if ``folder`` already holds token files.
+
+    Files are sized by ``ids_per_file``, also where long documents lie together or many texts share an id.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(tokenizer)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     with Scratch() as scratch:
-        tokens = derive(texts, "text", lambda column: {"ids": to_binary(*shared.value.encode(column))}, "ids binary")
+        tokens = derive(texts, "text", lambda column: _tokenize(shared.value, column), "n_tokens long, ids binary")
         tokens = scratch.store(tokens)
         counts = _id_counts(tokens, tokenizer.dtype, tokenizer.id_limit)
         code = HuffmanCode(limited_code_lengths(counts, max_code_bits), block_size)
@@ -107,8 +109,9 @@ def write_token_files(
         parts = max(math.ceil(counts.sum() / ids_per_file), spark.sparkContext.defaultParallelism)
         encode = partial(_encode, code, tokenizer.dtype, _last_ids_of_parts(tokens, parts))
         # Documents are coded before they are shuffled, which more than halves the shuffle.
-        coded = map_batches(tokens.withColumn("id_order", id_order()), encode, _CODED)
-        ordered = coded.repartitionById(parts, "part").sortWithinPartitions(F.asc_nulls_last("doc_id"), "bits")
+        keyed = tokens.withColumns({"id_order": id_order(), "checksum": F.crc32("ids")})
+        coded = map_batches(keyed, encode, f"{_CODED}, checksum long").repartitionById(parts, "part")
+        ordered = coded.sortWithinPartitions(F.asc_nulls_last("doc_id"), "checksum", "bits").drop("checksum")
         map_batches(ordered, _with_offsets, _STORED).write.parquet(f"{folder}/documents")
 
     written = spark.read.schema(_STORED).parquet(f"{folder}/documents")
@@ -122,6 +125,11 @@ def write_token_files(
     return TokenFiles(spark, folder)
 
 
+def _tokenize(tokenizer: DocumentTokenizer, column: pa.Array) -> dict:
+    ids, bounds = tokenizer.encode(column)
+    return {"n_tokens": np.diff(bounds), "ids": to_binary(ids, bounds)}
+
+
 def _id_counts(tokens: DataFrame, dtype: np.dtype, id_limit: int) -> np.ndarray:
     """How often each id occurs in the corpus. At most one row per id of the vocabulary is collected."""
 
@@ -138,9 +146,15 @@ def _id_counts(tokens: DataFrame, dtype: np.dtype, id_limit: int) -> np.ndarray:
 
 
 def _last_ids_of_parts(tokens: DataFrame, parts: int) -> np.ndarray:
-    """Cuts the ids into even ranges. Spark's own range partitioning would code all documents again to sample them."""
+    """Cuts the ids into ranges of similarly many tokens. An id that fills several ranges ends each of them.
+
+    Spark's own range partitioning would balance rows, and would code all documents again to sample them.
+    """
+    mean = tokens.agg(F.avg("n_tokens")).first()[0] or 1
+    # A document counts once for each mean length that it begins, which at most doubles the rows.
+    weighted = tokens.select("doc_id", F.explode(F.sequence(F.lit(1), F.ceil(F.col("n_tokens") / mean))))
     shares = [part / parts for part in range(1, parts + 1)]
-    quantiles = tokens.agg(F.percentile_approx(id_order(), shares, max(10_000, 10 * parts))).first()[0]
+    quantiles = weighted.agg(F.percentile_approx(id_order(), shares, max(10_000, 10 * parts))).first()[0]
     return np.array((quantiles or [])[:-1], np.int64)
 
 
@@ -150,9 +164,10 @@ def _encode(
     for chunk in chunks(batches, "ids", _CODING_CHUNK_BYTES):
         ids, bounds = from_binary(chunk["ids"], dtype)
         bits, checkpoints = code.encode(ids, bounds)
-        part = np.searchsorted(last_ids, chunk["id_order"].to_numpy()).astype(np.int32)
-        columns = [chunk["doc_id"], part, np.diff(bounds), bits, checkpoints]
-        yield pa.record_batch(columns, ["doc_id", "part", "n_tokens", "bits", "checkpoints"])
+        first, end = (np.searchsorted(last_ids, chunk["id_order"].to_numpy(), side) for side in ("left", "right"))
+        part = (first + ((end - first) * chunk["checksum"].to_numpy() >> 32)).astype(np.int32)
+        columns = [chunk["doc_id"], part, np.diff(bounds), bits, checkpoints, chunk["checksum"]]
+        yield pa.record_batch(columns, ["doc_id", "part", "n_tokens", "bits", "checkpoints", "checksum"])
 
 
 def _with_offsets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

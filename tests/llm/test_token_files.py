@@ -12,7 +12,7 @@ from fraudmart.llm.huffman import HuffmanCode, limited_code_lengths
 from fraudmart.llm.queries import huffman_token_files
 from fraudmart.llm.token_files import TokenFiles, write_token_files
 from fraudmart.llm.tokenizer import DocumentTokenizer, tokenizer_file
-from tests.llm.corpora import crc_of_ids, library_ids, numbered, prose, stored_rows
+from tests.llm.corpora import crc_of_ids, document, frame, library_ids, numbered, prose, stored_rows
 from tests.support import in_order, rows_of
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -75,3 +75,19 @@ def test_a_folder_is_small_sorted_and_readable_in_the_middle_of_a_document(spark
         assert files.read_range(17, start, end) == ids[start:end]
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_files(numbered(spark, texts[:1]), str(tmp_path), tokenizer)
+
+
+@pytest.mark.parametrize("crowd", ["long documents", "null ids"])
+def test_no_file_takes_a_crowd_whole(spark, tmp_path, crowd):
+    rows = [document(key, prose(key, 20)) for key in range(400)]
+    if crowd == "long documents":
+        rows += [document(key, prose(key, 400)) for key in range(400, 440)]
+    else:
+        rows += [document(None, prose(seed, 20)) for seed in range(400, 1200)]
+    tokenizer = DocumentTokenizer(tokenizer_file(TOKENIZER), end_id=2)
+    write_token_files(frame(spark, rows), str(tmp_path), tokenizer, ids_per_file=8000)
+
+    parts = [pq.read_table(file) for file in sorted((tmp_path / "documents").glob("*.parquet"))]
+    sizes = [part["n_tokens"].to_numpy().sum() for part in parts]
+    assert max(sizes) < sum(sizes) / 4
+    assert sum((part["doc_id"].to_pylist() for part in parts), []) == [row["doc_id"] for row in rows]
