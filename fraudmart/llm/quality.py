@@ -4,7 +4,8 @@ Every rule has a ladder of cutoffs from lenient to strict, fixed before any labe
 as a language, the labelled documents then test rung after rung: "with all rules at this rung, more than
 ``max_false_rejection`` of the good documents go". An exact binomial test must refute that for the rung to be
 certified. The tests of a stratum stop at the first failure, and the strata divide the permitted error among
-them (fixed-sequence testing with a Bonferroni correction; Angelopoulos et al., "Learn then Test").
+them (fixed-sequence testing with a Bonferroni correction; Angelopoulos et al., "Learn then Test"). A stratum with
+too few labels to pass any test cannot err, and takes no share (Tarone), so rare languages cost the others nothing.
 
 A more lenient cutoff rejects less, so it inherits the guarantee. Each rule therefore takes, of the certified
 rungs, the one that misjudges the fewest labelled documents, and is switched off where it does not help.
@@ -98,7 +99,9 @@ def calibrate_cutoffs(
 
     with Scratch() as scratch:
         histogram = scratch.store(outcomes.groupBy("stratum", "good", "rule", "rungs").count())
-        error = (1 - confidence) / max(histogram.select("stratum").distinct().count(), 1)
+        sizes = histogram.where("good AND rule = 0").groupBy("stratum").agg(F.sum("count").alias("n_good"))
+        testable = sizes.where(F.pow(1 - max_false_rejection, "n_good") <= 1 - confidence)
+        error = (1 - confidence) / max(testable.count(), 1)
         chosen = histogram.groupBy("stratum").applyInArrow(
             lambda counts: _choose_cutoffs(counts, rules, max_false_rejection, error),
             "stratum string, cutoffs map<string, double>, n_good long, n_bad long, certified_rungs long",

@@ -69,6 +69,15 @@ def test_each_stratum_gets_its_own_cutoffs_and_one_with_few_labels_gets_none(spa
     assert max(rejected[None, 1], rejected["tables", 1]) <= 0.03 * 300
 
 
+@pytest.mark.parametrize(("n_good", "certified"), [((99, 98), [True, False]), ((121, 122), [False, True])])
+def test_only_strata_that_could_pass_a_test_share_the_permitted_error(spark, n_good, certified):
+    # 0.97 ** 99 is just below 5%, and 0.97 ** 122 just below half of that.
+    langs = ["a"] * n_good[0] + ["b"] * n_good[1] + [f"rare {number}" for number in range(30)]
+    measured = with_measures(frame(spark, (document(key, prose(key, 60), lang) for key, lang in enumerate(langs))))
+    cutoffs = calibrate_cutoffs(measured, spark.range(len(langs)).selectExpr("id AS doc_id", "1 AS quality"))
+    assert [rungs > 0 for _, rungs in rows_of(cutoffs, "stratum", "certified_rungs")] == certified + [False] * 30
+
+
 def test_cutoffs_hold_their_promise_on_labels_that_they_have_not_seen(spark, sample):
     folder = sample.removesuffix("sf0.01") + "sf0.1"
     measured, labels = with_measures(read(spark, folder, "documents")), read(spark, folder, "labels")
