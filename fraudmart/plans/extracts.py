@@ -109,7 +109,7 @@ def _reviews(spark: SparkSession, source: Source) -> DataFrame:
     return read_table(spark, source, "product_reviews").orderBy(F.asc_nulls_last("reviewed_at"), "review_id")
 
 
-def _transactions(spark: SparkSession, source: Source) -> DataFrame:
+def _transaction_lines(spark: SparkSession, source: Source) -> DataFrame:
     orders, *children = read_tables(spark, source, "shop_orders", "order_items", "payments", "shipments")
     customers, products, categories = read_tables(spark, source, "customers", "products", "categories")
     buyers = customers.withColumnsRenamed({"city": "customer_city", "province": "customer_province"})
@@ -117,13 +117,17 @@ def _transactions(spark: SparkSession, source: Source) -> DataFrame:
 
     # Master data is joined before the rows multiply, so the widest rows are never shuffled for a lookup.
     placed = orders.join(buyers.select("customer_id", *BUYER_COLUMNS), "customer_id", "left")
-    lines = order_lines(placed, *children, goods)
-    # The ids let a range boundary fall within a crowded instant or a very large order.
-    return lines.orderBy("order_date", "order_id", "order_item_id", *_LINE_IDS).select(
+    return order_lines(placed, *children, goods).select(
         *ORDER_COLUMNS, *ITEM_COLUMNS, *BUYER_COLUMNS, *PRODUCT_COLUMNS, *PAYMENT_COLUMNS, *SHIPMENT_COLUMNS, *_LINE_IDS
     )
 
 
+def _transactions(spark: SparkSession, source: Source) -> DataFrame:
+    # The ids let a range boundary fall within a crowded instant or a very large order.
+    in_order = _transaction_lines(spark, source).orderBy("order_date", "order_id", "order_item_id", *_LINE_IDS)
+    return in_order.drop(*_LINE_IDS)
+
+
 def _refunds(spark: SparkSession, source: Source) -> DataFrame:
     refunds, orders, payments, customers = read_tables(
         spark, source, "refund_records", "shop_orders", "payments", "customers"
@@ -144,14 +148,18 @@ EXTRACTS = {
 }
 
 
-def stage_extract(staging: TableFolder, source: Source, name: str, line_ids: bool = False) -> DataFrame:
-    """Replace one extract in staging and return it as staged."""
-    rows = EXTRACTS[name](staging.spark, source)
-    return staging.replace_sorted(name, rows if line_ids else rows.drop(*_LINE_IDS))
+def stage_extract(staging: TableFolder, source: Source, name: str, for_load: bool = False) -> DataFrame:
+    """Replace one extract in staging and return it as staged.
+
+    With ``for_load`` the transactions keep the ids of their payments and parcels and are left unsorted, because a
+    load sorts them anyway once they are narrow.
+    """
+    extract = _transaction_lines if for_load and name == "transactions" else EXTRACTS[name]
+    return staging.replace_sorted(name, extract(staging.spark, source))
 
 
-def stage_extracts(staging: TableFolder, source: Source, line_ids: bool = False) -> None:
-    concurrently(staging.spark, (partial(stage_extract, staging, source, name, line_ids) for name in EXTRACTS))
+def stage_extracts(staging: TableFolder, source: Source, for_load: bool = False) -> None:
+    concurrently(staging.spark, (partial(stage_extract, staging, source, name, for_load) for name in EXTRACTS))
 
 
 def manifest_of(folder: TableFolder, names: Sequence[str], **attributes: Sequence) -> DataFrame:

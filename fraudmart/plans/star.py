@@ -238,7 +238,7 @@ def stage_star_schema(spark: SparkSession, source: Source, staging: str | None =
     Writes and returns a manifest of the eight tables.
     """
     folder = TableFolder(spark, staging)
-    extracts.stage_extracts(folder, source, line_ids=True)
+    extracts.stage_extracts(folder, source, for_load=True)
     inputs = StagedInputs(folder)
     star: dict[str, DataFrame] = {}
 
