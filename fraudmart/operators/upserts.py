@@ -12,6 +12,9 @@ from fraudmart.operators.joins import lookup, union_all
 from fraudmart.storage.folder import TableFolder
 from fraudmart.storage.records import Record
 
+# The two kinds of folder that a delta can have: changes that may replace earlier rows, and rows that replace none.
+_CHANGED, _ADDED = "delta", "added"
+
 
 @dataclass(frozen=True)
 class Delta:
@@ -19,6 +22,7 @@ class Delta:
 
     version: int
     parts: list[int]
+    kinds: Sequence[str] = (_CHANGED,)
 
 
 class KeyedTable:
@@ -56,23 +60,40 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
         self.commit(self.prepare(rows, removed))
 
-    def prepare(self, rows: DataFrame, removed: DataFrame | None = None) -> Delta:
+    def prepare(
+        self, rows: DataFrame | None = None, removed: DataFrame | None = None, added: DataFrame | None = None
+    ) -> Delta:
         """Write a delta that takes out the ``removed`` rows and then inserts or updates ``rows``.
 
         Instead, ``rows`` may mark removals in a column ``is_removed``. A row that moves to another partition must
-        be removed from its old one.
+        be removed from its old one. Rows whose keys the table has never held are best given as ``added``: no read
+        then has to search for the rows that they replace.
         """
         state = self._read_state()
-        changes = rows if "is_removed" in rows.columns else rows.withColumn("is_removed", F.lit(False))
+        changes = rows if rows is None or "is_removed" in rows.columns else rows.withColumn("is_removed", F.lit(False))
         if removed is not None:
-            changes = changes.unionByName(removed.withColumn("is_removed", F.lit(True)))
-        written = self._working.replace(f"delta_{len(state['deltas'])}", changes.withColumns(self._derived))
-        return Delta(state["version"] + 1, written.agg(F.collect_set(self._part)).first()[0])
+            removals = removed.withColumn("is_removed", F.lit(True))
+            changes = removals if changes is None else changes.unionByName(removals)
+
+        def write(kind: str, content: DataFrame) -> list[int]:
+            written = self._working.replace(f"{kind}_{len(state['deltas'])}", content.withColumns(self._derived))
+            return written.agg(F.collect_set(self._part)).first()[0]
+
+        given = {_CHANGED: changes, _ADDED: added}
+        parts = {kind: write(kind, content) for kind, content in given.items() if content is not None}
+        return Delta(state["version"] + 1, sorted(set().union(*parts.values())), list(filter(parts.get, parts)))
+
+    def prepared(self, delta: Delta) -> DataFrame:
+        """The rows that a delta puts in or takes out. It must have some, and not be committed yet."""
+        number = len(self._read_state()["deltas"])
+        folders = (self._working.path(f"{kind}_{number}") for kind in delta.kinds)
+        return self._folder.spark.read.schema(self._schema).parquet(*folders).drop(*self._derived)
 
     def commit(self, delta: Delta, note: dict | None = None) -> None:
         """Let a delta take effect, unless it is empty or has done so before, and fold the deltas if that is due."""
         state = self._read_state()
         if delta.parts and delta.version > state["version"]:
+            state["kinds"] = [*self._kinds(state), delta.kinds]
             state |= {"version": delta.version, "deltas": [*state["deltas"], delta.parts]}
             state["note"] = note or state["note"]
             self._state.write(state)
@@ -118,9 +139,14 @@ class KeyedTable:
         if state["folded"]:
             rows = rows.unionByName(reader.schema(self._schema).parquet(self._working.path("folded")).where(wanted))
 
-        reader = reader.schema(f"{self._schema}, is_removed boolean")
-        count = len(state["deltas"]) + bool(after and after.parts)
-        deltas = [reader.parquet(self._working.path(f"delta_{number}")).where(wanted) for number in range(count)]
+        kinds = self._kinds(state) + ([after.kinds] if after and after.parts else [])
+
+        def of_kind(kind: str, schema: str) -> list[DataFrame]:
+            folders = (self._working.path(f"{kind}_{number}") for number, held in enumerate(kinds) if kind in held)
+            return [reader.schema(schema).parquet(folder).where(wanted) for folder in folders]
+
+        rows = union_all([rows, *of_kind(_ADDED, self._schema)])
+        deltas = of_kind(_CHANGED, f"{self._schema}, is_removed boolean")
         if not deltas:
             return rows
         changes = union_all(delta.withColumn("_delta", F.lit(number)) for number, delta in enumerate(deltas))
@@ -130,6 +156,12 @@ class KeyedTable:
             changes = lookup(changes, last, last.columns, "left_semi")
         return kept.unionByName(changes.where("NOT is_removed").select(*rows.columns))
 
+    @staticmethod
+    def _kinds(state: dict) -> list[Sequence[str]]:
+        """The kinds of folder that each committed delta has."""
+        count = len(state["deltas"])
+        return state.get("kinds", [[_CHANGED]] * count)[:count]
+
     def _read_state(self) -> dict:
         return {"version": 0, "deltas": [], "folded": [], "note": {}} | self._state.read()
 

@@ -5,7 +5,7 @@
     <root>/<table>              the six dimensions, and the fact in one folder per day
     <root>/quarantine/<table>   the rows that break a rule now
     <root>/keys/<table>         every surrogate key ever given out, so that a row that returns gets its own again
-    <root>/keys/orders          the version of each order that counts
+    <root>/keys/orders          the version of each order that counts, in the columns that the star is built from
 """
 
 from __future__ import annotations
@@ -47,6 +47,13 @@ _ANY_DECIMAL = "decimal(22,7)"
 # The dimensions that an order names in its own columns. The others follow from its items and payments.
 _NAMED_BY_ORDERS = (DIM_CUSTOMER, DIM_LOCATION, DIM_DEVICE)
 
+# What the dimensions and the fact take from an order.
+_OF_ORDERS = (
+    *("order_id", "customer_id", "order_date", "promo_id", "is_flagged", "device_fingerprint", "ip_address"),
+    *("total_amount", "discount_amount", "shipping_cost", "net_amount"),
+    *("shipping_city", "shipping_province", "shipping_lat", "shipping_lng"),
+)
+
 Scope = Callable[[DataFrame], DataFrame]
 
 
@@ -73,7 +80,7 @@ class TransactionMerge:
                 f"quarantine/{name}": KeyedTable(self.warehouse.quarantine, name, rejected, identity, by_day or "0"),
             }
         month = "year(order_date) * 100 + month(order_date)"
-        versions = CORRECTION_LOGS["shop_orders"].ddl
+        versions = _ddl(*map(CORRECTION_LOGS["shop_orders"].field, (*_OF_ORDERS, *CORRECTION_ORDER)))
         self._stores["keys/orders"] = KeyedTable(ledgers, "orders", versions, ["order_id"], month, _DELTAS_OF_LEDGERS)
 
     def merge(self, source: Source, orders: DataFrame, corrections: DataFrame) -> None:
@@ -85,21 +92,23 @@ class TransactionMerge:
         self._commit()
         ledger, is_first = self._stores["keys/orders"], not self._commits.read()
         with Scratch() as scratch:
-            offered = scratch.store(last_row(union_all([corrections, orders]), ["order_id"], CORRECTION_ORDER))
-            held = scratch.store(ledger.read().join(offered, "order_id", "left_semi"))
+            delivered = union_all([corrections, orders]).select(*_OF_ORDERS, *CORRECTION_ORDER)
             rank = F.struct(*CORRECTION_ORDER)
-            rivals = offered.join(held.select("order_id", rank.alias("held")), "order_id", "left")
-            winners = scratch.store(rivals.where(F.isnull("held") | (rank > F.col("held"))).drop("held"))
-            if winners.isEmpty() and not is_first:
+            held = ledger.read().join(delivered, "order_id", "left_semi")
+            held = held.select("order_id", rank.alias("held_rank"), F.struct("*").alias("held"))
+            rivals = last_row(delivered, ["order_id"], CORRECTION_ORDER).join(held, "order_id", "left")
+            won = scratch.store(rivals.where(F.isnull("held") | (rank > F.col("held_rank"))).drop("held_rank"))
+            if won.isEmpty() and not is_first:
                 return
 
-            superseded = held.join(winners, "order_id", "left_semi")
-            deltas = {"keys/orders": ledger.prepare(winners, removed=superseded)}
-            current, touched = ledger.read(after=deltas["keys/orders"]), scratch.store(winners.unionByName(superseded))
+            new, replacing = won.where("held IS NULL").drop("held"), won.where("held IS NOT NULL")
+            winners, superseded = won.drop("held"), replacing.select("held.*")
+            deltas = {"keys/orders": ledger.prepare(replacing.drop("held"), removed=superseded, added=new)}
+            current, touched = ledger.read(after=deltas["keys/orders"]), winners.unionByName(superseded)
             revise = partial(self._revise_dimension, source, current, None if is_first else touched, scratch)
             for prepared in concurrently(self.warehouse.spark, (partial(revise, table) for table in DIMENSIONS)):
                 deltas |= prepared
-            deltas |= self._revise_fact(source, current, touched, deltas, scratch)
+            deltas |= self._revise_fact(source, winners, superseded, deltas, scratch)
 
         if is_first:
             self.warehouse.load([DIM_DATE])
@@ -123,24 +132,27 @@ class TransactionMerge:
         return self._revise(table, scope(rows), scope, scratch)
 
     def _revise_fact(
-        self, source: Source, orders: DataFrame, touched: DataFrame, deltas: dict[str, Delta], scratch: Scratch
+        self, source: Source, winners: DataFrame, superseded: DataFrame, deltas: dict[str, Delta], scratch: Scratch
     ) -> dict[str, Delta]:
-        """Rebuild the lines of the ``touched`` orders, and of all whose place or device turned valid or invalid."""
+        """Rebuild the lines of the ``winners``, and of all orders whose place or device turned valid or invalid."""
         dimensions = {table.name: self._stores[table.name].read(after=deltas[table.name]) for table in DIMENSIONS}
-        affected = [touched]
+        held = self._stores["keys/orders"].read()
+        affected = [held.limit(0)]
         for table in _NAMED_BY_ORDERS:
-            key = shop_key_of(table)
-            before, after = (
-                lookup(rows.select(*table.natural_key).toDF(*key), touched.select(*key).distinct(), key, "left_semi")
-                for rows in (self._stores[table.name].read(), dimensions[table.name])
-            )
-            affected.append(lookup(orders, scratch.store(difference(before, after)), key, "left_semi"))
-        ids = scratch.store(union_all(affected).select("order_id", date_key("order_date").alias("day")).distinct())
-
-        scope = partial(lookup, table=ids.select("order_id"), on="order_id", how="left_semi")
-        inputs = SourceInputs.of_orders(self.warehouse.spark, source, scratch.store(scope(orders)))
-        lines = inputs.rows_of(FACT_TRANSACTIONS, dimensions)
-        return self._revise(FACT_TRANSACTIONS, lines, scope, scratch, distinct_values(ids, "day"))
+            if deltas[table.name].parts and held.inputFiles():
+                key, changes = shop_key_of(table), self._stores[table.name].prepared(deltas[table.name])
+                # A row that is only updated is among the changes twice: as it was and as it is.
+                turned = changes.groupBy(*table.natural_key).count().where("count = 1").drop("count")
+                affected.append(lookup(held, scratch.store(turned.toDF(*key)), key, "left_semi"))
+        others = scratch.store(union_all(affected).join(superseded, "order_id", "left_anti").distinct())
+
+        # Only an order that was merged before can have stored lines or keys.
+        known = scratch.store(superseded.unionByName(others).select("order_id"))
+        scope = partial(lookup, table=known, on="order_id", how="left_semi")
+        orders = winners.unionByName(others)
+        days = distinct_values(orders.unionByName(superseded).select(date_key("order_date").alias("day")), "day")
+        lines = SourceInputs.of_orders(self.warehouse.spark, source, orders).rows_of(FACT_TRANSACTIONS, dimensions)
+        return self._revise(FACT_TRANSACTIONS, lines, scope, scratch, days)
 
     def _revise(
         self, table: Table, rows: DataFrame, scope: Scope, scratch: Scratch, days: Collection[int] | None = None
@@ -151,13 +163,15 @@ class TransactionMerge:
         is_new = F.isnull(table.id_column)
         new = with_next_keys(accepted_rows(verdicts).where(is_new).drop(table.id_column), table, keys, scratch)
         wanted = {
-            table.name: cast_to(accepted_rows(verdicts).where(~is_new).unionByName(new), table.fields),
+            table.name: cast_to(accepted_rows(verdicts).where(~is_new), table.fields),
             f"quarantine/{table.name}": cast_to(rejected_rows(verdicts), _rejected_fields(table)),
         }
         changes = {name: difference(scope(self._stores[name].read(days)), rows) for name, rows in wanted.items()}
-        changes[f"keys/{table.name}"] = new.select(*keys.columns)
-        prepare = (partial(self._stores[name].prepare, rows) for name, rows in changes.items())
-        return dict(zip(changes, concurrently(self.warehouse.spark, prepare)))
+        # A row with a new key cannot be stored yet, so it is compared with nothing.
+        added = {table.name: cast_to(new, table.fields), f"keys/{table.name}": new.select(*keys.columns)}
+        names = list(changes | added)
+        prepare = (partial(self._stores[name].prepare, changes.get(name), added=added.get(name)) for name in names)
+        return dict(zip(names, concurrently(self.warehouse.spark, prepare)))
 
     def _commit(self) -> None:
         pending = self._commits.read().get("pending")

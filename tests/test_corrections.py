@@ -3,7 +3,8 @@
 import pytest
 
 from fraudmart.definitions import sql_definition
-from fraudmart.operators.upserts import KeyedTable
+from fraudmart.operators.upserts import KeyedTable, difference
+from fraudmart.plans import transaction_merge
 from fraudmart.plans.corrections import corrected_source
 from fraudmart.plans.facts import with_natural_keys
 from fraudmart.plans.refresh import RefreshOptions, refresh
@@ -81,6 +82,20 @@ def test_rows_that_leave_and_return_keep_their_keys_and_other_days_their_files(s
     assert file_states(target) == everything
 
 
+def test_the_lines_of_new_orders_are_stored_without_being_compared(spark, tmp_path, monkeypatch):
+    shop, compared = write_shop(tmp_path / "shop", three_orders()), []
+
+    def counting(before, after):
+        if "transaction_id" in after.columns:
+            compared.append(before.count() + after.count())
+        return difference(before, after)
+
+    monkeypatch.setattr(transaction_merge, "difference", counting)
+    merged = TransactionMerge(spark)
+    merged.merge(shop, *read_tables(spark, shop, "shop_orders", "order_corrections"))
+    assert merged.warehouse.read(FACT_TRANSACTIONS).count() == 5 and compared == [0]
+
+
 def test_a_release_gives_unloaded_rows_the_fate_of_a_full_refresh(spark, awkward, tmp_path):
     target = str(tmp_path)
     before = {name: rows_of(rows) for name, rows in refresh(spark, awkward, target).read_all().items()}

@@ -12,7 +12,7 @@ from fraudmart.plans.incremental import DailyOrderFraud, DeviceRegistry
 from fraudmart.sources.shop import read_table
 from fraudmart.storage.folder import TableFolder
 from tests.shops import records, three_orders, write_shop
-from tests.support import file_states, rows_of, sql_rows
+from tests.support import file_states, final_plan, rows_of, sql_rows
 
 
 def all_at_once(orders):
@@ -140,3 +140,21 @@ def test_deltas_count_at_once_and_are_folded_in_when_enough_have_gathered(spark,
     expected = [(1, 20), (2, 20), (3, 30), (4, 40)]
     assert rows_of(spark.read.parquet(str(tmp_path / "t"))) == rows_of(table.read()) == expected
     assert file_states(tmp_path / "t" / "day=30") == other_day
+
+
+def test_added_rows_are_read_without_a_join_and_give_way_to_later_changes(spark, tmp_path, as_if_huge):
+    def rows(*values):
+        return spark.sql(f"VALUES {', '.join(map(str, values))} AS t(id, value)")
+
+    table = KeyedTable(TableFolder(spark, str(tmp_path)), "t", "id int, value string", ["id"], "id DIV 10", 4)
+    table.commit(table.prepare(added=rows((1, "a"), (2, "b"))))
+    table.commit(table.prepare(added=rows((11, "c"))))
+    assert "Join" not in final_plan(table.read())
+
+    delta = table.prepare(rows((2, "changed")), removed=rows((11, "c")), added=rows((3, "d")))
+    expected = [(1, "a"), (2, "changed"), (3, "d")]
+    assert rows_of(table.read()) == [(1, "a"), (2, "b"), (11, "c")] and rows_of(table.read(after=delta)) == expected
+    table.commit(delta)
+    table.compact()
+    table.upsert(rows((11, "back")))
+    assert rows_of(table.read()) == [*expected, (11, "back")]
