@@ -67,7 +67,7 @@ class Warehouse:
         self.calendar = calendar or (Calendar(*days[:2], tuple(days[2:])) if days else Calendar())
         self.partition_facts = stored.get("partition_facts", False) if partition_facts is None else partition_facts
         self.quarantine = self.tables.subfolder("quarantine")
-        self.staging = self.tables.subfolder("staging")
+        self.staging = self.tables.subfolder("staging", plain=True)
         self.progress = Progress(self.tables.file("_refresh.json"))
         self._validated = self.staging.subfolder("validated")
         self._accepted: dict[str, DataFrame] = {}

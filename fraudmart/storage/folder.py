@@ -14,21 +14,29 @@ from fraudmart.storage.scratch import scratch_path
 # Spark names each file after the task that wrote it: part-00017-<job id>.parquet.
 _FILE_NUMBER = "CAST(substring_index(substring_index(_metadata.file_name, '-', 2), '-', -1) AS INT)"
 
+# Parquet's dictionaries cost a lookup for every value written. Zstandard finds the repeats instead.
+_PLAIN = {"parquet.enable.dictionary": "false", "compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 class TableFolder:
     """Tables stored as ``<root>/<name>``. Nothing else under ``root`` is touched."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        """Without a ``root``, the tables go to a new folder in the cluster's shared working storage."""
+    def __init__(self, spark: SparkSession, root: str | None = None, plain: bool = False):
+        """Without a ``root``, the tables go to a new folder in the cluster's shared working storage.
+
+        With ``plain``, tables here and in subfolders are replaced without dictionaries, which is quicker. That
+        suits tables that are only passed on to the next step, and are never searched for a value.
+        """
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_path(spark, "tables")
+        self._plain = plain
         self._replaced: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def subfolder(self, name: str) -> TableFolder:
-        return TableFolder(self.spark, self.path(name))
+    def subfolder(self, name: str, plain: bool = False) -> TableFolder:
+        return TableFolder(self.spark, self.path(name), plain or self._plain)
 
     def file(self, name: str) -> StoragePath:
         return StoragePath(self.spark, self.path(name))
@@ -110,4 +118,4 @@ class TableFolder:
         if not name.isidentifier():
             raise ValueError(f"{name!r} is not a table name")
         self._replaced.pop(name, None)
-        writer.parquet(self.path(name), mode="overwrite")
+        writer.options(**(_PLAIN if self._plain else {})).parquet(self.path(name), mode="overwrite")
